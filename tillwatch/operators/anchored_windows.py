@@ -1,0 +1,103 @@
+"""Windows that are opened by an event rather than by the clock.
+
+A group's first row opens a window, and so does each row that is stamped at least the window's length
+after the current opening. Where a window starts thus depends on every window before it, which no SQL
+window frame can express. Sorted rows are passed through one vectorised scan instead.
+
+Slices of a hot group are scanned side by side, so each needs the window that is open when it begins.
+To find it, every slice is reduced to routes ("entered at this time, the last window opens at that
+time"), and the routes are joined in a tree. A task of the tree sees at most one window length of
+distinct instants from each of ``FAN_IN`` branches, however many rows the group has.
+"""
+
+import math
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import MICROS
+from tillwatch.operators import window_kernels
+from tillwatch.operators.ordered_groups import IS_CARRY, SLICE, OrderedGroups
+from tillwatch.operators.window_kernels import (
+    AT,
+    OPENED,
+    WEIGHT,
+    WEIGHT_BEFORE,
+    follow_routes,
+    place_rows,
+    shorten_routes,
+)
+from tillwatch.schemas import LONG, record
+from tillwatch.sources.workspace import durable
+
+FAN_IN = 8
+
+# The kernels travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(window_kernels)
+
+
+def with_anchored_windows(
+    groups: OrderedGroups, time: str, seconds: float, weight: Column | None = None
+) -> DataFrame:
+    """Add ``opened_at``, the start of each row's window, and ``place``, which counts from 1 within it.
+
+    The groups' order need not be that of ``time``: a row stamped before the current opening joins the
+    current window. A row with a ``weight`` takes that many places.
+    """
+    length = round(seconds * MICROS)
+    if length <= 0:
+        raise ValueError("A window must last at least a microsecond.")
+    weight = F.lit(1) if weight is None else weight
+    groups = groups.with_columns({AT: F.unix_micros(time), WEIGHT: weight.cast("long")})
+    carries = None if groups.hot is None else _open_windows(groups, length)
+    slice_keys = [*groups.keys, SLICE]
+    rows = groups.led_by(carries).repartition(*slice_keys)
+    placed = rows.sortWithinPartitions(*slice_keys, *groups.slice_order()).mapInArrow(
+        lambda batches: place_rows(batches, slice_keys, length),
+        record(rows.schema, **{OPENED: LONG, "place": LONG}),
+    )
+    return (
+        placed.where(~F.col(IS_CARRY))
+        .withColumn("opened_at", F.timestamp_micros(OPENED))
+        .drop(SLICE, IS_CARRY, AT, WEIGHT, OPENED)
+    )
+
+
+def _open_windows(groups: OrderedGroups, length: int) -> DataFrame:
+    """For each slice but a group's first: one row that stands for the window open at its start."""
+    hot = groups.only_hot().with_columns({"_group": F.struct(*groups.keys), "_branch": F.col(SLICE)})
+    history = hot.before_each_row(sums={WEIGHT_BEFORE: F.col(WEIGHT)}, maxima={"_clock": F.col(AT)})
+    can_open = history.where(F.col("_clock").isNull() | (F.col(AT) > F.col("_clock")))
+    routes = can_open.select("_group", "_branch", AT, F.col(AT).alias(OPENED), WEIGHT_BEFORE)
+    taken = _taken_routes(_across_branches(routes, length), groups.slices, length)
+
+    slices = hot.rows.groupBy(*groups.keys, SLICE, "_group", "_branch").agg(F.sum(WEIGHT).alias(WEIGHT))
+    earlier = groups.earlier_slices()
+    used = F.sum(WEIGHT).over(earlier) - F.last(WEIGHT_BEFORE, ignorenulls=True).over(earlier)
+    return (
+        slices.join(taken.drop(AT), ["_group", "_branch"], "left")
+        .select(*groups.keys, SLICE, F.max(OPENED).over(earlier).alias(AT), used.alias(WEIGHT))
+        .where(F.col(AT).isNotNull())
+    )
+
+
+def _across_branches(routes: DataFrame, length: int) -> DataFrame:
+    by_branch = routes.groupBy("_group", "_branch")
+    return by_branch.applyInPandas(lambda part: shorten_routes(part, length), routes.schema)
+
+
+def _taken_routes(routes: DataFrame, branches: int, length: int) -> DataFrame:
+    """Of the routes across each branch, the one that the group's windows really take, if any."""
+    parent = F.floor(F.col("_branch") / FAN_IN).cast("int")
+    candidates = routes.withColumn("_parent", parent)
+    if branches > FAN_IN:
+        candidates = durable(candidates)
+        coarse = _across_branches(candidates.withColumn("_branch", parent).drop("_parent"), length)
+        entries = _taken_routes(coarse, math.ceil(branches / FAN_IN), length).select(
+            "_group", F.col("_branch").alias("_parent"), F.col(AT).alias("_entry")
+        )
+        entered = candidates.join(entries, ["_group", "_parent"])
+        candidates = entered.where(F.col(AT) >= F.col("_entry")).drop("_entry")
+    by_parent = candidates.groupBy("_group", "_parent")
+    return by_parent.applyInPandas(lambda part: follow_routes(part, length), candidates.schema).drop("_parent")

@@ -1,0 +1,46 @@
+"""Looking up what a changing list said at the time of each row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.operators.ordered_groups import OrderedGroups
+
+# A history of up to this many entries is broadcast, so that the rows need no shuffle.
+SHORT_HISTORY = 2_000
+
+_OUTSET = -(2**63)
+_FOREVER = 2**63 - 1
+
+
+def join_as_of(
+    rows: DataFrame, history: DataFrame, key: str, *, at: str, since: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add the other columns of the key's latest entry with ``since`` at or before the row's ``at``.
+
+    A null ``since`` means from the outset. Of entries at one instant, the one with the greatest
+    ``ties`` counts. Rows without an entry get nulls; no row is lost or repeated.
+    """
+    values = [*ties, *(name for name in history.columns if name not in (key, since, *ties))]
+    start = F.coalesce(F.unix_micros(since), F.lit(_OUTSET))
+    entries = history.select(key, F.struct(start.alias("_start"), *values).alias("_entry"))
+    is_short = history.count() <= SHORT_HISTORY
+    matched = (_by_spans if is_short else _by_merging)(rows, entries, key, at)
+    return matched.select(*rows.columns, *(F.col("_entry")[name].alias(name) for name in values))
+
+
+def _by_spans(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:
+    end = F.lead("_entry._start", default=_FOREVER).over(Window.partitionBy(key).orderBy("_entry"))
+    spans = entries.select(F.col(key).alias("_key"), "_entry", end.alias("_end"))
+    time = F.unix_micros(at)
+    in_force = (F.col(key) == F.col("_key")) & (time >= F.col("_entry._start")) & (time < F.col("_end"))
+    return rows.join(F.broadcast(spans), in_force, "left")
+
+
+def _by_merging(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:
+    timeline = rows.withColumns({"_time": F.unix_micros(at), "_is_row": F.lit(True)}).unionByName(
+        entries.withColumns({"_time": F.col("_entry._start"), "_is_row": F.lit(False)}), allowMissingColumns=True
+    )
+    groups = OrderedGroups.of(timeline, [key], ["_time", "_is_row"])
+    return groups.before_each_row(maxima={"_entry": F.col("_entry")}).where("_is_row")

@@ -1,0 +1,135 @@
+"""Running totals, ranks and look-backs within groups of any size.
+
+A window function sends each group to one task, which stalls when guest checkout or one country holds
+a large share of all rows. Here such groups are cut into consecutive slices that different tasks
+work on, and each slice starts from one row that sums up the slices before it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillwatch.sources.workspace import durable
+
+# Groups with more rows than this session setting are sliced. It never changes a result.
+HOT_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
+DEFAULT_HOT_ROWS = 200_000
+
+SLICE = "_slice"
+IS_CARRY = "_is_carry"
+
+_MAX_SLICE_ROWS = 2_000_000
+_SAMPLES_PER_HOT_GROUP = 100
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and in ascending ``order``, each with the number of its slice.
+
+    ``rows`` holds all of them. ``hot`` holds those of the sliced groups again, numbered from 0 to
+    ``slices - 1``, and is None if no group needs slicing.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: DataFrame | None = None
+    slices: int = 0
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Find the hot groups and slice them.
+
+        This runs a job over the key columns of ``rows``, or of ``sized_by`` if that frame has groups
+        of about the same sizes and is cheaper to read.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        group = F.xxhash64(F.lit(0), *keys)
+        sizes = _hot_group_sizes((rows if sized_by is None else sized_by).select(group.alias("group")), tasks)
+        unsliced = rows.withColumn(SLICE, F.lit(-1))
+        if not sizes:
+            return cls(unsliced, keys, order)
+        is_hot = group.isin(list(sizes))
+        slices = max(tasks, math.ceil(sum(sizes.values()) / _MAX_SLICE_ROWS))
+        # Row numbers let identical copies part. The checkpoints pin them, and the sampled range
+        # bounds, so that every later pass and every retried task sees the same slices.
+        numbered = durable(rows.where(is_hot).withColumn("_copy", F.monotonically_increasing_id()))
+        ranges = numbered.repartitionByRange(slices, *keys, *order, "_copy").drop("_copy")
+        hot = durable(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return cls(unsliced.where(~is_hot).unionByName(hot), keys, order, hot, slices)
+
+    def only_hot(self) -> OrderedGroups:
+        """The sliced groups alone."""
+        return replace(self, rows=self.hot)
+
+    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
+        """The same groups and slices with further columns."""
+        hot = None if self.hot is None else self.hot.withColumns(dict(columns))
+        return replace(self, rows=self.rows.withColumns(dict(columns)), hot=hot)
+
+    def earlier_slices(self) -> WindowSpec:
+        """For a frame with one row per slice: the group's slices before this one."""
+        return Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+    def led_by(self, carries: DataFrame | None) -> DataFrame:
+        """All rows plus ``carries``, which ``slice_order`` puts at the head of their slices."""
+        rows = self.rows.withColumn(IS_CARRY, F.lit(False))
+        if carries is None:
+            return rows
+        return rows.unionByName(carries.withColumn(IS_CARRY, F.lit(True)), allowMissingColumns=True)
+
+    def slice_order(self) -> list[Column | str]:
+        """The order within a slice of the rows from ``led_by``."""
+        return [F.desc(IS_CARRY), *self.order]
+
+    def before_each_row(
+        self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add, under the given names, sums and maxima over the rows that precede each row in its group.
+
+        For a group's first row the sums are 0 and the maxima null. The maximum of a struct that
+        starts with the order columns is the previous row, or the last one that met a condition.
+        """
+        sums, maxima = sums or {}, maxima or {}
+        combine = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+        groups = self.with_columns({**sums, **maxima})
+        carries = None
+        if groups.hot is not None:
+            per_slice = groups.hot.groupBy(*self.keys, SLICE)
+            totals = per_slice.agg(*(how(name).alias(name) for name, how in combine.items()))
+            carries = totals.withColumns(
+                {name: how(name).over(self.earlier_slices()) for name, how in combine.items()}
+            )
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.slice_order())
+        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            groups.led_by(carries)
+            .withColumns({name: how(name).over(earlier_rows) for name, how in combine.items()})
+            .where(~F.col(IS_CARRY))
+            .withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
+            .drop(SLICE, IS_CARRY)
+        )
+
+    def numbered(self, name: str, start: int = 1) -> DataFrame:
+        """Add the column ``name``, which counts each group's rows from ``start``."""
+        return self.before_each_row(sums={name: F.lit(1)}).withColumn(name, F.col(name) + start)
+
+
+def _hot_group_sizes(groups: DataFrame, tasks: int) -> dict[int, float]:
+    """Estimated rows of the groups worth slicing, by hash of the key.
+
+    At most ``tasks`` are returned: a group that is not among that many largest cannot hold more than
+    one task's fair share. The sample only picks the route; rows take either route in full.
+    """
+    hot_rows = int(groups.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows)
+    sampled = groups.sample(fraction, seed=0).groupBy("group").count()
+    largest = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(tasks)
+    return {row["group"]: row["count"] / fraction for row in largest.collect()}

@@ -1,0 +1,28 @@
+"""One row per key, out of several versions.
+
+Both operators are plain aggregations: each task reduces its own rows before the shuffle, so a key
+with any number of versions sends at most one row per task.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order`` columns. The other columns break ties."""
+    return _one_per_key(rows, keys, order, F.max)
+
+
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the least ``order`` columns. The other columns break ties."""
+    return _one_per_key(rows, keys, order, F.min)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    return picked.select(*keys, "picked.*").select(*rows.columns)

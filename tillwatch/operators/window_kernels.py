@@ -1,0 +1,78 @@
+"""The array arithmetic behind ``anchored_windows``. It runs inside tasks; times are microseconds."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+AT = "_at"
+WEIGHT = "_weight"
+OPENED = "_opened"
+WEIGHT_BEFORE = "_weight_before"
+
+
+def place_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int) -> Iterator[pa.RecordBatch]:
+    """Append each row's window opening and its place in that window, to rows sorted by group.
+
+    Only the open window is remembered from one batch to the next, as a row put in front of it.
+    """
+    last_key, open_since, used = None, 0, 0
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        new_group = np.zeros(batch.num_rows, dtype=bool)
+        new_group[0] = last_key != [batch[key][0].as_py() for key in keys]
+        for key in keys:
+            new_group[1:] |= np.diff(batch[key].dictionary_encode("encode").indices.to_numpy()) != 0
+        at = np.append(open_since, batch[AT].to_numpy())
+        weight = np.append(used, batch[WEIGHT].to_numpy())
+
+        opening = _opening_rows(at, np.append(True, new_group), length)
+        counted = np.cumsum(weight)
+        opened, place = at[opening], counted - (counted - weight)[opening]
+
+        last_key, open_since, used = [batch[key][-1].as_py() for key in keys], opened[-1], place[-1]
+        yield batch.append_column(OPENED, pa.array(opened[1:])).append_column("place", pa.array(place[1:]))
+
+
+def _opening_rows(at: np.ndarray, new_group: np.ndarray, length: int) -> np.ndarray:
+    """For each row, the index of the row that opened its window."""
+    # A row stamped earlier than one before it never opens a window, so the clock may stand still.
+    clock = pd.Series(at).groupby(np.cumsum(new_group)).cummax().to_numpy()
+    gap = np.where(new_group, length, np.minimum(np.diff(clock, prepend=0), length))
+    line = np.cumsum(gap)
+    jump = np.append(np.searchsorted(line, line + length), len(at))
+    # A full gap always opens a window. The other openings are reached from these, in doubling strides.
+    opens = np.append(gap == length, True)
+    while not opens[jump[opens]].all():
+        opens[jump[opens]] = True
+        jump = jump[jump]
+    return np.maximum.accumulate(np.where(opens[:-1], np.arange(len(at)), 0))
+
+
+def shorten_routes(routes: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Join the routes within one stretch of time into routes across all of it.
+
+    A route says: if a window opens at ``AT``, then one opens at ``OPENED`` too, with ``WEIGHT_BEFORE``
+    rows before it. The window that is open when the stretch begins runs out within ``length``, so
+    only routes that start that early, and the first one after them, can be entered from outside.
+    """
+    routes = routes.sort_values(AT)
+    at = routes[AT].to_numpy()
+    following = np.searchsorted(at, routes[OPENED].to_numpy() + length)
+    last = np.where(following < len(at), following, np.arange(len(at)))
+    while (last != last[last]).any():
+        last = last[last]
+    ends = last[: np.searchsorted(at, at[0] + length) + 1]
+    return routes.head(len(ends)).assign(**{name: routes[name].to_numpy()[ends] for name in (OPENED, WEIGHT_BEFORE)})
+
+
+def follow_routes(routes: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The routes that are taken one after another, starting with the earliest: at most one per slice."""
+    routes = routes.sort_values(AT)
+    following = np.searchsorted(routes[AT].to_numpy(), routes[OPENED].to_numpy() + length)
+    taken = [0]
+    while following[taken[-1]] < len(routes):
+        taken.append(following[taken[-1]])
+    return routes.iloc[taken]

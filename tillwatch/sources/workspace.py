@@ -1,0 +1,50 @@
+"""Working storage that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def durable(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a checkpoint in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to the new folder ``path`` and continue from it, with its true size known."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` at hand for several writes. Lineage stays, so lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
