@@ -1,0 +1,28 @@
+"""Views of the input tables that several jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.operators.risk import allowed_orders, with_risk_flag
+from tillwatch.operators.screening import COUNTER_KEYS, PLACING_ORDER
+from tillwatch.sources.order_store import OrderStore
+from tillwatch.sources.tables import read_table
+from tillwatch.sources.workspace import new_folder
+
+
+def flagged_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The order history with ``is_risk``, cut down to what the rules need and ``columns``."""
+    orders = read_table(spark, data_dir, "order_events")
+    flagged = with_risk_flag(orders, read_table(spark, data_dir, "risk_countries"))
+    return flagged.select(*COUNTER_KEYS, *PLACING_ORDER, *columns)
+
+
+def allowed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order history without the orders from risk countries."""
+    return allowed_orders(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "risk_countries"))
+
+
+def loaded_store(spark: SparkSession, data_dir: str) -> OrderStore:
+    """A new order table that starts out as ``stored_orders``."""
+    store = OrderStore(spark, new_folder(spark, "orders"))
+    store.set_up(read_table(spark, data_dir, "stored_orders"))
+    return store
