@@ -1,7 +1,10 @@
 """Comparing Spark results with expected rows, in any order."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -43,6 +46,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(actual, expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-7) or (math.isnan(left) and math.isnan(right))
@@ -50,5 +60,7 @@ def _same_value(left: object, right: object) -> bool:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    exact = [str(value.timestamp() if hasattr(value, "timestamp") else value) for value in row if not isinstance(value, float)]
-    return exact + [f"{value + 0.0:.4f}" for value in row if isinstance(value, float)]
+    """Exact values first, so that noise in floats cannot reorder rows that differ elsewhere."""
+    exact = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row]
+    floats = [f"{value + 0.0:.4f}" for value in row if isinstance(value, float)]
+    return [str(value) for value in exact if not isinstance(value, float)] + floats

@@ -1,78 +1,99 @@
 """Reading and writing JSON objects with Spark's built-in functions, strictly.
 
 Left to itself ``from_json`` ignores text after the object, unwraps arrays and cannot tell ``"52"``
-from ``52`` or an absent member from a null one. Validation depends on all of these, so members are
-read as variants, from a copy of the text that is enclosed in a frame.
+from ``52`` or an absent member from a null one. Validation depends on all of these, so the text is
+parsed inside a frame, and members whose type matters are read as variants.
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.evaluation import computed_once
+from tillwatch.functions.money import is_finite
+
+# The kinds of member that callers tell apart, by Spark's names for them.
+STRING = "STRING"
+NULL = "VOID"
+
 # Names the frame's members. No sender can guess it, so no text can close the frame early.
-_FRAME = f"frame_{secrets.token_hex(8)}"
+_FRAME = f"f{secrets.token_hex(6)}"
 _FAULT = f"{_FRAME}_fault"
-_NO_LIMIT = str(2**31 - 1)
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT, "maxStringLen": _NO_LIMIT}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT, "maxStringLen": str(2**31 - 1)}
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _DECIMAL_STRING = r"\A-?\d+(\.\d+)?\z"
 
 
 def with_members(
-    rows: DataFrame, text: Column, *, typed: Sequence[str] = (), as_text: Sequence[str] = ()
+    rows: DataFrame,
+    text: Column,
+    *,
+    strings: Sequence[str] = (),
+    amounts: Sequence[str] = (),
+    as_text: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the struct ``members``, which is null unless ``text`` is exactly one JSON object.
+    """Add a column for each named member of the JSON object in ``text``, which may be bytes.
+
+    ``strings`` are null unless they are JSON strings. ``amounts`` are doubles, and null unless they
+    are numbers or decimal strings like ``"12.50"``. Members ``as_text`` may be anything: other values
+    than strings become their compact JSON text. The struct ``kinds`` gives the JSON type of each
+    string and amount member, null if it is absent, and ``is_object`` tells whether the text was
+    exactly one JSON object in UTF-8.
 
-    Members named in ``typed`` are variants, null only when absent. Those in ``as_text`` are strings;
-    a value of another type becomes its compact JSON text. Bare ``NaN``, ``Infinity`` and
-    ``-Infinity`` are numbers, and of a repeated name the last counts.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, and of a repeated name the last counts.
     """
+    typed = (*strings, *amounts)
     fields = [f"`{name}` variant" for name in typed] + [f"`{name}` string" for name in as_text]
     schema = f"{_FRAME} array<struct<{', '.join(fields)}, {_FRAME} boolean>>, {_FAULT} string"
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    # The frame is built in a step of its own, because the arguments of from_json are not compiled.
+    framed = rows.withColumn(_FRAME, computed_once(_framed(text.cast("string"))))
+    parsed = framed.withColumn(_FRAME, F.from_json(_FRAME, schema, _OPTIONS))
     items = F.col(_FRAME)[_FRAME]
-    is_object = (
-        F.col(_FRAME)[_FAULT].isNull() & F.get(items, 1)[_FRAME] & ~_has_unofficial_infinity(text)
-    )
-    parsed = rows.withColumn(_FRAME, computed_once(F.from_json(framed, schema, _OPTIONS)))
-    return parsed.withColumn("members", computed_once(F.when(is_object, F.get(items, 0)))).drop(_FRAME)
-
+    members = F.get(items, 0)
+    is_object = F.col(_FRAME)[_FAULT].isNull() & F.get(items, 1)[_FRAME] & members.isNotNull()
 
-def computed_once(value: Column) -> Column:
-    """``value``, in a form that the optimizer does not copy into every later filter that uses it."""
-    return F.explode_outer(F.array(value))
+    kinds = {name: F.schema_of_variant(members[name]) for name in typed}
+    values = {
+        **{name: F.when(kinds[name] == STRING, members[name].try_cast("string")) for name in strings},
+        **{name: _amount(members[name], kinds[name]) for name in amounts},
+        **{name: members[name] for name in as_text},
+        "kinds": _struct(kinds),
+    }
+    read = parsed.withColumn(_FRAME, computed_once(F.when(is_object, _struct(values))))
+    return read.select(*rows.columns, f"{_FRAME}.*", F.col(_FRAME).isNotNull().alias("is_object"))
 
 
-def _has_unofficial_infinity(text: Column) -> Column:
-    """Spark also reads ``+INF``, ``-INF`` and ``+Infinity``. The cheap test spares most rows the pattern."""
-    suspect = text.contains("INF") | text.contains("+Inf")
-    return F.when(suspect, F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"INF|\+Inf")).otherwise(False)
+def kind_of(name: str) -> Column:
+    """The JSON type of a member that ``with_members`` has read, or null if it was absent."""
+    return F.col("kinds")[name]
 
 
-def is_string(member: Column) -> Column:
-    """Whether a typed member is a JSON string."""
-    return F.schema_of_variant(member) == "STRING"
+def _framed(text: Column) -> Column:
+    """``{"frame": [<text>, {"frame": true}]}``: the marker comes second only after a single value."""
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    return F.when(F.is_valid_utf8(text) & ~_has_unofficial_infinity(text), framed)
 
 
-def string_value(member: Column) -> Column:
-    """A typed member if it is a JSON string, else null."""
-    return F.when(is_string(member), member.try_cast("string"))
+def _has_unofficial_infinity(text: Column) -> Column:
+    """Spark also reads ``+INF``, ``-INF`` and ``+Infinity``. The cheap test spares most rows the pattern."""
+    suspect = text.contains("INF") | text.contains("+Inf")
+    return suspect & F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"INF|\+Inf")
 
 
-def number_value(member: Column) -> Column:
-    """A typed member as a double if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(member).isin("STRING", "BOOLEAN"), member.try_cast("double"))
+def _amount(member: Column, kind: Column) -> Column:
+    is_amount = F.when(kind == STRING, member.try_cast("string").rlike(_DECIMAL_STRING)).otherwise(kind != "BOOLEAN")
+    return F.when(is_amount, member.try_cast("double"))
 
 
-def amount_value(member: Column) -> Column:
-    """A typed member as a double if it is a number or a decimal string like ``"12.50"``, else null."""
-    text = member.try_cast("string")
-    return F.coalesce(number_value(member), F.when(text.rlike(_DECIMAL_STRING), text.try_cast("double")))
+def _struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def json_object(*members: Column | str, number: str) -> Column:
     """The members as a JSON object. ``number`` stays a number even if it is NaN or infinite."""
-    return F.regexp_replace(F.to_json(F.struct(*members)), f'([{{,]"{number}":)"(NaN|-?Infinity)"', "$1$2")
+    text = F.to_json(F.struct(*members))
+    unquoted = F.regexp_replace(text, f'([{{,]"{number}":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(is_finite(number), text).otherwise(unquoted)

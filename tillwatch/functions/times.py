@@ -9,10 +9,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # ISO date and time with a zone. Older writers doubled the zone as "+00:00Z", which means UTC.
-_READABLE = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    r"(Z|\+00:00Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
-)
+_READABLE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:\+00:00Z|Z|[+-](?:[01]\d|2[0-3]):\d\d)\z"
 
 
 def utc_floor(instant: Column | str, seconds: int) -> Column:
@@ -43,11 +40,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_time_text(text: Column) -> Column:
     """The instant that ``text`` names, or null unless it is a real ISO date and time with a zone."""
-    with_offset = F.replace(F.replace(text, F.lit("+00:00Z"), F.lit("Z")), F.lit("Z"), F.lit("+00:00"))
-    wall_clock = F.concat(F.left(with_offset, F.length(with_offset) - 6), F.lit("Z")).try_cast("timestamp")
-    # Spark's own cast stops at offsets of 18 hours, so the offset is applied here.
-    offset_minutes = F.right(with_offset, F.lit(6)).try_cast("interval hour to minute").cast("long")
-    return F.when(text.rlike(_READABLE), plus_seconds(wall_clock, -offset_minutes * MINUTE))
+    instant = F.replace(text, F.lit("+00:00Z"), F.lit("Z")).try_cast("timestamp")
+    # Spark's cast stops at offsets of 18 hours, so larger ones are applied by hand.
+    wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset_minutes = F.right(text, F.lit(6)).try_cast("interval hour to minute").cast("long")
+    return F.when(text.rlike(_READABLE), F.coalesce(instant, plus_seconds(wall_clock, -offset_minutes * MINUTE)))
 
 
 def time_text(instant: Column | str) -> Column:

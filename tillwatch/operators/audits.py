@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, is_price, to_cents, total, total_where
 from tillwatch.functions.times import parse_time_text
-from tillwatch.operators.messages import with_value_members
 from tillwatch.operators.validation import COUNTRY_CODE_LENGTH
 from tillwatch.schemas import APPROVED, BLOCKED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, HIGH_VELOCITY, OK, RISK_COUNTRY
 
@@ -17,11 +17,11 @@ PAYLOAD = ("user_id", "country_code", "product", "amount")
 
 def reason_pairs(messages: DataFrame, block_reasons: tuple[str, ...] = (RISK_COUNTRY, HIGH_VELOCITY)) -> DataFrame:
     """Each pair of status and reason in the verdict queue, and whether the rules can produce it."""
-    parsed = with_value_members(messages, as_text=("status", "reason")).where(F.col("members").isNotNull())
+    parsed = with_members(messages, F.col("msg_value"), as_text=["status", "reason"])
     status, reason = F.col("status"), F.col("reason")
     allowed = ((status == APPROVED) & (reason == OK)) | ((status == BLOCKED) & reason.isin(*block_reasons))
     return (
-        parsed.select("message_id", "members.status", "members.reason")
+        parsed.where("is_object")
         .groupBy(status, reason, F.coalesce(allowed, F.lit(False)).alias("is_allowed"))
         .agg(F.count_distinct("message_id").alias("messages"), F.min("message_id").alias("first_message_id"))
     )

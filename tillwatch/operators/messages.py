@@ -6,7 +6,7 @@ Decoding never fails. It adds ``error_type``, which is null for a message that t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_objects import amount_value, json_object, number_value, string_value, with_members
+from tillwatch.functions.json_objects import NULL, STRING, json_object, kind_of, with_members
 from tillwatch.functions.times import parse_time_text, time_text
 from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.schemas import ORDER_FIELDS, ORDER_TEXT_FIELDS, UNKNOWN
@@ -51,47 +51,32 @@ def with_positions(messages: DataFrame) -> DataFrame:
     return OrderedGroups.of(by_key, ["partition_no"], ["message_id"], sized_by=messages).numbered("msg_offset", 0)
 
 
-def with_value_members(messages: DataFrame, **wanted: tuple[str, ...]) -> DataFrame:
-    """Add ``members``, null unless ``msg_value`` is a UTF-8 JSON object. See ``with_members``."""
-    return with_members(messages, F.try_validate_utf8(F.col("msg_value").cast("string")), **wanted)
-
-
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Read orders for screening, which needs all four text fields as strings and a number amount."""
-    members = F.col("members")
-    values = {name: string_value(members[name]) for name in ORDER_TEXT_FIELDS}
-    orders = with_value_members(messages, typed=ORDER_FIELDS).withColumns(
-        {**values, "amount": number_value(members["amount"])}
-    )
+    orders = with_members(messages, F.col("msg_value"), strings=ORDER_TEXT_FIELDS, amounts=["amount"])
     error_type = (
         _envelope_fault()
-        .when(members["order_id"].isNull() | F.is_variant_null(members["order_id"]), "no_order_id")
-        .when(F.col("amount").isNull(), "bad_amount")
+        .when(kind_of("order_id").isNull() | (kind_of("order_id") == NULL), "no_order_id")
+        .when(F.col("amount").isNull() | (kind_of("amount") == STRING), "bad_amount")
         .when(F.greatest(*map(F.isnull, ORDER_TEXT_FIELDS)), "bad_field")
     )
-    return orders.withColumn("error_type", error_type).drop("members")
+    return orders.withColumn("error_type", error_type).drop("kinds", "is_object")
 
 
 def decode_verdicts(messages: DataFrame) -> DataFrame:
     """Read verdicts for storage, which needs only an order id and fills in what else is missing."""
-    members = F.col("members")
-    parsed = with_value_members(
-        messages, typed=("amount",), as_text=(*ORDER_TEXT_FIELDS, "status", "reason", "timestamp")
-    )
-    verdicts = parsed.withColumns(
+    texts = (*ORDER_TEXT_FIELDS, "status", "reason", "timestamp")
+    verdicts = with_members(messages, F.col("msg_value"), amounts=["amount"], as_text=texts).withColumns(
         {
-            "order_id": members["order_id"],
-            **{name: F.coalesce(members[name], F.lit("")) for name in ("user_id", "country_code", "product")},
-            "amount": F.when(members["amount"].isNull(), 0.0).otherwise(amount_value(members["amount"])),
-            "status": F.coalesce(members["status"], F.lit(UNKNOWN)),
-            "reason": members["reason"],
-            "timestamp_text": F.coalesce(members["timestamp"], time_text("sent_at")),
+            "amount": F.when(kind_of("amount").isNull(), 0.0).otherwise(F.col("amount")),
+            "timestamp_text": F.coalesce("timestamp", time_text("sent_at")),
         }
     )
     error_type = (
         _envelope_fault().when(F.col("order_id").isNull(), "no_order_id").when(F.col("amount").isNull(), "bad_amount")
     )
-    return verdicts.withColumn("error_type", error_type).drop("members")
+    filled = verdicts.fillna({"user_id": "", "country_code": "", "product": "", "status": UNKNOWN})
+    return filled.withColumn("error_type", error_type).drop("kinds", "is_object", "timestamp")
 
 
 def _envelope_fault() -> Column:
@@ -101,7 +86,7 @@ def _envelope_fault() -> Column:
         .when(~F.is_valid_utf8(value.cast("string")), "not_utf8")
         .otherwise("not_object")
     )
-    return F.when(F.col("members").isNull(), cause)
+    return F.when(~F.col("is_object"), cause)
 
 
 def usable(decoded: DataFrame) -> DataFrame:

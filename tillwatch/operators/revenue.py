@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.labels import CHART_STATUS_NAMES, amount_band, label, zone
 from tillwatch.functions.money import is_finite, to_cents, total, total_where
 from tillwatch.functions.times import HOUR, parse_time_text, utc_day, utc_floor
-from tillwatch.functions.json_objects import computed_once
 from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.schemas import APPROVED, BLOCKED
 from tillwatch.sources.workspace import durable

@@ -1,11 +1,12 @@
-"""Checks on incoming orders and risk-list updates. A row is valid if its ``errors`` array is empty."""
+"""Checks on incoming orders and risk-list updates. A row is valid if its ``errors`` is null."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_objects import amount_value, is_string, string_value, with_members
+from tillwatch.functions.evaluation import computed_once
+from tillwatch.functions.json_objects import STRING, kind_of, with_members
 from tillwatch.functions.labels import label
-from tillwatch.schemas import ORDER_FIELDS, ORDER_TEXT_FIELDS
+from tillwatch.schemas import ORDER_TEXT_FIELDS
 
 COUNTRY_CODE_LENGTH = 2
 
@@ -24,22 +25,18 @@ ERROR_MESSAGES = {
 
 def check_orders(requests: DataFrame) -> DataFrame:
     """Add the five order fields read from ``body``, and ``errors`` with each field's first fault."""
-    parsed = with_members(requests, F.col("body"), typed=ORDER_FIELDS)
-    members = F.col("members")
-    values = {name: string_value(members[name]) for name in ORDER_TEXT_FIELDS}
-    orders = parsed.withColumns({**values, "amount": amount_value(members["amount"])})
-
+    orders = with_members(requests, F.col("body"), strings=ORDER_TEXT_FIELDS, amounts=["amount"])
     amount = F.col("amount")
     faults = {name: F.when(F.col(name).isNull(), "string_type") for name in ORDER_TEXT_FIELDS}
     faults["country_code"] = faults["country_code"].otherwise(_code_length_fault())
     faults["amount"] = (
-        F.when(amount.isNull(), F.when(is_string(members["amount"]), "float_parsing").otherwise("float_type"))
+        F.when(amount.isNull(), F.when(kind_of("amount") == STRING, "float_parsing").otherwise("float_type"))
         .when(F.isnan(amount) | (amount <= 0), "greater_than")
         .when(amount == float("inf"), "finite_number")
     )
-    by_field = {name: F.when(members[name].isNull(), "missing").otherwise(fault) for name, fault in faults.items()}
-    errors = F.when(members.isNull(), _errors({"body": F.lit("json_invalid")})).otherwise(_errors(by_field))
-    return orders.withColumn("errors", errors).drop("members")
+    by_field = {name: F.when(kind_of(name).isNull(), "missing").otherwise(fault) for name, fault in faults.items()}
+    errors = F.when(F.col("is_object"), _errors(by_field)).otherwise(_errors({"body": F.lit("json_invalid")}))
+    return orders.withColumn("errors", computed_once(errors)).drop("kinds", "is_object")
 
 
 def check_risk_updates(updates: DataFrame) -> DataFrame:
@@ -53,12 +50,14 @@ def check_risk_updates(updates: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without errors."""
-    return checked.where(F.size("errors") == 0).drop("errors")
+    return checked.where(F.col("errors").isNull()).drop("errors")
 
 
 def field_errors(checked: DataFrame) -> DataFrame:
     """One row per rejected row and failing field, with ``field_name``, ``error_type`` and ``message``."""
-    return checked.select("*", F.inline("errors")).drop("errors")
+    fields = checked.select("*", F.explode("errors").alias("field_name", "error_type")).drop("errors")
+    error_type = F.col("error_type")
+    return fields.where(error_type.isNotNull()).withColumn("message", label(error_type, ERROR_MESSAGES))
 
 
 def _code_length_fault() -> Column:
@@ -69,6 +68,6 @@ def _code_length_fault() -> Column:
 
 
 def _errors(faults: dict[str, Column]) -> Column:
-    found = F.array(*(F.struct(F.lit(name).alias("field_name"), fault.alias("error_type")) for name, fault in faults.items()))
-    real = F.filter(found, lambda error: error["error_type"].isNotNull())
-    return F.transform(real, lambda error: error.withField("message", label(error["error_type"], ERROR_MESSAGES)))
+    """A map from every field to its fault, if any of them has one."""
+    by_field = F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))
+    return F.when(F.coalesce(*faults.values()).isNotNull(), by_field)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.snapshots import entry_item
-from tillwatch.plans.inputs import loaded_store
+from tillwatch.plans._inputs import loaded_store
 from tillwatch.sources.keyed_table import BUCKET, KeyedTable
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import SnapshotStore

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.risk import evasions, list_history, period_impact, with_list_entry
-from tillwatch.plans.inputs import flagged_history
+from tillwatch.plans._inputs import flagged_history
 from tillwatch.sources.risk_list import RiskList
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import new_folder

@@ -13,7 +13,7 @@ from tillwatch.operators.rule_studies import (
     verdicts_moved_by_resends,
 )
 from tillwatch.operators.screening import final_verdicts
-from tillwatch.plans.inputs import allowed_history, flagged_history
+from tillwatch.plans._inputs import allowed_history, flagged_history
 from tillwatch.sources.tables import read_table
 
 

@@ -15,7 +15,7 @@ from tillwatch.operators.screening import (
     purchase_windows,
     revenue_by_verdict,
 )
-from tillwatch.plans.inputs import allowed_history, flagged_history
+from tillwatch.plans._inputs import allowed_history, flagged_history
 from tillwatch.schemas import ORDER_FIELDS
 from tillwatch.sources.logs import Queue
 from tillwatch.sources.risk_list import RiskList

@@ -7,7 +7,7 @@ from tillwatch.operators.messages import decode_verdicts, usable, verdict_log
 from tillwatch.operators.order_changes import merge_report, pending_changes, reversals
 from tillwatch.operators.revenue import revenue_by
 from tillwatch.operators.screening import final_verdicts
-from tillwatch.plans.inputs import flagged_history, loaded_store
+from tillwatch.plans._inputs import flagged_history, loaded_store
 from tillwatch.schemas import ORDER_FIELDS, STORED_ORDER
 from tillwatch.sources.keyed_table import BUCKET
 from tillwatch.sources.order_store import ORDERS_VIEW, OrderStore, migrate_to_strict_schema

@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_objects import amount_value, string_value
+from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, total
 from tillwatch.functions.times import HOUR, MICROS, MINUTE, micros_between, plus_seconds, utc_floor
-from tillwatch.operators.messages import with_value_members
 from tillwatch.operators.revenue import approved, revenue_by
 
 
@@ -48,15 +47,10 @@ def minute_traffic(orders: DataFrame, late_after_seconds: int = MINUTE, lateness
 
 def approved_sales(messages: DataFrame) -> DataFrame:
     """The verdict messages that approve an order of a finite amount in a named country."""
-    texts = ("order_id", "country_code", "status")
-    members = F.col("members")
-    verdicts = with_value_members(messages, typed=(*texts, "amount")).select(
-        "message_id",
-        "sent_at",
-        *(string_value(members[name]).alias(name) for name in texts),
-        amount_value(members["amount"]).alias("amount"),
-    )
-    return approved(verdicts.dropna(subset=list(texts))).where(is_finite("amount")).drop("status")
+    texts = ["order_id", "country_code", "status"]
+    verdicts = with_members(messages, F.col("msg_value"), strings=texts, amounts=["amount"]).dropna(subset=texts)
+    sales = approved(verdicts).where(is_finite("amount"))
+    return sales.select("message_id", "sent_at", "order_id", "country_code", "amount")
 
 
 def moving_revenue(
@@ -81,9 +75,8 @@ def verdict_latencies(
     Periods of that length are part of the join key. An id that is reused all the time is thus spread
     over tasks, and its orders meet only the verdicts of their own period and the next.
     """
-    members = F.col("members")
-    parsed = with_value_members(messages, typed=("order_id", "status")).select(
-        "message_id", "sent_at", *(string_value(members[name]).alias(name) for name in ("order_id", "status"))
+    parsed = with_members(messages, F.col("msg_value"), strings=["order_id", "status"]).select(
+        "message_id", "sent_at", "order_id", "status"
     )
     own_period = utc_floor("sent_at", within_seconds)
     verdicts = (

@@ -77,6 +77,12 @@ class OrderFlow:
         self._refreshing = Thread(target=self.refresher.run, args=(refresh_seconds, None, self._stopping), daemon=True)
         self._refreshing.start()
 
+    def raise_if_failed(self) -> None:
+        """Raise the error of a stage that has ended in the background."""
+        for stage in self._stages:
+            if stage.query is not None and (error := stage.query.exception()) is not None:
+                raise error
+
     def stop(self) -> None:
         """Stop the stages from first to last, each writing what is pending, and refresh once more."""
         self._stopping.set()
