@@ -5,13 +5,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import awkward_tables, write_tables
-from tillwatch.operators.ordered_groups import HOT_ROWS_SETTING
+from tillwatch.operators.hot_keys import HOT_ROWS_SETTING
 from tillwatch.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of short queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -46,6 +52,12 @@ def either_route(request):
         request.getfixturevalue("sliced")
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, configure):
+    if request.param == "shuffled":
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -1,6 +1,6 @@
 import random
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tillwatch.operators import anchored_windows
-from tillwatch.operators.anchored_windows import with_anchored_windows
-from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.operators.window_kernels import AT, OPENED, WEIGHT, WEIGHT_BEFORE, place_rows, shorten_routes
+from tillwatch.operators.anchored_windows import WindowRule, with_anchored_windows, with_windows_by_rule
+from tillwatch.operators.ordered_groups import SLICE, OrderedGroups
+from tillwatch.operators.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, place_rows, routes_of
 
 
 def row_by_row(rows, length):
@@ -32,17 +32,18 @@ def row_by_row(rows, length):
 )
 def test_the_scan_follows_the_definition_however_it_is_batched(rows, length, batch_rows, in_time_order):
     rows = sorted(rows, key=lambda row: (str(row[0]), row[1] * in_time_order))
-    schema = pa.schema({"key": pa.string(), AT: pa.int64(), WEIGHT: pa.int64()})
-    batches = pa.table(list(map(list, zip(*rows))), schema=schema).to_batches(batch_rows)
+    schema = pa.schema({"key": pa.string()} | dict.fromkeys((AT, WEIGHT, OPENED, USED), pa.int64()))
+    columns = zip(*((*row, LONG_AGO, 0) for row in rows), strict=True)
+    batches = pa.table(list(map(list, columns)), schema=schema).to_batches(batch_rows)
     placed = pa.Table.from_batches(place_rows(iter(batches), ["key"], length)).to_pydict()
-    assert list(zip(placed[OPENED], placed["place"])) == list(row_by_row(rows, length))
+    assert list(zip(placed[OPENED], placed[USED], strict=True)) == list(row_by_row(rows, length))
 
 
 def test_a_stretch_is_summed_up_by_one_window_length_of_routes():
-    times = list(range(0, 100_000, 2))
-    routes = shorten_routes(pd.DataFrame({AT: times, OPENED: times, WEIGHT_BEFORE: range(len(times))}), 9)
-    assert routes[AT].tolist() == [0, 2, 4, 6, 8, 10]
-    assert routes[OPENED].tolist() == [99_990, 99_992, 99_994, 99_996, 99_998, 99_990]
+    times = np.arange(0, 100_000, 2)
+    routes = routes_of(pa.table({SLICE: np.zeros_like(times)}), times, np.ones_like(times), 9)
+    assert routes[AT].to_pylist() == [0, 2, 4, 6, 8, 10]
+    assert routes[OPENED].to_pylist() == [99_990, 99_992, 99_994, 99_996, 99_998, 99_990]
 
 
 TRAFFIC = {
@@ -55,17 +56,20 @@ TRAFFIC = {
 }
 
 
-@pytest.mark.parametrize("fan_in", [2, 8])
+@pytest.mark.parametrize("fan_in", [2, 8, None])
 @pytest.mark.parametrize("traffic", TRAFFIC)
 def test_sliced_groups_get_the_windows_of_whole_ones(spark, sliced, monkeypatch, traffic, fan_in):
-    monkeypatch.setattr(anchored_windows, "FAN_IN", fan_in)
+    if fan_in:
+        monkeypatch.setattr(anchored_windows, "FAN_IN", fan_in)
+        monkeypatch.setattr(anchored_windows, "ROUTES_PER_TASK", 0)
     rng = random.Random(traffic)
     keys = ["hot"] * 6 + ["warm", "warm", None]
     rows = [
         (turn, rng.choice([*keys, f"cold{turn}"]), TRAFFIC[traffic](rng, turn), rng.choice([1, 1, 2]))
         for turn in range(600)
     ]
-    events = frame(spark, [(turn, key, at(time), weight) for turn, key, time, weight in rows], "turn long, key string, time timestamp, weight long")
+    stamped = [(turn, key, at(time), weight) for turn, key, time, weight in rows]
+    events = frame(spark, stamped, "turn long, key string, time timestamp, weight long")
     groups = OrderedGroups.of(events, ["key"], ["turn"])
     assert groups.hot is not None
 
@@ -74,6 +78,17 @@ def test_sliced_groups_get_the_windows_of_whole_ones(spark, sliced, monkeypatch,
     assert_same_rows(placed, [(turn, at(opened), place) for turn, (opened, place) in enumerate(expected)])
 
 
+def test_rules_share_one_shuffle_and_skip_rows_without_a_time(spark, either_route):
+    times = [None, at(0), at(20), None, at(40), at(70)]
+    groups = OrderedGroups.of(frame(spark, list(enumerate(times)), "turn long, time timestamp"), [], ["turn"])
+    placed = with_windows_by_rule(groups, {"_short": WindowRule("time", 30), "_long": WindowRule("time", 60)})
+    assert plan_of(placed).count("hashpartitioning") == 1
+    assert_same_rows(
+        placed.select("turn", "place_short", "place_long"),
+        [(0, None, None), (1, 1, 1), (2, 2, 2), (3, None, None), (4, 1, 3), (5, 1, 1)],
+    )
+
+
 def test_a_window_needs_a_length(spark):
     groups = OrderedGroups.of(frame(spark, [("a", at(0))], "key string, time timestamp"), ["key"], ["time"])
     with pytest.raises(ValueError):

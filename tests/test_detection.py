@@ -37,14 +37,15 @@ def network_dir(tmp_path_factory):
 
 
 def test_rings_follow_chains_of_any_length(spark, network_dir):
-    assert_matches_sql(detection.linked_account_rings(spark, network_dir), detection_sql.LINKED_ACCOUNT_RINGS, network_dir)
+    rings = detection.linked_account_rings(spark, network_dir)
+    assert_matches_sql(rings, detection_sql.LINKED_ACCOUNT_RINGS, network_dir)
 
 
 def test_proximity_finds_the_nearest_and_then_least_source(spark, network_dir):
     assert_matches_sql(detection.fraud_proximity(spark, network_dir), detection_sql.FRAUD_PROXIMITY, network_dir)
 
 
-def test_clipping_goes_on_until_nothing_is_dropped(spark, tmp_path):
+def test_clipping_goes_on_until_nothing_is_dropped(spark, tmp_path, either_route):
     amounts = {"tail": [10.0, 10.5] * 20 + [10.0**power for power in range(2, 16, 2)], "fixed": [0.1] * 20, "rare": [1.0] * 19}
     rows = [(product, amount) for product in amounts for amount in amounts[product]]
     data_dir = write_tables(tmp_path, order_events=[event(seq, product=row[0], amount=row[1]) for seq, row in enumerate(rows)])

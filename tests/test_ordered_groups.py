@@ -4,25 +4,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tillwatch.operators import as_of
 from tillwatch.operators.as_of import join_as_of
-from tillwatch.operators.ordered_groups import SLICE, OrderedGroups
+from tillwatch.operators.hot_keys import HotKeys, salted_join
+from tillwatch.operators.ordered_groups import SLICE, Earlier, OrderedGroups
 from tillwatch.operators.versions import earliest_per_key, latest_per_key
 
 
-def test_sums_and_maxima_cover_exactly_the_preceding_rows(spark, either_route):
-    rng = random.Random(1)
-    rows = [(turn, rng.choice(["hot", "hot", None, f"k{turn % 90}"]), rng.choice([None, -4, 1, turn])) for turn in range(300)]
+def test_figures_cover_exactly_the_preceding_rows(spark, either_route):
+    pick = random.Random(1).choice
+    rows = [(turn, pick(["hot", "hot", None, f"k{turn % 90}"]), pick([None, -4, 1, turn])) for turn in range(300)]
     groups = OrderedGroups.of(frame(spark, rows[::-1], "turn long, key string, value long"), ["key"], ["turn"])
+    counted = (
+        groups.with_earlier(sum=Earlier.sum("value"), min=Earlier.min("value"), max=Earlier.max("value"))
+        .grouped_by("key", "value")
+        .before_each_row(alike=Earlier.count())
+    )
 
-    def earlier(turn, key):
-        return [value for other, other_key, value in rows[:turn] if other_key == key and value is not None]
+    def figures(turn, key, value):
+        earlier = [row[2] for row in rows[:turn] if row[1] == key]
+        known = [other for other in earlier if other is not None]
+        return sum(known), min(known, default=None), max(known, default=None), earlier.count(value)
 
-    assert_same_rows(
-        groups.before_each_row(sums={"sum": F.col("value")}, maxima={"max": F.col("value")}),
-        [(*row, sum(earlier(*row[:2])), max(earlier(*row[:2]), default=None)) for row in rows],
-    )
+    assert plan_of(counted).count("hashpartitioning") == 1
+    assert_same_rows(counted, [(*row, *figures(*row)) for row in rows])
 
 
 def test_without_keys_all_rows_are_one_group(spark, either_route):
@@ -30,15 +36,42 @@ def test_without_keys_all_rows_are_one_group(spark, either_route):
     assert_same_rows(numbered, [(value, value + 1) for value in range(100)])
 
 
+def lopsided(spark, hot_key):
+    """900,000 rows, of which every third has ``hot_key`` and the others a key of their own."""
+    return spark.range(900_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key))
+
+
 @pytest.mark.parametrize("order", ["id", "same"])
 def test_a_key_with_a_third_of_all_rows_is_spread_even_if_they_are_copies(spark, order):
-    rows = spark.range(900_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.lit(1).alias("same"))
-    groups = OrderedGroups.of(rows, ["key"], [order])
+    groups = OrderedGroups.of(lopsided(spark, None).withColumn("same", F.lit(1)), ["key"], [order])
     largest = groups.rows.groupBy("key", SLICE).count().agg(F.max("count"), F.sum("count")).first()
-    assert largest[0] < 60_000
+    assert largest[0] < 15_000
     assert largest[1] == 900_000
 
 
+def test_only_keys_with_a_large_share_are_hot(spark):
+    assert list(HotKeys(lopsided(spark, 0), ["key"]).sizes.values()) == [pytest.approx(300_000, rel=0.25)]
+    assert not HotKeys(lopsided(spark, 0), ["id"]).sizes
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = lopsided(spark, 0)
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 900_000
+    assert max(loads) < 200_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, sliced, either_join, how):
+    keys = ["hot"] * 30 + ["lonely"] * 20 + [None] * 20 + ["cold", "absent"]
+    many = frame(spark, list(enumerate(keys)), "id long, key string")
+    few = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, value long")
+    assert_same_rows(salted_join(many, few, ["key"], spread_by="id", how=how), rows_of(many.join(few, "key", how)))
+
+
 def test_ordinary_groups_cost_one_shuffle(spark):
     groups = OrderedGroups.of(spark.range(1000).withColumn("key", F.col("id") % 7), ["key"], ["id"])
     assert plan_of(groups.numbered("number")).count("hashpartitioning") == 1

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, at, event, frame
 from tests.compare import assert_same_rows
 from tillwatch.operators.counters import COUNTER, from_saved_form, to_saved_form
+from tillwatch.operators.flag_reversals import flag_reversal_effects
 from tillwatch.operators.pace import with_pace
 from tillwatch.operators.risk import evasions, with_risk_flag
-from tillwatch.operators.rule_studies import flag_reversal_effects
 from tillwatch.operators.screening import Rules, classify, classify_by_calendar_minute
 from tillwatch.schemas import HIGH_VELOCITY, OK, ORDER_EVENT, RISK_COUNTRY, RISK_FLAG, SAVED_COUNTER, SUSPICIOUS_PRICE
 

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillwatch.sources.logs import Log, Quarantine, Queue
 from tillwatch.sources.order_store import OrderStore, migrate_to_strict_schema
 from tillwatch.sources.risk_list import RiskList
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import shared_folder
+from tillwatch.sources.workspace import saved, shared_folder, temporary_steps
 
 ITEM = record(key=TEXT, version=LONG, value=TEXT)
 
@@ -32,7 +34,7 @@ def current(table):
     return sorted(rows_of(table.read().drop(BUCKET)))
 
 
-def test_the_greatest_version_wins_whenever_it_arrives(spark, open_table):
+def test_the_greatest_version_wins_whenever_it_arrives(spark, open_table, either_join):
     table = open_table()
     table.create(items(spark, ("a", None, "loaded"), ("b", None, "loaded")))
     table.upsert(items(spark, ("a", 5, "new"), ("a", 4, "older"), ("c", 1, "first")))
@@ -77,7 +79,7 @@ def test_compaction_that_stops_halfway_changes_nothing(spark, open_table, tmp_pa
     before = current(table)
 
     def write_then_crash(self, name, writer):
-        writer.save(f"{self.path}/_staging/abandoned")
+        writer.save(f"{self.path}/_staging-abandoned")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -94,7 +96,7 @@ def test_compaction_that_stops_halfway_changes_nothing(spark, open_table, tmp_pa
 def test_a_writer_tidies_up_only_after_itself(spark, open_table, tmp_path):
     open_table().create(items(spark, ("a", 0, "from an earlier run")))
     earlier = set(tmp_path.glob("commit=*"))
-    table = open_table(compact_after=2)
+    table = open_table(compact_after=2, reader_seconds=0)
     for version in range(1, 9):
         table.upsert(items(spark, ("b", version, "newest")))
     assert current(table) == [("a", 0, "from an earlier run"), ("b", 8, "newest")]
@@ -102,6 +104,46 @@ def test_a_writer_tidies_up_only_after_itself(spark, open_table, tmp_path):
     assert len(list(tmp_path.glob("commit=*"))) <= 6
 
 
+def test_a_reader_under_way_outlasts_several_merges(spark, open_table):
+    table = open_table(compact_after=2)
+    table.upsert(items(spark, ("a", 0, "as first seen")))
+    under_way = table.read().drop(BUCKET)
+    for version in range(1, 7):
+        table.upsert(items(spark, ("a", version, "newer")))
+    assert rows_of(under_way) == [("a", 0, "as first seen")]
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_base(spark, open_table):
+    table = open_table(compact_after=3)
+    table.create(spark.range(5000).select(F.col("id").alias("key"), F.lit(0), F.uuid()).toDF(*ITEM.names))
+    for version in range(1, 11):
+        table.upsert(items(spark, (str(version % 4), version, "new")), f"batch-{version}")
+        assert table.has(f"batch-{version}")
+    commits = {row.commit for row in table.versions().select("commit").distinct().collect()}
+    assert "000000000000-base" in commits and len(commits) <= 3
+    assert len(current(table)) == 5000
+    assert [row[:2] for row in current(table) if row[2] == "new"] == [("0", 8), ("1", 9), ("2", 10), ("3", 7)]
+
+
+def test_a_read_of_recent_rows_pushes_its_bound_to_the_scan(spark, open_table):
+    table = open_table()
+    table.create(items(spark, ("a", 1, "stale"), ("b", 1, "stale"), ("c", 9, "not asked for")))
+    table.upsert(items(spark, ("a", 7, "recent")))
+    asking = items(spark, ("a", 5, ""), ("a", 6, ""), ("b", 6, ""))
+    found = table.read_for(asking, F.col("version") > asking.select(F.min("version")).scalar())
+    assert "GreaterThan(version,ScalarSubquery" in plan_of(found)
+    assert rows_of(found) == [("a", 7, "recent")]
+
+
+def test_only_the_steps_of_a_block_are_removed_after_it(spark):
+    before = saved(spark.range(1))
+    with temporary_steps():
+        within = saved(spark.range(1))
+    after = saved(spark.range(1))
+    on_disk = [Path(urlparse(step.inputFiles()[0]).path).exists() for step in (before, within, after)]
+    assert on_disk == [True, False, True]
+
+
 def test_set_up_keeps_every_value_and_spreads_orders_evenly(spark, sample_dir):
     table = order_store_setup(spark, sample_dir)
     assert_same_rows(table.drop(BUCKET), rows_of(read_table(spark, sample_dir, "stored_orders")))

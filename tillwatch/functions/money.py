@@ -14,6 +14,11 @@ def is_price(amount: Column) -> Column:
     return (amount > 0) & (amount < float("inf"))
 
 
+def log_price(amount: str) -> Column:
+    """The logarithm of a price, on which half and double are equally far off; null for any other amount."""
+    return F.when(is_price(F.col(amount)), F.log(amount))
+
+
 def to_cents(amount: Column | str) -> Column:
     """``amount`` with two decimals."""
     return F.round(amount, 2)

@@ -1,8 +1,8 @@
 """Accounts that are linked by handing in the same order id.
 
 The accounts of one order id are never paired off: they are tied to the least of them, or to the
-order id itself, so the graph is no larger than the orders. Each pass is written to the shared folder,
-which keeps plans short and lets a lost executor cost one pass at most.
+order id itself, so the graph is no larger than the orders. Hubs are sliced or salted. Each pass is
+written to the shared folder, which keeps plans short and lets a lost executor cost one pass at most.
 """
 
 from functools import reduce
@@ -11,66 +11,61 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.sources.workspace import new_folder, written
+from tillwatch.operators.hot_keys import HotKeys, salted_join, settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.sources.workspace import new_folder, saved, written
 
 
-def shared_order_accounts(orders: DataFrame) -> DataFrame:
-    """The accounts of each order id that has several, with the ``least`` of them."""
-    shared = (
-        orders.groupBy("order_id")
-        .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
-        .where(F.col("least") < F.col("greatest"))
-    )
-    return orders.join(shared, "order_id").select("order_id", "user_id", "least").distinct()
+def order_links(orders: DataFrame) -> DataFrame:
+    """For each order id with several accounts: every account but the ``least`` one, beside that one."""
+    accounts = OrderedGroups.of(orders.select("order_id", "user_id", "seq"), ["order_id"], ["user_id", "seq"])
+    compared = accounts.before_each_row(least=Earlier.min("user_id"), previous=Earlier.max("user_id"))
+    return compared.where(F.col("previous") < F.col("user_id")).select("order_id", "user_id", "least")
 
 
 def account_rings(orders: DataFrame) -> DataFrame:
     """Each linked account with its ring: the ring's least account, its size and its orders."""
-    members = shared_order_accounts(orders).where(F.col("user_id") != F.col("least"))
-    rings = connected_groups(members.select("user_id", "least")).toDF("user_id", "ring_id")
-    accounts = rings.join(orders.groupBy("user_id").count(), "user_id")
+    rings = connected_groups(order_links(orders).select("user_id", "least")).toDF("user_id", "ring_id")
+    accounts = saved(rings.join(orders.groupBy("user_id").count(), "user_id"))
     sizes = accounts.groupBy("ring_id").agg(F.count("*").alias("ring_accounts"), F.sum("count").alias("ring_orders"))
-    return rings.join(sizes, "ring_id").select("user_id", "ring_id", "ring_accounts", "ring_orders")
+    members = salted_join(accounts, sizes, ["ring_id"], spread_by="user_id")
+    return members.select("user_id", "ring_id", "ring_accounts", "ring_orders")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` with the ``least`` node it is connected to. A link is a pair (greater, lesser).
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which halve long chains in every pass.
+    MapReduce and Beyond" (2014), which halve long chains in every pass, until no link moves.
     """
-    folder = new_folder(links.sparkSession, "rings")
-    links = written(links.toDF("high", "low"), f"{folder}/0")
-    for step in count(1):
-        if _only_stars(links):
+    links = saved(links.toDF("high", "low"))
+    while True:
+        progress = Observation()
+        relinked = _small_star(settled(_large_star(links))).observe(progress, F.count_if("moved").alias("moved"))
+        links = saved(relinked.drop("moved"))
+        if not progress.get["moved"]:
             break
-        links = written(_small_star(_large_star(links)), f"{folder}/{step}")
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "least")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lesser end to that node's least neighbour."""
-    moved = links.join(_least_neighbours(links), F.col("low") == F.col("node"), "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    """Move each link's lesser end to that node's least neighbour, if it has a lesser one."""
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    joined = salted_join(links, least, ["low"], spread_by="high", how="left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each node, and its lesser neighbours, to the least of them."""
-    joined = links.join(_least_neighbours(links), F.col("high") == F.col("node"))
-    tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(tied.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("has_lesser"))
-    return nodes.where((F.col("has_lesser") == 1) & (F.col("links") > 1)).isEmpty()
+    """Keep each node's link to its least neighbour, and tie its other lesser neighbours to that one."""
+    nodes = OrderedGroups.of(links, ["high"], ["low"])
+    compared = nodes.before_each_row(least=Earlier.min("low"), previous=Earlier.max("low"))
+    is_least = F.col("least").isNull()
+    return compared.where(is_least | (F.col("previous") < F.col("low"))).select(
+        F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.coalesce("least", "low").alias("low"),
+        (F.col("moved") | ~is_least).alias("moved"),
+    )
 
 
 def distances_from_fraud(orders: DataFrame, labels: DataFrame) -> DataFrame:
@@ -81,19 +76,22 @@ def distances_from_fraud(orders: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = orders.sparkSession
     folder = new_folder(spark, "proximity")
-    members = written(shared_order_accounts(orders).drop("least"), f"{folder}/members")
-    sources = orders.join(labels.where("is_fraud"), "order_id", "left_semi").select("user_id").distinct()
-    layer = sources.withColumn("nearest_source", F.col("user_id"))
+    both_ends = F.explode(F.array("user_id", "least")).alias("user_id")
+    members = saved(order_links(orders).select("order_id", both_ends).distinct())
+    busy_accounts, crowded_ids = HotKeys(members, ["user_id"]), HotKeys(members, ["order_id"])
+    fraud = salted_join(orders, settled(labels.where("is_fraud")), ["order_id"], spread_by="seq", how="left_semi")
+
+    layer = fraud.select("user_id").distinct().withColumn("nearest_source", F.col("user_id"))
+    nearest = F.min("nearest_source").alias("nearest_source")
     last_two: list[DataFrame] = []
     for hops in count():
         size = Observation()
-        frontier = written(layer.observe(size, F.count("*").alias("accounts")), f"{folder}/layers/hops={hops}")
+        frontier = written(layer.observe(size, F.count("*").alias("accounts")), f"{folder}/hops={hops}")
         if size.get["accounts"] == 0:
             break
         last_two = [*last_two[-1:], frontier]
-        nearest = F.min("nearest_source").alias("nearest_source")
-        reached = members.join(frontier, "user_id").groupBy("order_id").agg(nearest)
-        neighbours = members.join(reached, "order_id").join(reduce(DataFrame.union, last_two), "user_id", "left_anti")
-        layer = neighbours.groupBy("user_id").agg(nearest)
-    layers = spark.read.schema("user_id string, nearest_source string, hops long").parquet(f"{folder}/layers")
+        reached = busy_accounts.join(members, frontier, spread_by="order_id").groupBy("order_id").agg(nearest)
+        neighbours = crowded_ids.join(members, reached, spread_by="user_id").groupBy("user_id").agg(nearest)
+        layer = neighbours.join(reduce(DataFrame.union, last_two), "user_id", "left_anti")
+    layers = spark.read.schema("user_id string, nearest_source string, hops long").parquet(folder)
     return layers.select("user_id", "hops", "nearest_source")

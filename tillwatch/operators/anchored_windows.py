@@ -6,98 +6,149 @@ window frame can express. Sorted rows are passed through one vectorised scan ins
 
 Slices of a hot group are scanned side by side, so each needs the window that is open when it begins.
 To find it, every slice is reduced to routes ("entered at this time, the last window opens at that
-time"), and the routes are joined in a tree. A task of the tree sees at most one window length of
-distinct instants from each of ``FAN_IN`` branches, however many rows the group has.
+time"), which are then followed from slice to slice. Where there are too many for one task they are
+first joined in a tree. A task of the tree sees at most one window length of distinct instants from
+each of ``FAN_IN`` branches, however many rows the group has.
 """
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
 from tillwatch.operators import window_kernels
-from tillwatch.operators.ordered_groups import IS_CARRY, SLICE, OrderedGroups
+from tillwatch.operators.ordered_groups import SLICE, Earlier, OrderedGroups
 from tillwatch.operators.window_kernels import (
     AT,
+    CLOCK,
+    LONG_AGO,
     OPENED,
+    USED,
     WEIGHT,
     WEIGHT_BEFORE,
     follow_routes,
     place_rows,
     shorten_routes,
+    slice_routes,
 )
 from tillwatch.schemas import LONG, record
-from tillwatch.sources.workspace import durable
+from tillwatch.sources.workspace import saved
 
 FAN_IN = 8
+ROUTES_PER_TASK = 1_000_000
+ROUTE = record(**dict.fromkeys((AT, OPENED, WEIGHT_BEFORE), LONG))
 
 # The kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(window_kernels)
 
 
+@dataclass(frozen=True)
+class WindowRule:
+    """Windows of ``seconds`` by ``time``, in which a row takes ``weight`` places, or none without a time."""
+
+    time: Column | str
+    seconds: float
+    weight: Column | int = 1
+
+    def __post_init__(self):
+        if self.length <= 0:
+            raise ValueError("A window must last at least a microsecond.")
+
+    @property
+    def length(self) -> int:
+        """The window length in microseconds."""
+        return round(self.seconds * MICROS)
+
+    def inputs(self, suffix: str = "") -> dict[str, Column]:
+        """The time and weight of a row, as the kernels take them."""
+        return {
+            AT + suffix: F.coalesce(F.unix_micros(self.time), F.lit(LONG_AGO)),
+            WEIGHT + suffix: F.when(F.isnull(self.time), 0).otherwise(self.weight).cast("long"),
+        }
+
+
 def with_anchored_windows(
-    groups: OrderedGroups, time: str, seconds: float, weight: Column | None = None
+    groups: OrderedGroups, time: Column | str, seconds: float, weight: Column | int = 1
 ) -> DataFrame:
     """Add ``opened_at``, the start of each row's window, and ``place``, which counts from 1 within it.
 
     The groups' order need not be that of ``time``: a row stamped before the current opening joins the
-    current window. A row with a ``weight`` takes that many places.
+    current window. A row whose ``time`` is null enters no window and gets nulls.
+    """
+    return with_windows_by_rule(groups, {"": WindowRule(time, seconds, weight)})
+
+
+def with_windows_by_rule(groups: OrderedGroups, rules: Mapping[str, WindowRule]) -> DataFrame:
+    """Like ``with_anchored_windows`` for several rules in one scan. A rule's key ends its column names."""
+    for suffix, rule in rules.items():
+        names = {OPENED: OPENED + suffix, USED: USED + suffix}
+        groups = groups.with_slice_values(_open_windows(groups, rule), names)
+    slice_keys = [SLICE, *groups.keys]
+    rows = groups.rows.repartition(SLICE).sortWithinPartitions(*slice_keys, *groups.order)
+
+    inputs, windows, results = {}, {}, {}
+    for suffix, rule in rules.items():
+        inputs |= rule.inputs(suffix)
+        windows[OPENED + suffix] = F.coalesce(OPENED + suffix, F.lit(LONG_AGO))
+        windows[USED + suffix] = F.zeroifnull(USED + suffix).cast("long")
+        results[f"opened_at{suffix}"] = F.when(F.isnotnull(rule.time), F.timestamp_micros(OPENED + suffix))
+        results[f"place{suffix}"] = F.when(F.isnotnull(rule.time), F.col(USED + suffix))
+    lengths = {suffix: rule.length for suffix, rule in rules.items()}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffix, length in lengths.items():
+            batches = place_rows(batches, slice_keys, length, suffix)
+        return batches
+
+    rows = rows.withColumns(windows)
+    placed = rows.withColumns(inputs).mapInArrow(scan, rows.schema)
+    return groups.with_rows(placed.withColumns(results).drop(*windows)).frame()
+
+
+def _open_windows(groups: OrderedGroups, rule: WindowRule) -> DataFrame | None:
+    """The window that is open at the start of each slice of a hot group. None without hot groups."""
+    if groups.hot is None:
+        return None
+    at, weight = rule.inputs().values()
+    starts = groups.before_each_slice(**{WEIGHT_BEFORE: Earlier.sum(weight), CLOCK: Earlier.max(at)})
+    keys, order, length = [SLICE, *groups.keys], list(groups.order), rule.length
+    clock = F.coalesce(CLOCK, F.lit(LONG_AGO)).alias(CLOCK)
+    hot = groups.with_rows(groups.hot).with_slice_values(starts, {CLOCK: CLOCK}).rows
+    slices = hot.select(*keys, *order, at.alias(AT), weight.alias(WEIGHT), clock).groupBy(*keys)
+    schema = record(hot.select(*keys).schema, ROUTE)
+    routes = slices.applyInArrow(lambda rows: slice_routes(rows, keys, order, length), schema)
+    return windows_at_starts(groups, starts, saved(routes), length)
+
+
+def windows_at_starts(groups: OrderedGroups, starts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
+    """Follow saved ``routes`` from slice to slice, to find the window that is open at the start of each.
+
+    ``starts`` has one row per slice, with the ``WEIGHT_BEFORE`` it, and gains ``OPENED`` and ``USED``.
     """
-    length = round(seconds * MICROS)
-    if length <= 0:
-        raise ValueError("A window must last at least a microsecond.")
-    weight = F.lit(1) if weight is None else weight
-    groups = groups.with_columns({AT: F.unix_micros(time), WEIGHT: weight.cast("long")})
-    carries = None if groups.hot is None else _open_windows(groups, length)
-    slice_keys = [*groups.keys, SLICE]
-    rows = groups.led_by(carries).repartition(*slice_keys)
-    placed = rows.sortWithinPartitions(*slice_keys, *groups.slice_order()).mapInArrow(
-        lambda batches: place_rows(batches, slice_keys, length),
-        record(rows.schema, **{OPENED: LONG, "place": LONG}),
-    )
-    return (
-        placed.where(~F.col(IS_CARRY))
-        .withColumn("opened_at", F.timestamp_micros(OPENED))
-        .drop(SLICE, IS_CARRY, AT, WEIGHT, OPENED)
-    )
-
-
-def _open_windows(groups: OrderedGroups, length: int) -> DataFrame:
-    """For each slice but a group's first: one row that stands for the window open at its start."""
-    hot = groups.only_hot().with_columns({"_group": F.struct(*groups.keys), "_branch": F.col(SLICE)})
-    history = hot.before_each_row(sums={WEIGHT_BEFORE: F.col(WEIGHT)}, maxima={"_clock": F.col(AT)})
-    can_open = history.where(F.col("_clock").isNull() | (F.col(AT) > F.col("_clock")))
-    routes = can_open.select("_group", "_branch", AT, F.col(AT).alias(OPENED), WEIGHT_BEFORE)
-    taken = _taken_routes(_across_branches(routes, length), groups.slices, length)
-
-    slices = hot.rows.groupBy(*groups.keys, SLICE, "_group", "_branch").agg(F.sum(WEIGHT).alias(WEIGHT))
-    earlier = groups.earlier_slices()
-    used = F.sum(WEIGHT).over(earlier) - F.last(WEIGHT_BEFORE, ignorenulls=True).over(earlier)
-    return (
-        slices.join(taken.drop(AT), ["_group", "_branch"], "left")
-        .select(*groups.keys, SLICE, F.max(OPENED).over(earlier).alias(AT), used.alias(WEIGHT))
-        .where(F.col(AT).isNotNull())
-    )
-
-
-def _across_branches(routes: DataFrame, length: int) -> DataFrame:
-    by_branch = routes.groupBy("_group", "_branch")
-    return by_branch.applyInPandas(lambda part: shorten_routes(part, length), routes.schema)
-
-
-def _taken_routes(routes: DataFrame, branches: int, length: int) -> DataFrame:
-    """Of the routes across each branch, the one that the group's windows really take, if any."""
-    parent = F.floor(F.col("_branch") / FAN_IN).cast("int")
-    candidates = routes.withColumn("_parent", parent)
-    if branches > FAN_IN:
-        candidates = durable(candidates)
-        coarse = _across_branches(candidates.withColumn("_branch", parent).drop("_parent"), length)
-        entries = _taken_routes(coarse, math.ceil(branches / FAN_IN), length).select(
-            "_group", F.col("_branch").alias("_parent"), F.col(AT).alias("_entry")
+    taken = _taken_routes(routes, groups.keys, groups.slices, length)
+    slices = groups.with_rows(starts).with_slice_values(taken, {OPENED: OPENED, WEIGHT_BEFORE: "_within"}).rows
+    opened = F.max(OPENED).over(groups.earlier_slices())
+    before_opening = F.max(F.zeroifnull(WEIGHT_BEFORE) + F.col("_within")).over(groups.earlier_slices())
+    return saved(slices.withColumns({OPENED: opened, USED: F.col(WEIGHT_BEFORE) - before_opening}))
+
+
+def _taken_routes(routes: DataFrame, keys: Sequence[str], slices: int, length: int) -> DataFrame:
+    """Of the routes across each slice, the one that the group's windows really take, if any."""
+    if slices <= FAN_IN or routes.count() <= ROUTES_PER_TASK:
+        candidates = routes.withColumn("_branch", F.struct(F.lit(0), *keys))
+    else:
+        parent = F.floor(F.col(SLICE) / FAN_IN).alias(SLICE)
+        by_parent = routes.withColumn(SLICE, parent).groupBy(SLICE, *keys)
+        coarse = saved(by_parent.applyInArrow(lambda part: shorten_routes(part, length), routes.schema))
+        entries = _taken_routes(coarse, keys, math.ceil(slices / FAN_IN), length).select(
+            F.struct(SLICE, *keys).alias("_branch"), F.col(AT).alias("_entry")
         )
-        entered = candidates.join(entries, ["_group", "_parent"])
+        entered = routes.withColumn("_branch", F.struct(parent, *keys)).join(entries, "_branch")
         candidates = entered.where(F.col(AT) >= F.col("_entry")).drop("_entry")
-    by_parent = candidates.groupBy("_group", "_parent")
-    return by_parent.applyInPandas(lambda part: follow_routes(part, length), candidates.schema).drop("_parent")
+    by_branch = candidates.groupBy("_branch")
+    return by_branch.applyInArrow(lambda part: follow_routes(part, length), candidates.schema).drop("_branch")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.hot_keys import settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 
 # A history of up to this many entries is broadcast, so that the rows need no shuffle.
 SHORT_HISTORY = 2_000
@@ -43,4 +44,4 @@ def _by_merging(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataF
         entries.withColumns({"_time": F.col("_entry._start"), "_is_row": F.lit(False)}), allowMissingColumns=True
     )
     groups = OrderedGroups.of(timeline, [key], ["_time", "_is_row"])
-    return groups.before_each_row(maxima={"_entry": F.col("_entry")}).where("_is_row")
+    return settled(groups.before_each_row(_entry=Earlier.max("_entry")).where("_is_row"))

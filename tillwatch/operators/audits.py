@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, is_price, to_cents, total, total_where
 from tillwatch.functions.times import parse_time_text
+from tillwatch.operators.hot_keys import salted_join, settled
 from tillwatch.operators.validation import COUNTRY_CODE_LENGTH
 from tillwatch.schemas import APPROVED, BLOCKED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, HIGH_VELOCITY, OK, RISK_COUNTRY
 
@@ -159,7 +160,7 @@ def repeated_orders(accepted: DataFrame) -> DataFrame:
     )
     order = ["order_id", "first_seq", "last_seq"]
     per_payload = (
-        accepted.join(repeats, "order_id")
+        salted_join(accepted, settled(repeats), ["order_id"], spread_by="seq")
         .groupBy(*order, *PAYLOAD)
         .agg(
             F.count("*").alias("copies"),

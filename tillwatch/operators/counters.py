@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
 from tillwatch.operators.anchored_windows import with_anchored_windows
+from tillwatch.operators.hot_keys import settled
 from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.operators.screening import COUNTER_KEYS, Rules, with_verdict
+from tillwatch.operators.screening import Rules, unless_risky, with_verdict
 from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import HIGH_VELOCITY, LONG, RISK_COUNTRY, TEXT, TIME, record
 
@@ -26,17 +27,15 @@ def classify_from_counters(
 ) -> DataFrame:
     """Judge orders in the given ``order``, going on from the windows that ``counters`` left open.
 
-    A counter joins the orders as a first row that takes as many places as it has counted.
+    A counter joins the orders as a row that takes as many places as it has counted. Having no
+    ``order`` columns, it sorts first.
     """
-    open_windows = counters.select(
-        "user_id", F.lit(False).alias("is_risk"), F.col("opened_at").alias(time), "window_count"
-    )
-    rows = flagged.unionByName(open_windows, allowMissingColumns=True).withColumn(
-        "is_order", F.col("window_count").isNull()
-    )
-    accounts = OrderedGroups.of(rows, COUNTER_KEYS, ["is_order", *order], sized_by=flagged)
-    placed = with_anchored_windows(accounts, time, rules.window_seconds, F.coalesce("window_count", F.lit(1)))
-    return with_verdict(placed.where("is_order").drop("is_order", "window_count"), rules)
+    accounts = OrderedGroups.of(flagged, ["user_id"], order)
+    open_windows = counters.select("user_id", F.col("opened_at").alias("open_since"), "window_count")
+    accounts = accounts.including(open_windows if accounts.hot is None else settled(open_windows))
+    counted_at, places = F.coalesce("open_since", unless_risky(time)), F.coalesce("window_count", F.lit(1))
+    placed = with_anchored_windows(accounts, counted_at, rules.window_seconds, places)
+    return with_verdict(placed.where(F.col("open_since").isNull()).drop("open_since", "window_count"), rules)
 
 
 def counters_after(decisions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import is_finite
 from tillwatch.functions.times import utc_day_number
 from tillwatch.operators.versions import latest_per_key
-from tillwatch.sources.workspace import durable
+from tillwatch.sources.workspace import saved
 
 WEEK = 7
 
@@ -25,7 +25,7 @@ def next_week(daily: DataFrame) -> DataFrame:
     level is a mean. Days without sales add nothing to the sums, so they need no rows. A history of
     under two weeks cannot tell trend from pattern and gives no forecast.
     """
-    daily = durable(daily)
+    daily = saved(daily)
     first, last = daily.select(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
 
     # A forecast day stands for its weekday: the history holds the days 1 to ``weeks`` weeks before it.

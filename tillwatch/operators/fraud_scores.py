@@ -1,52 +1,41 @@
-"""Scores that complement the fixed rules: one learned from reviewed orders and one that needs no labels."""
+"""A fraud score that is learned from reviewed orders, to complement the fixed rules."""
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import is_price
-from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.operators.pace import with_pace
+from tillwatch.functions.money import log_price
+from tillwatch.operators.hot_keys import HotKeys, salted_join, settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.operators.pace import paced_accounts
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.operators.screening import PLACING_ORDER
-from tillwatch.sources.workspace import durable
+from tillwatch.sources.workspace import saved
 
 FEATURE_COUNT = 12
 
-# Spreads of log amounts are taken as at least this, so that fixed prices do not make cents look odd.
-_LEAST_SPREAD = 0.25
-_IQR_PER_DEVIATION = 1.349
-_UNUSABLE_AMOUNT_SCORE = 5.0
-
-
-def _log_amount() -> Column:
-    return F.when(is_price(F.col("amount")), F.log("amount"))
-
 
 def order_features(orders: DataFrame, cut: datetime) -> DataFrame:
     """Describe each order by its price and by what its account had done up to that moment.
 
     Usual prices come from before ``cut``, so no order from ``cut`` on depends on a later one.
     """
-    known_prices = orders.where(F.col("ordered_at") < cut).groupBy("product").agg(F.avg(_log_amount()).alias("usual"))
-    compared = orders.join(known_prices, "product", "left").select(
-        "order_id",
-        "user_id",
-        "country_code",
-        *PLACING_ORDER,
-        F.zeroifnull(_log_amount()).alias("log_amount"),
-        F.zeroifnull(F.abs(_log_amount() - F.col("usual"))).alias("price_gap"),
+    described = orders.select(
+        "order_id", "user_id", "country_code", "product", *PLACING_ORDER, log_price("amount").alias("log_amount")
     )
-    by_country = OrderedGroups.of(compared, ["user_id", "country_code"], PLACING_ORDER, sized_by=orders)
-    is_order = F.col("seq").isNotNull()
-    history = with_pace(
-        by_country.numbered("earlier_here", start=0),
-        sums={"earlier": F.when(is_order, 1)},
-        maxima={"previous": F.when(is_order, F.struct(*PLACING_ORDER, "country_code"))},
+    known = described.where(F.col("ordered_at") < cut)
+    usual_prices = settled(known.groupBy("product").agg(F.avg("log_amount").alias("usual")))
+    history = (
+        paced_accounts(described)
+        .with_earlier(earlier=Earlier.count(), previous=Earlier.max(F.struct(*PLACING_ORDER, "country_code")))
+        .grouped_by("user_id", "country_code")
+        .before_each_row(earlier_here=Earlier.count())
     )
+    compared = HotKeys(orders, ["product"]).join(history, usual_prices, spread_by="seq", how="left")
+
     experience = F.log1p("earlier")
     pace = F.log1p("pace")
     roaming = F.zeroifnull(1 - F.try_divide("earlier_here", "earlier"))
@@ -54,8 +43,8 @@ def order_features(orders: DataFrame, cut: datetime) -> DataFrame:
     # Speed and changes of country are normal for a shared account and suspicious for a small one.
     behaviour = [pace, F.sqrt(roaming), switched]
     features = F.array(
-        "log_amount",
-        F.least("price_gap", F.lit(1.5)),
+        F.zeroifnull("log_amount"),
+        F.least(F.zeroifnull(F.abs(F.col("log_amount") - F.col("usual"))), F.lit(1.5)),
         experience,
         experience**2,
         pace**2,
@@ -63,29 +52,30 @@ def order_features(orders: DataFrame, cut: datetime) -> DataFrame:
         *behaviour,
         *(signal * experience for signal in behaviour),
     )
-    return history.select("seq", "order_id", "ordered_at", features.alias("features"))
+    return compared.select("seq", "order_id", "ordered_at", features.alias("features"))
 
 
-def train_model(features: DataFrame, reviews: DataFrame, cut: datetime) -> LogisticRegressionModel:
+def train_model(features: DataFrame, reviews: DataFrame, cut: datetime) -> GeneralizedLinearRegressionModel:
     """Fit a logistic model to the orders placed and reviewed before ``cut``.
 
     Unless these show both fraud and honest orders there is nothing to learn, and the model scores
     every order one half.
     """
     labels = fraud_labels(reviews.where(F.col("reviewed_at") < cut))
-    labelled = features.where(F.col("ordered_at") < cut).join(labels, "order_id")
-    examples = durable(labelled.select("features", F.col("is_fraud").cast("double").alias("label")))
+    labelled = salted_join(features.where(F.col("ordered_at") < cut), labels, ["order_id"], spread_by="seq")
+    examples = saved(labelled.select("features", F.col("is_fraud").cast("double").alias("label")))
     if examples.select("label").distinct().count() < 2:
         blank = F.array_repeat(F.lit(0.0), FEATURE_COUNT).alias("features")
         examples = features.sparkSession.range(2).select(blank, F.col("id").cast("double").alias("label"))
-    learner = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4)
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=10, tol=0.01)
     return learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 
 
-def score_orders(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+def score_orders(model: GeneralizedLinearRegressionModel, features: DataFrame) -> DataFrame:
     """Each order's ``fraud_score``: the probability that a review would find fraud."""
     scored = model.transform(features.withColumn("features", array_to_vector(F.col("features"))))
-    return scored.select("seq", "order_id", vector_to_array(F.col("probability"))[1].alias("fraud_score"))
+    return scored.select("seq", "order_id", F.col("prediction").alias("fraud_score"))
 
 
 def score_quality(scores: DataFrame, labels: DataFrame, score: str = "fraud_score") -> DataFrame:
@@ -93,12 +83,12 @@ def score_quality(scores: DataFrame, labels: DataFrame, score: str = "fraud_scor
 
     The area is the chance that a fraudulent order outscores an honest one, with ties counting half.
     """
-    levels = durable(
-        scores.join(labels, "order_id")
+    levels = settled(
+        salted_join(scores, labels, ["order_id"], spread_by=score)
         .groupBy(score)
         .agg(F.count_if("is_fraud").alias("fraud"), F.count_if(~F.col("is_fraud")).alias("honest"))
     )
-    ladder = OrderedGroups.of(levels, [], [score]).before_each_row(sums={"honest_below": F.col("honest")})
+    ladder = OrderedGroups.of(levels, [], [score]).before_each_row(honest_below=Earlier.sum("honest"))
     fraud, honest = F.col("fraud").cast("double"), F.col("honest")
     wins = F.sum(fraud * (F.col("honest_below") + honest / 2))
     return ladder.agg(
@@ -107,62 +97,3 @@ def score_quality(scores: DataFrame, labels: DataFrame, score: str = "fraud_scor
         (F.sum((fraud + honest) * F.col(score)) / F.sum(fraud + honest)).alias("mean_score"),
         F.try_divide(wins, F.sum(fraud) * F.sum(honest)).alias("roc_area"),
     )
-
-
-def anomaly_scores(orders: DataFrame) -> DataFrame:
-    """Score how unusual each order is, and name the signal that weighs most.
-
-    Every signal is a surprise on a logarithmic scale, near 0 for an ordinary order, and the score is
-    their sum. ``product_price``: distance from the product's median, in robust deviations.
-    ``account_spend``: distance from what the account usually spends. ``country``: how rarely the
-    account orders from there, beyond the variety that is usual for it. ``pace``: how far its orders
-    of the last minute exceed its usual pace.
-    """
-    described = orders.select("order_id", "user_id", "country_code", "product", *PLACING_ORDER, _log_amount().alias("log_amount"))
-    paced = durable(with_pace(described))
-    products = paced.groupBy("product").agg(F.percentile_approx("log_amount", [0.25, 0.5, 0.75]).alias("quartiles"))
-    habits = _account_habits(paced)
-
-    log_amount, quartiles = F.col("log_amount"), F.col("quartiles")
-    product_spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_PER_DEVIATION, F.lit(_LEAST_SPREAD))
-    account_spread = F.greatest("spend_spread", F.lit(1.0))
-    signals = {
-        "product_price": F.coalesce(_surprise((log_amount - quartiles[1]) / product_spread), F.lit(_UNUSABLE_AMOUNT_SCORE)),
-        "account_spend": F.zeroifnull(_surprise((log_amount - F.col("usual_spend")) / account_spread)),
-        "country": F.greatest(F.log(F.col("orders") / F.col("orders_here")) - F.col("variety"), F.lit(0.0)),
-        "pace": F.greatest(F.log1p("pace") - F.log1p("usual_pace"), F.lit(0.0)),
-    }
-    scored = paced.join(habits, ["user_id", "country_code"]).join(products, "product").select(
-        "seq", "order_id", "user_id", *(signal.alias(f"{name}_score") for name, signal in signals.items())
-    )
-    parts = {name: F.col(f"{name}_score") for name in signals}
-    strongest = F.greatest(*(F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items()))
-    return scored.withColumns({"anomaly_score": sum(parts.values()), "main_signal": F.when(strongest["size"] > 0, strongest["name"])})
-
-
-def _surprise(deviations: Column) -> Column:
-    """Grows like a squared distance near the centre and like its logarithm far out."""
-    return F.log1p(deviations**2 / 4)
-
-
-def _account_habits(paced: DataFrame) -> DataFrame:
-    """Per account and country: the orders from there, beside the account's usual spend, pace and variety."""
-    log_amount = F.col("log_amount")
-    places = paced.groupBy("user_id", "country_code").agg(
-        F.count("*").alias("orders_here"),
-        F.sum("pace").alias("paces"),
-        F.count(log_amount).alias("priced"),
-        F.sum(log_amount).alias("spend"),
-        F.sum(log_amount**2).alias("spend_squares"),
-    )
-    here, orders = F.col("orders_here"), F.sum("orders_here")
-    usual_spend = F.try_divide(F.sum("spend"), F.sum("priced"))
-    variance = F.try_divide(F.sum("spend_squares"), F.sum("priced")) - usual_spend**2
-    accounts = places.groupBy("user_id").agg(
-        orders.alias("orders"),
-        (F.sum("paces") / orders).alias("usual_pace"),
-        usual_spend.alias("usual_spend"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spend_spread"),
-        (F.log(orders) - F.sum(here * F.log(here)) / orders).alias("variety"),
-    )
-    return places.select("user_id", "country_code", "orders_here").join(accounts, "user_id")

@@ -1,0 +1,83 @@
+"""Keys that hold too many rows for one task, such as guest checkout, a best seller or a reused order id.
+
+Hot keys are found in a sample. The sample only picks the route; all rows take either route in full.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillwatch.sources.sizes import fits_broadcast, input_bytes, shuffle_tasks
+from tillwatch.sources.workspace import saved
+
+# A key with at most this many rows is never hot. The session setting changes no result.
+HOT_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
+DEFAULT_HOT_ROWS = 200_000
+
+_FILE_BYTES_PER_ROW = 32
+_SAMPLES_PER_HOT_KEY = 100
+_KEYS_PER_TASK = 4
+_SALT = "_salt"
+
+
+def hot_rows(rows: DataFrame) -> int:
+    """The number of rows from which a key may be hot in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all of the input, as with most batches of a live stream."""
+    return input_bytes(rows) <= hot_rows(rows) * _FILE_BYTES_PER_ROW
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` unless they are small, so that looking for hot keys does not compute them again."""
+    return rows if is_small(rows) else saved(rows)
+
+
+class HotKeys:
+    """The values of ``keys`` that are hot in ``rows``. They are looked for once, when first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        self.key_hash = F.xxhash64(F.lit(0), *keys)
+
+    @cached_property
+    def sizes(self) -> dict[int, float]:
+        """Estimated rows by ``key_hash``, of the keys that would fill over a quarter of an average task."""
+        if is_small(self._rows):
+            return {}
+        least, most_keys = hot_rows(self._rows), _KEYS_PER_TASK * shuffle_tasks(self._rows)
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least)
+        sample = Observation()
+        sampled = self._rows.select(*self._keys).sample(fraction, seed=0).observe(sample, F.count("*").alias("rows"))
+        counts = sampled.groupBy(self.key_hash).count().where(F.col("count") > least * fraction)
+        largest = counts.orderBy(F.desc("count")).limit(most_keys).collect()
+        return {key: count / fraction for key, count in largest if count * most_keys > sample.get["rows"]}
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return self.key_hash.isin(list(self.sizes))
+
+    def join(self, many: DataFrame, few: DataFrame, *, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join in which ``many`` has the hot keys and ``few`` has not.
+
+        A hot key's rows are dealt out to all tasks by ``spread_by``, and its partners are copied to each.
+        Adaptive execution would not split the key if either side were aggregated on it.
+        """
+        if fits_broadcast(few) or not self.sizes:
+            return many.join(few, self._keys, how)
+        salts = F.when(self.is_hot(), shuffle_tasks(many)).otherwise(1)
+        dealt = many.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+        copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*self._keys, _SALT], how).drop(_SALT)
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``HotKeys.join`` for a ``many`` that is cheap to sample."""
+    return HotKeys(many, keys).join(many, few, spread_by=spread_by, how=how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.json_objects import NULL, STRING, json_object, kind_of, with_members
 from tillwatch.functions.times import parse_time_text, time_text
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.schemas import ORDER_FIELDS, ORDER_TEXT_FIELDS, UNKNOWN
 
 QUEUE_PARTITIONS = 3
@@ -46,9 +46,12 @@ def _messages(rows: DataFrame, message_id: str, sent_at: str, value: Column) ->
 
 
 def with_positions(messages: DataFrame) -> DataFrame:
-    """Add ``msg_offset``, from 0 in each partition, and ``key_position``, from 1 for each key."""
-    by_key = OrderedGroups.of(messages, ["msg_key"], ["message_id"]).numbered("key_position")
-    return OrderedGroups.of(by_key, ["partition_no"], ["message_id"], sized_by=messages).numbered("msg_offset", 0)
+    """Add ``msg_offset``, from 0 in each partition, and ``key_position``, from 1 for each key.
+
+    A key lies within one partition, so both counts share a shuffle.
+    """
+    partitions = OrderedGroups.of(messages, ["partition_no"], ["message_id"]).with_earlier(msg_offset=Earlier.count())
+    return partitions.grouped_by("partition_no", "msg_key").numbered("key_position")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import is_finite, to_cents
 from tillwatch.functions.times import parse_time_text, time_text
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.hot_keys import settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import APPROVED, BLOCKED, ORDER_FIELDS, STORED_ORDER
-from tillwatch.sources.workspace import durable
 
 
 def pending_changes(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def _revenue_of(row: Column) -> Column:
 def reversals(verdicts: DataFrame) -> DataFrame:
     """The verdicts that flip their order between approved and blocked, numbered per order."""
     decisive = verdicts.where(F.col("status").isin(APPROVED, BLOCKED))
-    once = durable(decisive.select("message_id", "order_id", "status", "reason").distinct())
+    once = settled(decisive.select("message_id", "order_id", "status", "reason").distinct())
     compared = OrderedGroups.of(once, ["order_id"], ["message_id"]).before_each_row(
-        maxima={"previous": F.struct("message_id", "status")}
+        previous=Earlier.max(F.struct("message_id", "status"))
     )
     flips = compared.where(F.col("status") != F.col("previous.status")).select(
         "message_id",
@@ -48,7 +48,7 @@ def reversals(verdicts: DataFrame) -> DataFrame:
         F.col("status").alias("new_status"),
         "reason",
     )
-    return OrderedGroups.of(flips, ["order_id"], ["message_id"], sized_by=once).numbered("reversal_no")
+    return OrderedGroups.of(settled(flips), ["order_id"], ["message_id"]).numbered("reversal_no")
 
 
 def replay_corrections(current: DataFrame, replayed: DataFrame) -> DataFrame:

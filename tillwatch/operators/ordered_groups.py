@@ -2,134 +2,185 @@
 
 A window function sends each group to one task, which stalls when guest checkout or one country holds
 a large share of all rows. Here such groups are cut into consecutive slices that different tasks
-work on, and each slice starts from one row that sums up the slices before it.
+work on, and each slice is joined to one row that sums up the slices before it.
+
+The cuts are constants of the plan, so a row falls into the same slice in every pass and every retry.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.sources.workspace import durable
-
-# Groups with more rows than this session setting are sliced. It never changes a result.
-HOT_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
-DEFAULT_HOT_ROWS = 200_000
+from tillwatch.operators.hot_keys import HotKeys
+from tillwatch.sources.sizes import shuffle_tasks
+from tillwatch.sources.workspace import saved
 
 SLICE = "_slice"
-IS_CARRY = "_is_carry"
 
-_MAX_SLICE_ROWS = 2_000_000
-_SAMPLES_PER_HOT_GROUP = 100
+_COPY = "_copy"
+_SLICES_PER_TASK = 8
+_SLICE_ROWS = 2_000_000
+_MAX_SLICES = 32_768
+_SAMPLES_PER_SLICE = 16
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+class Earlier(NamedTuple):
+    """An ``aggregate`` of ``value`` over preceding rows. ``merge`` joins two parts of it, which may be null."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+    @classmethod
+    def sum(cls, value: Column | str) -> Earlier:
+        """The sum, which is 0 for a group's first row."""
+        return cls(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+    @classmethod
+    def count(cls) -> Earlier:
+        """The number of preceding rows."""
+        return cls.sum(F.lit(1))
+
+    @classmethod
+    def min(cls, value: Column | str) -> Earlier:
+        """The least value, which is null for a group's first row."""
+        return cls(value, F.min, F.least)
+
+    @classmethod
+    def max(cls, value: Column | str) -> Earlier:
+        """The greatest value. Of a struct that starts with the order columns, that is the last one."""
+        return cls(value, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and in ascending ``order``, each with the number of its slice.
+    """Rows grouped by ``keys`` and in ascending ``order``. Steps that are chained share one shuffle.
 
-    ``rows`` holds all of them. ``hot`` holds those of the sliced groups again, numbered from 0 to
-    ``slices - 1``, and is None if no group needs slicing.
+    ``rows`` holds all of them, each with its slice. ``hot`` holds those of the sliced groups again, as
+    they were before any step, and is None if no group needs slicing. Their slices are numbered below
+    ``slices``; any other group is one slice, named by a hash that is quick to sort.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    slice_of_row: Column
+    is_hot: Column
     hot: DataFrame | None = None
     slices: int = 0
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
-    ) -> OrderedGroups:
-        """Find the hot groups and slice them.
-
-        This runs a job over the key columns of ``rows``, or of ``sized_by`` if that frame has groups
-        of about the same sizes and is cheaper to read.
-        """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        group = F.xxhash64(F.lit(0), *keys)
-        sizes = _hot_group_sizes((rows if sized_by is None else sized_by).select(group.alias("group")), tasks)
-        unsliced = rows.withColumn(SLICE, F.lit(-1))
-        if not sizes:
-            return cls(unsliced, keys, order)
-        is_hot = group.isin(list(sizes))
-        slices = max(tasks, math.ceil(sum(sizes.values()) / _MAX_SLICE_ROWS))
-        # Row numbers let identical copies part. The checkpoints pin them, and the sampled range
-        # bounds, so that every later pass and every retried task sees the same slices.
-        numbered = durable(rows.where(is_hot).withColumn("_copy", F.monotonically_increasing_id()))
-        ranges = numbered.repartitionByRange(slices, *keys, *order, "_copy").drop("_copy")
-        hot = durable(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return cls(unsliced.where(~is_hot).unionByName(hot), keys, order, hot, slices)
-
-    def only_hot(self) -> OrderedGroups:
-        """The sliced groups alone."""
-        return replace(self, rows=self.hot)
-
-    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
-        """The same groups and slices with further columns."""
-        hot = None if self.hot is None else self.hot.withColumns(dict(columns))
-        return replace(self, rows=self.rows.withColumns(dict(columns)), hot=hot)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Find the hot groups and slice them. ``rows`` is read again for that; see ``hot_keys.settled``."""
+        hot_keys = HotKeys(rows, keys)
+        group, is_hot = hot_keys.key_hash, hot_keys.is_hot()
+        if not hot_keys.sizes:
+            return cls(rows.withColumn(SLICE, group), keys, order, group, is_hot)
+        size = sum(hot_keys.sizes.values())
+        cuts = _Cuts(rows.where(is_hot), F.struct(group, *order), size)
+        if cuts.have_ties:
+            # Copies of one row fill whole slices. Numbers let them part, once saving has made them final.
+            numbered = saved(rows.where(is_hot).withColumn(_COPY, F.monotonically_increasing_id()))
+            cuts = _Cuts(numbered, F.struct(group, *order, _COPY), size)
+            rows = rows.where(~is_hot).unionByName(numbered, allowMissingColumns=True)
+        slice_of_row = F.when(is_hot, cuts.passed()).otherwise(group)
+        rows = rows.withColumn(SLICE, slice_of_row)
+        return cls(rows, keys, order, slice_of_row, is_hot, rows.where(is_hot), cuts.count + 1)
+
+    def including(self, extra: DataFrame) -> OrderedGroups:
+        """The same slices with ``extra`` rows. Columns that only one side has are null in the other."""
+        extra = self.rows.limit(0).unionByName(extra, allowMissingColumns=True).withColumn(SLICE, self.slice_of_row)
+        rows = self.rows.unionByName(extra, allowMissingColumns=True)
+        return replace(self, rows=rows, hot=None if self.hot is None else rows.where(self.is_hot))
+
+    def grouped_by(self, *keys: str) -> OrderedGroups:
+        """The same slices with other groups. ``keys`` must include those that the rows were sliced by."""
+        return replace(self, keys=keys)
+
+    def with_rows(self, rows: DataFrame) -> OrderedGroups:
+        """Go on with ``rows``, which are ``self.rows`` after a filter or with further columns."""
+        return replace(self, rows=rows)
+
+    def in_slice(self) -> WindowSpec:
+        """A group's rows within one slice."""
+        return Window.partitionBy(SLICE, *self.keys)
 
     def earlier_slices(self) -> WindowSpec:
         """For a frame with one row per slice: the group's slices before this one."""
         return Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
-    def led_by(self, carries: DataFrame | None) -> DataFrame:
-        """All rows plus ``carries``, which ``slice_order`` puts at the head of their slices."""
-        rows = self.rows.withColumn(IS_CARRY, F.lit(False))
-        if carries is None:
-            return rows
-        return rows.unionByName(carries.withColumn(IS_CARRY, F.lit(True)), allowMissingColumns=True)
-
-    def slice_order(self) -> list[Column | str]:
-        """The order within a slice of the rows from ``led_by``."""
-        return [F.desc(IS_CARRY), *self.order]
-
-    def before_each_row(
-        self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """Add, under the given names, sums and maxima over the rows that precede each row in its group.
-
-        For a group's first row the sums are 0 and the maxima null. The maximum of a struct that
-        starts with the order columns is the previous row, or the last one that met a condition.
-        """
-        sums, maxima = sums or {}, maxima or {}
-        combine = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-        groups = self.with_columns({**sums, **maxima})
-        carries = None
-        if groups.hot is not None:
-            per_slice = groups.hot.groupBy(*self.keys, SLICE)
-            totals = per_slice.agg(*(how(name).alias(name) for name, how in combine.items()))
-            carries = totals.withColumns(
-                {name: how(name).over(self.earlier_slices()) for name, how in combine.items()}
-            )
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.slice_order())
-        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            groups.led_by(carries)
-            .withColumns({name: how(name).over(earlier_rows) for name, how in combine.items()})
-            .where(~F.col(IS_CARRY))
-            .withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
-            .drop(SLICE, IS_CARRY)
-        )
+    def before_each_slice(self, **figures: Earlier) -> DataFrame | None:
+        """One row per hot group and slice, with the figures at its start. None without hot groups."""
+        if self.hot is None:
+            return None
+        totals = (figure.aggregate(figure.value).alias(name) for name, figure in figures.items())
+        running = {name: figure.aggregate(name).over(self.earlier_slices()) for name, figure in figures.items()}
+        return saved(self.hot.groupBy(SLICE, *self.keys).agg(*totals).withColumns(running))
+
+    def with_slice_values(self, per_slice: DataFrame | None, names: Mapping[str, str]) -> OrderedGroups:
+        """Give each row the columns of its slice in ``per_slice`` under new ``names``, or else nulls."""
+        if per_slice is None:
+            return self.with_rows(self.rows.withColumns(dict.fromkeys(names.values(), F.lit(None))))
+        place = F.struct(SLICE, *self.keys)
+        values = per_slice.select(place.alias("_place"), *(F.col(old).alias(new) for old, new in names.items()))
+        return self.with_rows(self.rows.join(values, place == F.col("_place"), "left").drop("_place"))
+
+    def with_earlier(self, **figures: Earlier) -> OrderedGroups:
+        """Add to each row the named figures over the rows that precede it in its group."""
+        starts = self.before_each_slice(**figures)
+        carried = {name: f"_before_{name}" for name in figures}
+        shuffled = self.with_rows(self.rows.repartition(SLICE)).with_slice_values(starts, carried)
+        earlier_rows = self.in_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        columns = {
+            name: figure.merge(figure.aggregate(figure.value).over(earlier_rows), F.col(carried[name]))
+            for name, figure in figures.items()
+        }
+        return self.with_rows(shuffled.rows.withColumns(columns).drop(*carried.values()))
+
+    def before_each_row(self, **figures: Earlier) -> DataFrame:
+        """The rows after ``with_earlier`` as the last step."""
+        return self.with_earlier(**figures).frame()
 
     def numbered(self, name: str, start: int = 1) -> DataFrame:
-        """Add the column ``name``, which counts each group's rows from ``start``."""
-        return self.before_each_row(sums={name: F.lit(1)}).withColumn(name, F.col(name) + start)
-
-
-def _hot_group_sizes(groups: DataFrame, tasks: int) -> dict[int, float]:
-    """Estimated rows of the groups worth slicing, by hash of the key.
-
-    At most ``tasks`` are returned: a group that is not among that many largest cannot hold more than
-    one task's fair share. The sample only picks the route; rows take either route in full.
-    """
-    hot_rows = int(groups.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows)
-    sampled = groups.sample(fraction, seed=0).groupBy("group").count()
-    largest = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(tasks)
-    return {row["group"]: row["count"] / fraction for row in largest.collect()}
+        """The rows with the column ``name``, which counts each group's rows from ``start``."""
+        return self.before_each_row(**{name: Earlier.count()}).withColumn(name, F.col(name) + start)
+
+    def frame(self) -> DataFrame:
+        """The rows without their slices."""
+        return self.rows.drop(SLICE, _COPY)
+
+
+class _Cuts:
+    """Values of ``position`` that divide some ``size`` rows evenly, taken from a sample of bounded size."""
+
+    def __init__(self, rows: DataFrame, position: Column, size: float):
+        slices = min(max(_SLICES_PER_TASK * shuffle_tasks(rows), size / _SLICE_ROWS), _MAX_SLICES)
+        wanted = math.ceil(min(size, slices * _SAMPLES_PER_SLICE))
+        sample = rows.sample(min(1.0, wanted / size), seed=0).select(position.alias("position")).limit(2 * wanted)
+        step = math.ceil(wanted / slices)
+        evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
+        cuts = sample.agg(evenly_spaced.alias("cuts"))
+        text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
+        values = json.loads(text)
+        self.count = len(values)
+        self.have_ties = any(left == right for left, right in pairwise(values))
+        self._position = position
+        self._values = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
+
+    def passed(self) -> Column:
+        """How many cuts lie at or before a row, by binary search."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self._values, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
+
+        strides = [2**power for power in range(self.count.bit_length(), -1, -1)]
+        return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -1,37 +1,40 @@
 """How fast accounts order: trailing counts, bursts and per-account profiles."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_where
 from tillwatch.functions.times import MICROS, MINUTE, micros_between, plus_seconds, utc_floor
-from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.operators.screening import PLACING_ORDER, Rules, classify
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.operators.screening import PLACING_ORDER, Rules, classify_accounts
 from tillwatch.schemas import DOUBLE, HIGH_VELOCITY, LONG, OK, RISK_COUNTRY, TEXT, TIME, record
 
 BURST = record(user_id=TEXT, started_at=TIME, ended_at=TIME, total_orders=LONG, total_amount=DOUBLE)
 
+_MICROS = "_micros"
+
+
+def with_pace(orders: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """Add ``pace``: how many of the account's preceding orders lie less than ``seconds`` before each."""
+    return paced_accounts(orders, seconds).frame().drop(_MICROS)
+
 
-def with_pace(
-    orders: DataFrame,
-    seconds: int = MINUTE,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add ``pace``: how many of the account's preceding orders lie less than ``seconds`` before each.
+def paced_accounts(orders: DataFrame, seconds: int = MINUTE) -> OrderedGroups:
+    """The orders with their ``pace``, grouped by account in the order of placing, for further steps.
 
-    Every order adds one to a running total and a marker takes it away again ``seconds`` later, which
-    is linear where a sliding frame would be quadratic. Further ``sums`` and ``maxima`` over the
-    preceding orders share the pass; they must be null where ``seq`` is, as it is in the markers.
+    The pace is the number of earlier orders less those that have run out. Both are running totals,
+    which are linear where a sliding frame would be quadratic. An order of a sliced account may run out
+    in a later slice, so it is followed by a marker row at that moment.
     """
-    markers = orders.select("user_id", plus_seconds("ordered_at", seconds).alias("ordered_at"))
-    timeline = orders.unionByName(markers, allowMissingColumns=True)
+    accounts = OrderedGroups.of(orders.withColumn(_MICROS, F.unix_micros("ordered_at")), ["user_id"], [_MICROS, "seq"])
+    timeline, span = accounts, seconds * MICROS
+    if accounts.hot is not None:
+        timeline = accounts.including(accounts.hot.select("user_id", (F.col(_MICROS) + span).alias(_MICROS)))
     is_order = F.col("seq").isNotNull()
-    accounts = OrderedGroups.of(timeline, ["user_id"], PLACING_ORDER, sized_by=orders)
-    steps = {"pace": F.when(is_order, 1).otherwise(-1), **(sums or {})}
-    return accounts.before_each_row(steps, maxima).where(is_order)
+    counted = timeline.with_earlier(pace=Earlier.sum(F.when(is_order, 1).otherwise(-1))).rows.where(is_order)
+    older = accounts.in_slice().orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -span)
+    run_out = F.when(accounts.is_hot, 0).otherwise(F.count("*").over(older))
+    return accounts.with_rows(counted.withColumn("pace", F.col("pace") - run_out))
 
 
 def burst_pieces(orders: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:
@@ -72,7 +75,7 @@ def risk_profiles(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     orders = flagged.select("user_id", "country_code", "amount", "is_risk", *PLACING_ORDER)
     reason = F.col("reason")
     return (
-        classify(with_pace(orders, rules.window_seconds), rules)
+        classify_accounts(paced_accounts(orders, rules.window_seconds), rules)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("total_orders"),

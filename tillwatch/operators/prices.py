@@ -4,17 +4,26 @@ Both methods work on counts per product and amount, so a best seller weighs no m
 of distinct prices.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import is_price
-from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.sources.workspace import durable, new_folder, written
+from tillwatch.operators.hot_keys import HotKeys, hot_rows, salted_join, settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.schemas import DOUBLE, LONG, TEXT, record
+from tillwatch.sources.workspace import new_folder, saved, written
 
 MIN_ORDERS = 20
 HALF_CENT = 0.005
+PRICE_BAND = record(
+    record(product=TEXT, rounds=LONG, kept_orders=LONG, dropped_orders=LONG),
+    record(mean_amount=DOUBLE, low_amount=DOUBLE, high_amount=DOUBLE),
+)
 
 
 def priced(orders: DataFrame) -> DataFrame:
@@ -30,10 +39,11 @@ def price_counts(orders: DataFrame) -> DataFrame:
 def usual_amounts(counts: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """From ``price_counts``: the exact lower median and ``all_orders`` of each product with enough."""
     sizes = counts.groupBy("product").agg(F.sum("orders").alias("all_orders"))
-    ladder = OrderedGroups.of(counts, ["product"], ["amount"]).before_each_row(sums={"cheaper": F.col("orders")})
+    ladder = OrderedGroups.of(counts, ["product"], ["amount"]).before_each_row(cheaper=Earlier.sum("orders"))
     middle = F.ceil(F.col("all_orders") / 2)
     return (
-        ladder.join(sizes.where(F.col("all_orders") >= min_orders), "product")
+        HotKeys(counts, ["product"])
+        .join(ladder, settled(sizes.where(F.col("all_orders") >= min_orders)), spread_by="amount")
         .where(middle.between(F.col("cheaper") + 1, F.col("cheaper") + F.col("orders")))
         .select("product", F.col("amount").alias("usual_amount"), "all_orders")
     )
@@ -41,10 +51,10 @@ def usual_amounts(counts: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
 
 def outlying_orders(orders: DataFrame, factor: float = 4, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Orders that cost over ``factor`` times their product's usual amount, or under that fraction of it."""
-    usual = durable(usual_amounts(durable(price_counts(orders)), min_orders))
+    usual = saved(usual_amounts(settled(price_counts(orders)), min_orders))
     amount, usual_amount = F.col("amount"), F.col("usual_amount")
     direction = F.when(amount > usual_amount * factor, "high").when(amount < usual_amount / factor, "low")
-    compared = priced(orders).join(usual, "product").where(direction.isNotNull())
+    compared = salted_join(priced(orders), usual, ["product"], spread_by="seq").where(direction.isNotNull())
     return compared.select("seq", "order_id", "product", "amount", "usual_amount", direction.alias("direction"))
 
 
@@ -52,18 +62,53 @@ def clipped_bands(orders: DataFrame, deviations: float = 3, min_orders: int = MI
     """Each product's price band, after dropping what lies outside the band until nothing does.
 
     The band is the mean plus and minus ``deviations`` sample standard deviations and half a cent.
-    What is left of a product is always an interval of amounts, so a pass needs only its two ends,
-    and it reads only the products that the pass before still changed.
+    A product with at most ``hot_rows`` distinct prices is clipped within one task. The others are
+    clipped by all tasks together, in as many passes as they need.
     """
-    spark = orders.sparkSession
+    counts = saved(price_counts(orders))
+    varied = saved(counts.groupBy("product").count().where(F.col("count") > hot_rows(orders)).select("product"))
+    bands = _clipped_in_tasks(counts.join(varied, "product", "left_anti"), deviations, min_orders)
+    if varied.isEmpty():
+        return bands
+    long_lists = saved(salted_join(counts, varied, ["product"], spread_by="amount", how="left_semi"))
+    return bands.unionByName(_clipped_in_passes(long_lists, deviations, min_orders))
+
+
+def _clipped_in_tasks(counts: DataFrame, deviations: float, min_orders: int) -> DataFrame:
+    def clip(amounts: np.ndarray, orders: np.ndarray) -> tuple:
+        all_orders = orders.sum()
+        for passes in count():
+            size = orders.sum()
+            mean = np.sum(amounts * (orders / size))
+            margin = deviations * np.sqrt(np.sum(orders * (amounts - mean) ** 2) / max(size - 1, 1)) + HALF_CENT
+            inside = (amounts >= mean - margin) & (amounts <= mean + margin)
+            if inside.all() or not inside.any():
+                return passes, size, all_orders - size, mean, mean - margin, mean + margin
+            amounts, orders = amounts[inside], orders[inside]
+
+    def clip_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bands = [(product, *clip(amounts, orders)) for product, amounts, orders in batch.itertuples(index=False)]
+            yield pd.DataFrame(bands, columns=PRICE_BAND.names)
+
+    prices = F.sort_array(F.collect_list(F.struct("amount", "orders")))
+    products = counts.groupBy("product").agg(prices.alias("prices"), F.sum("orders").alias("all_orders"))
+    lists = products.where(F.col("all_orders") >= min_orders).select("product", "prices.amount", "prices.orders")
+    return lists.mapInPandas(clip_products, PRICE_BAND)
+
+
+def _clipped_in_passes(counts: DataFrame, deviations: float, min_orders: int) -> DataFrame:
+    """What is left of a product is an interval of amounts, so a pass hands on only its two ends."""
+    spark = counts.sparkSession
     folder = new_folder(spark, "price-bands")
-    counts = written(price_counts(orders), f"{folder}/counts")
-    unsettled = usual_amounts(counts, min_orders).withColumns({"floor": F.lit(0.0), "ceiling": F.lit(float("inf"))})
+    unsettled = saved(usual_amounts(counts, min_orders)).withColumns({"floor": F.lit(0.0), "ceiling": F.lit(np.inf)})
     drops_some = (F.col("cheapest") < F.col("low_amount")) | (F.col("dearest") > F.col("high_amount"))
+    best_sellers = HotKeys(counts, ["product"])
     for passes in count():
         progress = Observation()
-        measured = _bands(counts, unsettled, deviations).observe(progress, F.count_if(drops_some).alias("unsettled"))
-        bands = written(measured, f"{folder}/bands/rounds={passes}")
+        measured = _bands(best_sellers.join(counts, unsettled, spread_by="amount"), deviations)
+        observed = measured.observe(progress, F.count_if(drops_some).alias("unsettled"))
+        bands = written(observed, f"{folder}/rounds={passes}")
         if not progress.get["unsettled"]:
             break
         unsettled = bands.where(drops_some).select(
@@ -73,20 +118,19 @@ def clipped_bands(orders: DataFrame, deviations: float = 3, min_orders: int = MI
             F.greatest("cheapest", "low_amount").alias("floor"),
             F.least("dearest", "high_amount").alias("ceiling"),
         )
-    settled = spark.read.schema(bands.schema.add("rounds", "long")).parquet(f"{folder}/bands").where(~drops_some)
-    dropped = (F.col("all_orders") - F.col("kept_orders")).alias("dropped_orders")
-    return settled.select("product", "rounds", "kept_orders", dropped, "mean_amount", "low_amount", "high_amount")
+    final = spark.read.schema(record(bands.schema, rounds=LONG)).parquet(folder).where(~drops_some)
+    return final.withColumn("dropped_orders", F.col("all_orders") - F.col("kept_orders")).select(*PRICE_BAND.names)
 
 
-def _bands(counts: DataFrame, products: DataFrame, deviations: float) -> DataFrame:
+def _bands(counts: DataFrame, deviations: float) -> DataFrame:
     """The band of the amounts from each product's ``floor`` to its ``ceiling``."""
-    kept = counts.join(products, "product").where(F.col("amount").between(F.col("floor"), F.col("ceiling")))
+    kept = counts.where(F.col("amount").between(F.col("floor"), F.col("ceiling")))
     # Measuring from the median keeps the sum of squares from cancelling out.
     offset = F.col("amount") - F.col("usual_amount")
     size, offsets, squares = F.sum("orders"), F.sum(F.col("orders") * offset), F.sum(F.col("orders") * offset * offset)
     mean = F.col("usual_amount") + offsets / size
     variance = F.greatest(F.try_divide(squares - offsets * offsets / size, size - 1), F.lit(0.0))
-    margin = F.nanvl(deviations * F.sqrt(variance), F.lit(float("inf"))) + HALF_CENT
+    margin = F.nanvl(deviations * F.sqrt(variance), F.lit(np.inf)) + HALF_CENT
     return kept.groupBy("product", "usual_amount", "all_orders").agg(
         size.alias("kept_orders"),
         F.min("amount").alias("cheapest"),

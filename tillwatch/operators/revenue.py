@@ -9,9 +9,9 @@ from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.labels import CHART_STATUS_NAMES, amount_band, label, zone
 from tillwatch.functions.money import is_finite, to_cents, total, total_where
 from tillwatch.functions.times import HOUR, parse_time_text, utc_day, utc_floor
+from tillwatch.operators.hot_keys import settled
 from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.schemas import APPROVED, BLOCKED
-from tillwatch.sources.workspace import durable
 
 
 def approved(orders: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def best_first(item: Column | str) -> Column:
 
 def ranked(totals: DataFrame, item: Column | str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``revenue_rank`` to all of ``totals``, however many items there are."""
-    keyed = durable(totals.withColumn("standing", best_first(item)))
+    keyed = settled(totals.withColumn("standing", best_first(item)))
     return OrderedGroups.of(keyed, within, ["standing"]).numbered("revenue_rank").drop("standing")
 
 

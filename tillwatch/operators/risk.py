@@ -6,32 +6,33 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import total
 from tillwatch.functions.times import MICROS, MINUTE, micros_between
 from tillwatch.operators.as_of import join_as_of
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.hot_keys import settled
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.operators.validation import accepted, check_risk_updates
 from tillwatch.operators.versions import latest_per_key
-from tillwatch.sources.workspace import durable
+from tillwatch.sources.workspace import saved
 
 # Countries that are on the list from start-up, as risky and as allowed.
 SEEDED_RISKY = ("CL", "NI", "PA", "SV")
 SEEDED_ALLOWED = ("AR", "BR", "CO", "CR", "GT", "HN", "MX", "PE", "US")
 
 
-def with_defaults(saved: DataFrame, force_risky: bool = True) -> DataFrame:
+def with_defaults(flags: DataFrame, force_risky: bool = True) -> DataFrame:
     """The list with the start-up defaults merged in; ``was_risk`` is the flag before.
 
     Defaults fill in absent codes. With ``force_risky`` the risky ones override a saved flag too.
     """
     codes = F.explode(F.lit([*SEEDED_RISKY, *SEEDED_ALLOWED])).alias("country_code")
-    defaults = saved.sparkSession.range(1, numPartitions=1).select(codes)
+    defaults = flags.sparkSession.range(1, numPartitions=1).select(codes)
     risky = F.col("country_code").isin(*SEEDED_RISKY)
     flag = (risky & F.lit(force_risky)) | F.coalesce("is_risk", risky)
-    merged = saved.join(defaults, "country_code", "full")
+    merged = flags.join(defaults, "country_code", "full")
     return merged.select("country_code", flag.alias("is_risk"), F.col("is_risk").alias("was_risk"))
 
 
-def list_history(saved: DataFrame, updates: DataFrame) -> DataFrame:
+def list_history(flags: DataFrame, updates: DataFrame) -> DataFrame:
     """The valid updates, preceded by the saved flags as entries without ``changed_at``."""
-    return accepted(check_risk_updates(updates)).unionByName(saved, allowMissingColumns=True)
+    return accepted(check_risk_updates(updates)).unionByName(flags, allowMissingColumns=True)
 
 
 def with_list_entry(orders: DataFrame, risk_list: DataFrame) -> DataFrame:
@@ -60,21 +61,21 @@ def with_risk_flag_as_of(orders: DataFrame, history: DataFrame, at: str) -> Data
 
 def flag_changes(history: DataFrame) -> DataFrame:
     """The entries that put a country on the list or took it off, with the ``period_no`` they bound."""
-    entries = latest_per_key(history, ["country_code", "changed_at"], ["update_id"])
-    compared = OrderedGroups.of(entries, ["country_code"], ["changed_at"], sized_by=history).before_each_row(
-        maxima={"previous": F.struct("changed_at", "is_risk")}
-    )
+
+    def by_country(entries: DataFrame) -> OrderedGroups:
+        return OrderedGroups.of(settled(entries), ["country_code"], ["changed_at"])
+
+    effective = latest_per_key(history, ["country_code", "changed_at"], ["update_id"])
+    compared = by_country(effective).before_each_row(previous=Earlier.max(F.struct("changed_at", "is_risk")))
     changes = compared.where(F.col("is_risk") != F.coalesce("previous.is_risk", F.lit(False)))
     listing = F.col("is_risk").cast("long")
-    counted = OrderedGroups.of(changes, ["country_code"], ["changed_at"], sized_by=history).before_each_row(
-        sums={"listings": listing}
-    )
+    counted = by_country(changes).before_each_row(listings=Earlier.sum(listing))
     return counted.select("country_code", "changed_at", "is_risk", (F.col("listings") + listing).alias("period_no"))
 
 
 def period_impact(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Each unbroken period that a country spent on the list, with the orders placed from it meanwhile."""
-    changes = durable(flag_changes(history))
+    changes = saved(flag_changes(history))
     period = ["country_code", "period_no"]
     periods = changes.groupBy(*period).agg(
         F.max(F.when(F.col("is_risk"), F.col("changed_at"))).alias("listed_from"),
@@ -95,7 +96,7 @@ def evasions(flagged: DataFrame, within_seconds: int = 10 * MINUTE) -> DataFrame
     """Orders from an allowed country that closely follow the same account's try from a risky one."""
     orders = flagged.select("seq", "user_id", "country_code", "ordered_at", "is_risk")
     risky_try = F.when(F.col("is_risk"), F.struct("ordered_at", "seq", "country_code"))
-    traced = OrderedGroups.of(orders, ["user_id"], ["ordered_at", "seq"]).before_each_row(maxima={"risky": risky_try})
+    traced = OrderedGroups.of(orders, ["user_id"], ["ordered_at", "seq"]).before_each_row(risky=Earlier.max(risky_try))
     gap = micros_between("risky.ordered_at", "ordered_at")
     return traced.where(~F.col("is_risk") & (gap <= within_seconds * MICROS)).select(
         "seq",

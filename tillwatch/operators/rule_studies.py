@@ -1,72 +1,58 @@
 """Replays of the order history under other rules, to see what a change would do before making it."""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import to_cents, total
-from tillwatch.functions.times import utc_floor
-from tillwatch.operators.anchored_windows import with_anchored_windows
+from tillwatch.functions.money import total
+from tillwatch.functions.times import MINUTE, utc_floor
+from tillwatch.operators.anchored_windows import WindowRule, with_windows_by_rule
+from tillwatch.operators.hot_keys import settled
 from tillwatch.operators.ordered_groups import OrderedGroups
-from tillwatch.operators.pace import burst_pieces, with_burst_start, with_pace
-from tillwatch.operators.screening import (
-    COUNTER_KEYS,
-    PLACING_ORDER,
-    Rules,
-    classify,
-    with_minute_place,
-    with_verdict,
-)
+from tillwatch.operators.pace import paced_accounts
+from tillwatch.operators.screening import PLACING_ORDER, Rules, classify
 from tillwatch.operators.versions import earliest_per_key, latest_per_key
-from tillwatch.schemas import APPROVED, BLOCKED
-from tillwatch.sources.workspace import durable
 
 
 def limit_sweep(allowed: DataFrame, window_lengths: Sequence[int], order_limits: Sequence[int]) -> DataFrame:
-    """What each pair of window length and limit would approve and block.
-
-    Windows do not depend on the limit, so orders are placed once per length.
-    """
+    """What each pair of window length and limit would approve and block, from one pass over the orders."""
     accounts = OrderedGroups.of(allowed.select("user_id", "amount", *PLACING_ORDER), ["user_id"], PLACING_ORDER)
-    return reduce(DataFrame.unionByName, (_sweep_limits(accounts, length, order_limits) for length in window_lengths))
-
-
-def _sweep_limits(accounts: OrderedGroups, seconds: int, limits: Sequence[int]) -> DataFrame:
-    over = {limit: F.col("place") > limit for limit in limits}
-    per_account = (
-        with_anchored_windows(accounts, "ordered_at", seconds)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("orders"),
-            *(F.count_if(over[limit]).alias(f"orders_{limit}") for limit in limits),
-            *(F.sum(F.when(over[limit], F.col("amount"))).alias(f"amount_{limit}") for limit in limits),
-        )
-    )
-    outcomes = [
-        F.struct(
-            F.lit(seconds).alias("window_seconds"),
-            F.lit(limit).alias("order_limit"),
-            F.zeroifnull(F.sum(F.col("orders") - F.col(f"orders_{limit}"))).alias("approved_orders"),
-            F.zeroifnull(F.sum(f"orders_{limit}")).alias("blocked_orders"),
-            F.count_if(F.col(f"orders_{limit}") > 0).alias("blocked_users"),
-            to_cents(F.zeroifnull(F.sum(f"amount_{limit}"))).alias("blocked_amount"),
+    rules = {f"_{seconds}": WindowRule("ordered_at", seconds) for seconds in window_lengths}
+    per_account, outcomes = [F.count("*").alias("orders")], []
+    for choice, (seconds, limit) in enumerate(product(window_lengths, order_limits)):
+        over = F.col(f"place_{seconds}") > limit
+        blocked, amount = f"blocked_{choice}", f"amount_{choice}"
+        per_account += [F.count_if(over).alias(blocked), F.sum(F.when(over, F.col("amount"))).alias(amount)]
+        outcomes.append(
+            F.struct(
+                F.lit(seconds).alias("window_seconds"),
+                F.lit(limit).alias("order_limit"),
+                F.zeroifnull(F.sum("orders") - F.sum(blocked)).alias("approved_orders"),
+                F.zeroifnull(F.sum(blocked)).alias("blocked_orders"),
+                F.count_if(F.col(blocked) > 0).alias("blocked_users"),
+                F.zeroifnull(total(amount)).alias("blocked_amount"),
+            )
         )
-        for limit in limits
-    ]
-    return per_account.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    totals = with_windows_by_rule(accounts, rules).groupBy("user_id").agg(*per_account)
+    return totals.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def compare_limit_readings(allowed: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Count orders by which readings of the limit block them: anchored, calendar and sliding."""
-    orders = allowed.select("user_id", "amount", *PLACING_ORDER)
-    counted = with_pace(with_minute_place(orders).drop("minute_start"), rules.window_seconds)
-    accounts = OrderedGroups.of(counted, ["user_id"], PLACING_ORDER, sized_by=orders)
+    """Count orders by which readings of the limit block them: anchored, calendar and sliding.
+
+    A calendar minute is an anchored window by a clock that shows whole minutes, so one sort serves all.
+    """
+    accounts = paced_accounts(allowed.select("user_id", "amount", *PLACING_ORDER), rules.window_seconds)
+    readings = {
+        "_in_window": WindowRule("ordered_at", rules.window_seconds),
+        "_in_minute": WindowRule(utc_floor("ordered_at", MINUTE), MINUTE),
+    }
     return (
-        with_anchored_windows(accounts, "ordered_at", rules.window_seconds)
+        with_windows_by_rule(accounts, readings)
         .groupBy(
-            (F.col("place") > rules.order_limit).alias("anchored_blocked"),
+            (F.col("place_in_window") > rules.order_limit).alias("anchored_blocked"),
             (F.col("place_in_minute") > rules.order_limit).alias("calendar_blocked"),
             (F.col("pace") >= rules.order_limit).alias("sliding_blocked"),
         )
@@ -78,61 +64,11 @@ def compare_limit_readings(allowed: DataFrame, rules: Rules = Rules()) -> DataFr
     )
 
 
-def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per country: how many verdicts would change, there and elsewhere, if its flag were reversed.
-
-    A pause of one window length resets an account under any list. Reversing a flag therefore touches
-    only the bursts with an order from that country, and only those are judged again.
-    """
-    orders = durable(_judged_in_bursts(flagged, rules))
-    burst = ["user_id", "burst_start"]
-    crowded = orders.where(F.col("burst_start").isNotNull())
-    scenarios = crowded.select(*burst, F.col("country_code").alias("reversed")).distinct()
-    at_home = F.col("country_code") == F.col("reversed")
-    replayed = crowded.join(scenarios, burst).withColumn("is_risk", F.col("is_risk") != at_home)
-    accounts = OrderedGroups.of(replayed, [*COUNTER_KEYS, "reversed"], PLACING_ORDER)
-    placed = with_anchored_windows(accounts, "ordered_at", rules.window_seconds)
-
-    # Outside crowded bursts the limit is never reached, so an order depends on its own flag alone.
-    calm = orders.where(F.col("burst_start").isNull()).withColumns(
-        {"reversed": F.col("country_code"), "is_risk": ~F.col("is_risk"), "place": F.lit(1)}
-    )
-    changed = F.col("status") != F.col("baseline")
-    return (
-        with_verdict(placed.drop("opened_at").unionByName(calm), rules)
-        .groupBy("reversed")
-        .agg(
-            F.bool_or(at_home & ~F.col("is_risk")).alias("is_risk"),
-            F.count_if(changed & (F.col("status") == BLOCKED)).alias("newly_blocked"),
-            F.count_if(changed & (F.col("status") == APPROVED)).alias("newly_approved"),
-            F.count_if(changed & ~at_home).alias("changed_elsewhere"),
-        )
-        .withColumnRenamed("reversed", "country_code")
-    )
-
-
-def _judged_in_bursts(flagged: DataFrame, rules: Rules) -> DataFrame:
-    """Orders with their ``baseline`` status and, if their burst has more than the limit, its start."""
-    orders = flagged.select("user_id", "country_code", "amount", "is_risk", *PLACING_ORDER)
-    seconds = rules.window_seconds
-    burst_orders = F.sum("total_orders").over(Window.partitionBy("user_id", "burst_start"))
-    crowded_periods = (
-        with_burst_start(burst_pieces(orders, seconds), seconds)
-        .withColumn("burst_orders", burst_orders)
-        .where(F.col("burst_orders") > rules.order_limit)
-        .select("user_id", utc_floor("started_at", seconds).alias("period"), "burst_start")
-    )
-    judged = classify(orders, rules).withColumn("period", utc_floor("ordered_at", seconds))
-    return judged.join(crowded_periods, ["user_id", "period"], "left").select(
-        *orders.columns, "burst_start", F.col("status").alias("baseline")
-    )
-
-
 def verdicts_moved_by_resends(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Original orders whose status would differ if later rows with the same id were not counted."""
     orders = flagged.select("order_id", "user_id", "amount", "is_risk", *PLACING_ORDER)
     judged = classify(orders, rules).select(*orders.columns, F.col("status").alias("status_with_resends"))
-    originals = durable(earliest_per_key(judged, ["order_id"], ["seq"]).where(~F.col("is_risk")))
+    originals = settled(earliest_per_key(judged, ["order_id"], ["seq"]).where(~F.col("is_risk")))
     moved = classify(originals, rules).where(F.col("status") != F.col("status_with_resends"))
     return moved.select(
         "seq", "order_id", "user_id", "amount", "status_with_resends", F.col("status").alias("status_without_resends")

@@ -6,21 +6,18 @@ select the ones that are needed first.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_where
 from tillwatch.functions.times import MINUTE, utc_floor
 from tillwatch.operators.anchored_windows import with_anchored_windows
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import APPROVED, BLOCKED, HIGH_VELOCITY, OK, RISK_COUNTRY, SUSPICIOUS_PRICE
 
 PLACING_ORDER = ("ordered_at", "seq")
 
-# An account's risky orders are counted apart, so that they take no place among its other orders.
-COUNTER_KEYS = ("user_id", "is_risk")
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -44,10 +41,19 @@ def with_verdict(placed: DataFrame, rules: Rules = Rules(), place: str = "place"
     return placed.withColumns({"status": status, "reason": reason.otherwise(OK)})
 
 
+def unless_risky(time: str) -> Column:
+    """The time by which an order enters a purchase window. A risky order has none, and so takes no place."""
+    return F.when(~F.col("is_risk"), F.col(time))
+
+
 def classify(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Judge a history of orders. Adds the verdict and the window (``opened_at``, ``place``) behind it."""
-    accounts = OrderedGroups.of(flagged, COUNTER_KEYS, PLACING_ORDER)
-    return with_verdict(with_anchored_windows(accounts, "ordered_at", rules.window_seconds), rules)
+    return classify_accounts(OrderedGroups.of(flagged, ["user_id"], PLACING_ORDER), rules)
+
+
+def classify_accounts(accounts: OrderedGroups, rules: Rules = Rules()) -> DataFrame:
+    """``classify`` for orders that are grouped by account already, in the order of placing."""
+    return with_verdict(with_anchored_windows(accounts, unless_risky("ordered_at"), rules.window_seconds), rules)
 
 
 def final_verdicts(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -55,16 +61,14 @@ def final_verdicts(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return latest_per_key(classify(flagged, rules).drop("opened_at", "place"), ["order_id"], ["seq"])
 
 
-def with_minute_place(orders: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """Add ``minute_start`` and ``place_in_minute``, which counts an account's orders in that UTC minute."""
-    by_minute = orders.withColumn("minute_start", utc_floor("ordered_at", MINUTE))
-    return OrderedGroups.of(by_minute, [*keys, "minute_start"], PLACING_ORDER).numbered("place_in_minute")
-
-
 def classify_by_calendar_minute(flagged: DataFrame, order_limit: int = Rules.order_limit) -> DataFrame:
-    """Judge orders with a counter that restarts on the minute. Risky orders have no place."""
-    judged = with_verdict(with_minute_place(flagged, COUNTER_KEYS), Rules(order_limit), "place_in_minute")
-    return judged.withColumn("place_in_minute", F.when(~F.col("is_risk"), F.col("place_in_minute")))
+    """Judge orders with a counter that restarts on the UTC minute. Risky orders have no ``place_in_minute``."""
+    allowed = ~F.col("is_risk")
+    orders = flagged.withColumn("minute_start", utc_floor("ordered_at", MINUTE))
+    minutes = OrderedGroups.of(orders, ["user_id", "minute_start"], PLACING_ORDER)
+    counted = minutes.before_each_row(earlier=Earlier.sum(allowed.cast("int")))
+    placed = counted.withColumn("place_in_minute", F.when(allowed, F.col("earlier") + 1)).drop("earlier")
+    return with_verdict(placed, Rules(order_limit), "place_in_minute")
 
 
 def purchase_windows(allowed: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.prices import priced
-from tillwatch.sources.workspace import durable
+from tillwatch.sources.workspace import saved
 
 TRAITS = ("total_orders", "mean_amount", "countries")
 
@@ -28,7 +28,7 @@ def segment_accounts(traits: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     All segments are used whenever there are that many distinct accounts: if k-means leaves one empty,
     the account farthest from its centre founds a new one.
     """
-    traits = durable(traits)
+    traits = saved(traits)
     if traits.isEmpty():
         return traits.withColumn("segment_no", F.lit(0))
     points = traits.withColumn("point", _standardised(traits))

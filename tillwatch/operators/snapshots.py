@@ -1,7 +1,7 @@
 """The contents of the dashboard's four snapshots, as one frame with a ``snapshot_name`` column.
 
 The three totals derive from a tally by country, product and status, so together they cost one pass
-over the orders. A tally can also be kept current from changes alone.
+over the orders. ``ledger`` keeps such a tally current from changes alone.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.operators.revenue import ranked
-from tillwatch.schemas import APPROVED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, DOUBLE, LONG, RECENT_ORDERS, STORED_ORDER, TEXT, record
-from pyspark.sql.types import DecimalType
+from tillwatch.schemas import APPROVED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, RECENT_ORDERS, STORED_ORDER
 
 RECENT_COUNT = 10
 TALLY_KEYS = ("country_code", "status", "product")
 
-# Amounts below this size are added as decimals; larger and non-finite ones are counted by value.
-_ORDINARY_AMOUNT = 1e12
-_EXACT_SUM = DecimalType(38, 12)
-LEDGER = record(
-    country_code=TEXT, status=TEXT, product=TEXT, odd_amount=DOUBLE, orders=LONG, priced=LONG, exact_sum=_EXACT_SUM
-)
-
 
 def sales_tally(orders: DataFrame) -> DataFrame:
     """``orders`` and their summed ``amount`` per country, status and product."""
@@ -68,31 +60,3 @@ def snapshot_entries(orders: DataFrame, numbered: bool = True) -> DataFrame:
 def entry_item() -> Column:
     """What an entry is about: an order, a country, a status or a product."""
     return F.coalesce("order_id", *TALLY_KEYS)
-
-
-def ledger_postings(orders: DataFrame, sign: int = 1) -> DataFrame:
-    """Ledger lines that count ``orders`` in, or with a ``sign`` of -1 take them out again.
-
-    Taking out must be exact, which a sum of doubles is not: it never forgets a NaN or a huge amount.
-    """
-    amount = F.col("amount")
-    ordinary = F.abs(amount) < _ORDINARY_AMOUNT
-    return orders.select(
-        *TALLY_KEYS,
-        F.when(~ordinary, amount).alias("odd_amount"),
-        F.lit(sign).alias("orders"),
-        (amount.isNotNull().cast("int") * sign).alias("priced"),
-        F.when(ordinary, amount * sign).cast(_EXACT_SUM).alias("exact_sum"),
-    )
-
-
-def settle_ledger(lines: DataFrame) -> DataFrame:
-    """Add up ledger lines and drop those that no order is left in."""
-    sums = (F.sum(name).alias(name) for name in ("orders", "priced", "exact_sum"))
-    return lines.groupBy(*TALLY_KEYS, "odd_amount").agg(*sums).where(F.col("orders") != 0)
-
-
-def ledger_tally(ledger: DataFrame) -> DataFrame:
-    """A ledger in the form that ``total_entries`` takes."""
-    amount = F.coalesce(F.col("odd_amount") * F.col("orders"), F.col("exact_sum").cast("double"))
-    return ledger.select(*TALLY_KEYS, "orders", F.when(F.col("priced") > 0, amount).alias("amount"))

@@ -1,7 +1,7 @@
 """One row per key, out of several versions.
 
-Both operators are plain aggregations: each task reduces its own rows before the shuffle, so a key
-with any number of versions sends at most one row per task.
+Versions are picked by plain aggregations: each task reduces its own rows before the shuffle, so a
+key with any number of versions sends at most one row per task.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.sources.sizes import fits_broadcast
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns. The other columns break ties."""
@@ -20,9 +22,30 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _one_per_key(rows, keys, order, F.min)
 
 
+def with_changes_applied(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` over both frames, given that no key is null and those of ``base`` are unique.
+
+    While the changed keys fit a broadcast, the base is not shuffled at all; beyond that, once.
+    """
+    keys = list(keys)
+    changed = changes.select(*keys).dropna()
+    if fits_broadcast(changed):
+        contested = base.join(changed, keys, "left_semi").unionByName(changes)
+        merged = latest_per_key(contested, keys, order).unionByName(base.join(changed, keys, "left_anti"))
+    else:
+        version = _version(base, keys, order)
+        newest = changes.groupBy(*keys).agg(F.max(version).alias("new"))
+        pairs = base.select(*keys, version.alias("old")).join(newest, keys, "full")
+        merged = pairs.select(*keys, F.greatest("old", "new").alias("picked")).select(*keys, "picked.*")
+    return merged.select(*base.columns)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    picked = rows.groupBy(*keys).agg(pick(_version(rows, keys, order)).alias("picked"))
     return picked.select(*keys, "picked.*").select(*rows.columns)
+
+
+def _version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

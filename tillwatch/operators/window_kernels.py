@@ -5,41 +5,70 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillwatch.operators.ordered_groups import SLICE
 
 AT = "_at"
 WEIGHT = "_weight"
 OPENED = "_opened"
+USED = "_used"
 WEIGHT_BEFORE = "_weight_before"
+CLOCK = "_clock"
 
+# A time so early that a window opened then is over for every real row.
+LONG_AGO = -(2**62)
 
-def place_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int) -> Iterator[pa.RecordBatch]:
-    """Append each row's window opening and its place in that window, to rows sorted by group.
 
-    Only the open window is remembered from one batch to the next, as a row put in front of it.
-    """
-    last_key, open_since, used = None, 0, 0
+def grouped_batches(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, bool]]:
+    """Each batch of sorted rows with the first row of each group, and whether its first group began earlier."""
+    last_key = None
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        new_group = np.zeros(batch.num_rows, dtype=bool)
-        new_group[0] = last_key != [batch[key][0].as_py() for key in keys]
-        for key in keys:
-            new_group[1:] |= np.diff(batch[key].dictionary_encode("encode").indices.to_numpy()) != 0
-        at = np.append(open_since, batch[AT].to_numpy())
-        weight = np.append(used, batch[WEIGHT].to_numpy())
+        if batch.num_rows:
+            run_ends = (pc.run_end_encode(batch[key]).run_ends.to_numpy()[:-1] for key in keys)
+            goes_on = last_key == [batch[key][0].as_py() for key in keys]
+            last_key = [batch[key][-1].as_py() for key in keys]
+            yield batch, np.unique(np.concatenate([[0], *run_ends])), goes_on
+
+
+def place_rows(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int, suffix: str = ""
+) -> Iterator[pa.RecordBatch]:
+    """Find the window of each row, for rows that are sorted by group.
+
+    ``OPENED`` and ``USED`` come in as the window that is open before the group's first row, and go out
+    as each row's own window and place. Only the open window is kept from one batch to the next.
+    """
+    last_window = None
+    for batch, firsts, goes_on in grouped_batches(batches, keys):
+        at, weight, opened, used = (batch[name + suffix].to_numpy() for name in (AT, WEIGHT, OPENED, USED))
+        opened, used = opened[firsts], used[firsts]
+        if goes_on:
+            opened[0], used[0] = last_window
+        opened, used = windows_of(at, weight, firsts, opened, used, length)
+        last_window = opened[-1], used[-1]
+        for name, values in ((OPENED + suffix, opened), (USED + suffix, used)):
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
+        yield batch.drop_columns([AT + suffix, WEIGHT + suffix])
 
-        opening = _opening_rows(at, np.append(True, new_group), length)
-        counted = np.cumsum(weight)
-        opened, place = at[opening], counted - (counted - weight)[opening]
 
-        last_key, open_since, used = [batch[key][-1].as_py() for key in keys], opened[-1], place[-1]
-        yield batch.append_column(OPENED, pa.array(opened[1:])).append_column("place", pa.array(place[1:]))
+def windows_of(
+    at: np.ndarray, weight: np.ndarray, firsts: np.ndarray, opened: np.ndarray, used: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The opening and place of each row. Groups begin at ``firsts``, with the windows ``opened`` and ``used``."""
+    is_lead = np.insert(np.zeros(len(at), dtype=bool), firsts, True)
+    at, weight = np.insert(at, firsts, opened), np.insert(weight, firsts, used)
+    opening = _opening_rows(at, is_lead, length)[~is_lead]
+    counted = np.cumsum(weight)
+    return at[opening], counted[~is_lead] - (counted - weight)[opening]
 
 
 def _opening_rows(at: np.ndarray, new_group: np.ndarray, length: int) -> np.ndarray:
     """For each row, the index of the row that opened its window."""
     # A row stamped earlier than one before it never opens a window, so the clock may stand still.
-    clock = pd.Series(at).groupby(np.cumsum(new_group)).cummax().to_numpy()
+    clock = pd.Series(at).groupby(np.cumsum(new_group), sort=False).cummax().to_numpy()
     gap = np.where(new_group, length, np.minimum(np.diff(clock, prepend=0), length))
     line = np.cumsum(gap)
     jump = np.append(np.searchsorted(line, line + length), len(at))
@@ -51,28 +80,50 @@ def _opening_rows(at: np.ndarray, new_group: np.ndarray, length: int) -> np.ndar
     return np.maximum.accumulate(np.where(opens[:-1], np.arange(len(at)), 0))
 
 
-def shorten_routes(routes: pd.DataFrame, length: int) -> pd.DataFrame:
+def slice_routes(rows: pa.Table, keys: Sequence[str], order: Sequence[str], length: int) -> pa.Table:
+    """The routes across one slice, whose rows have the ``CLOCK`` that the slices before it have reached."""
+    rows = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    return routes_of(rows.select(keys), rows[AT].to_numpy(), rows[WEIGHT].to_numpy(), length, rows[CLOCK][0].as_py())
+
+
+def routes_of(labels: pa.Table, at: np.ndarray, weight: np.ndarray, length: int, clock: int = LONG_AGO) -> pa.Table:
+    """The routes across sorted rows, with their ``labels``.
+
+    A route says: if a window opens at ``AT``, then one opens at ``OPENED`` too, and rows that weigh
+    ``WEIGHT_BEFORE`` precede that one in its slice.
+    """
+    can_open = at > np.maximum.accumulate(np.append(clock, at[:-1]))
+    for name, values in ((AT, at), (OPENED, at), (WEIGHT_BEFORE, np.cumsum(weight) - weight)):
+        labels = labels.append_column(name, pa.array(values))
+    steps = labels.filter(can_open)
+    return shorten_routes(steps, length) if len(steps) else steps
+
+
+def shorten_routes(routes: pa.Table, length: int) -> pa.Table:
     """Join the routes within one stretch of time into routes across all of it.
 
-    A route says: if a window opens at ``AT``, then one opens at ``OPENED`` too, with ``WEIGHT_BEFORE``
-    rows before it. The window that is open when the stretch begins runs out within ``length``, so
-    only routes that start that early, and the first one after them, can be entered from outside.
+    The window that is open when the stretch begins runs out within ``length``, so only routes that
+    start that early, and the first one after them, can be entered from outside.
     """
-    routes = routes.sort_values(AT)
-    at = routes[AT].to_numpy()
-    following = np.searchsorted(at, routes[OPENED].to_numpy() + length)
-    last = np.where(following < len(at), following, np.arange(len(at)))
+    routes, following = _in_sequence(routes, length)
+    last = np.where(following < len(routes), following, np.arange(len(routes)))
     while (last != last[last]).any():
         last = last[last]
-    ends = last[: np.searchsorted(at, at[0] + length) + 1]
-    return routes.head(len(ends)).assign(**{name: routes[name].to_numpy()[ends] for name in (OPENED, WEIGHT_BEFORE)})
+    at = routes[AT].to_numpy()
+    entries = np.searchsorted(at, at[0] + length) + 1
+    return routes.take(last[:entries]).set_column(routes.schema.get_field_index(AT), AT, pa.array(at[:entries]))
 
 
-def follow_routes(routes: pd.DataFrame, length: int) -> pd.DataFrame:
+def follow_routes(routes: pa.Table, length: int) -> pa.Table:
     """The routes that are taken one after another, starting with the earliest: at most one per slice."""
-    routes = routes.sort_values(AT)
-    following = np.searchsorted(routes[AT].to_numpy(), routes[OPENED].to_numpy() + length)
+    routes, following = _in_sequence(routes, length)
     taken = [0]
     while following[taken[-1]] < len(routes):
         taken.append(following[taken[-1]])
-    return routes.iloc[taken]
+    return routes.take(taken)
+
+
+def _in_sequence(routes: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
+    """The routes by time, and for each the index of the one that is entered when its last window is over."""
+    routes = routes.sort_by([(AT, "ascending"), (SLICE, "ascending")])
+    return routes, np.searchsorted(routes[AT].to_numpy(), routes[OPENED].to_numpy() + length)

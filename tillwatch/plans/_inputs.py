@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.risk import allowed_orders, with_risk_flag
-from tillwatch.operators.screening import COUNTER_KEYS, PLACING_ORDER
+from tillwatch.operators.screening import PLACING_ORDER
 from tillwatch.sources.order_store import OrderStore
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import new_folder
@@ -13,7 +13,7 @@ def flagged_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     """The order history with ``is_risk``, cut down to what the rules need and ``columns``."""
     orders = read_table(spark, data_dir, "order_events")
     flagged = with_risk_flag(orders, read_table(spark, data_dir, "risk_countries"))
-    return flagged.select(*COUNTER_KEYS, *PLACING_ORDER, *columns)
+    return flagged.select("user_id", "is_risk", *PLACING_ORDER, *columns)
 
 
 def allowed_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.account_links import account_rings, distances_from_fraud
-from tillwatch.operators.fraud_scores import anomaly_scores, order_features, score_orders, score_quality, train_model
+from tillwatch.operators.anomalies import anomaly_scores
+from tillwatch.operators.fraud_scores import order_features, score_orders, score_quality, train_model
 from tillwatch.operators.prices import clipped_bands, outlying_orders
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.operators.segments import account_traits, segment_accounts
@@ -57,7 +58,7 @@ def _score_later_orders(spark: SparkSession, data_dir: str, cut: datetime) -> tu
     reviews = read_table(spark, data_dir, "order_reviews")
     features = written(order_features(read_table(spark, data_dir, "order_events"), cut), f"{folder}/features")
     train_model(features, reviews, cut).save(f"{folder}/model")
-    model = LogisticRegressionModel.load(f"{folder}/model")
+    model = GeneralizedLinearRegressionModel.load(f"{folder}/model")
     scores = written(score_orders(model, features.where(F.col("ordered_at") >= cut)), f"{folder}/scores")
     quality = written(score_quality(scores, fraud_labels(reviews)), f"{folder}/quality")
     logger.info("Fraud model saved in %s: %s", folder, quality.first())

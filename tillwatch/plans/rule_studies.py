@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.flag_reversals import flag_reversal_effects
 from tillwatch.operators.rule_studies import (
     catch_rates,
     compare_limit_readings,
-    flag_reversal_effects,
     fraud_labels,
     limit_sweep,
     verdicts_moved_by_resends,
@@ -34,7 +34,7 @@ def velocity_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def risk_list_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, country by country, how many verdicts would change if its flag were reversed."""
-    return flag_reversal_effects(flagged_history(spark, data_dir, "country_code", "amount"))
+    return flag_reversal_effects(flagged_history(spark, data_dir, "country_code"))
 
 
 def resend_false_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from tillwatch.sources.folders import Folder
+
 COMMIT = "commit"
 
 
@@ -18,9 +20,9 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here: set[str] = set()
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._made_here: dict[str, Folder] = {}
 
     def folder(self, name: str) -> str:
         """Where the commit of that name lies."""
@@ -28,40 +30,44 @@ class Commits:
 
     def prepare(self) -> None:
         """Create the path if it is absent."""
-        self._files.mkdirs(self._hadoop_path(self.path))
+        self._root.make()
 
     def has(self, name: str) -> bool:
         """Whether the commit of that name exists."""
-        return self._files.exists(self._hadoop_path(self.folder(name)))
+        return Folder(self._spark, self.folder(name)).exists()
+
+    def size(self, name: str) -> int:
+        """The bytes in the commit of that name."""
+        return Folder(self._spark, self.folder(name)).size()
 
     def names(self) -> list[str]:
         """All commits, sorted by name."""
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        folders = (status.getPath().getName() for status in self._files.listStatus(root))
-        return sorted(name.partition("=")[2] for name in folders if name.startswith(f"{COMMIT}="))
+        return sorted(entry.partition("=")[2] for entry in self._root.entries() if entry.startswith(f"{COMMIT}="))
 
     def add(self, name: str, writer: DataFrameWriter) -> None:
-        """Run ``writer`` and make its output visible under ``name`` in one step."""
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        writer.save(staging)
-        target = self._hadoop_path(self.folder(name))
-        if self.has(name) or not self._files.rename(self._hadoop_path(staging), target):
+        """Run ``writer`` and make its output visible under ``name`` in one step, which needs no success marker."""
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(staging)
+        target = Folder(self._spark, self.folder(name))
+        if not Folder(self._spark, staging).rename_to(target):
             raise OSError(f"Could not commit {self.folder(name)}; is another writer running?")
-        self._made_here.add(name)
+        self._made_here[name] = target
 
     def add_next(self, label: str, writer: DataFrameWriter) -> None:
         """Add a commit named ``<number>-<label>`` that sorts after all earlier ones."""
         earlier = self.names()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+        number = number_of(earlier[-1]) + 1 if earlier else 0
         self.add(f"{number:012d}-{label}", writer)
 
     def discard(self, names: Iterable[str]) -> None:
         """Remove those of the commits that this object added. Anything found on disk is left alone."""
-        for name in self._made_here.intersection(names):
-            self._files.delete(self._hadoop_path(self.folder(name)), True)
-            self._made_here.remove(name)
+        for name in self._made_here.keys() & names:
+            self._made_here.pop(name).remove()
+
+
+def number_of(name: str) -> int:
+    """The number in the name of a numbered commit."""
+    return int(name.partition("-")[0])
 
 
 def label_of(name: str) -> str:

@@ -1,0 +1,37 @@
+"""Folders on any file system that the session can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few folder operations that DataFrame readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
+    def make(self) -> None:
+        """Create the folder if it is absent."""
+        self._files.mkdirs(self._path)
+
+    def entries(self) -> list[str]:
+        """The names in the folder; none if it is absent."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def rename_to(self, target: Folder) -> bool:
+        """Give the folder the place of ``target``, unless that is taken."""
+        return not target.exists() and self._files.rename(self._path, target._path)
+
+    def remove(self) -> None:
+        """Remove the folder. Call this only for one that the running job has written itself."""
+        self._files.delete(self._path, True)

@@ -1,25 +1,30 @@
-"""Parquet tables with one current row per key."""
+"""Parquet tables with one current row per key: ``MERGE`` for clusters without a table format that has it."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.versions import latest_per_key
+from tillwatch.operators.versions import latest_per_key, with_changes_applied
 from tillwatch.schemas import INT, TEXT, record
-from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of
+from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of, number_of
 
 BUCKET = "bucket_no"
+
+# Labels of the commits that stand in for earlier ones: for all of them, or for those from a number on.
 _BASE = "base"
+_MERGED_FROM = "merged-from-"
 
 
 class KeyedTable:
     """A base with unique keys plus the batches upserted since, merged when the table is read.
 
     An upsert costs only its own rows. Of a key's rows the one with the greatest ``version`` columns
-    is current (null is oldest), and among equals the one upserted last. Once ``compact_after``
-    batches have piled up they are folded into a new base; ``None`` keeps every version.
+    is current (null is oldest), among equals the one upserted last, and within a batch the one with
+    the greatest values. Whenever ``compact_after`` batches have piled up, the newest are merged;
+    ``None`` keeps every version. What a merge replaces stays readable for ``reader_seconds``.
     """
 
     def __init__(
@@ -33,16 +38,19 @@ class KeyedTable:
         required: Sequence[str] = (),
         buckets: int = 1,
         compact_after: int | None = 24,
+        reader_seconds: float = 3600,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.buckets = buckets
-        self._version = list(version)
+        self._newest = [*version, COMMIT]
         self._required = required
         self._compact_after = compact_after
+        self._reader_seconds = reader_seconds
         self._commits = Commits(spark, path)
+        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -59,85 +67,106 @@ class KeyedTable:
 
     def has(self, label: str) -> bool:
         """Whether the most recent upsert had that label."""
-        labels = [label for label in map(label_of, self._commits.names()) if label != _BASE]
-        return labels[-1:] == [label]
+        labels = map(label_of, self._commits.names())
+        return [name for name in labels if name != _BASE and not name.startswith(_MERGED_FROM)][-1:] == [label]
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows`` by key. A repeat of the last ``label`` is a retry and is skipped."""
         if label and self.has(label):
             return
         self._write(rows, label or fresh_label())
-        if self._compact_after and len(self._live_commits()[1]) >= self._compact_after:
-            self.compact()
+        base, batches = self._live_commits()
+        if self._compact_after and len(batches) >= self._compact_after:
+            self._merge_newest(base + batches)
 
     def versions(self) -> DataFrame:
-        """Every row since the last compaction, replaced ones too, with its ``commit``."""
+        """Every row that no merge has dropped yet, replaced ones too, with its ``commit``."""
         base, batches = self._live_commits()
         return self._scan(base + batches)
 
     def read(self) -> DataFrame:
-        """The current rows, with their ``bucket_no``. Only keys that were upserted are regrouped."""
+        """The current rows, with their ``bucket_no``."""
         base, batches = self._live_commits()
-        settled = self._scan(base)
         if not batches:
-            return settled.drop(COMMIT)
-        changes = self._scan(batches)
+            return self._scan(base).drop(COMMIT)
         if not base:
-            return self._current(changes)
-        untouched = settled.join(changes, self.keys, "left_anti").drop(COMMIT)
-        return self._current(self._contested(settled, changes)).unionByName(untouched)
+            return self._current(self._scan(batches))
+        return with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest).drop(COMMIT)
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``."""
-        wanted = self.versions().join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        return self._current(wanted).drop(BUCKET)
+    def read_for(self, rows: DataFrame, recent: Column | None = None) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in all the key columns that it has.
+
+        The condition ``recent`` reaches the scan, which then skips old files unread. If it holds for
+        one version of a key, it must hold for the later ones.
+        """
+        versions = self.versions() if recent is None else self.versions().where(recent)
+        keys = [key for key in self.keys if key in rows.columns]
+        return self._current(versions.join(rows.select(*keys).distinct(), keys, "left_semi")).drop(BUCKET)
 
     def look_up(self, *key: object) -> DataFrame:
         """The current row of one key. Only the key's bucket is read."""
         values = [F.lit(part).cast(self.schema[name].dataType) for name, part in zip(self.keys, key, strict=True)]
         rows = self.versions().where(F.col(BUCKET) == self._bucket(values))
-        for name, value in zip(self.keys, values):
+        for name, value in zip(self.keys, values, strict=True):
             rows = rows.where(F.col(name) == value)
         return self._current(rows)
 
     def replaced_versions(self) -> DataFrame:
         """The keys that compaction would shrink, with their number of ``replaced`` rows."""
-        base, batches = self._live_commits()
-        counts = self._contested(self._scan(base), self._scan(batches)).groupBy(*self.keys).count()
-        return counts.where(F.col("count") > 1).select(*self.keys, (F.col("count") - 1).alias("replaced"))
+        base, batches = map(self._scan, self._live_commits())
+        upserted = batches.groupBy(*self.keys).agg((F.count("*") - 1).alias("replaced"))
+        overwritten = base.join(upserted, self.keys, "left_semi").select(*self.keys, F.lit(1).alias("replaced"))
+        counts = upserted.unionByName(overwritten).groupBy(*self.keys).agg(F.sum("replaced").alias("replaced"))
+        return counts.where(F.col("replaced") > 0)
 
     def compact(self) -> bool:
-        """Rewrite the table with one row per key. False if nothing was upserted since the last time.
-
-        The commits that were live until now stay on disk for readers that are under way.
-        """
+        """Rewrite the table with one row per key. False if nothing was upserted since the last time."""
         base, batches = self._live_commits()
-        if not batches:
-            return False
-        older = set(self._commits.names()).difference(base, batches)
-        self._write(self.read(), _BASE)
-        self._commits.discard(older)
-        return True
+        if batches:
+            self._replace(base + batches, self.read(), _BASE)
+        return bool(batches)
+
+    def _merge_newest(self, live: list[str]) -> None:
+        """Merge from the first commit that the later ones outweigh, so a large one is seldom written again."""
+        sizes = [self._commits.size(name) for name in live]
+        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+        if first == 0:
+            self.compact()
+        else:
+            newest = live[first:]
+            self._replace(newest, self._current(self._scan(newest)), f"{_MERGED_FROM}{number_of(newest[0])}")
+
+    def _replace(self, commits: list[str], rows: DataFrame, label: str) -> None:
+        self._write(rows, label)
+        now = time.monotonic()
+        in_use = {name: at for name, at in self._replaced_at.items() if now - at < self._reader_seconds}
+        self._commits.discard(self._replaced_at.keys() - in_use)
+        self._replaced_at = in_use | dict.fromkeys(commits, now)
 
     def _live_commits(self) -> tuple[list[str], list[str]]:
-        """The newest base, if there is one, and the batches after it."""
-        names = self._commits.names()
-        base = [name for name in names if label_of(name) == _BASE][-1:]
-        return base, names[names.index(base[0]) + 1 :] if base else names
+        """The newest base, if there is one, and the batches after it that no merge stands in for."""
+        base, batches = [], []
+        for name in self._commits.names():
+            label = label_of(name)
+            if label == _BASE:
+                base, batches = [name], []
+            elif label.startswith(_MERGED_FROM):
+                first = int(label.removeprefix(_MERGED_FROM))
+                batches = [*(batch for batch in batches if number_of(batch) < first), name]
+            else:
+                batches.append(name)
+        return base, batches
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         schema = record(self.schema, **{BUCKET: INT, COMMIT: TEXT})
         reader = self.spark.read.schema(schema)
-        if commits:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._commits.folder, commits)).select(*schema.names)
-
-    def _contested(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        return settled.join(changes, self.keys, "left_semi").unionByName(changes)
+        if not commits:
+            # The limit tells the optimizer that there are no rows, so joins with them cost nothing.
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*map(self._commits.folder, commits)).select(*schema.names)
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        current = latest_per_key(versions, self.keys, [*self._version, COMMIT])
-        return current.select(*self.schema.names, BUCKET)
+        return latest_per_key(versions, self.keys, self._newest).select(*self.schema.names, BUCKET)
 
     def _bucket(self, key: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*key), self.buckets).cast("int")

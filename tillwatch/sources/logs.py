@@ -1,13 +1,16 @@
 """Append-only Parquet logs, and the queues and quarantines that are kept in them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.messages import usable
 from tillwatch.schemas import MESSAGE, QUARANTINED_MESSAGE, TEXT, record
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label
+from tillwatch.sources.workspace import cached
 
 
 class Log:
@@ -56,10 +59,12 @@ class Queue(Log):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add a batch so that each partition's files, taken by name, are in ``message_id`` order.
 
-        Tasks share the work by ranges of ids, so a busy partition is written by many of them.
+        Tasks share the work by ranges of ids, so a busy partition is written by many of them. Copies
+        of one message stay as spread out as they came.
         """
         order = ["partition_no", "message_id"]
-        self.append(messages.repartitionByRange(*order).sortWithinPartitions(*order), label)
+        ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        self.append(ranges.sortWithinPartitions(*order), label)
 
 
 class Quarantine(Log):
@@ -68,12 +73,19 @@ class Quarantine(Log):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINED_MESSAGE)
 
-    def keep(self, decoded: DataFrame, stage: str, label: str | None = None) -> None:
-        """Add the messages that have an ``error_type``, each once."""
-        faulty = decoded.where(F.col("error_type").isNotNull()).select(*MESSAGE.names, "error_type").distinct()
-        self.append(faulty.withColumns({"stage": F.lit(stage), "quarantined_at": F.current_timestamp()}), label)
+    @contextmanager
+    def sift(self, decoded: DataFrame, stage: str, label: str) -> Iterator[DataFrame]:
+        """Hold a batch's unusable messages and give the block the others, without decoding them again."""
+        bytes_to_keep = F.when(F.col("error_type").isNotNull(), F.col("msg_value"))
+        with cached(decoded.withColumn("msg_value", bytes_to_keep)) as messages:
+            self.append(_unusable(messages, stage), label)
+            yield usable(messages)
 
     def keep_new(self, decoded: DataFrame, stage: str) -> None:
-        """Like ``keep``, for a sweep of a whole queue: messages that are held already are left out."""
-        held = self.read().where(F.col("stage") == stage)
-        self.keep(decoded.join(held, "message_id", "left_anti"), stage)
+        """Hold the unusable messages of a whole queue, but for those that are held already."""
+        self.append(_unusable(decoded, stage).join(self.read(), ["stage", "message_id"], "left_anti"))
+
+
+def _unusable(decoded: DataFrame, stage: str) -> DataFrame:
+    faulty = decoded.where(F.col("error_type").isNotNull()).select(*MESSAGE.names, "error_type").distinct()
+    return faulty.withColumns({"stage": F.lit(stage), "quarantined_at": F.current_timestamp()})

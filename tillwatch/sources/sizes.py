@@ -1,0 +1,22 @@
+"""What Spark knows about the size of a frame without running it. Sizes pick plans, never results."""
+
+from pyspark.sql import DataFrame
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is computed from. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that a join will not shuffle."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that share a shuffle in the session of ``rows``."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps_made: ContextVar[list[Folder] | None] = ContextVar("steps_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -29,18 +34,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def durable(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to the new folder ``path`` and continue from it, with its true size known."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a table in the shared folder, which a lost executor cannot harm."""
+    path = new_folder(rows.sparkSession, "step")
+    table = written(rows, path)
+    if (steps := _steps_made.get()) is not None:
+        steps.append(Folder(rows.sparkSession, path))
+    return table
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Afterwards remove the tables that ``saved`` wrote within the block, so that a stream piles up none."""
+    steps: list[Folder] = []
+    outer = _steps_made.set(steps)
+    try:
+        yield
+    finally:
+        _steps_made.reset(outer)
+        for folder in steps:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for several writes. Lineage stays, so lost blocks are computed again."""

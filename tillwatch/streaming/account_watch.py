@@ -4,22 +4,20 @@ Their state lies in tables and every batch is an ordinary Spark job, so the orde
 account are shared among tasks. Per-key operator state would hand them all to one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import MICROS, MINUTE, micros_between, plus_seconds, utc_floor
 from tillwatch.operators.counters import COUNTER, classify_from_counters, counters_after, newest_counters
-from tillwatch.operators.ordered_groups import OrderedGroups
+from tillwatch.operators.hot_keys import settled
 from tillwatch.operators.pace import BURST, burst_pieces, merge_bursts
 from tillwatch.operators.risk import allowed_orders, with_risk_flag
 from tillwatch.operators.screening import Rules
-from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import APPROVED, LONG, RISK_COUNTRY, TEXT, TIME, record
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import ReplacedTable
-from tillwatch.sources.workspace import cached
 from tillwatch.streaming.stage import Stage
 
 ALERT = record(user_id=TEXT, minute_start=TIME, trigger_seq=LONG, trigger_order_id=TEXT, alerted_at=TIME)
@@ -33,37 +31,41 @@ class LimitAlerts(Stage):
     """Raises one alert when an account's orders of one calendar minute pass the limit, however late."""
 
     def __init__(self, orders: DataFrame, risk_list: DataFrame, path: str, order_limit: int = Rules.order_limit):
-        super().__init__(orders, f"{path}/checkpoint")
+        candidates = orders.select(
+            "country_code", "user_id", utc_floor("ordered_at", MINUTE), "seq", "order_id", "queued_at"
+        )
+        super().__init__(candidates.toDF("country_code", *ALERT.names), f"{path}/checkpoint")
         self._risk_list = risk_list
         self._order_limit = order_limit
-        self._counts = KeyedTable(orders.sparkSession, f"{path}/counts", MINUTE_COUNT, ["user_id", "minute_start"])
+        self._counts = KeyedTable(orders.sparkSession, f"{path}/counts", MINUTE_COUNT, ["minute_start", "user_id"])
         self.alerts = Log(orders.sparkSession, f"{path}/alerts", ALERT)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        keys = self._counts.keys
-        candidates = allowed_orders(batch, self._risk_list).select(
-            "user_id", utc_floor("ordered_at", MINUTE), "seq", "order_id", "queued_at"
-        )
-        with cached(candidates.toDF(*ALERT.names)) as arrivals, cached(self._counts.read_for(arrivals)) as known:
-            # A known count has no sequence number, so it sorts before the minute's new orders.
-            counted = arrivals.withColumn("orders", F.lit(1)).unionByName(known, allowMissingColumns=True)
-            minutes = OrderedGroups.of(counted, keys, ["trigger_seq"], sized_by=arrivals)
-            placed = minutes.before_each_row(sums={"earlier": F.col("orders")})
-            self.alerts.append(placed.where(F.col("earlier") == self._order_limit), label)
-            self._counts.upsert(counted.groupBy(*keys).agg(F.sum("orders").alias("orders")), label)
+        keys, alarming = self._counts.keys, self._order_limit + 1
+        arrivals = allowed_orders(batch, self._risk_list)
+        earliest = arrivals.select(F.min("minute_start")).scalar()
+        known = settled(self._counts.read_for(arrivals, F.col("minute_start") >= earliest))
+
+        # Spark applies the bound on the row number before the shuffle, so a busy minute sends only a few rows.
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("trigger_seq"))
+        leading = arrivals.withColumn("turn", turn).where(F.col("turn") <= alarming).join(known, keys, "left")
+        self.alerts.append(leading.where(F.zeroifnull("orders") + F.col("turn") == alarming), label)
+
+        counted = arrivals.select(*keys, F.lit(1).alias("orders")).unionByName(known)
+        self._counts.upsert(counted.groupBy(*keys).agg(F.sum("orders").alias("orders")), label)
 
 
 class BurstWatch(Stage):
     """Keeps every account's runs of orders without a pause of ``gap_seconds``.
 
     A late order may extend a run or join two, so short runs are kept too. A run that has become part
-    of another stays behind with no orders.
+    of another stays behind as an empty row.
     """
 
     def __init__(self, orders: DataFrame, path: str, gap_seconds: int = MINUTE):
-        super().__init__(orders, f"{path}/checkpoint")
+        super().__init__(orders.select("user_id", "ordered_at", "amount"), f"{path}/checkpoint")
         self._gap_seconds = gap_seconds
-        self._runs = KeyedTable(orders.sparkSession, f"{path}/runs", BURST, ["user_id", "ended_at"])
+        self._runs = KeyedTable(orders.sparkSession, f"{path}/runs", BURST, ["ended_at", "user_id"])
 
     def bursts(self, min_orders: int = 4) -> DataFrame:
         """The runs of at least ``min_orders`` so far, open ones included."""
@@ -71,19 +73,18 @@ class BurstWatch(Stage):
         return long_runs.withColumn("total_amount", to_cents("total_amount")).select(*BURST.names)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(burst_pieces(batch, self._gap_seconds)) as pieces, cached(self._runs_near(pieces)) as known:
-            merged = merge_bursts(pieces.unionByName(known), self._gap_seconds)
-            emptied = known.withColumn("total_orders", F.lit(0))
-            self._runs.upsert(latest_per_key(merged.unionByName(emptied), self._runs.keys, ["total_orders"]), label)
-
-    def _runs_near(self, pieces: DataFrame) -> DataFrame:
-        """The known runs that the new pieces could touch. Files of older runs are skipped unread."""
-        reach = pieces.groupBy("user_id").agg(
-            plus_seconds(F.min("started_at"), -self._gap_seconds).alias("reach_from"),
-            plus_seconds(F.max("ended_at"), self._gap_seconds).alias("reach_until"),
-        )
-        earliest = F.timestamp_micros(F.lit(reach.select(F.unix_micros(F.min("reach_from"))).first()[0]))
-        runs = self._runs.read().where((F.col("ended_at") > earliest) & (F.col("total_orders") > 0))
+        known = settled(self._runs_near(batch))
+        merged = merge_bursts(burst_pieces(batch, self._gap_seconds).unionByName(known), self._gap_seconds)
+        # Where a merged run has the key of an emptied one, its values outrank the nulls.
+        emptied = known.select(*self._runs.keys)
+        self._runs.upsert(merged.unionByName(emptied, allowMissingColumns=True), label)
+
+    def _runs_near(self, orders: DataFrame) -> DataFrame:
+        """The known runs that the new orders could touch."""
+        reach_from = plus_seconds(F.min("ordered_at"), -self._gap_seconds).alias("reach_from")
+        reach_until = plus_seconds(F.max("ordered_at"), self._gap_seconds).alias("reach_until")
+        runs = self._runs.read_for(orders, F.col("ended_at") > orders.select(reach_from).scalar())
+        reach = orders.groupBy("user_id").agg(reach_from, reach_until)
         near = (F.col("ended_at") > F.col("reach_from")) & (F.col("started_at") < F.col("reach_until"))
         return runs.join(reach, "user_id").where(near).select(*BURST.names)
 
@@ -95,7 +96,8 @@ class ExpiringLimit(Stage):
     """
 
     def __init__(self, orders: DataFrame, risk_list: DataFrame, path: str, rules: Rules = Rules()):
-        super().__init__(orders, f"{path}/checkpoint")
+        needed = orders.select("seq", "order_id", "user_id", "country_code", "amount", "queued_at")
+        super().__init__(needed, f"{path}/checkpoint")
         self._risk_list = risk_list
         self._rules = rules
         self.live_counters = ReplacedTable(orders.sparkSession, f"{path}/live_counters", COUNTER)
@@ -103,7 +105,7 @@ class ExpiringLimit(Stage):
 
     def process(self, batch: DataFrame, label: str) -> None:
         live = self.live_counters.read()
-        flagged = with_risk_flag(batch, self._risk_list).select("seq", "order_id", "user_id", "amount", "queued_at", "is_risk")
+        flagged = with_risk_flag(batch, self._risk_list).drop("country_code")
         judged = classify_from_counters(flagged, live, order=["queued_at", "seq"], time="queued_at", rules=self._rules)
         self.decisions.append(judged, label)
 

@@ -1,16 +1,14 @@
 """Moving verdicts from their queue into the order table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.operators.messages import decode_verdicts, usable
+from tillwatch.operators.ledger import LEDGER, ledger_postings, ledger_tally, replacement_postings, settle_ledger
+from tillwatch.operators.messages import decode_verdicts
 from tillwatch.operators.revenue import approved
-from tillwatch.operators.snapshots import LEDGER, ledger_postings, ledger_tally, settle_ledger, total_entries, with_row_numbers
-from tillwatch.operators.versions import latest_per_key
+from tillwatch.operators.snapshots import total_entries, with_row_numbers
 from tillwatch.sources.logs import Quarantine
 from tillwatch.sources.order_store import OrderStore
 from tillwatch.sources.replaced_table import ReplacedTable, SnapshotStore
-from tillwatch.sources.workspace import cached
 from tillwatch.streaming.stage import Stage
 
 STAGE_NAME = "drain"
@@ -26,9 +24,8 @@ class Drain(Stage):
         self.quarantine = Quarantine(store.spark, f"{path}/quarantine")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(decode_verdicts(batch)) as decoded:
-            self.quarantine.keep(decoded, STAGE_NAME, label)
-            verdicts = usable(decoded).select(*self.store.schema.names)
+        with self.quarantine.sift(decode_verdicts(batch), STAGE_NAME, label) as messages:
+            verdicts = messages.select(*self.store.schema.names)
             self._store(approved(verdicts) if self.approved_only else verdicts, label)
 
     def _store(self, verdicts: DataFrame, label: str) -> None:
@@ -54,11 +51,8 @@ class LiveTotalsDrain(Drain):
 
     def _store(self, verdicts: DataFrame, label: str) -> None:
         # The ledger goes first, while the table still shows what the batch replaces.
-        with cached(self.store.read_for(verdicts)) as old:
-            versions = old.unionByName(verdicts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            new = latest_per_key(versions, ["order_id"], ["message_id", "is_new"])
-            lines = self._ledger_lines().unionByName(ledger_postings(new)).unionByName(ledger_postings(old, -1))
-            self._ledger.replace(settle_ledger(lines), label)
+        postings = replacement_postings(self.store.read_for(verdicts), verdicts)
+        self._ledger.replace(settle_ledger(self._ledger_lines().unionByName(postings)), label)
         super()._store(verdicts, label)
         self._publish()
 

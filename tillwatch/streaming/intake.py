@@ -23,7 +23,8 @@ class Gateway:
 
     def admit(self, requests: DataFrame, label: str | None = None) -> None:
         """Judge a batch of requests."""
-        with cached(check_orders(requests)) as checked:
+        body_to_keep = F.when(F.col("errors").isNotNull(), F.col("body"))
+        with cached(check_orders(requests).withColumn("body", body_to_keep)) as checked:
             self.rejects.append(field_errors(checked), label)
             self.queue.publish(encode_orders(accepted(checked), "request_id", "received_at"), label)
 

@@ -4,8 +4,10 @@ By default no row is too late to count, and so no state is ever freed. Pass ``la
 ``"2 days"``, to let Spark drop older rows and the state that waits for them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def verdict_latencies(
     )
     own_period = utc_floor("sent_at", within_seconds)
     verdicts = (
-        _accepting(parsed.dropna(), "sent_at", lateness)
+        _accepting(_with_fewer_copies(parsed.dropna()), "sent_at", lateness)
         .dropDuplicates(["message_id", "sent_at"])
         .withColumn("period", F.explode(F.array(own_period, plus_seconds(own_period, -within_seconds))))
     )
@@ -93,5 +95,15 @@ def verdict_latencies(
     return pairs.select("seq", "message_id", "order_id", "status", latency.alias("latency_micros"))
 
 
+def _with_fewer_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies that travel together, since ``dropDuplicates`` on a stream shuffles them all to one task."""
+
+    def distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return messages.mapInArrow(distinct_ids, messages.schema)
+
+
 def _accepting(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
     return stream if lateness is None else stream.withWatermark(time, lateness)

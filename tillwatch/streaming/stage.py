@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
+from tillwatch.sources.workspace import temporary_steps
 
 DEFAULT_WAIT_SECONDS = 3.0
 
@@ -16,6 +17,7 @@ class Stage(ABC):
 
     The position is saved in ``checkpoint`` only after a batch has succeeded. After a failure or a stop
     the batch comes again with the same label, by which logs and tables skip what they already have.
+    Spark cannot prune the columns of a batch, so ``stream`` should have only those that are needed.
     """
 
     def __init__(self, stream: DataFrame, checkpoint: str, output_mode: str = "append"):
@@ -51,7 +53,8 @@ class Stage(ABC):
     def _process_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids restart with a new checkpoint; the query id, which is saved in it, tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"{query_id}-{batch_id:012d}")
+        with temporary_steps():
+            self.process(batch, f"{query_id}-{batch_id:012d}")
 
 
 class AppendStage(Stage):

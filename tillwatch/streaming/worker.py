@@ -1,16 +1,18 @@
 """The fraud worker: screens the order queue and publishes a verdict for every order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.functions.times import plus_seconds
 from tillwatch.operators.counters import COUNTER, classify_from_counters, counters_after, from_saved_form, to_saved_form
-from tillwatch.operators.messages import decode_orders, encode_verdicts, usable
+from tillwatch.operators.messages import decode_orders, encode_verdicts
 from tillwatch.operators.risk import with_risk_flag_as_of
 from tillwatch.operators.screening import Rules
 from tillwatch.schemas import LONG, ORDER, ORDER_FIELDS, TEXT, TIME, record
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log, Quarantine, Queue
 from tillwatch.sources.risk_list import RiskList
-from tillwatch.sources.workspace import cached, written
+from tillwatch.sources.workspace import written
 from tillwatch.streaming.stage import Stage
 
 STAGE_NAME = "screen"
@@ -54,11 +56,11 @@ class FraudWorker(Stage):
         self.counters.upsert(counters_after(decisions), label)
 
     def _decide(self, messages: DataFrame, label: str) -> None:
-        with cached(decode_orders(messages)) as decoded:
-            self.quarantine.keep(decoded, STAGE_NAME, label)
-            orders = usable(decoded).select("message_id", "sent_at", *ORDER_FIELDS)
+        with self.quarantine.sift(decode_orders(messages), STAGE_NAME, label) as decoded:
+            orders = decoded.select("message_id", "sent_at", *ORDER_FIELDS)
             flagged = with_risk_flag_as_of(orders, self.risk_list.history(), "sent_at")
-            judged = classify_from_counters(
-                flagged, self.counters.read_for(orders), order=["message_id"], time="sent_at", rules=self.rules
-            )
+            # A window that was over before the batch's earliest order cannot affect it.
+            horizon = orders.select(plus_seconds(F.min("sent_at"), -self.rules.window_seconds)).scalar()
+            counters = self.counters.read_for(orders, F.col("opened_at") > horizon)
+            judged = classify_from_counters(flagged, counters, order=["message_id"], time="sent_at", rules=self.rules)
             self.decisions.append(judged, label)
