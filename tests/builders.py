@@ -126,7 +126,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     reviews = [(number, order_id(), pick([True, False, False, None]), at(pick([0, 9, 99]))) for number in range(150)]
     opening = START.timestamp()
-    states = [f"[3, {opening - 30.5}]", f"[7, {opening + 100}]", f"[0,{int(opening)}]", "[2.0, 5]", "[2, ", "2", "[1, 5]"]
+    states = [f"[3, {opening - 30.5}]", f"[7, {opening + 100}]", f"[0,{int(opening)}]"]
+    states += ["[2.0, 5]", "[2, ", "2", "[1, 5]"]
     return {
         "order_requests": [(7 * position, at(clock(position)), text()) for position in range(400)],
         "order_messages": messages(400),

@@ -1,21 +1,23 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import awkward_tables, write_tables
-from tillwatch.operators.hot_keys import HOT_ROWS_SETTING
 from tillwatch.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def shared_session(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Thousands of short queries gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "8g",
+        # Thousands of short queries gain nothing from the JVM's optimising compiler or a concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -24,60 +26,59 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def sliced(configure):
-    """Treat even tiny groups as hot, so that they take the route meant for very large ones."""
-    configure(HOT_ROWS_SETTING, 3)
-
-
-@pytest.fixture(params=["whole", "sliced"])
-def either_route(request):
-    if request.param == "sliced":
-        request.getfixturevalue("sliced")
-
-
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, configure):
-    if request.param == "shuffled":
-        configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def spark(shared_session, request) -> SparkSession:
+    return _session_for(request.node, shared_session)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def running_side_by_side(request, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start a module's ``side_by_side`` tests together, as one job on small tables leaves most cores idle."""
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if name == "spark":
+            return _session_for(test, request.getfixturevalue("shared_session"))
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp(test.originalname[:30])
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return request.getfixturevalue(name)
+
+    pool, running = ThreadPoolExecutor(os.cpu_count()), {}
+    for test in request.session.items:
+        if test.module is request.module and test.get_closest_marker("side_by_side"):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.obj).parameters}
+            running[test.nodeid] = pool.submit(test.obj, **arguments)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that is running already only has to be waited for."""
+    run = pyfuncitem.funcargs["running_side_by_side"].get(pyfuncitem.nodeid)
+    if run is None:
+        return None
+    run.result()
+    return True
+
+
+def _session_for(test: pytest.Item, shared: SparkSession) -> SparkSession:
+    """A session of the test's own, with the ``settings`` that the test is marked with."""
+    session = shared.newSession()
+    for marker in test.iter_markers("settings"):
+        for key, value in marker.args[0].items():
+            session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: the supplied ones in three sizes, awkward ones and empty ones."""
+    supplied = os.environ["TEST_DATA_DIR"]
+    return {
+        "tiny": f"{supplied}/sf0.001",
+        "sample": f"{supplied}/sf0.01",
+        "large": f"{supplied}/sf0.1",
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

@@ -1,4 +1,5 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, plan_of
-from tillwatch.operators import anchored_windows
-from tillwatch.operators.anchored_windows import WindowRule, with_anchored_windows, with_windows_by_rule
-from tillwatch.operators.ordered_groups import SLICE, OrderedGroups
-from tillwatch.operators.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, place_rows, routes_of
+from tests.routes import either_route, sliced
+from tillwatch.skew import anchored_windows
+from tillwatch.skew.anchored_windows import WindowRule, with_anchored_windows, with_windows_by_rule
+from tillwatch.skew.ordered_groups import SLICE, OrderedGroups
+from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, place_rows, routes_of
 
 
 def row_by_row(rows, length):
@@ -57,11 +59,16 @@ TRAFFIC = {
 
 
 @pytest.mark.parametrize("fan_in", [2, 8, None])
-@pytest.mark.parametrize("traffic", TRAFFIC)
-def test_sliced_groups_get_the_windows_of_whole_ones(spark, sliced, monkeypatch, traffic, fan_in):
+@sliced
+def test_sliced_groups_get_the_windows_of_whole_ones(spark, monkeypatch, fan_in):
     if fan_in:
         monkeypatch.setattr(anchored_windows, "FAN_IN", fan_in)
         monkeypatch.setattr(anchored_windows, "ROUTES_PER_TASK", 0)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda traffic: check_sliced_windows(spark, traffic), TRAFFIC))
+
+
+def check_sliced_windows(spark, traffic):
     rng = random.Random(traffic)
     keys = ["hot"] * 6 + ["warm", "warm", None]
     rows = [
@@ -78,7 +85,17 @@ def test_sliced_groups_get_the_windows_of_whole_ones(spark, sliced, monkeypatch,
     assert_same_rows(placed, [(turn, at(opened), place) for turn, (opened, place) in enumerate(expected)])
 
 
-def test_rules_share_one_shuffle_and_skip_rows_without_a_time(spark, either_route):
+@sliced
+def test_a_negative_weight_counts_only_in_its_own_window(spark):
+    rows = [(None, 7 * turn, 1 if turn else -500) for turn in range(100)]
+    events = frame(spark, [(at(time), weight) for _, time, weight in rows], "time timestamp, weight long")
+    placed = with_anchored_windows(OrderedGroups.of(events, [], ["time"]), "time", 60, F.col("weight"))
+    expected = [(at(opened), place) for opened, place in row_by_row(rows, 60)]
+    assert_same_rows(placed.select("opened_at", "place"), expected)
+
+
+@either_route
+def test_rules_share_one_shuffle_and_skip_rows_without_a_time(spark, route):
     times = [None, at(0), at(20), None, at(40), at(70)]
     groups = OrderedGroups.of(frame(spark, list(enumerate(times)), "turn long, time timestamp"), [], ["turn"])
     placed = with_windows_by_rule(groups, {"_short": WindowRule("time", 30), "_long": WindowRule("time", 60)})

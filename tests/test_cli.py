@@ -1,10 +1,12 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
-from tests.builders import add_file, at, body, write_tables
+from tests.builders import add_file, at, body, stored, write_tables
 from tillwatch.catalog import all_jobs
 from tillwatch.cli import main
+from tillwatch.runtime.workspace import shared_folder
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -13,22 +15,45 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, purpose in lines] == sorted(all_jobs())
 
 
-def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
-    main(["run", "top_five_products", "--data", tiny_dir, "--output", str(tmp_path / "top"), "--format", "json"])
-    assert spark.read.json(str(tmp_path / "top")).count() == 5
+def test_a_job_writes_its_result(spark, data_dirs, tmp_path):
+    output = str(tmp_path / "top")
+    main(["run", "top_five_products", "--data", data_dirs["tiny"], "--output", output, "--format", "json"])
+    assert spark.read.json(output).count() == 5
+
+
+@pytest.mark.parametrize("options, folders_left", [([], 0), (["--keep-work"], 1)])
+def test_a_job_removes_its_working_folders_unless_told_not_to(spark, data_dirs, options, folders_left):
+    before = set(Path(shared_folder(spark)).glob("*/orders-*"))
+    main(["run", "order_store_setup", "--data", data_dirs["tiny"], *options])
+    after = set(Path(shared_folder(spark)).glob("*/orders-*"))
+    assert (len(after - before), len(before - after)) == (folders_left, 0)
 
 
 def test_operating_a_shop(spark, tmp_path, capsys):
-    data_dir = write_tables(tmp_path / "data", order_requests=[(1, at(0), body(order_id="before"))])
+    data_dir = write_tables(
+        tmp_path / "data",
+        order_requests=[(1, at(0), body(order_id="before")), (2, at(0), body(order_id="fourth", user_id="busy"))],
+        stored_orders=[stored("taken over", product="Old stock")],
+        velocity_states=[("busy", f"[3, {at(-5).timestamp()}]")],
+    )
     shop = ["--shop", str(tmp_path / "shop")]
-    main(["flow", "--once", "--data", data_dir, *shop])
-    main(["risk", "block", "CR", *shop])
+
+    def printed(*arguments):
+        capsys.readouterr()
+        main([*arguments, *shop])
+        return capsys.readouterr().out
+
+    main(["flow", "--once", "--start-from", "stored_orders", "velocity_states", "--data", data_dir, *shop])
+    assert "'status': 'updated'" in printed("risk", "block", "CR")
     with pytest.raises(SystemExit, match="Rejected"):
         main(["risk", "block", "CRI", *shop])
-    add_file(data_dir, "order_requests", [(2, datetime.now(UTC), body(order_id="after"))])
-    main(["flow", "--once", "--data", data_dir, *shop])
-
-    main(["dashboard", *shop])
-    main(["sql", "select order_id || ' is ' || status from orders", *shop])
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("Costa Rica", "FRAUDE BLOQUEADO", "before is APPROVED", "after is BLOCKED"))
+    add_file(data_dir, "order_requests", [(3, datetime.now(UTC), body(order_id="after"))])
+    main(["flow", "--once", "--drain-batch", "1", "--data", data_dir, *shop])
+
+    assert "commit=000000000000-base" in printed("compact")
+    dashboard = printed("dashboard")
+    assert "Costa Rica" in dashboard and "FRAUDE BLOQUEADO" in dashboard
+    verdicts = printed("sql", "select order_id || ' is ' || status as verdict from orders")
+    assert all(text in verdicts for text in ("before is APPROVED", "fourth is BLOCKED", "after is BLOCKED"))
+    assert "Old stock" in printed("snapshot", "analytics_by_product")
+    assert "Old stock" in printed("order", "taken over")

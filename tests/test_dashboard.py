@@ -5,15 +5,17 @@ import pytest
 
 from tests.builders import NAN, at, frame, stored
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.routes import sliced
+from tillwatch.operators.audits import snapshot_agreement, stale_snapshots, store_violations
 from tillwatch.operators.dashboard import ALL, headline_figures, live_table, panel, selected_orders
 from tillwatch.operators.snapshots import recent_entries, snapshot_entries
 from tillwatch.plans.dashboard import dashboard_filtered_orders, dashboard_panel_documents, snapshot_refresh
 from tillwatch.plans.reports import top_products_per_country
 from tillwatch.schemas import BY_COUNTRY, BY_PRODUCT, BY_STATUS, RECENT_ORDERS, SNAPSHOT_COLUMNS, STORED_ORDER
 from tillwatch.sources.replaced_table import KEPT_EDITIONS, SnapshotStore
-from tillwatch.sources.reports import run_report
+from tillwatch.sources.reports import ReportArchive
+from tillwatch.sources.tables import read_table
 from tillwatch.streaming.refresh import Refresher
-from tillwatch.operators.audits import snapshot_agreement, store_violations
 
 ORDERS = [
     stored("a", country="MX", amount=100.0, time=at(0).isoformat()),
@@ -76,6 +78,24 @@ def test_stale_snapshots_and_repeated_keys_fail_their_checks(orders):
     assert rows_of(repeated) == [("duplicate_key", 4, False, "c")]
 
 
+@pytest.mark.parametrize(
+    "published, actual, is_stale",
+    [(1e15, 1e15 + 0.5, False), (NAN, NAN, False), (1e15, 1.0001e15, True), (5.0, 5.02, True), (5.0, NAN, True)],
+)
+def test_only_rounding_noise_in_huge_totals_is_not_stale(spark, published, actual, is_stale):
+    then, now = (frame(spark, [stored("a", amount=amount)], STORED_ORDER) for amount in (published, actual))
+    assert stale_snapshots(snapshot_entries(then), now).isEmpty() != is_stale
+
+
+@sliced
+def test_a_large_table_is_searched_for_recent_orders_behind_a_bound(spark, data_dirs, orders):
+    assert "GreaterThanOrEqual(timestamp_text" in plan_of(
+        recent_entries(read_table(spark, data_dirs["tiny"], "stored_orders"))
+    )
+    undated = frame(spark, [("e", *[None] * 6)], STORED_ORDER)
+    assert [row.order_id for row in recent_entries(orders.union(undated)).orderBy("row_no").collect()] == list("dacbe")
+
+
 def test_headline_colours_change_at_their_steps(orders):
     figures = headline_figures(snapshot_entries(orders))
     assert_same_rows(figures, [(50_000.0, 4, 3, 2, 4, NAN, "yellow", "green", "green")])
@@ -83,20 +103,22 @@ def test_headline_colours_change_at_their_steps(orders):
 
 def test_panels_show_labels_under_display_headings(orders):
     entries = snapshot_entries(orders)
-    assert panel(entries, RECENT_ORDERS).columns == ["Fecha/Hora", "ID Pedido", "ID Usuario", "País", "Producto", "Monto", "Estado"]
+    headings = ["Fecha/Hora", "ID Pedido", "ID Usuario", "País", "Producto", "Monto", "Estado"]
+    assert panel(entries, RECENT_ORDERS).columns == headings
     assert rows_of(panel(entries, BY_COUNTRY)) == [("USA", 49_900.0), ("México", 100.0), (None, None)]
     assert rows_of(panel(entries, BY_STATUS)) == [("Aprobada", 3), ("Fraude Bloqueado", 1)]
 
 
-def test_panel_documents_carry_the_published_figures(spark, sample_dir):
+def test_panel_documents_carry_the_published_figures(spark, data_dirs):
     def figure(row):
         document = json.loads(row.document)
         assert None not in document.values()
         return next((float(document[name]) for name in ("Revenue", "Monto", "Total Órdenes") if name in document), None)
 
-    documents = [(*row[:3], figure(row)) for row in dashboard_panel_documents(spark, sample_dir).collect()]
-    published = snapshot_refresh(spark, sample_dir)
-    assert_same_rows(published.selectExpr("snapshot_name", "item", "row_no", "coalesce(amount, total_orders)"), documents)
+    documents = [(*row[:3], figure(row)) for row in dashboard_panel_documents(spark, data_dirs["sample"]).collect()]
+    published = snapshot_refresh(spark, data_dirs["sample"])
+    figures = published.selectExpr("snapshot_name", "item", "row_no", "coalesce(amount, total_orders)")
+    assert_same_rows(figures, documents)
 
 
 def test_the_live_table_filters_by_any_column(orders):
@@ -121,18 +143,22 @@ def test_selectors(orders, selection, expected):
     assert "".join(sorted(row.order_id for row in selected.collect())) == expected
 
 
-def test_selectors_reach_the_scan(spark, tiny_dir):
-    pushed = next(line for line in plan_of(dashboard_filtered_orders(spark, tiny_dir)).splitlines() if "PushedFilters" in line)
+def test_selectors_reach_the_scan(spark, data_dirs):
+    plan = plan_of(dashboard_filtered_orders(spark, data_dirs["tiny"]))
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
     assert all(part in pushed for part in ("In(country_code", "EqualTo(status", "GreaterThanOrEqual(timestamp_text"))
 
 
-def test_best_products_read_few_columns_and_are_cut_before_the_last_shuffle(spark, tiny_dir):
-    plan = plan_of(top_products_per_country(spark, tiny_dir))
+def test_best_products_read_few_columns_and_are_cut_before_the_last_shuffle(spark, data_dirs):
+    plan = plan_of(top_products_per_country(spark, data_dirs["tiny"]))
     assert "struct<country_code:string,product:string,amount:double,status:string>" in plan
     assert "row_number(), 5, Partial" in plan
 
 
 def test_a_report_records_its_name_time_and_size(spark, tmp_path):
-    run = run_report(spark, "numbers", "select id from range(3)", str(tmp_path))
-    assert (run.name, run.row_count, run.rows.count()) == ("numbers", 3, 3)
-    assert run.elapsed_ms > 0
+    archive = ReportArchive(spark, str(tmp_path))
+    for size in (3, 0):
+        assert archive.run({"numbers": f"select id from range({size})"})["numbers"].count() == size
+    runs = archive.runs.read().orderBy("row_count").collect()
+    assert [(run.name, run.row_count) for run in runs] == [("numbers", 0), ("numbers", 3)]
+    assert all(run.elapsed_ms > 0 and spark.read.parquet(run.result_path).count() == run.row_count for run in runs)

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, at, event, frame, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.routes import either_route
 from tillwatch.operators.fraud_scores import score_quality
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.plans import detection, detection_sql
 from tillwatch.sources.tables import read_table
 
+pytestmark = pytest.mark.side_by_side
+
 
 def linking_events(groups):
     """One order id per group, handed in by each of its accounts."""
@@ -45,64 +48,73 @@ def test_proximity_finds_the_nearest_and_then_least_source(spark, network_dir):
     assert_matches_sql(detection.fraud_proximity(spark, network_dir), detection_sql.FRAUD_PROXIMITY, network_dir)
 
 
-def test_clipping_goes_on_until_nothing_is_dropped(spark, tmp_path, either_route):
-    amounts = {"tail": [10.0, 10.5] * 20 + [10.0**power for power in range(2, 16, 2)], "fixed": [0.1] * 20, "rare": [1.0] * 19}
+@either_route
+def test_clipping_goes_on_until_nothing_is_dropped(spark, tmp_path, route):
+    long_tail = [10.0, 10.5] * 20 + [10.0**power for power in range(2, 16, 2)]
+    amounts = {"tail": long_tail, "fixed": [0.1] * 20, "rare": [1.0] * 19}
     rows = [(product, amount) for product in amounts for amount in amounts[product]]
-    data_dir = write_tables(tmp_path, order_events=[event(seq, product=row[0], amount=row[1]) for seq, row in enumerate(rows)])
+    events = [event(seq, product=product, amount=amount) for seq, (product, amount) in enumerate(rows)]
+    data_dir = write_tables(tmp_path, order_events=events)
     bands = detection.price_band_clipping(spark, data_dir)
     assert_matches_sql(bands, detection_sql.PRICE_BAND_CLIPPING, data_dir)
     assert_same_rows(bands.select("product", "rounds", "kept_orders"), [("tail", 7, 40), ("fixed", 0, 20)])
 
 
-def test_exactly_four_times_the_lower_median_is_no_outlier(spark, tmp_path, either_route):
+@either_route
+def test_exactly_four_times_the_lower_median_is_no_outlier(spark, tmp_path, route):
     amounts = [2.49, 2.5] + [10.0] * 8 + [11.0] * 8 + [40.0, 40.01, NAN, -1.0]
     data_dir = write_tables(tmp_path, order_events=[event(seq, amount=amount) for seq, amount in enumerate(amounts)])
     outliers = detection.price_outliers(spark, data_dir).select("amount", "usual_amount", "direction")
     assert_same_rows(outliers, [(2.49, 10.0, "low"), (40.01, 10.0, "high")])
 
 
-def test_score_quality_counts_ties_as_half(spark, either_route):
-    rows = [("a", 0.1, False), ("b", 0.5, False), ("c", 0.5, True), ("d", 0.9, True), ("e", 0.2, True), ("f", 0.8, False)]
+@either_route
+def test_score_quality_counts_ties_as_half(spark, route):
+    honest, fraud = {"a": 0.1, "b": 0.5, "f": 0.8}, {"c": 0.5, "d": 0.9, "e": 0.2}
+    rows = [(order_id, score, order_id in fraud) for order_id, score in (honest | fraud).items()]
     scored = frame(spark, rows, "order_id string, fraud_score double, is_fraud boolean")
     assert_same_rows(score_quality(scored.drop("is_fraud"), scored.drop("fraud_score")), [(6, 0.5, 0.5, 5.5 / 9)])
 
 
-def test_the_fraud_model_holds_up_on_later_orders(spark, large_dir):
-    quality = detection.fraud_score_quality(spark, large_dir).first()
+def test_the_fraud_model_holds_up_on_later_orders(spark, data_dirs):
+    quality = detection.fraud_score_quality(spark, data_dirs["large"]).first()
     assert quality.labelled_orders > 3000
     assert quality.roc_area > 0.75
     assert abs(quality.mean_score - quality.fraud_share) < 0.03
 
 
-def test_a_score_uses_no_later_order_and_no_review_after_the_cut(spark, sample_dir, tmp_path):
-    moment = at(0)
+def test_a_score_uses_no_later_order_and_no_review_after_the_cut(spark, data_dirs, tmp_path):
+    moment, sample = at(0), data_dirs["sample"]
+    orders, reviews = read_table(spark, sample, "order_events"), read_table(spark, sample, "order_reviews")
     past = write_tables(
         tmp_path,
-        order_events=rows_of(read_table(spark, sample_dir, "order_events").where(F.col("ordered_at") <= moment)),
-        order_reviews=rows_of(read_table(spark, sample_dir, "order_reviews").where(F.col("reviewed_at") < detection.TRAINING_CUT)),
+        order_events=rows_of(orders.where(F.col("ordered_at") <= moment)),
+        order_reviews=rows_of(reviews.where(F.col("reviewed_at") < detection.TRAINING_CUT)),
     )
-    with_hindsight = {row.seq: row.fraud_score for row in detection.fraud_score_model(spark, sample_dir).collect()}
+    with_hindsight = {row.seq: row.fraud_score for row in detection.fraud_score_model(spark, sample).collect()}
     at_the_time = {row.seq: row.fraud_score for row in detection.fraud_score_model(spark, past).collect()}
     assert 100 < len(at_the_time) < len(with_hindsight)
     assert at_the_time == pytest.approx({seq: with_hindsight[seq] for seq in at_the_time}, abs=1e-6)
 
 
-def test_odd_orders_get_proper_probabilities(spark, awkward_dir):
-    scores = [row.fraud_score for row in detection.fraud_score_model(spark, awkward_dir, cut=at(500)).collect()]
-    assert len(scores) == read_table(spark, awkward_dir, "order_events").where(F.col("ordered_at") >= at(500)).count()
+def test_odd_orders_get_proper_probabilities(spark, data_dirs):
+    awkward = data_dirs["awkward"]
+    scores = [row.fraud_score for row in detection.fraud_score_model(spark, awkward, cut=at(500)).collect()]
+    assert len(scores) == read_table(spark, awkward, "order_events").where(F.col("ordered_at") >= at(500)).count()
     assert all(0 <= score <= 1 for score in scores) and len(set(scores)) > 1
 
 
 def test_with_one_kind_of_label_all_scores_are_equal(spark, tmp_path):
     events = [event(seq, 100 * seq, amount=1.0 + seq) for seq in range(8)]
-    data_dir = write_tables(tmp_path, order_events=events, order_reviews=[(1, "o0", True, at(1)), (2, "o1", False, at(900))])
+    reviews = [(1, "o0", True, at(1)), (2, "o1", False, at(900))]
+    data_dir = write_tables(tmp_path, order_events=events, order_reviews=reviews)
     scores = [row.fraud_score for row in detection.fraud_score_model(spark, data_dir, cut=at(400)).collect()]
     assert len(scores) == 4 and len(set(scores)) == 1
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "large_dir"])
-def test_segments_are_tight(spark, request, folder):
-    accounts = detection.buyer_segments(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
+@pytest.mark.parametrize("tables", ["tiny", "sample", "large"])
+def test_segments_are_tight(spark, data_dirs, tables):
+    accounts = detection.buyer_segments(spark, data_dirs[tables]).toArrow().to_pandas()
     logs = np.log1p(accounts[["total_orders", "mean_amount", "countries"]].to_numpy(float))
     points, segments = (logs - logs.mean(0)) / logs.std(0), accounts["segment_no"].to_numpy()
     assert set(segments) == set(range(5))
@@ -114,7 +126,8 @@ def test_segments_are_tight(spark, request, folder):
 @pytest.mark.parametrize("distinct_points", [1, 3, 5])
 def test_equal_accounts_share_a_segment_and_no_segment_is_wasted(spark, tmp_path, distinct_points):
     amounts = [7.7] * 300 + [7.7 + 1e-7 * step for step in range(distinct_points)]
-    data_dir = write_tables(tmp_path, order_events=[event(seq, user=f"u{seq}", amount=amount) for seq, amount in enumerate(amounts)])
+    events = [event(seq, user=f"u{seq}", amount=amount) for seq, amount in enumerate(amounts)]
+    data_dir = write_tables(tmp_path, order_events=events)
     pairs = set(rows_of(detection.buyer_segments(spark, data_dir).select("mean_amount", "segment_no")))
     assert len(pairs) == len({segment for _, segment in pairs} & set(range(5))) == distinct_points
 
@@ -126,15 +139,26 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     data_dir = write_tables(tmp_path, order_events=ordinary + burst + planted)
     scores = {row.seq: row for row in detection.order_anomaly_scores(spark, data_dir).collect()}
     assert [scores[seq].main_signal for seq in (2000, 2001, 1011)] == ["product_price", "country", "pace"]
-    assert min(scores[seq].anomaly_score for seq in (2000, 2001, 1011)) > 10 * max(scores[seq].anomaly_score for seq in range(200))
+    highest_ordinary = max(scores[seq].anomaly_score for seq in range(200))
+    assert min(scores[seq].anomaly_score for seq in (2000, 2001, 1011)) > 10 * highest_ordinary
+
+
+def test_a_burst_is_more_unusual_for_a_new_account_than_for_one_that_always_orders_so(spark, tmp_path):
+    regular = [event(seq, 1000 * (seq // 6) + seq % 6, user="reseller") for seq in range(300)]
+    newcomer = [event(1000 + step, step, user="bot") for step in range(6)]
+    data_dir = write_tables(tmp_path, order_events=regular + newcomer)
+    scores = {row.seq: row.pace_score for row in detection.order_anomaly_scores(spark, data_dir).collect()}
+    assert scores[1005] > 2 * scores[5]
 
 
-def test_every_odd_order_gets_a_finite_anomaly_score(spark, awkward_dir, either_route):
-    scores = [row.anomaly_score for row in detection.order_anomaly_scores(spark, awkward_dir).collect()]
-    assert len(scores) == read_table(spark, awkward_dir, "order_events").count()
+@either_route
+def test_every_odd_order_gets_a_finite_anomaly_score(spark, data_dirs, route):
+    scores = [row.anomaly_score for row in detection.order_anomaly_scores(spark, data_dirs["awkward"]).collect()]
+    assert len(scores) == read_table(spark, data_dirs["awkward"], "order_events").count()
     assert np.isfinite(scores).all()
 
 
-def test_anomaly_scores_find_fraud_without_having_seen_a_label(spark, large_dir):
-    labels = fraud_labels(read_table(spark, large_dir, "order_reviews"))
-    assert score_quality(detection.order_anomaly_scores(spark, large_dir), labels, "anomaly_score").first().roc_area > 0.7
+def test_anomaly_scores_find_fraud_without_having_seen_a_label(spark, data_dirs):
+    labels = fraud_labels(read_table(spark, data_dirs["large"], "order_reviews"))
+    scores = detection.order_anomaly_scores(spark, data_dirs["large"])
+    assert score_quality(scores, labels, "anomaly_score").first().roc_area > 0.7

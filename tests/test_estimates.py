@@ -3,10 +3,7 @@ import pytest
 from tests.compare import database
 from tillwatch.plans.estimates import approx_amount_quantiles, approx_distinct_buyers, approx_heavy_users
 
-
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("tables", ["large", "awkward"])]
 
 
 def exact(data_dir, statement):
@@ -14,18 +11,23 @@ def exact(data_dir, statement):
         return connection.sql(statement).fetchall()
 
 
-def test_buyer_counts_are_close_at_every_grain(spark, data_dir):
+def test_buyer_counts_are_close_at_every_grain(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     statement = """
         select ['country_day', 'country', 'day', 'all'][grouping(country_code, day) + 1], country_code, day,
             count(distinct user_id), count(*)
         from (select *, ordered_at::date as day from order_events) group by cube (country_code, day)"""
     truth = {row[:3]: row[3:] for row in exact(data_dir, statement)}
     estimates = {row[:3]: row[3:] for row in approx_distinct_buyers(spark, data_dir).collect()}
-    assert estimates == {group: (pytest.approx(buyers, rel=0.03, abs=1), orders) for group, (buyers, orders) in truth.items()}
+    near = {group: (pytest.approx(buyers, rel=0.03, abs=1), orders) for group, (buyers, orders) in truth.items()}
+    assert estimates == near
 
 
-def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dir):
-    statement = "select country_code, status, list(amount order by amount) from stored_orders where isfinite(amount) group by all"
+def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
+    statement = """
+        select country_code, status, list(amount order by amount)
+        from stored_orders where isfinite(amount) group by all"""
     truth = {row[:2]: row[2] for row in exact(data_dir, statement)}
     estimates = approx_amount_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.total_orders for row in estimates} == {group: len(truth[group]) for group in truth}
@@ -35,7 +37,8 @@ def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dir):
             assert any(abs(rank - quantile * row.total_orders) <= 0.001 * row.total_orders + 1 for rank in ranks)
 
 
-def test_all_heavy_accounts_and_no_light_ones_are_reported(spark, data_dir):
+def test_all_heavy_accounts_and_no_light_ones_are_reported(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     truth = dict(exact(data_dir, "select user_id, count(*) from order_events group by all"))
     orders = sum(truth.values())
     reported = approx_heavy_users(spark, data_dir).collect()

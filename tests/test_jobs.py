@@ -3,29 +3,17 @@
 import importlib
 import importlib.util
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
+from tests.routes import far_from_utc, shuffled, sliced, tiny_batches
 from tillwatch.catalog import all_jobs
-from tillwatch.operators.hot_keys import HOT_ROWS_SETTING
 
-JOBS = all_jobs()
+pytestmark = pytest.mark.side_by_side
 
-# Sends small tables down every route that is meant for huge ones, far from UTC.
-AS_IF_HUGE = {
-    HOT_ROWS_SETTING: 3,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
-SITUATIONS = {
-    "typical": ("sample_dir", {}),
-    "awkward": ("awkward_dir", {}),
-    "awkward and hot": ("awkward_dir", AS_IF_HUGE),
-    "empty": ("empty_dir", {}),
-}
+JOBS = all_jobs()
+AS_IF_HUGE = pytest.param("awkward", id="as if huge", marks=[sliced, shuffled, tiny_batches, far_from_utc])
 
 
 def statement_of(name):
@@ -37,32 +25,12 @@ WITH_SQL = [name for name in JOBS if statement_of(name)]
 WITHOUT_SQL = [name for name in JOBS if not statement_of(name)]
 
 
-def check_job(spark, name, data_dir, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    result = JOBS[name](session, data_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, statement_of(name), data_dir)
-
-
-@pytest.fixture(scope="module")
-def checks(spark, request):
-    """The selected comparisons, running side by side: one job on small tables leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.obj is test_a_job_matches_its_sql]
-    pool, running = ThreadPoolExecutor(6), {}
-    for case in selected:
-        folder, settings = SITUATIONS[case["situation"]]
-        data_dir = request.getfixturevalue(folder)
-        running[case["name"], case["situation"]] = pool.submit(check_job, spark, case["name"], data_dir, settings)
-    yield running
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("situation", SITUATIONS)
+@pytest.mark.parametrize("tables", ["sample", "awkward", AS_IF_HUGE, "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_a_job_matches_its_sql(checks, name, situation):
-    checks[name, situation].result()
+def test_a_job_matches_its_sql(spark, data_dirs, name, tables):
+    result = JOBS[name](spark, data_dirs[tables])
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, statement_of(name), data_dirs[tables])
 
 
 def test_only_jobs_with_open_results_lack_sql():
@@ -82,5 +50,5 @@ def test_only_jobs_with_open_results_lack_sql():
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_tables_give_no_findings(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).count() == (1 if name == "fraud_score_quality" else 0)
+def test_empty_tables_give_no_findings(spark, data_dirs, name):
+    assert JOBS[name](spark, data_dirs["empty"]).count() == (1 if name == "fraud_score_quality" else 0)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tillwatch.operators import as_of
-from tillwatch.operators.as_of import join_as_of
-from tillwatch.operators.hot_keys import HotKeys, salted_join
-from tillwatch.operators.ordered_groups import SLICE, Earlier, OrderedGroups
-from tillwatch.operators.versions import earliest_per_key, latest_per_key
+from tests.routes import either_join, either_route, shuffled, sliced, uncoalesced
+from tillwatch.skew import as_of
+from tillwatch.skew.as_of import join_as_of
+from tillwatch.skew.hot_keys import HotKeys, salted_join
+from tillwatch.skew.ordered_groups import SLICE, Earlier, OrderedGroups
+from tillwatch.skew.versions import earliest_per_key, latest_per_key
 
 
-def test_figures_cover_exactly_the_preceding_rows(spark, either_route):
+@either_route
+def test_figures_cover_exactly_the_preceding_rows(spark, route):
     pick = random.Random(1).choice
     rows = [(turn, pick(["hot", "hot", None, f"k{turn % 90}"]), pick([None, -4, 1, turn])) for turn in range(300)]
     groups = OrderedGroups.of(frame(spark, rows[::-1], "turn long, key string, value long"), ["key"], ["turn"])
@@ -31,7 +33,8 @@ def test_figures_cover_exactly_the_preceding_rows(spark, either_route):
     assert_same_rows(counted, [(*row, *figures(*row)) for row in rows])
 
 
-def test_without_keys_all_rows_are_one_group(spark, either_route):
+@either_route
+def test_without_keys_all_rows_are_one_group(spark, route):
     numbered = OrderedGroups.of(spark.range(100), [], ["id"]).numbered("number")
     assert_same_rows(numbered, [(value, value + 1) for value in range(100)])
 
@@ -54,9 +57,9 @@ def test_only_keys_with_a_large_share_are_hot(spark):
     assert not HotKeys(lopsided(spark, 0), ["id"]).sizes
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@shuffled
+@uncoalesced
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
     rows = lopsided(spark, 0)
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -65,7 +68,9 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, sliced, either_join, how):
+@sliced
+@either_join
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, join, how):
     keys = ["hot"] * 30 + ["lonely"] * 20 + [None] * 20 + ["cold", "absent"]
     many = frame(spark, list(enumerate(keys)), "id long, key string")
     few = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, value long")
@@ -78,16 +83,33 @@ def test_ordinary_groups_cost_one_shuffle(spark):
 
 
 def test_one_version_per_key_with_null_as_the_oldest(spark):
-    rows = frame(spark, [("a", None, "z"), ("a", 2, "x"), ("a", 2, "y"), (None, 1, "n")], "key string, version long, value string")
+    versions = [("a", None, "z"), ("a", 2, "x"), ("a", 2, "y"), (None, 1, "n")]
+    rows = frame(spark, versions, "key string, version long, value string")
     assert_same_rows(latest_per_key(rows, ["key"], ["version"]), [("a", 2, "y"), (None, 1, "n")])
     assert_same_rows(earliest_per_key(rows, ["key"], ["version"]), [("a", None, "z"), (None, 1, "n")])
 
 
 @pytest.mark.parametrize("short_history", [0, 100])
-def test_as_of_lookup_gives_the_same_for_short_and_long_histories(spark, either_route, monkeypatch, short_history):
+@either_route
+def test_as_of_lookup_gives_the_same_for_short_and_long_histories(spark, route, monkeypatch, short_history):
     monkeypatch.setattr(as_of, "SHORT_HISTORY", short_history)
-    entries = [("a", None, None, "first"), ("a", at(10), 2, "winner"), ("a", at(10), 1, "loser"), ("a", at(20), 0, "last"), ("b", at(5), 3, "only")]
-    lookups = [("a", -99, "first"), ("a", 9.999999, "first"), ("a", 10, "winner"), ("a", 10, "winner"), ("a", 20, "last"), ("b", 4, None), ("b", 5, "only"), ("c", 5, None)]
+    entries = [
+        ("a", None, None, "first"),
+        ("a", at(10), 2, "winner"),
+        ("a", at(10), 1, "loser"),
+        ("a", at(20), 0, "last"),
+        ("b", at(5), 3, "only"),
+    ]
+    lookups = [
+        ("a", -99, "first"),
+        ("a", 9.999999, "first"),
+        ("a", 10, "winner"),
+        ("a", 10, "winner"),
+        ("a", 20, "last"),
+        ("b", 4, None),
+        ("b", 5, "only"),
+        ("c", 5, None),
+    ]
     history = frame(spark, entries, "key string, since timestamp, number long, value string")
     rows = frame(spark, [(key, at(seconds)) for key, seconds, _ in lookups], "key string, time timestamp")
 

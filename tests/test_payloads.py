@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import ABSENT, INF, NAN, at, body, event, frame, raw_message
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.routes import either_route
 from tillwatch.functions.times import parse_time_text, time_text, utc_day, utc_floor
 from tillwatch.operators.messages import decode_orders, decode_verdicts, encode_orders, usable
 from tillwatch.operators.validation import accepted, check_orders, field_errors
@@ -17,6 +18,8 @@ from tillwatch.schemas import MESSAGE, ORDER_EVENT, ORDER_FIELDS
 from tillwatch.sources.kafka import from_records, to_records
 from tillwatch.sources.tables import read_table
 
+pytestmark = pytest.mark.side_by_side
+
 
 def with_amount(literal):
     return body(amount="?").replace('"?"', literal)
@@ -37,6 +40,10 @@ NOT_OBJECTS = [
     "﻿" + body(),
     body().replace('"', "'"),
     body().replace("}", ",}"),
+    body().replace(",", ""),
+    body(note="?").replace("?", "\\q"),
+    body(note="?").replace("?", "\t"),
+    body(note=1).replace("1}", "1e}"),
     body().replace("Lamp", "La\tmp"),
     body().replace('Lamp"', "Lamp\n"),
     body().replace("Lamp", "\\q"),
@@ -64,7 +71,8 @@ REQUEST_ERRORS = {
 
 
 def messages(spark, values):
-    rows = [raw_message(number, value.encode() if isinstance(value, str) else value) for number, value in enumerate(values)]
+    encoded = (value.encode() if isinstance(value, str) else value for value in values)
+    rows = [raw_message(number, value) for number, value in enumerate(encoded)]
     return frame(spark, rows, MESSAGE)
 
 
@@ -77,11 +85,21 @@ def test_each_field_of_a_request_gives_its_first_error(spark):
     assert found == REQUEST_ERRORS
 
 
-def test_a_body_is_parsed_once_however_often_it_is_filtered(spark, tiny_dir):
-    orders = accepted(check_orders(read_table(spark, tiny_dir, "order_requests")))
+def test_a_body_is_parsed_once_however_often_it_is_filtered(spark, data_dirs):
+    orders = accepted(check_orders(read_table(spark, data_dirs["tiny"], "order_requests")))
     assert plan_of(orders.where("amount > 5 and user_id <> ''")).count("from_json") == 1
 
 
+def test_flat_objects_read_the_same_as_any_other(spark):
+    numbers = ["0", "-0", "7", "0.1", "1E+2", "-2.5e-3", "1e400", "1e-400", "9" * 30, "0." + "3" * 50]
+    flat = [*map(with_amount, numbers), "{}", body(user_id=ABSENT, order_id="52", product='\\"é😀', other=1)]
+
+    def read(texts):
+        return rows_of(decode_orders(messages(spark, texts)).drop("msg_value").orderBy("message_id"))
+
+    assert read(flat) == read([f" {text}" for text in flat])
+
+
 def test_screening_is_stricter_than_storage(spark):
     faults = {
         body(): (None, None),
@@ -101,13 +119,16 @@ def test_screening_is_stricter_than_storage(spark):
         body(product=ABSENT): ("bad_field", None),
     }
     queue = messages(spark, faults)
-    found = ([row.error_type for row in decode(queue).orderBy("message_id").collect()] for decode in (decode_orders, decode_verdicts))
+    decoded = (decode(queue).orderBy("message_id").collect() for decode in (decode_orders, decode_verdicts))
+    found = ([row.error_type for row in rows] for rows in decoded)
     assert dict(zip(faults, zip(*found))) == faults
 
 
 def test_storage_fills_in_defaults_and_spells_out_other_types(spark):
-    values = ['{"order_id": 7}', body(user_id=[1, {"b": 2.5, "a": None}], country_code=True, product=None, amount="-3.5", status=0, reason="OK", timestamp=17)]
-    verdicts = usable(decode_verdicts(messages(spark, values))).select(*ORDER_FIELDS, "status", "reason", "timestamp_text")
+    other_types = {"user_id": [1, {"b": 2.5, "a": None}], "country_code": True, "status": 0, "timestamp": 17}
+    values = ['{"order_id": 7}', body(product=None, amount="-3.5", reason="OK", **other_types)]
+    decoded = usable(decode_verdicts(messages(spark, values)))
+    verdicts = decoded.select(*ORDER_FIELDS, "status", "reason", "timestamp_text")
     assert_same_rows(
         verdicts,
         [
@@ -125,9 +146,10 @@ def test_orders_come_out_of_messages_as_they_went_in(spark):
     assert repr(rows_of(decoded.orderBy("message_id").select(*ORDER_FIELDS))) == repr([row[1:6] for row in events])
 
 
-def test_the_published_log_keeps_each_country_in_one_partition_and_in_order(spark, awkward_dir, either_route):
-    orders = {row.seq: row for row in read_table(spark, awkward_dir, "order_events").collect()}
-    published = sorted(order_message_publish(spark, awkward_dir).collect())
+@either_route
+def test_the_published_log_keeps_each_country_in_one_partition_and_in_order(spark, data_dirs, route):
+    orders = {row.seq: row for row in read_table(spark, data_dirs["awkward"], "order_events").collect()}
+    published = sorted(order_message_publish(spark, data_dirs["awkward"]).collect())
     assert [row.seq for row in published] == sorted(orders)
 
     homes, offsets, positions = {}, Counter(), Counter()
@@ -152,8 +174,8 @@ def test_messages_keep_their_ids_as_kafka_records(spark):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kathmandu"])
-def test_only_real_iso_times_with_a_zone_are_readable(spark, configure, zone):
-    configure("spark.sql.session.timeZone", zone)
+def test_only_real_iso_times_with_a_zone_are_readable(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
     moment = datetime(2026, 3, 9, 10, 11, 12, tzinfo=UTC)
     readable = {
         "2026-03-09T10:11:12Z": moment,
@@ -174,8 +196,9 @@ def test_only_real_iso_times_with_a_zone_are_readable(spark, configure, zone):
     assert_same_rows(parsed, (readable | dict.fromkeys(unreadable)).items())
 
 
-def test_calendar_units_are_utc_even_before_1970(spark, configure):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+def test_calendar_units_are_utc_even_before_1970(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     moment = datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)
-    units = frame(spark, [(moment,)], "time timestamp").select(utc_floor("time", 3600), utc_day("time"), time_text("time"))
+    times = frame(spark, [(moment,)], "time timestamp")
+    units = times.select(utc_floor("time", 3600), utc_day("time"), time_text("time"))
     assert rows_of(units) == [(datetime(1969, 12, 31, 23, tzinfo=UTC), moment.date(), moment.isoformat())]

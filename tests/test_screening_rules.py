@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, at, event, frame
 from tests.compare import assert_same_rows
+from tests.routes import either_route
 from tillwatch.operators.counters import COUNTER, from_saved_form, to_saved_form
 from tillwatch.operators.flag_reversals import flag_reversal_effects
 from tillwatch.operators.pace import with_pace
@@ -10,6 +11,8 @@ from tillwatch.operators.risk import evasions, with_risk_flag
 from tillwatch.operators.screening import Rules, classify, classify_by_calendar_minute
 from tillwatch.schemas import HIGH_VELOCITY, OK, ORDER_EVENT, RISK_COUNTRY, RISK_FLAG, SAVED_COUNTER, SUSPICIOUS_PRICE
 
+pytestmark = pytest.mark.side_by_side
+
 
 def flagged(spark, events):
     return with_risk_flag(frame(spark, events, ORDER_EVENT), frame(spark, [("PA", True), ("CR", False)], RISK_FLAG))
@@ -68,19 +71,23 @@ def test_the_calendar_counter_restarts_on_the_minute(spark):
     assert reasons(judged) == [OK] * 6 + [HIGH_VELOCITY]
 
 
-def test_pace_counts_ties_but_not_orders_a_full_minute_old(spark, either_route):
+@either_route
+def test_pace_counts_ties_but_not_orders_a_full_minute_old(spark, route):
     paced = with_pace(frame(spark, placed_at(0, 0, 59.999999, 60, 60, 200), ORDER_EVENT))
     assert [row.pace for row in paced.orderBy("seq").collect()] == [0, 1, 2, 1, 2, 0]
 
 
 def test_evasion_reaches_exactly_ten_minutes_past_the_last_risky_try(spark):
     events = [event(0, 0), event(1, 0, country="PA"), event(2, 0), event(3, 600), event(4, 600.000001)]
-    assert_same_rows(evasions(flagged(spark, events)).select("seq", "risky_seq", "gap_micros"), [(2, 1, 0), (3, 1, 600_000_000)])
+    found = evasions(flagged(spark, events)).select("seq", "risky_seq", "gap_micros")
+    assert_same_rows(found, [(2, 1, 0), (3, 1, 600_000_000)])
 
 
-def test_reversing_a_flag_moves_verdicts_in_other_countries(spark, either_route):
+@either_route
+def test_reversing_a_flag_moves_verdicts_in_other_countries(spark, route):
     countries = ["PA", "MX", "CR", "CR", "CR"]
-    effects = flag_reversal_effects(flagged(spark, [event(seq, seq, country=code) for seq, code in enumerate(countries)]))
+    events = [event(seq, seq, country=code) for seq, code in enumerate(countries)]
+    effects = flag_reversal_effects(flagged(spark, events))
     assert_same_rows(effects, [("PA", True, 1, 1, 1), ("MX", False, 1, 1, 1), ("CR", False, 2, 0, 0)])
 
 
@@ -91,7 +98,8 @@ def test_counters_survive_their_saved_form_to_the_microsecond(spark):
 
 def test_only_an_integer_and_a_number_make_a_counter(spark):
     # Deliberately damaged counters, made up for the test.
-    damaged = ["", "2", "[]", "[2, ", "[2]", "[2, 5, 1]", "[2.5, 5]", '["2", 5]', "[true, 5]", "[2, NaN]", "[2, 5] x", "[02, 5]"]
+    damaged = ["", "2", "[]", "[2, ", "[2]", "[2, 5, 1]", "[2, 5] x"]
+    damaged += ["[2.5, 5]", '["2", 5]', "[true, 5]", "[2, NaN]", "[02, 5]"]
     saved = [(text, text) for text in [*damaged, "[2, 1.0000006]", " [ 1,\n1e3 ] "]]
     counters = from_saved_form(frame(spark, saved, SAVED_COUNTER)).select("window_count", F.unix_micros("opened_at"))
     assert_same_rows(counters, [(2, 1_000_001), (1, 1_000_000_000)])

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, message, raw_message, stored
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.routes import either_join, uncoalesced
 from tillwatch.operators.messages import decode_orders
 from tillwatch.plans.storage import order_store_bucket_balance, order_store_setup
+from tillwatch.runtime.workspace import saved, shared_folder, temporary_steps
 from tillwatch.schemas import LONG, MESSAGE, ORDER_EVENT, RISK_FLAG, RISK_UPDATE, STORED_ORDER, TEXT, record
 from tillwatch.sources.commits import Commits
 from tillwatch.sources.keyed_table import BUCKET, KeyedTable
@@ -16,7 +18,6 @@ from tillwatch.sources.logs import Log, Quarantine, Queue
 from tillwatch.sources.order_store import OrderStore, migrate_to_strict_schema
 from tillwatch.sources.risk_list import RiskList
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import saved, shared_folder, temporary_steps
 
 ITEM = record(key=TEXT, version=LONG, value=TEXT)
 
@@ -34,7 +35,8 @@ def current(table):
     return sorted(rows_of(table.read().drop(BUCKET)))
 
 
-def test_the_greatest_version_wins_whenever_it_arrives(spark, open_table, either_join):
+@either_join
+def test_the_greatest_version_wins_whenever_it_arrives(spark, open_table, join):
     table = open_table()
     table.create(items(spark, ("a", None, "loaded"), ("b", None, "loaded")))
     table.upsert(items(spark, ("a", 5, "new"), ("a", 4, "older"), ("c", 1, "first")))
@@ -93,6 +95,31 @@ def test_compaction_that_stops_halfway_changes_nothing(spark, open_table, tmp_pa
     assert not table.compact()
 
 
+def test_an_upsert_during_compaction_is_kept(spark, open_table, monkeypatch):
+    writer, add = open_table(), Commits.add
+    writer.upsert(items(spark, ("a", 1, "old"), ("b", 1, "old")))
+
+    def add_after_an_upsert(commits, name, rows):
+        if name.endswith("base"):
+            writer.upsert(items(spark, ("a", 1, "meanwhile")), "another")
+        add(commits, name, rows)
+
+    monkeypatch.setattr(Commits, "add", add_after_an_upsert)
+    assert open_table().compact()
+    assert current(writer) == [("a", 1, "meanwhile"), ("b", 1, "old")]
+    (unused,) = writer.unused_folders()
+    assert not any(unused in file for file in writer.versions().inputFiles())
+
+
+def test_a_table_is_compacted_once_it_has_doubled(spark, open_table):
+    table = open_table()
+    table.create()
+    table.upsert(items(spark, *((f"k{number}", 1, "first") for number in range(30))))
+    assert table.compact_if_doubled()
+    table.upsert(items(spark, ("k1", 2, "second")))
+    assert not table.compact_if_doubled()
+
+
 def test_a_writer_tidies_up_only_after_itself(spark, open_table, tmp_path):
     open_table().create(items(spark, ("a", 0, "from an earlier run")))
     earlier = set(tmp_path.glob("commit=*"))
@@ -144,17 +171,18 @@ def test_only_the_steps_of_a_block_are_removed_after_it(spark):
     assert on_disk == [True, False, True]
 
 
-def test_set_up_keeps_every_value_and_spreads_orders_evenly(spark, sample_dir):
-    table = order_store_setup(spark, sample_dir)
-    assert_same_rows(table.drop(BUCKET), rows_of(read_table(spark, sample_dir, "stored_orders")))
-    balance = order_store_bucket_balance(spark, sample_dir)
+def test_set_up_keeps_every_value_and_spreads_orders_evenly(spark, data_dirs):
+    table = order_store_setup(spark, data_dirs["sample"])
+    assert_same_rows(table.drop(BUCKET), rows_of(read_table(spark, data_dirs["sample"], "stored_orders")))
+    balance = order_store_bucket_balance(spark, data_dirs["sample"])
     assert_same_rows(balance.drop("share"), rows_of(spark.sql("select bucket_no, count(*) from orders group by 1")))
     assert {row.bucket_no: 0.3 < row.share < 0.37 for row in balance.collect()} == {0: True, 1: True, 2: True}
 
 
 def test_merging_a_replay_twice_changes_nothing_more(spark, tmp_path):
     store = OrderStore(spark, str(tmp_path))
-    store.set_up(frame(spark, [stored("o1", amount=None, status=None, time="then"), stored("o9", time="then")], STORED_ORDER))
+    before = [stored("o1", amount=None, status=None, time="then"), stored("o9", time="then")]
+    store.set_up(frame(spark, before, STORED_ORDER))
     replayed = frame(spark, [event(1), event(2)], ORDER_EVENT).withColumn("status", F.lit("BLOCKED"))
     expected = [
         stored("o1", amount=None, status="BLOCKED", time="then"),
@@ -187,8 +215,8 @@ def test_a_log_skips_a_label_it_has(spark, tmp_path):
     assert [row.key for row in log.read("two").collect()] == ["two"]
 
 
-def test_a_queue_partition_is_in_order_across_its_files(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@uncoalesced
+def test_a_queue_partition_is_in_order_across_its_files(spark, tmp_path):
     Queue(spark, str(tmp_path)).publish(frame(spark, [message(number * 37 % 200) for number in range(200)], MESSAGE))
     files = sorted(tmp_path.glob("commit=*/partition_no=0/*.parquet"))
     assert len(files) > 1

@@ -3,12 +3,14 @@
 import time
 from collections import Counter
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NAN, add_file, at, awkward_tables, body, event, frame, message, stored, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.routes import either_route, sliced
 from tillwatch.operators.counters import resume_summary
 from tillwatch.operators.messages import decode_verdicts, verdict_log
 from tillwatch.operators.revenue import revenue_by
@@ -18,32 +20,55 @@ from tillwatch.schemas import BY_COUNTRY, BY_STATUS, ORDER_FIELDS, RISK_UPDATE
 from tillwatch.sources.commits import Commits
 from tillwatch.sources.keyed_table import BUCKET, KeyedTable
 from tillwatch.sources.logs import Log
+from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import Drain, LiveTotalsDrain
-from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_traffic, moving_revenue, verdict_latencies
-from tillwatch.streaming.order_flow import OrderFlow, Shop
-from tillwatch.streaming.stage import AppendStage, UpsertStage
+from tillwatch.streaming.monitors import (
+    approved_sales,
+    first_arrivals,
+    minute_traffic,
+    moving_revenue,
+    verdict_latencies,
+)
+from tillwatch.streaming.order_flow import OrderFlow
+from tillwatch.streaming.stage import STATE_SETTINGS, AppendStage, UpsertStage
 from tillwatch.streaming.worker import FraudWorker
 
+pytestmark = pytest.mark.side_by_side
+
 PARTS = 3
 
 
+@pytest.fixture(scope="module", autouse=True)
+def failing_writes():
+    """Make the first write to each log and table of a crashing rig fail just after it is committed."""
+    add = Commits.add
+
+    def add_then_crash(commits, name, writer):
+        add(commits, name, writer)
+        for folder, crashed in list(Rig.crashing.items()):
+            if Path(commits.path).is_relative_to(folder) and commits.path not in crashed:
+                crashed.add(commits.path)
+                raise OSError("the process was lost")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Commits, "add", add_then_crash)
+        yield
+
+
 class Rig:
-    """A data folder whose streamed tables arrive in parts, and stages that are stopped and restarted."""
+    """A data folder whose ``streamed`` tables arrive in parts, and stages that are stopped and restarted."""
+
+    crashing: dict[Path, set[str]] = {}
 
-    def __init__(self, spark, folder: Path, monkeypatch):
+    def __init__(self, spark, folder: Path, *streamed: str, **tables: list[tuple]):
         self.spark = spark
         self.folder = folder
-        self.data_dir = str(folder / "data")
-        self.tables = awkward_tables()
+        self.tables = awkward_tables() | tables
+        self.data_dir = write_tables(folder / "data", **self.tables | dict.fromkeys(streamed, ()))
         self.shop = Shop(spark, str(folder / "shop"))
-        self._monkeypatch = monkeypatch
-        self._streamed = ()
-
-    def hold_back(self, *names):
-        self._streamed = names
-        write_tables(Path(self.data_dir), **{name: rows for name, rows in self.tables.items() if name not in names})
+        self._streamed = streamed
 
     def path(self, name):
         return str(self.folder / name)
@@ -68,23 +93,14 @@ class Rig:
         return builders[-1]()
 
     def _crash_after_each_write(self, build):
-        add, crashed = Commits.add, set()
-
-        def add_then_crash(commits, name, writer):
-            add(commits, name, writer)
-            if commits.path not in crashed:
-                crashed.add(commits.path)
-                raise OSError("the process was lost")
-
-        with self._monkeypatch.context() as patch:
-            patch.setattr(Commits, "add", add_then_crash)
-            while True:
-                try:
-                    build().catch_up()
-                    break
-                except (StreamingQueryException, OSError) as error:
-                    assert "the process was lost" in str(error)
-        assert crashed
+        Rig.crashing[self.folder] = set()
+        while True:
+            try:
+                build().catch_up()
+                break
+            except (StreamingQueryException, OSError) as error:
+                assert "the process was lost" in str(error)
+        assert Rig.crashing.pop(self.folder)
 
     def check(self, result, statement):
         assert_matches_sql(result, statement, self.data_dir)
@@ -99,19 +115,21 @@ def worker_of(rig):
     return FraudWorker(rig.stream("order_messages"), rig.shop.risk_list, rig.shop.verdict_queue, rig.path("worker"))
 
 
-def test_worker(rig):
-    rig.hold_back("order_messages")
+def test_worker(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_messages")
     rig.shop.set_up(rig.read("risk_countries"))
     rig.shop.risk_list.update(rig.read("risk_updates"))
     worker = rig.run(lambda: worker_of(rig))
     verdicts = decode_verdicts(rig.shop.verdict_queue.read()).withColumnRenamed("sent_at", "decided_at")
-    rig.check(verdicts.select("message_id", *ORDER_FIELDS, "status", "reason", "decided_at"), screening_sql.FRAUD_WORKER_STREAM)
+    published = verdicts.select("message_id", *ORDER_FIELDS, "status", "reason", "decided_at")
+    rig.check(published, screening_sql.FRAUD_WORKER_STREAM)
     handled = verdicts.select("message_id").union(worker.quarantine.read().select("message_id"))
     assert {row.message_id for row in handled.collect()} == {row[0] for row in rig.tables["order_messages"]}
 
 
-def test_worker_goes_on_from_saved_counters(rig, sliced):
-    rig.hold_back("order_messages")
+@sliced
+def test_worker_goes_on_from_saved_counters(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_messages")
     rig.shop.risk_list.set_up(rig.read("risk_countries"))
     assert worker_of(rig).load_counters(rig.read("velocity_states"))
     before = worker_of(rig).counters.read()
@@ -121,12 +139,12 @@ def test_worker_goes_on_from_saved_counters(rig, sliced):
     rig.check(summary, screening_sql.VELOCITY_STATE_RESUME)
 
 
-def test_a_running_worker_sees_list_changes(rig):
-    rig.hold_back("order_messages")
+def test_a_running_worker_sees_list_changes(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_messages")
     worker = worker_of(rig)
     query = worker.start(wait_seconds=0.1)
     for number, flag in enumerate([False, True, False]):
-        rig.shop.risk_list.update(frame(rig.spark, [(number, "CR", flag, at(number))], RISK_UPDATE))
+        rig.shop.risk_list.update(frame(spark, [(number, "CR", flag, at(number))], RISK_UPDATE))
         add_file(rig.data_dir, "order_messages", [message(number, number)])
         query.processAllAvailable()
     worker.stop()
@@ -135,8 +153,8 @@ def test_a_running_worker_sees_list_changes(rig):
 
 
 @pytest.mark.parametrize("approved_only", [False, True])
-def test_drain(rig, approved_only):
-    rig.hold_back("verdict_messages")
+def test_drain(spark, tmp_path, approved_only):
+    rig = Rig(spark, tmp_path, "verdict_messages")
     store = rig.shop.store
     store.set_up(None if approved_only else rig.read("stored_orders"))
     expected = storage_sql.DRAIN_APPROVED_ONLY if approved_only else storage_sql.VERDICT_DRAIN_STREAM
@@ -144,13 +162,13 @@ def test_drain(rig, approved_only):
     rig.check(store.orders(), expected)
 
     store.compact()
-    file_by_file = stream_table(rig.spark, rig.data_dir, "verdict_messages", max_files=1)
+    file_by_file = stream_table(spark, rig.data_dir, "verdict_messages", max_files=1)
     Drain(file_by_file, store, rig.path("rerun"), approved_only).catch_up()
     rig.check(store.orders(), expected)
 
 
-def test_stopping_a_drain_writes_what_is_pending(rig):
-    rig.hold_back("verdict_messages")
+def test_stopping_a_drain_writes_what_is_pending(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "verdict_messages")
     drain = Drain(rig.stream("verdict_messages"), rig.shop.store, rig.path("drain"))
     query = drain.start(wait_seconds=86_400)
     wait_until(lambda: query.lastProgress)
@@ -163,95 +181,109 @@ def live_drain_of(rig):
     return LiveTotalsDrain(rig.stream("verdict_messages"), rig.shop.store, rig.shop.snapshots, rig.path("drain"))
 
 
-def test_live_totals(rig):
-    rig.hold_back("verdict_messages")
+def test_live_totals(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "verdict_messages")
     rig.shop.store.set_up(rig.read("stored_orders"))
     entries = rig.run(lambda: live_drain_of(rig)).snapshots.read()
     result = entries.select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
     rig.check(result, monitors_sql.STREAM_LIVE_SNAPSHOTS)
 
 
-def test_live_totals_forget_what_was_overwritten(rig):
-    rig.tables["stored_orders"] = [stored("a", amount=NAN), stored("b", amount=1e300), stored("c", country="MX"), stored("d", amount=0.01)]
-    rig.hold_back("verdict_messages")
+def test_live_totals_forget_what_was_overwritten(spark, tmp_path):
+    odd = [stored("a", amount=NAN), stored("b", amount=1e300), stored("c", country="MX"), stored("d", amount=0.01)]
+    rig = Rig(spark, tmp_path, "verdict_messages", stored_orders=odd)
     rig.shop.store.set_up(rig.read("stored_orders"))
     live_drain_of(rig).catch_up()
-    add_file(rig.data_dir, "verdict_messages", [message(number, order_id=key, status="BLOCKED") for number, key in enumerate("abc")])
+    blocks = [message(number, order_id=key, status="BLOCKED") for number, key in enumerate("abc")]
+    add_file(rig.data_dir, "verdict_messages", blocks)
     live_drain_of(rig).catch_up()
     assert rows_of(rig.shop.snapshots.serve(BY_COUNTRY)) == [("CR", 0.01, 1, 1)]
 
 
-def test_dedup(rig):
-    rig.hold_back("order_events")
+def test_dedup(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_events")
     first = first_arrivals(rig.stream("order_events").drop("queued_at"), ["order_id"], "seq")
-    log = Log(rig.spark, rig.path("log"), first.schema)
+    log = Log(spark, rig.path("log"), first.schema)
     rig.run(lambda: AppendStage(first, log, rig.path("position"), "update"))
     rig.check(log.read(), monitors_sql.STREAM_ORDER_DEDUP)
 
 
-def test_minute_traffic(rig):
-    rig.hold_back("order_events")
+def test_minute_traffic(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_events")
     traffic = minute_traffic(rig.stream("order_events"))
-    table = KeyedTable(rig.spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
+    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
     rig.run(lambda: UpsertStage(traffic, table, rig.path("position")))
     rig.check(table.read().drop(BUCKET), monitors_sql.STREAM_MINUTE_TRAFFIC)
 
 
-def test_a_lateness_bound_drops_older_rows(rig):
-    rig.hold_back("order_events")
+def test_operator_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    traffic = minute_traffic(rig.stream("order_events"))
+    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
+    UpsertStage(traffic, table, rig.path("position")).catch_up()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "position/offsets/0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_lateness_bound_drops_older_rows(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_events")
     traffic = minute_traffic(rig.stream("order_events"), lateness="1 hour")
-    table = KeyedTable(rig.spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
+    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
     for rows in ([event(1, 0), event(2, 7200)], [event(3, 0), event(4, 7200)]):
         add_file(rig.data_dir, "order_events", rows)
         UpsertStage(traffic, table, rig.path("position")).catch_up()
     assert_same_rows(table.read().select("minute_start", "total_orders"), [(at(0), 1), (at(7200), 2)])
 
 
-def test_moving_revenue(rig):
-    rig.hold_back("verdict_messages")
+def test_moving_revenue(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "verdict_messages")
     first = first_arrivals(approved_sales(rig.stream("verdict_messages")), ["order_id"], "message_id")
-    log = Log(rig.spark, rig.path("log"), first.schema)
+    log = Log(spark, rig.path("log"), first.schema)
     windows = moving_revenue(log.stream())
-    table = KeyedTable(rig.spark, rig.path("table"), windows.schema, ["window_start", "country_code"])
-    rig.run(lambda: AppendStage(first, log, rig.path("first"), "update"), lambda: UpsertStage(windows, table, rig.path("windows")))
+    table = KeyedTable(spark, rig.path("table"), windows.schema, ["window_start", "country_code"])
+    rig.run(
+        lambda: AppendStage(first, log, rig.path("first"), "update"),
+        lambda: UpsertStage(windows, table, rig.path("windows")),
+    )
     rig.check(table.read().drop(BUCKET), monitors_sql.STREAM_LAST_HOUR_REVENUE)
 
 
 @pytest.mark.parametrize("lateness", [None, "30 days"])
-def test_verdict_latency(rig, lateness):
-    rig.hold_back("order_events", "verdict_messages")
+def test_verdict_latency(spark, tmp_path, lateness):
+    rig = Rig(spark, tmp_path, "order_events", "verdict_messages")
     pairs = verdict_latencies(rig.stream("order_events"), rig.stream("verdict_messages"), lateness=lateness)
-    log = Log(rig.spark, rig.path("log"), pairs.schema)
+    log = Log(spark, rig.path("log"), pairs.schema)
     rig.run(lambda: AppendStage(pairs, log, rig.path("position")))
     rig.check(log.read(), monitors_sql.STREAM_VERDICT_LATENCY)
 
 
-def test_limit_alerts(rig, either_route):
-    rig.hold_back("order_events")
+@either_route
+def test_limit_alerts(spark, tmp_path, route):
+    rig = Rig(spark, tmp_path, "order_events")
     stage = rig.run(lambda: LimitAlerts(rig.stream("order_events"), rig.read("risk_countries"), rig.path("alerts")))
     rig.check(stage.alerts.read(), monitors_sql.STREAM_MINUTE_LIMIT_ALERTS)
 
 
-def test_bursts_do_not_depend_on_arrival_order(rig):
+def test_bursts_do_not_depend_on_arrival_order(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_events")
     rig.tables["order_events"].sort(key=lambda row: row[0] % 7)
-    rig.hold_back("order_events")
     stage = rig.run(lambda: BurstWatch(rig.stream("order_events"), rig.path("bursts")))
     rig.check(stage.bursts(), monitors_sql.STREAM_BOT_BURSTS)
 
 
-def test_expiring_limit_keeps_only_live_counters(rig):
+def test_expiring_limit_keeps_only_live_counters(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_events")
     rig.tables["order_events"].sort(key=lambda row: (row[-1], row[0]))
-    rig.hold_back("order_events")
     stage = rig.run(lambda: ExpiringLimit(rig.stream("order_events"), rig.read("risk_countries"), rig.path("limit")))
     rig.check(stage.account_totals(), monitors_sql.STREAM_VELOCITY_STATE_EXPIRY)
     liveness = Counter(row.is_live for row in stage.account_totals().collect())
     assert 0 < stage.live_counters.read().count() == liveness[True] < liveness[False]
 
 
-def test_the_whole_flow(rig):
-    rig.hold_back("order_requests")
+def test_the_whole_flow(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_requests")
     rig.shop.set_up(rig.read("risk_countries"))
-    flow = rig.run(lambda: OrderFlow(rig.stream("order_requests"), Shop(rig.spark, rig.shop.root)))
+    flow = rig.run(lambda: OrderFlow(rig.stream("order_requests"), Shop(spark, rig.shop.root)))
     rig.shop.verify()
     totals = revenue_by(rig.shop.store.orders(), "country_code", "status")
     rig.check(totals.withColumnRenamed("total_revenue", "total_amount"), storage_sql.ORDERS_END_TO_END)
@@ -260,8 +292,8 @@ def test_the_whole_flow(rig):
     assert rig.shop.verdict_queue.read().count() == answers.where("status = 'queued'").count()
 
 
-def test_the_flow_runs_in_the_background_until_it_is_stopped(rig):
-    rig.hold_back("order_requests")
+def test_the_flow_runs_in_the_background_until_it_is_stopped(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_requests")
     rig.shop.set_up()
     flow = OrderFlow(rig.stream("order_requests"), rig.shop)
     flow.start(wait_seconds=0.1, refresh_seconds=0.5)
@@ -272,12 +304,20 @@ def test_the_flow_runs_in_the_background_until_it_is_stopped(rig):
         add_file(rig.data_dir, "order_requests", [(2, at(1), body(order_id="late", country_code="PA"))])
     finally:
         flow.stop()
-    assert not rig.spark.streams.active
+    assert not spark.streams.active
     assert rows_of(rig.shop.snapshots.serve(BY_STATUS)) == [("APPROVED", 1), ("BLOCKED", 1)]
 
 
-def test_verification_notices_stale_snapshots(rig):
-    rig.hold_back()
+def test_a_failed_stage_ends_the_whole_flow(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    Rig.crashing[tmp_path] = set()
+    with pytest.raises(StreamingQueryException, match="the process was lost"):
+        OrderFlow(rig.stream("order_requests"), rig.shop).run_until(Event())
+    assert not spark.streams.active
+
+
+def test_verification_notices_stale_snapshots(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
     rig.shop.store.set_up(rig.read("stored_orders"))
     with pytest.raises(RuntimeError, match="snapshots do not match"):
         rig.shop.verify()

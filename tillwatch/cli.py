@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tillwatch.catalog import all_jobs
 from tillwatch.operators.dashboard import PANEL_HEADINGS, headline_figures, panel
 from tillwatch.operators.screening import Rules
+from tillwatch.runtime.workspace import temporary_steps
+from tillwatch.schemas import SNAPSHOT_COLUMNS, STORED_ORDER
 from tillwatch.session import build_session
-from tillwatch.sources.reports import run_report
+from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
-from tillwatch.sources.workspace import new_folder
-from tillwatch.streaming.order_flow import OrderFlow, Shop
+from tillwatch.streaming.order_flow import OrderFlow
 from tillwatch.streaming.refresh import DEFAULT_REFRESH_SECONDS
 from tillwatch.streaming.stage import DEFAULT_WAIT_SECONDS
 
+STARTING_TABLES = ("risk_countries", "stored_orders", "velocity_states")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse ``arguments``, by default those of the process, and run the command."""
@@ -38,40 +41,49 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
-    _deliver(all_jobs()[options.job](build_session(), options.data), options)
+    job, spark = all_jobs()[options.job], build_session()
+    if options.keep_work:
+        _deliver(job(spark, options.data), options)
+    else:
+        with temporary_steps():
+            _deliver(job(spark, options.data), options)
 
 
 def _run_flow(options: argparse.Namespace) -> None:
     """Run intake, screening, storage and refresh until interrupted."""
     spark = build_session()
-    shop = Shop(spark, options.shop)
-    shop.set_up(read_table(spark, options.data, "risk_countries") if options.saved_risk_list else None)
+    starting = {name: read_table(spark, options.data, name) for name in options.start_from}
+    shop = Shop(spark, options.shop, options.kafka_servers)
+    shop.set_up(starting.get("risk_countries"), starting.get("stored_orders"))
     requests = stream_table(spark, options.data, "order_requests", options.batch_files)
     rules = Rules(options.order_limit, options.window_seconds, options.price_ceiling)
-    flow = OrderFlow(requests, shop, rules, options.approved_only)
+    flow = OrderFlow(requests, shop, rules, options.approved_only, options.drain_batch)
+    if "velocity_states" in starting:
+        flow.worker.load_counters(starting["velocity_states"])
     if options.once:
         flow.catch_up()
     else:
-        interrupted = Event()
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: interrupted.set())
-        flow.start(options.wait_seconds, options.refresh_seconds)
-        while not interrupted.wait(1):
-            flow.raise_if_failed()
-        flow.stop()
+        flow.run_until(_interruption(), options.wait_seconds, options.refresh_seconds)
     shop.verify()
 
 
+def _interruption() -> Event:
+    interrupted = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: interrupted.set())
+    return interrupted
+
+
 def _set_risk(options: argparse.Namespace) -> None:
     """Put a country on the risk list or take it off; a running flow needs no restart."""
     spark = build_session()
-    update = spark.range(1).select(
+    update = spark.range(1, numPartitions=1).select(
         F.lit(time.time_ns()).alias("update_id"),
         F.lit(options.country_code).alias("country_code"),
         F.lit(options.action == "block").alias("is_risk"),
         F.current_timestamp().alias("changed_at"),
     )
-    acknowledgement = Shop(spark, options.shop).risk_list.update(update).first()
+    acknowledgement = _shop(options).risk_list.update(update).first()
     if acknowledgement is None:
         raise SystemExit("Rejected: a country code has two characters.")
     print(acknowledgement.asDict())
@@ -79,16 +91,37 @@ def _set_risk(options: argparse.Namespace) -> None:
 
 def _show_dashboard(options: argparse.Namespace) -> None:
     """Print the headline figures and the panels from the published snapshots."""
-    entries = Shop(build_session(), options.shop).snapshots.read()
+    entries = _shop(options).snapshots.read()
     for frame in (headline_figures(entries), *(panel(entries, name) for name in PANEL_HEADINGS)):
         frame.show(options.rows, truncate=40)
 
 
+def _serve_snapshot(options: argparse.Namespace) -> None:
+    """Give the rows of one published snapshot; there are none before the first refresh."""
+    _deliver(_shop(options).snapshots.serve(options.name), options)
+
+
+def _show_order(options: argparse.Namespace) -> None:
+    """Look up one order in the order table."""
+    _shop(options).store.look_up(options.order_id).select(*STORED_ORDER.names).show(truncate=False, vertical=True)
+
+
 def _run_sql(options: argparse.Namespace) -> None:
-    """Run and time a statement over the order table, which is named orders."""
-    spark = build_session()
-    Shop(spark, options.shop).store.register()
-    _deliver(run_report(spark, "sql", options.statement, new_folder(spark, "reports")).rows, options)
+    """Run, time and archive a statement over the order table, which is named orders."""
+    shop = _shop(options)
+    shop.store.register()
+    _deliver(shop.reports.run({"sql": options.statement})["sql"], options)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the order table with one row per order, and print the folders that it no longer uses."""
+    store = _shop(options).store
+    store.compact()
+    print(*store.unused_folders(), sep="\n")
+
+
+def _shop(options: argparse.Namespace) -> Shop:
+    return Shop(build_session(), options.shop)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -110,27 +143,36 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(name, command, *parents):
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
     add("jobs", _list_jobs)
-    add("run", _run_job, data, shown, saved).add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    add("dashboard", _show_dashboard, shop, shown)
-    add("sql", _run_sql, shop, shown, saved).add_argument("statement")
-
+    run = add("run", _run_job, data, shown, saved)
+    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
+    run.add_argument("--keep-work", action="store_true", help="keep the queues, tables and models that the job makes")
+    _add_flow_options(add("flow", _run_flow, data, shop))
     risk = add("risk", _set_risk, shop)
     risk.add_argument("action", choices=("block", "allow"))
     risk.add_argument("country_code")
-
-    flow = add("flow", _run_flow, data, shop)
-    flow.add_argument("--once", action="store_true", help="work off the waiting requests and exit")
-    flow.add_argument("--saved-risk-list", action="store_true", help="start a new shop from the risk_countries table")
-    flow.add_argument("--approved-only", action="store_true", help="store no blocked orders")
-    flow.add_argument("--order-limit", type=int, default=Rules.order_limit)
-    flow.add_argument("--window-seconds", type=int, default=Rules.window_seconds)
-    flow.add_argument("--price-ceiling", type=float)
-    flow.add_argument("--batch-files", type=int, help="request files per batch; all waiting ones by default")
-    flow.add_argument("--wait-seconds", type=float, default=DEFAULT_WAIT_SECONDS)
-    flow.add_argument("--refresh-seconds", type=float, default=DEFAULT_REFRESH_SECONDS)
+    add("dashboard", _show_dashboard, shop, shown)
+    add("snapshot", _serve_snapshot, shop, shown, saved).add_argument("name", choices=SNAPSHOT_COLUMNS)
+    add("order", _show_order, shop).add_argument("order_id")
+    add("sql", _run_sql, shop, shown, saved).add_argument("statement")
+    add("compact", _compact, shop)
     return parser
+
+
+def _add_flow_options(flow: argparse.ArgumentParser) -> None:
+    add = flow.add_argument
+    add("--once", action="store_true", help="work off the waiting requests and exit")
+    add("--start-from", nargs="+", choices=STARTING_TABLES, default=(), help="input tables to fill a new shop with")
+    add("--approved-only", action="store_true", help="store no blocked orders")
+    add("--order-limit", type=int, default=Rules.order_limit, help="orders that an account may place in a window")
+    add("--window-seconds", type=int, default=Rules.window_seconds, help="length of that window")
+    add("--price-ceiling", type=float, help="block amounts above this; none by default")
+    add("--batch-files", type=int, help="request files per batch; all waiting ones by default")
+    add("--drain-batch", type=int, help="verdict files, or Kafka records, per batch; all waiting ones by default")
+    add("--wait-seconds", type=float, default=DEFAULT_WAIT_SECONDS, help="time from one batch to the next")
+    add("--refresh-seconds", type=float, default=DEFAULT_REFRESH_SECONDS, help="pause between snapshot refreshes")
+    add("--kafka-servers", help="keep the two queues in Kafka instead of the shop's folder")

@@ -1,12 +1,15 @@
 """Reading and writing JSON objects with Spark's built-in functions, strictly.
 
 Left to itself ``from_json`` ignores text after the object, unwraps arrays and cannot tell ``"52"``
-from ``52`` or an absent member from a null one. Validation depends on all of these, so the text is
-parsed inside a frame, and members whose type matters are read as variants.
+from ``52`` or an absent member from a null one. Validation depends on all of these, so each text is
+parsed inside a frame with two slots. A flat object whose members have the expected types, as nearly
+all have, goes into the *plain* slot and is read straight into columns. Anything else goes into the
+*strict* slot, whose members are read as variants, which costs several times as much.
 """
 
 import secrets
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +19,21 @@ from tillwatch.functions.money import is_finite
 
 # The kinds of member that callers tell apart, by Spark's names for them.
 STRING = "STRING"
+NUMBER = "DOUBLE"
 NULL = "VOID"
 
 # Names the frame's members. No sender can guess it, so no text can close the frame early.
 _FRAME = f"f{secrets.token_hex(6)}"
-_FAULT = f"{_FRAME}_fault"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT, "maxStringLen": str(2**31 - 1)}
-
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN, _STRICT, _END, _FAULT = (f"{_FRAME}_{part}" for part in ("plain", "strict", "end", "fault"))
+_ANY_LENGTH = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+    "maxNumLen": _ANY_LENGTH,
+    "maxStringLen": _ANY_LENGTH,
+}
+
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _DECIMAL_STRING = r"\A-?\d+(\.\d+)?\z"
 
 
@@ -45,24 +55,13 @@ def with_members(
 
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, and of a repeated name the last counts.
     """
-    typed = (*strings, *amounts)
-    fields = [f"`{name}` variant" for name in typed] + [f"`{name}` string" for name in as_text]
-    schema = f"{_FRAME} array<struct<{', '.join(fields)}, {_FRAME} boolean>>, {_FAULT} string"
+    frame = _Frame(strings, amounts, as_text)
     # The frame is built in a step of its own, because the arguments of from_json are not compiled.
-    framed = rows.withColumn(_FRAME, computed_once(_framed(text.cast("string"))))
-    parsed = framed.withColumn(_FRAME, F.from_json(_FRAME, schema, _OPTIONS))
-    items = F.col(_FRAME)[_FRAME]
-    members = F.get(items, 0)
-    is_object = F.col(_FRAME)[_FAULT].isNull() & F.get(items, 1)[_FRAME] & members.isNotNull()
-
-    kinds = {name: F.schema_of_variant(members[name]) for name in typed}
-    values = {
-        **{name: F.when(kinds[name] == STRING, members[name].try_cast("string")) for name in strings},
-        **{name: _amount(members[name], kinds[name]) for name in amounts},
-        **{name: members[name] for name in as_text},
-        "kinds": _struct(kinds),
-    }
-    read = parsed.withColumn(_FRAME, computed_once(F.when(is_object, _struct(values))))
+    read = (
+        rows.withColumn(_FRAME, computed_once(frame.around(text.cast("string"))))
+        .withColumn(_FRAME, F.from_json(_FRAME, frame.schema(), _OPTIONS))
+        .withColumn(_FRAME, computed_once(frame.members(F.col(_FRAME))))
+    )
     return read.select(*rows.columns, f"{_FRAME}.*", F.col(_FRAME).isNotNull().alias("is_object"))
 
 
@@ -71,10 +70,65 @@ def kind_of(name: str) -> Column:
     return F.col("kinds")[name]
 
 
-def _framed(text: Column) -> Column:
-    """``{"frame": [<text>, {"frame": true}]}``: the marker comes second only after a single value."""
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
-    return F.when(F.is_valid_utf8(text) & ~_has_unofficial_infinity(text), framed)
+def json_object(*members: Column | str, number: str) -> Column:
+    """The members as a JSON object. ``number`` stays a number even if it is NaN or infinite."""
+    text = F.to_json(F.struct(*members))
+    unquoted = F.regexp_replace(text, f'([{{,]"{number}":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(is_finite(number), text).otherwise(unquoted)
+
+
+@dataclass(frozen=True)
+class _Frame:
+    """``{"plain": <text>}`` or ``{"strict": [<text>, {"end": true}]}``, for objects with the given members."""
+
+    strings: Sequence[str]
+    amounts: Sequence[str]
+    as_text: Sequence[str]
+
+    def around(self, text: Column) -> Column:
+        """``text`` in its slot, or null if it is plainly no JSON."""
+        plain = F.concat(F.lit(f'{{"{_PLAIN}":'), text, F.lit("}"))
+        strict = F.concat(F.lit(f'{{"{_STRICT}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+        framed = F.when(text.rlike(self._plain_pattern()), plain).when(~_has_unofficial_infinity(text), strict)
+        return F.when(F.is_valid_utf8(text), framed)
+
+    def schema(self) -> str:
+        """The type that ``from_json`` reads a frame as."""
+        texts = [f"`{name}` string" for name in self.as_text]
+        typed = [f"`{name}` string" for name in self.strings] + [f"`{name}` double" for name in self.amounts]
+        variants = [f"`{name}` variant" for name in (*self.strings, *self.amounts)] + [f"{_END} boolean"]
+        plain, strict = ", ".join(typed + texts), ", ".join(variants + texts)
+        return f"{_PLAIN} struct<{plain}>, {_STRICT} array<struct<{strict}>>, {_FAULT} string"
+
+    def members(self, parsed: Column) -> Column:
+        """The members and their ``kinds`` from a parsed frame, or null unless it held one object."""
+        plain, strict = parsed[_PLAIN], F.get(parsed[_STRICT], 0)
+        # The end marker comes second only if the text was a single value.
+        is_single = F.get(parsed[_STRICT], 1)[_END] & strict.isNotNull()
+        members = F.when(plain.isNotNull(), self._from_plain(plain)).when(is_single, self._from_strict(strict))
+        return F.when(parsed[_FAULT].isNull(), members)
+
+    def _plain_pattern(self) -> str:
+        """Flat objects of strings and numbers, in which no wanted member has the other type."""
+
+        def name_other_than(names: Sequence[str]) -> str:
+            return rf'"(?!(?:{"|".join(names)})")\w++": ?'
+
+        member = rf"{name_other_than(self.amounts)}{_STRING_LITERAL}|{name_other_than(self.strings)}[-+.\deE]++"
+        return rf"\A\{{(?:(?:{member}),? ?)*+\}}\z"
+
+    def _from_plain(self, members: Column) -> Column:
+        expected = dict.fromkeys(self.strings, STRING) | dict.fromkeys(self.amounts, NUMBER)
+        values = {name: members[name] for name in (*expected, *self.as_text)}
+        kinds = {name: F.when(values[name].isNotNull(), kind) for name, kind in expected.items()}
+        return _struct(values | {"kinds": _struct(kinds)})
+
+    def _from_strict(self, members: Column) -> Column:
+        values = {name: members[name] for name in (*self.strings, *self.amounts, *self.as_text)}
+        kinds = {name: F.schema_of_variant(values[name]) for name in (*self.strings, *self.amounts)}
+        values |= {name: F.when(kinds[name] == STRING, values[name].try_cast("string")) for name in self.strings}
+        values |= {name: _amount(values[name], kinds[name]) for name in self.amounts}
+        return _struct(values | {"kinds": _struct(kinds)})
 
 
 def _has_unofficial_infinity(text: Column) -> Column:
@@ -90,10 +144,3 @@ def _amount(member: Column, kind: Column) -> Column:
 
 def _struct(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def json_object(*members: Column | str, number: str) -> Column:
-    """The members as a JSON object. ``number`` stays a number even if it is NaN or infinite."""
-    text = F.to_json(F.struct(*members))
-    unquoted = F.regexp_replace(text, f'([{{,]"{number}":)"(NaN|-?Infinity)"', "$1$2")
-    return F.when(is_finite(number), text).otherwise(unquoted)

@@ -1,97 +1,28 @@
-"""Accounts that are linked by handing in the same order id.
+"""Accounts that are linked by handing in the same order id. Together they can get round a limit on each."""
 
-The accounts of one order id are never paired off: they are tied to the least of them, or to the
-order id itself, so the graph is no larger than the orders. Hubs are sliced or salted. Each pass is
-written to the shared folder, which keeps plans short and lets a lost executor cost one pass at most.
-"""
-
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.hot_keys import HotKeys, salted_join, settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
-from tillwatch.sources.workspace import new_folder, saved, written
-
-
-def order_links(orders: DataFrame) -> DataFrame:
-    """For each order id with several accounts: every account but the ``least`` one, beside that one."""
-    accounts = OrderedGroups.of(orders.select("order_id", "user_id", "seq"), ["order_id"], ["user_id", "seq"])
-    compared = accounts.before_each_row(least=Earlier.min("user_id"), previous=Earlier.max("user_id"))
-    return compared.where(F.col("previous") < F.col("user_id")).select("order_id", "user_id", "least")
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.graphs import components, nearest_sources
+from tillwatch.skew.hot_keys import salted_join, settled
 
 
 def account_rings(orders: DataFrame) -> DataFrame:
     """Each linked account with its ring: the ring's least account, its size and its orders."""
-    rings = connected_groups(order_links(orders).select("user_id", "least")).toDF("user_id", "ring_id")
+    rings = components(_memberships(orders)).toDF("user_id", "ring_id")
     accounts = saved(rings.join(orders.groupBy("user_id").count(), "user_id"))
     sizes = accounts.groupBy("ring_id").agg(F.count("*").alias("ring_accounts"), F.sum("count").alias("ring_orders"))
     members = salted_join(accounts, sizes, ["ring_id"], spread_by="user_id")
     return members.select("user_id", "ring_id", "ring_accounts", "ring_orders")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``least`` node it is connected to. A link is a pair (greater, lesser).
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which halve long chains in every pass, until no link moves.
-    """
-    links = saved(links.toDF("high", "low"))
-    while True:
-        progress = Observation()
-        relinked = _small_star(settled(_large_star(links))).observe(progress, F.count_if("moved").alias("moved"))
-        links = saved(relinked.drop("moved"))
-        if not progress.get["moved"]:
-            break
-    centres = links.select("low", "low").distinct()
-    return links.union(centres).toDF("node", "least")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lesser end to that node's least neighbour, if it has a lesser one."""
-    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    joined = salted_join(links, least, ["low"], spread_by="high", how="left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its least neighbour, and tie its other lesser neighbours to that one."""
-    nodes = OrderedGroups.of(links, ["high"], ["low"])
-    compared = nodes.before_each_row(least=Earlier.min("low"), previous=Earlier.max("low"))
-    is_least = F.col("least").isNull()
-    return compared.where(is_least | (F.col("previous") < F.col("low"))).select(
-        F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-        F.coalesce("least", "low").alias("low"),
-        (F.col("moved") | ~is_least).alias("moved"),
-    )
-
-
 def distances_from_fraud(orders: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each account's fewest links to an account with a fraudulent order, and the least such account.
-
-    A breadth-first search from all sources at once. Links run both ways, so a neighbour of the
-    frontier is new unless it is in one of the last two layers.
-    """
-    spark = orders.sparkSession
-    folder = new_folder(spark, "proximity")
-    both_ends = F.explode(F.array("user_id", "least")).alias("user_id")
-    members = saved(order_links(orders).select("order_id", both_ends).distinct())
-    busy_accounts, crowded_ids = HotKeys(members, ["user_id"]), HotKeys(members, ["order_id"])
+    """Each account's fewest links to an account with a fraudulent order, and the least such account."""
     fraud = salted_join(orders, settled(labels.where("is_fraud")), ["order_id"], spread_by="seq", how="left_semi")
+    distances = nearest_sources(_memberships(orders), _memberships(fraud))
+    return distances.select(F.col("node").alias("user_id"), "hops", F.col("source").alias("nearest_source"))
+
 
-    layer = fraud.select("user_id").distinct().withColumn("nearest_source", F.col("user_id"))
-    nearest = F.min("nearest_source").alias("nearest_source")
-    last_two: list[DataFrame] = []
-    for hops in count():
-        size = Observation()
-        frontier = written(layer.observe(size, F.count("*").alias("accounts")), f"{folder}/hops={hops}")
-        if size.get["accounts"] == 0:
-            break
-        last_two = [*last_two[-1:], frontier]
-        reached = busy_accounts.join(members, frontier, spread_by="order_id").groupBy("order_id").agg(nearest)
-        neighbours = crowded_ids.join(members, reached, spread_by="user_id").groupBy("user_id").agg(nearest)
-        layer = neighbours.join(reduce(DataFrame.union, last_two), "user_id", "left_anti")
-    layers = spark.read.schema("user_id string, nearest_source string, hops long").parquet(folder)
-    return layers.select("user_id", "hops", "nearest_source")
+def _memberships(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("order_id").alias("link"), F.col("user_id").alias("node"))

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import log_price
-from tillwatch.operators.hot_keys import HotKeys, salted_join, settled
 from tillwatch.operators.pace import with_pace
 from tillwatch.operators.screening import PLACING_ORDER
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.hot_keys import HotKeys, salted_join, settled
 
 # Spreads of log amounts are taken as at least this, so that fixed prices do not make cents look odd.
 _LEAST_PRODUCT_SPREAD = 0.25
 _LEAST_ACCOUNT_SPREAD = 1.0
 _IQR_PER_DEVIATION = 1.349
 _UNUSABLE_AMOUNT_SCORE = 5.0
+# After this many separate visits, an account's own pace and variety excuse half of what they explain.
+_VISITS_FOR_HALF_TRUST = 10
 
 
 def anomaly_scores(orders: DataFrame) -> DataFrame:
@@ -24,6 +26,9 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
     ``account_spend``: distance from what the account usually spends. ``country``: how rarely the
     account orders from there, beyond the variety that is usual for it. ``pace``: how far its orders
     of the last minute exceed its usual pace.
+
+    Habits count in proportion to the account's separate visits. Otherwise a bot that comes once
+    would make its own burst look usual.
     """
     described = orders.select(
         "order_id", "user_id", "country_code", "product", *PLACING_ORDER, log_price("amount").alias("log_amount")
@@ -35,7 +40,8 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
     in_context = HotKeys(paced, ["product"]).join(with_habits, products, spread_by="seq")
 
     signals = _signals()
-    scored = in_context.select("seq", "order_id", "user_id", *(signals[name].alias(f"{name}_score") for name in signals))
+    scores = (signal.alias(f"{name}_score") for name, signal in signals.items())
+    scored = in_context.select("seq", "order_id", "user_id", *scores)
     parts = {name: F.col(f"{name}_score") for name in signals}
     strongest = F.greatest(*(F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items()))
     main_signal = F.when(strongest["size"] > 0, strongest["name"])
@@ -47,11 +53,12 @@ def _signals() -> dict[str, Column]:
     product_spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_PER_DEVIATION, F.lit(_LEAST_PRODUCT_SPREAD))
     account_spread = F.greatest("spend_spread", F.lit(_LEAST_ACCOUNT_SPREAD))
     price_surprise = _surprise((log_amount - quartiles[1]) / product_spread)
+    trust = F.col("visits") / (F.col("visits") + _VISITS_FOR_HALF_TRUST)
     return {
         "product_price": F.coalesce(price_surprise, F.lit(_UNUSABLE_AMOUNT_SCORE)),
         "account_spend": F.zeroifnull(_surprise((log_amount - F.col("usual_spend")) / account_spread)),
-        "country": F.greatest(F.log(F.col("orders") / F.col("orders_here")) - F.col("variety"), F.lit(0.0)),
-        "pace": F.greatest(F.log1p("pace") - F.log1p("usual_pace"), F.lit(0.0)),
+        "country": F.greatest(F.log(F.col("orders") / F.col("orders_here")) - trust * F.col("variety"), F.lit(0.0)),
+        "pace": F.greatest(F.log1p("pace") - trust * F.log1p("usual_pace"), F.lit(0.0)),
     }
 
 
@@ -65,6 +72,7 @@ def _account_habits(paced: DataFrame) -> DataFrame:
     log_amount = F.col("log_amount")
     places = paced.groupBy("user_id", "country_code").agg(
         F.count("*").alias("orders_here"),
+        F.count_if(F.col("pace") == 0).alias("visits"),
         F.sum("pace").alias("paces"),
         F.count(log_amount).alias("priced"),
         F.sum(log_amount).alias("spend"),
@@ -75,6 +83,7 @@ def _account_habits(paced: DataFrame) -> DataFrame:
     variance = F.try_divide(F.sum("spend_squares"), F.sum("priced")) - usual_spend**2
     accounts = places.groupBy("user_id").agg(
         orders.alias("orders"),
+        F.sum("visits").alias("visits"),
         (F.sum("paces") / orders).alias("usual_pace"),
         usual_spend.alias("usual_spend"),
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spend_spread"),

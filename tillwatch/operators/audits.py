@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, is_price, to_cents, total, total_where
 from tillwatch.functions.times import parse_time_text
-from tillwatch.operators.hot_keys import salted_join, settled
 from tillwatch.operators.validation import COUNTRY_CODE_LENGTH
 from tillwatch.schemas import APPROVED, BLOCKED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, HIGH_VELOCITY, OK, RISK_COUNTRY
+from tillwatch.skew.hot_keys import salted_join, settled
 
 PAYLOAD = ("user_id", "country_code", "product", "amount")
 
+# Sums of doubles that are added in another order may differ by about this share of their size.
+_SUM_NOISE = 1e-12
+
 
 def reason_pairs(messages: DataFrame, block_reasons: tuple[str, ...] = (RISK_COUNTRY, HIGH_VELOCITY)) -> DataFrame:
     """Each pair of status and reason in the verdict queue, and whether the rules can produce it."""
@@ -49,7 +52,9 @@ def store_violations(stored: DataFrame) -> DataFrame:
         *(F.when(holds, None).otherwise(F.col("order_id")).alias(name) for name, holds in requirements.items())
     )
     results = [
-        F.struct(F.lit(name).alias("check_name"), F.count(name).alias("violations"), F.min(name).alias("first_order_id"))
+        F.struct(
+            F.lit(name).alias("check_name"), F.count(name).alias("violations"), F.min(name).alias("first_order_id")
+        )
         for name in requirements
     ]
     row_checks = offenders.agg(F.array(*results).alias("results")).select(F.inline("results"))
@@ -84,6 +89,13 @@ def snapshot_agreement(published: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.withColumn("passed", is_finite(difference) & (difference <= tolerance))
 
 
+def stale_snapshots(published: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``snapshot_agreement`` that fail for another cause than totals too large to hold cents."""
+    shown, expected = F.col("snapshot_total"), F.col("table_total")
+    is_noise = F.abs(shown - expected) <= _SUM_NOISE * F.least(F.abs(shown), F.abs(expected))
+    return snapshot_agreement(published, orders).where(~F.col("passed") & (shown != expected) & ~is_noise)
+
+
 def partition_loads(queues: Mapping[str, DataFrame]) -> DataFrame:
     """Per queue and partition: its load, its countries, and how many of them it shares with another."""
     partition = ["queue_name", "partition_no"]
@@ -174,6 +186,6 @@ def repeated_orders(accepted: DataFrame) -> DataFrame:
         total("overwritten").alias("overwritten_amount"),
     )
     kind = F.when(F.col("accounts") > 1, "clash").when(F.col("payloads") > 1, "changed").otherwise("resend")
-    return per_order.select(
-        "order_id", "copies", "accounts", "payloads", "first_seq", "last_seq", kind.alias("repeat_kind"), "overwritten_amount"
+    return per_order.withColumn("repeat_kind", kind).select(
+        "order_id", "copies", "accounts", "payloads", "first_seq", "last_seq", "repeat_kind", "overwritten_amount"
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
-from tillwatch.operators.anchored_windows import with_anchored_windows
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.operators.screening import Rules, unless_risky, with_verdict
-from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import HIGH_VELOCITY, LONG, RISK_COUNTRY, TEXT, TIME, record
+from tillwatch.skew.anchored_windows import with_anchored_windows
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import OrderedGroups
+from tillwatch.skew.versions import latest_per_key
 
 COUNTER = record(user_id=TEXT, window_count=LONG, opened_at=TIME)
 
@@ -53,7 +53,8 @@ def from_saved_form(saved: DataFrame) -> DataFrame:
     """Counters read from ``state_json``. An account whose text is malformed has none."""
     count = F.regexp_extract("state_json", _SAVED_FORM, 1).try_cast("long")
     seconds = F.regexp_extract("state_json", _SAVED_FORM, 2).try_cast("decimal(18,6)")
-    return saved.select("user_id", count.alias("window_count"), F.timestamp_seconds(seconds).alias("opened_at")).dropna()
+    counters = saved.select("user_id", count.alias("window_count"), F.timestamp_seconds(seconds).alias("opened_at"))
+    return counters.dropna()
 
 
 def to_saved_form(counters: DataFrame) -> DataFrame:

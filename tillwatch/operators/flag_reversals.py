@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
 from tillwatch.operators import reversal_kernels
-from tillwatch.operators.anchored_windows import ROUTE, windows_at_starts
-from tillwatch.operators.ordered_groups import SLICE, OrderedGroups
 from tillwatch.operators.reversal_kernels import count_changes, scenario_routes
 from tillwatch.operators.screening import PLACING_ORDER, Rules
-from tillwatch.operators.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, WEIGHT_BEFORE
+from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import LONG, RISK_FLAG, TEXT, record
-from tillwatch.sources.workspace import saved
+from tillwatch.skew.anchored_windows import ROUTE, windows_at_starts
+from tillwatch.skew.ordered_groups import SLICE, OrderedGroups
+from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, WEIGHT_BEFORE
 
 CHANGES = record(newly_blocked=LONG, newly_approved=LONG, changed_elsewhere=LONG)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import is_finite
 from tillwatch.functions.times import utc_day_number
-from tillwatch.operators.versions import latest_per_key
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.versions import latest_per_key
 
 WEEK = 7
 

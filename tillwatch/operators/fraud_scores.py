@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import log_price
-from tillwatch.operators.hot_keys import HotKeys, salted_join, settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.operators.pace import paced_accounts
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.operators.screening import PLACING_ORDER
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.hot_keys import HotKeys, salted_join, settled
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 FEATURE_COUNT = 12
 

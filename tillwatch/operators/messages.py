@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.json_objects import NULL, STRING, json_object, kind_of, with_members
 from tillwatch.functions.times import parse_time_text, time_text
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.schemas import ORDER_FIELDS, ORDER_TEXT_FIELDS, UNKNOWN
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 QUEUE_PARTITIONS = 3
 

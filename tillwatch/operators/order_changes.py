@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.money import is_finite, to_cents
 from tillwatch.functions.times import parse_time_text, time_text
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
-from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import APPROVED, BLOCKED, ORDER_FIELDS, STORED_ORDER
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
+from tillwatch.skew.versions import latest_per_key
 
 
 def pending_changes(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -34,10 +35,13 @@ def _revenue_of(row: Column) -> Column:
 
 
 def reversals(verdicts: DataFrame) -> DataFrame:
-    """The verdicts that flip their order between approved and blocked, numbered per order."""
+    """The verdicts that flip their order between approved and blocked, numbered per order.
+
+    A redelivered message follows its own copy, so it never counts as a flip.
+    """
     decisive = verdicts.where(F.col("status").isin(APPROVED, BLOCKED))
-    once = settled(decisive.select("message_id", "order_id", "status", "reason").distinct())
-    compared = OrderedGroups.of(once, ["order_id"], ["message_id"]).before_each_row(
+    needed = settled(decisive.select("message_id", "order_id", "status", "reason"))
+    compared = OrderedGroups.of(needed, ["order_id"], ["message_id"]).before_each_row(
         previous=Earlier.max(F.struct("message_id", "status"))
     )
     flips = compared.where(F.col("status") != F.col("previous.status")).select(
@@ -61,7 +65,8 @@ def replay_corrections(current: DataFrame, replayed: DataFrame) -> DataFrame:
     old = F.col("old")
     differing = pairs.where(~old["status"].eqNullSafe(F.col("status")))
     kept = [name for name in current.columns if name not in ("order_id", "status")]
-    values = {name: F.when(old.isNotNull(), old[name]).otherwise(F.col(name) if name in restored.columns else None) for name in kept}
+    fresh = {name: F.col(name) for name in restored.columns}
+    values = {name: F.when(old.isNotNull(), old[name]).otherwise(fresh.get(name)) for name in kept}
     return differing.withColumns(values).select(*current.columns)
 
 
@@ -79,6 +84,6 @@ def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def with_strict_fit(stored: DataFrame) -> DataFrame:
     """Add ``decided_at``, and ``cause``: why the row does not fit the strict schema, or null if it does."""
-    timed = stored.withColumn("decided_at", parse_time_text(F.col("timestamp_text")))
+    timed = stored.withColumn("decided_at", computed_once(parse_time_text(F.col("timestamp_text"))))
     nulls = (F.when(F.col(name).isNull(), f"null_{name}") for name in STORED_ORDER.names)
     return timed.withColumn("cause", F.coalesce(*nulls, F.when(F.col("decided_at").isNull(), "unreadable_time")))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_where
-from tillwatch.functions.times import MICROS, MINUTE, micros_between, plus_seconds, utc_floor
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.functions.times import MICROS, MINUTE, micros_between, utc_floor
 from tillwatch.operators.screening import PLACING_ORDER, Rules, classify_accounts
 from tillwatch.schemas import DOUBLE, HIGH_VELOCITY, LONG, OK, RISK_COUNTRY, TEXT, TIME, record
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 BURST = record(user_id=TEXT, started_at=TIME, ended_at=TIME, total_orders=LONG, total_amount=DOUBLE)
 

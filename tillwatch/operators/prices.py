@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import is_price
-from tillwatch.operators.hot_keys import HotKeys, hot_rows, salted_join, settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.runtime.workspace import new_folder, saved, written
 from tillwatch.schemas import DOUBLE, LONG, TEXT, record
-from tillwatch.sources.workspace import new_folder, saved, written
+from tillwatch.skew.hot_keys import HotKeys, hot_rows, salted_join, settled
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 MIN_ORDERS = 20
 HALF_CENT = 0.005

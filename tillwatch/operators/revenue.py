@@ -9,9 +9,9 @@ from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.labels import CHART_STATUS_NAMES, amount_band, label, zone
 from tillwatch.functions.money import is_finite, to_cents, total, total_where
 from tillwatch.functions.times import HOUR, parse_time_text, utc_day, utc_floor
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.schemas import APPROVED, BLOCKED
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import OrderedGroups
 
 
 def approved(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwatch.operators.window_kernels import AT, LONG_AGO, WEIGHT, grouped_batches, routes_of, windows_of
+from tillwatch.skew.window_kernels import AT, LONG_AGO, WEIGHT, grouped_batches, routes_of, windows_of
 
 BASELINE = None
 

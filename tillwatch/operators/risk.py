@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.functions.times import MICROS, MINUTE, micros_between
-from tillwatch.operators.as_of import join_as_of
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
 from tillwatch.operators.validation import accepted, check_risk_updates
-from tillwatch.operators.versions import latest_per_key
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.as_of import join_as_of
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
+from tillwatch.skew.versions import latest_per_key
 
 # Countries that are on the list from start-up, as risky and as allowed.
 SEEDED_RISKY = ("CL", "NI", "PA", "SV")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.functions.times import MINUTE, utc_floor
-from tillwatch.operators.anchored_windows import WindowRule, with_windows_by_rule
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import OrderedGroups
 from tillwatch.operators.pace import paced_accounts
 from tillwatch.operators.screening import PLACING_ORDER, Rules, classify
-from tillwatch.operators.versions import earliest_per_key, latest_per_key
+from tillwatch.skew.anchored_windows import WindowRule, with_windows_by_rule
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import OrderedGroups
+from tillwatch.skew.versions import earliest_per_key, latest_per_key
 
 
 def limit_sweep(allowed: DataFrame, window_lengths: Sequence[int], order_limits: Sequence[int]) -> DataFrame:

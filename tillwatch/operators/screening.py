@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_where
 from tillwatch.functions.times import MINUTE, utc_floor
-from tillwatch.operators.anchored_windows import with_anchored_windows
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
-from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import APPROVED, BLOCKED, HIGH_VELOCITY, OK, RISK_COUNTRY, SUSPICIOUS_PRICE
+from tillwatch.skew.anchored_windows import with_anchored_windows
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
+from tillwatch.skew.versions import latest_per_key
 
 PLACING_ORDER = ("ordered_at", "seq")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.prices import priced
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.workspace import saved
 
 TRAITS = ("total_orders", "mean_amount", "countries")
 

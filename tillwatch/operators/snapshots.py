@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import total
 from tillwatch.operators.revenue import ranked
 from tillwatch.schemas import APPROVED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, RECENT_ORDERS, STORED_ORDER
+from tillwatch.skew.hot_keys import is_small
 
 RECENT_COUNT = 10
 TALLY_KEYS = ("country_code", "status", "product")
@@ -23,8 +24,8 @@ def sales_tally(orders: DataFrame) -> DataFrame:
 def total_entries(tally: DataFrame) -> DataFrame:
     """Approved revenue by country and by product, and orders by status."""
     name = F.col("snapshot_name")
-    wanted = F.when(F.col("status") == APPROVED, F.lit([BY_STATUS, BY_COUNTRY, BY_PRODUCT])).otherwise(F.lit([BY_STATUS]))
     item_columns = {BY_COUNTRY: "country_code", BY_STATUS: "status", BY_PRODUCT: "product"}
+    wanted = F.when(F.col("status") == APPROVED, F.lit(list(item_columns))).otherwise(F.lit([BY_STATUS]))
     return (
         tally.withColumn("snapshot_name", F.explode(wanted))
         .groupBy(name, *(F.when(name == owner, F.col(item)).alias(item) for owner, item in item_columns.items()))
@@ -45,11 +46,19 @@ def with_row_numbers(totals: DataFrame) -> DataFrame:
 def recent_entries(orders: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     """The orders with the greatest time text, numbered from the newest."""
     newest_first = [F.desc_nulls_last("timestamp_text"), F.desc("order_id")]
-    newest = orders.select(*STORED_ORDER.names).orderBy(*newest_first).limit(count)
+    newest = _among_newest(orders, count).select(*STORED_ORDER.names).orderBy(*newest_first).limit(count)
     row_no = F.row_number().over(Window.orderBy(*newest_first)).cast("long")
     return newest.withColumns({"row_no": row_no, "snapshot_name": F.lit(RECENT_ORDERS)})
 
 
+def _among_newest(orders: DataFrame, count: int) -> DataFrame:
+    """Read the time text alone to find a bound, by which the scan for whole rows skips nearly every file."""
+    if is_small(orders):
+        return orders
+    texts = orders.select("timestamp_text").dropna().orderBy(F.desc("timestamp_text")).take(count)
+    return orders.where(F.col("timestamp_text") >= texts[-1][0]) if len(texts) == count else orders
+
+
 def snapshot_entries(orders: DataFrame, numbered: bool = True) -> DataFrame:
     """The entries of all four snapshots. Turn ``numbered`` off where their order does not matter."""
     totals = total_entries(sales_tally(orders))

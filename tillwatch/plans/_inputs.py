@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.risk import allowed_orders, with_risk_flag
 from tillwatch.operators.screening import PLACING_ORDER
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.order_store import OrderStore
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 
 
 def flagged_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

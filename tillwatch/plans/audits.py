@@ -12,9 +12,9 @@ from tillwatch.operators.audits import (
 )
 from tillwatch.operators.messages import decode_verdicts, usable
 from tillwatch.operators.snapshots import sales_tally, total_entries
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 
 
 def check_verdict_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ from tillwatch.operators.dashboard import (
     selection_totals,
 )
 from tillwatch.operators.snapshots import entry_item, recent_entries, snapshot_entries
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.schemas import APPROVED, BY_STATUS
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.refresh import Refresher
 
 # The moment at which the saved dashboard view is looked at, unless another is given.

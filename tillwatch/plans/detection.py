@@ -13,8 +13,8 @@ from tillwatch.operators.fraud_scores import order_features, score_orders, score
 from tillwatch.operators.prices import clipped_bands, outlying_orders
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.operators.segments import account_traits, segment_accounts
+from tillwatch.runtime.workspace import new_folder, written
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder, written
 
 # Orders before this moment train the fraud model and later ones are scored, unless another is given.
 TRAINING_CUT = datetime(2026, 3, 23, tzinfo=UTC)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.estimates import amount_quantiles, buyer_sketches, buyers_by_grain, heavy_accounts
+from tillwatch.runtime.workspace import new_folder, written
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder, written
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.messages import decode_orders, decode_verdicts, encode_orders, verdict_log, with_positions
 from tillwatch.operators.validation import check_orders, field_errors
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.schemas import FIELD_ERROR, LONG, MESSAGE, record
 from tillwatch.sources.logs import Log, Quarantine, Queue
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import drain, worker
 from tillwatch.streaming.intake import Gateway
 

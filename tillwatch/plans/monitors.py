@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.snapshots import entry_item
 from tillwatch.plans._inputs import loaded_store
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.keyed_table import BUCKET, KeyedTable
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table, stream_table
-from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import LiveTotalsDrain
 from tillwatch.streaming.monitors import (

@@ -48,7 +48,8 @@ from allowed qualify row_number() over (partition by user_id, minute_start order
 
 STREAM_BOT_BURSTS = """
 with gaps as (
-    select *, epoch_us(ordered_at) - lag(epoch_us(ordered_at)) over (partition by user_id order by ordered_at, seq) as gap
+    select *,
+        epoch_us(ordered_at) - lag(epoch_us(ordered_at)) over (partition by user_id order by ordered_at, seq) as gap
     from order_events
 ),
 numbered as (

@@ -17,10 +17,10 @@ from tillwatch.operators.revenue import (
     status_shares,
     zone_band_totals,
 )
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.order_store import ORDERS_VIEW
-from tillwatch.sources.reports import run_report
+from tillwatch.sources.reports import ReportArchive
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 
 _REVENUE_REPORT = "select {} as group_value, round(sum(amount), 2) as total_revenue from {} group by all"
 ANALYST_REPORTS = {
@@ -31,13 +31,12 @@ ANALYST_REPORTS = {
 
 
 def adhoc_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, time and log the analyst's three reports over orders of every status."""
+    """Run the analyst's three reports over orders of every status, and record how long each took."""
     read_table(spark, data_dir, "stored_orders").createOrReplaceTempView(ORDERS_VIEW)
-    folder = new_folder(spark, "reports")
-    runs = [run_report(spark, name, statement, folder) for name, statement in ANALYST_REPORTS.items()]
+    reports = ReportArchive(spark, new_folder(spark, "reports")).run(ANALYST_REPORTS)
     results = reduce(
         lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True),
-        (run.rows.select(F.lit(run.name).alias("report"), "*") for run in runs),
+        (rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()),
     )
     rank = F.when(F.col("report") != "by_status", F.col("revenue_rank"))
     return ranked(results, "group_value", within=["report"]).withColumn("revenue_rank", rank)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.risk import evasions, list_history, period_impact, with_list_entry
 from tillwatch.plans._inputs import flagged_history
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.risk_list import RiskList
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.workspace import new_folder
 
 
 def risk_list_seed(spark: SparkSession, data_dir: str) -> DataFrame:

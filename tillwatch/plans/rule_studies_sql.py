@@ -10,10 +10,14 @@ from tillwatch.plans.shared_sql import (
     VERDICTS_OF,
 )
 
+_WINDOWS_PER_LENGTH = ANCHORED_WINDOWS.format(
+    name="placed", rows="per_length", seconds="window_seconds", **AS_PLACED | {"keys": "user_id, window_seconds"}
+)
+
 VELOCITY_LIMIT_SWEEP = f"""
 with {FLAGGED_HISTORY},
 per_length as (select *, unnest([30, 60, 300]) as window_seconds from allowed),
-{ANCHORED_WINDOWS.format(name="placed", rows="per_length", seconds="window_seconds", **AS_PLACED | {"keys": "user_id, window_seconds"})},
+{_WINDOWS_PER_LENGTH},
 choices as (select *, unnest([1, 3, 5, 10]) as order_limit from (select unnest([30, 60, 300]) as window_seconds))
 select window_seconds, order_limit, count(*) filter (place <= order_limit) as approved_orders,
     count(*) filter (place > order_limit) as blocked_orders,

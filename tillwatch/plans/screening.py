@@ -16,11 +16,11 @@ from tillwatch.operators.screening import (
     revenue_by_verdict,
 )
 from tillwatch.plans._inputs import allowed_history, flagged_history
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.schemas import ORDER_FIELDS
 from tillwatch.sources.logs import Queue
 from tillwatch.sources.risk_list import RiskList
 from tillwatch.sources.tables import read_table, stream_table
-from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.worker import FraudWorker
 
 

@@ -8,13 +8,14 @@ from tillwatch.operators.order_changes import merge_report, pending_changes, rev
 from tillwatch.operators.revenue import revenue_by
 from tillwatch.operators.screening import final_verdicts
 from tillwatch.plans._inputs import flagged_history, loaded_store
+from tillwatch.runtime.workspace import new_folder
 from tillwatch.schemas import ORDER_FIELDS, STORED_ORDER
 from tillwatch.sources.keyed_table import BUCKET
 from tillwatch.sources.order_store import ORDERS_VIEW, OrderStore, migrate_to_strict_schema
+from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
-from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming.drain import Drain
-from tillwatch.streaming.order_flow import OrderFlow, Shop
+from tillwatch.streaming.order_flow import OrderFlow
 
 
 def order_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def reclassify_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history under today's rules into the order table, fixing statuses and lost orders."""
     store = loaded_store(spark, data_dir)
     before = store.orders()
-    store.merge_replay(final_verdicts(flagged_history(spark, data_dir, "order_id", "country_code", "product", "amount")))
+    history = flagged_history(spark, data_dir, "order_id", "country_code", "product", "amount")
+    store.merge_replay(final_verdicts(history))
     return merge_report(before, store.orders())
 
 

@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
-from tillwatch.operators import window_kernels
-from tillwatch.operators.ordered_groups import SLICE, Earlier, OrderedGroups
-from tillwatch.operators.window_kernels import (
+from tillwatch.runtime.workspace import saved
+from tillwatch.schemas import LONG, record
+from tillwatch.skew import window_kernels
+from tillwatch.skew.ordered_groups import SLICE, Earlier, OrderedGroups
+from tillwatch.skew.window_kernels import (
     AT,
     CLOCK,
     LONG_AGO,
@@ -36,8 +38,6 @@ from tillwatch.operators.window_kernels import (
     shorten_routes,
     slice_routes,
 )
-from tillwatch.schemas import LONG, record
-from tillwatch.sources.workspace import saved
 
 FAN_IN = 8
 ROUTES_PER_TASK = 1_000_000
@@ -132,9 +132,9 @@ def windows_at_starts(groups: OrderedGroups, starts: DataFrame, routes: DataFram
     """
     taken = _taken_routes(routes, groups.keys, groups.slices, length)
     slices = groups.with_rows(starts).with_slice_values(taken, {OPENED: OPENED, WEIGHT_BEFORE: "_within"}).rows
-    opened = F.max(OPENED).over(groups.earlier_slices())
-    before_opening = F.max(F.zeroifnull(WEIGHT_BEFORE) + F.col("_within")).over(groups.earlier_slices())
-    return saved(slices.withColumns({OPENED: opened, USED: F.col(WEIGHT_BEFORE) - before_opening}))
+    last_window = F.struct(OPENED, (F.zeroifnull(WEIGHT_BEFORE) + F.col("_within")).alias("before"))
+    left_open = F.max(last_window).over(groups.earlier_slices())
+    return saved(slices.withColumns({OPENED: left_open[OPENED], USED: F.col(WEIGHT_BEFORE) - left_open["before"]}))
 
 
 def _taken_routes(routes: DataFrame, keys: Sequence[str], slices: int, length: int) -> DataFrame:

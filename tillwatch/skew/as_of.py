@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.hot_keys import settled
-from tillwatch.operators.ordered_groups import Earlier, OrderedGroups
+from tillwatch.skew.hot_keys import settled
+from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 # A history of up to this many entries is broadcast, so that the rows need no shuffle.
 SHORT_HISTORY = 2_000

@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.sources.sizes import fits_broadcast, input_bytes, shuffle_tasks
-from tillwatch.sources.workspace import saved
+from tillwatch.runtime.sizes import fits_broadcast, input_bytes, shuffle_tasks
+from tillwatch.runtime.workspace import saved
 
 # A key with at most this many rows is never hot. The session setting changes no result.
 HOT_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
@@ -62,7 +62,7 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return self.key_hash.isin(list(self.sizes))
 
-    def join(self, many: DataFrame, few: DataFrame, *, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, many: DataFrame, few: DataFrame, *, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which ``many`` has the hot keys and ``few`` has not.
 
         A hot key's rows are dealt out to all tasks by ``spread_by``, and its partners are copied to each.
@@ -77,7 +77,7 @@ class HotKeys:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+    many: DataFrame, few: DataFrame, keys: Sequence[str], *, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """``HotKeys.join`` for a ``many`` that is cheap to sample."""
     return HotKeys(many, keys).join(many, few, spread_by=spread_by, how=how)

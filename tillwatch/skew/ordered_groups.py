@@ -19,13 +19,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.hot_keys import HotKeys
-from tillwatch.sources.sizes import shuffle_tasks
-from tillwatch.sources.workspace import saved
+from tillwatch.functions.evaluation import computed_once
+from tillwatch.runtime.sizes import shuffle_tasks
+from tillwatch.runtime.workspace import saved
+from tillwatch.skew.hot_keys import HotKeys
 
 SLICE = "_slice"
 
 _COPY = "_copy"
+_POSITION = "_position"
 _SLICES_PER_TASK = 8
 _SLICE_ROWS = 2_000_000
 _MAX_SLICES = 32_768
@@ -73,33 +75,40 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slice_of_row: Column
-    is_hot: Column
+    hot_keys: HotKeys
+    cuts: _Cuts | None = None
     hot: DataFrame | None = None
-    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Find the hot groups and slice them. ``rows`` is read again for that; see ``hot_keys.settled``."""
         hot_keys = HotKeys(rows, keys)
-        group, is_hot = hot_keys.key_hash, hot_keys.is_hot()
         if not hot_keys.sizes:
-            return cls(rows.withColumn(SLICE, group), keys, order, group, is_hot)
-        size = sum(hot_keys.sizes.values())
+            return cls(rows.withColumn(SLICE, hot_keys.key_hash), keys, order, hot_keys)
+        group, is_hot, size = hot_keys.key_hash, hot_keys.is_hot(), sum(hot_keys.sizes.values())
         cuts = _Cuts(rows.where(is_hot), F.struct(group, *order), size)
         if cuts.have_ties:
             # Copies of one row fill whole slices. Numbers let them part, once saving has made them final.
             numbered = saved(rows.where(is_hot).withColumn(_COPY, F.monotonically_increasing_id()))
             cuts = _Cuts(numbered, F.struct(group, *order, _COPY), size)
             rows = rows.where(~is_hot).unionByName(numbered, allowMissingColumns=True)
-        slice_of_row = F.when(is_hot, cuts.passed()).otherwise(group)
-        rows = rows.withColumn(SLICE, slice_of_row)
-        return cls(rows, keys, order, slice_of_row, is_hot, rows.where(is_hot), cuts.count + 1)
+        rows = _with_slice(rows, hot_keys, cuts)
+        return cls(rows, keys, order, hot_keys, cuts, rows.where(is_hot))
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a sliced group."""
+        return self.hot_keys.is_hot()
+
+    @property
+    def slices(self) -> int:
+        """How many slices the hot groups share."""
+        return 0 if self.cuts is None else self.cuts.count + 1
 
     def including(self, extra: DataFrame) -> OrderedGroups:
         """The same slices with ``extra`` rows. Columns that only one side has are null in the other."""
-        extra = self.rows.limit(0).unionByName(extra, allowMissingColumns=True).withColumn(SLICE, self.slice_of_row)
-        rows = self.rows.unionByName(extra, allowMissingColumns=True)
+        extra = self.rows.limit(0).unionByName(extra, allowMissingColumns=True)
+        rows = self.rows.unionByName(_with_slice(extra, self.hot_keys, self.cuts), allowMissingColumns=True)
         return replace(self, rows=rows, hot=None if self.hot is None else rows.where(self.is_hot))
 
     def grouped_by(self, *keys: str) -> OrderedGroups:
@@ -159,6 +168,13 @@ class OrderedGroups:
         return self.rows.drop(SLICE, _COPY)
 
 
+def _with_slice(rows: DataFrame, hot_keys: HotKeys, cuts: _Cuts | None) -> DataFrame:
+    if cuts is None:
+        return rows.withColumn(SLICE, hot_keys.key_hash)
+    slice_of_row = F.when(hot_keys.is_hot(), F.col(SLICE)).otherwise(hot_keys.key_hash)
+    return cuts.count_passed(rows, SLICE).withColumn(SLICE, computed_once(slice_of_row))
+
+
 class _Cuts:
     """Values of ``position`` that divide some ``size`` rows evenly, taken from a sample of bounded size."""
 
@@ -169,18 +185,20 @@ class _Cuts:
         step = math.ceil(wanted / slices)
         evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
         cuts = sample.agg(evenly_spaced.alias("cuts"))
-        text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-        values = json.loads(text)
-        self.count = len(values)
-        self.have_ties = any(left == right for left, right in pairwise(values))
         self._position = position
-        self._values = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-
-    def passed(self) -> Column:
-        """How many cuts lie at or before a row, by binary search."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._values, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
-
-        strides = [2**power for power in range(self.count.bit_length(), -1, -1)]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        self._type = cuts.schema["cuts"].dataType
+        self._values = json.loads(cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0])
+        self.count = len(self._values)
+        self.have_ties = any(left == right for left, right in pairwise(self._values))
+
+    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: how many cuts lie at or before each row.
+
+        This is a binary search with one projection for each bit of the count, which Spark compiles.
+        """
+        rows = rows.withColumns({_POSITION: self._position, name: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            midpoints = F.from_json(F.lit(json.dumps(self._values[2**bit - 1 :: 2 * 2**bit])), self._type, _EXACT_TIMES)
+            is_past = F.when(F.get(midpoints, F.col(name)) <= F.col(_POSITION), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+        return rows.drop(_POSITION)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.sizes import fits_broadcast
+from tillwatch.runtime.sizes import fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,15 +22,18 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _one_per_key(rows, keys, order, F.min)
 
 
-def with_changes_applied(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_changes_applied(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], may_prevail: Column
+) -> DataFrame:
     """``latest_per_key`` over both frames, given that no key is null and those of ``base`` are unique.
 
     While the changed keys fit a broadcast, the base is not shuffled at all; beyond that, once.
+    ``may_prevail`` holds for each row of the base that could be later than a change to it.
     """
     keys = list(keys)
     changed = changes.select(*keys).dropna()
     if fits_broadcast(changed):
-        contested = base.join(changed, keys, "left_semi").unionByName(changes)
+        contested = base.where(may_prevail).join(changed, keys, "left_semi").unionByName(changes)
         merged = latest_per_key(contested, keys, order).unionByName(base.join(changed, keys, "left_anti"))
     else:
         version = _version(base, keys, order)

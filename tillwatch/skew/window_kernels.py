@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwatch.operators.ordered_groups import SLICE
+from tillwatch.skew.ordered_groups import SLICE
 
 AT = "_at"
 WEIGHT = "_weight"

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tillwatch.sources.folders import Folder
+from tillwatch.runtime.folders import Folder
 
 COMMIT = "commit"
 
@@ -53,11 +53,14 @@ class Commits:
             raise OSError(f"Could not commit {self.folder(name)}; is another writer running?")
         self._made_here[name] = target
 
-    def add_next(self, label: str, writer: DataFrameWriter) -> None:
-        """Add a commit named ``<number>-<label>`` that sorts after all earlier ones."""
+    def add_empty(self, name: str) -> None:
+        """Add a commit without rows, which takes no Spark job."""
+        Folder(self._spark, self.folder(name)).make()
+
+    def next_name(self, label: str) -> str:
+        """A numbered name that sorts after all earlier ones."""
         earlier = self.names()
-        number = number_of(earlier[-1]) + 1 if earlier else 0
-        self.add(f"{number:012d}-{label}", writer)
+        return numbered(number_of(earlier[-1]) + 1 if earlier else 0, label)
 
     def discard(self, names: Iterable[str]) -> None:
         """Remove those of the commits that this object added. Anything found on disk is left alone."""
@@ -65,6 +68,11 @@ class Commits:
             self._made_here.pop(name).remove()
 
 
+def numbered(number: int, label: str) -> str:
+    """The name ``<number>-<label>``, for commits whose order matters."""
+    return f"{number:012d}-{label}"
+
+
 def number_of(name: str) -> int:
     """The number in the name of a numbered commit."""
     return int(name.partition("-")[0])

@@ -3,45 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ID_HEADER = "message_id"
+
 # A message id holds the partition in its low bits, which leaves the rest for the offset.
 _PARTITION_BITS = 12
 
 
 class KafkaQueue:
-    """A topic with the ``publish`` and ``stream`` of ``Queue``.
+    """A topic as a ``MessageQueue``.
 
-    Two guarantees are weaker. A retried batch is published again, which storage absorbs but screening
-    counts. And ids follow arrival only within a partition, that is, within a country.
+    Two guarantees are weaker than those of a file queue. A retried batch is published again, which
+    storage absorbs but screening counts. And a consumer may see part of a batch before the rest.
     """
 
     def __init__(self, spark: SparkSession, servers: str, topic: str):
         self.spark = spark
-        self._topic = topic
-        self._options = {"kafka.bootstrap.servers": servers}
+        self._writing = {"kafka.bootstrap.servers": servers, "topic": topic}
+        self._reading = {
+            "kafka.bootstrap.servers": servers,
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+        }
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send a batch. Kafka cannot tell a retry by its ``label``."""
-        to_records(messages).write.format("kafka").options(**self._options, topic=self._topic).save()
-
-    def stream(self, max_messages: int | None = None) -> DataFrame:
-        """The topic from its earliest record, at most ``max_messages`` per batch."""
-        reader = self.spark.readStream.format("kafka").options(
-            **self._options, subscribe=self._topic, startingOffsets="earliest", includeHeaders=True
-        )
-        if max_messages:
-            reader = reader.option("maxOffsetsPerTrigger", max_messages)
+        to_records(messages).write.format("kafka").options(**self._writing).save()
+
+    def read(self) -> DataFrame:
+        """All messages that the topic still holds."""
+        return from_records(self.spark.read.format("kafka").options(**self._reading).load())
+
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The topic from its earliest record, at most ``batch_size`` records per batch."""
+        reader = self.spark.readStream.format("kafka").options(**self._reading)
+        if batch_size:
+            reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_records(reader.load())
 
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for the Kafka sink. Tasks send side by side, so the id travels in a header."""
-    header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("string").cast("binary").alias("value"))
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(header).alias("headers"))
+    message_id = F.col("message_id").cast("string").cast("binary")
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.array(F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))).alias("headers"),
+    )
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages. Without an id header, the record's position is its id."""
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == "message_id"), 0)
+    """Rows of the Kafka source as messages.
+
+    Without an id header the record's position is its id, which follows arrival only within a partition.
+    """
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == _ID_HEADER), 0)
     position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
         F.coalesce(header["value"].cast("string").try_cast("long"), position).alias("message_id"),

@@ -1,19 +1,21 @@
 """Parquet tables with one current row per key: ``MERGE`` for clusters without a table format that has it."""
 
+import operator
 import time
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.versions import latest_per_key, with_changes_applied
 from tillwatch.schemas import INT, TEXT, record
-from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of, number_of
+from tillwatch.skew.versions import latest_per_key, with_changes_applied
+from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of, number_of, numbered
 
 BUCKET = "bucket_no"
 
-# Labels of the commits that stand in for earlier ones: for all of them, or for those from a number on.
+# A merge takes the number of the last commit that it stands in for, and its label names the first.
 _BASE = "base"
 _MERGED_FROM = "merged-from-"
 
@@ -25,6 +27,8 @@ class KeyedTable:
     is current (null is oldest), among equals the one upserted last, and within a batch the one with
     the greatest values. Whenever ``compact_after`` batches have piled up, the newest are merged;
     ``None`` keeps every version. What a merge replaces stays readable for ``reader_seconds``.
+
+    One job at a time may upsert. Others may read or compact meanwhile.
     """
 
     def __init__(
@@ -45,6 +49,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.buckets = buckets
+        self._version = version
         self._newest = [*version, COMMIT]
         self._required = required
         self._compact_after = compact_after
@@ -60,38 +65,30 @@ class KeyedTable:
         """Create the table, empty or from ``rows`` with unique keys. False if it was there already."""
         if self.exists():
             return False
-        self._write(self.read() if rows is None else rows, _BASE)
+        if rows is None:
+            self._commits.add_empty(numbered(0, _BASE))
+        else:
+            self._write(rows, numbered(0, _BASE))
         if not self.exists():
             raise OSError(f"The table at {self.path} cannot be found after its creation.")
         return True
 
     def has(self, label: str) -> bool:
-        """Whether the most recent upsert had that label."""
-        labels = map(label_of, self._commits.names())
-        return [name for name in labels if name != _BASE and not name.startswith(_MERGED_FROM)][-1:] == [label]
+        """Whether a recent upsert had that label."""
+        return label in map(label_of, self._commits.names())
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows`` by key. A repeat of the last ``label`` is a retry and is skipped."""
         if label and self.has(label):
             return
-        self._write(rows, label or fresh_label())
+        self._write(rows, self._commits.next_name(label or fresh_label()))
         base, batches = self._live_commits()
         if self._compact_after and len(batches) >= self._compact_after:
-            self._merge_newest(base + batches)
-
-    def versions(self) -> DataFrame:
-        """Every row that no merge has dropped yet, replaced ones too, with its ``commit``."""
-        base, batches = self._live_commits()
-        return self._scan(base + batches)
+            self._merge(self._outweighed(base + batches) or batches)
 
     def read(self) -> DataFrame:
         """The current rows, with their ``bucket_no``."""
-        base, batches = self._live_commits()
-        if not batches:
-            return self._scan(base).drop(COMMIT)
-        if not base:
-            return self._current(self._scan(batches))
-        return with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest).drop(COMMIT)
+        return self._merged(*self._live_commits())
 
     def read_for(self, rows: DataFrame, recent: Column | None = None) -> DataFrame:
         """The current rows that agree with one of ``rows`` in all the key columns that it has.
@@ -111,6 +108,11 @@ class KeyedTable:
             rows = rows.where(F.col(name) == value)
         return self._current(rows)
 
+    def versions(self) -> DataFrame:
+        """Every row that no merge has dropped yet, replaced ones too, with its ``commit``."""
+        base, batches = self._live_commits()
+        return self._scan(base + batches)
+
     def replaced_versions(self) -> DataFrame:
         """The keys that compaction would shrink, with their number of ``replaced`` rows."""
         base, batches = map(self._scan, self._live_commits())
@@ -123,39 +125,44 @@ class KeyedTable:
         """Rewrite the table with one row per key. False if nothing was upserted since the last time."""
         base, batches = self._live_commits()
         if batches:
-            self._replace(base + batches, self.read(), _BASE)
+            self._merge(base + batches)
         return bool(batches)
 
-    def _merge_newest(self, live: list[str]) -> None:
-        """Merge from the first commit that the later ones outweigh, so a large one is seldom written again."""
-        sizes = [self._commits.size(name) for name in live]
-        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
-        if first == 0:
-            self.compact()
-        else:
-            newest = live[first:]
-            self._replace(newest, self._current(self._scan(newest)), f"{_MERGED_FROM}{number_of(newest[0])}")
+    def compact_if_doubled(self) -> bool:
+        """Compact if more was upserted than the base holds, so that rewriting costs little more than one read."""
+        base, batches = self._live_commits()
+        return sum(map(self._commits.size, batches)) > sum(map(self._commits.size, base)) and self.compact()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that merges stand in for. A job removes only its own; the others are the owner's to remove."""
+        names = self._commits.names()
+        return [self._commits.folder(name) for name in sorted(set(names).difference(_not_merged_away(names)))]
+
+    def _live_commits(self) -> tuple[list[str], list[str]]:
+        return _base_and_batches(_not_merged_away(self._commits.names()))
+
+    def _outweighed(self, commits: list[str]) -> list[str]:
+        """The commits from the first that the later ones outweigh, so a large one is seldom written again."""
+        sizes = [self._commits.size(name) for name in commits]
+        return next((commits[index:] for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), [])
 
-    def _replace(self, commits: list[str], rows: DataFrame, label: str) -> None:
-        self._write(rows, label)
+    def _merge(self, commits: list[str]) -> None:
+        first = _first_number(commits[0])
+        name = numbered(number_of(commits[-1]), f"{_MERGED_FROM}{first}" if first else _BASE)
+        self._write(self._merged(*_base_and_batches(commits)), name)
         now = time.monotonic()
         in_use = {name: at for name, at in self._replaced_at.items() if now - at < self._reader_seconds}
         self._commits.discard(self._replaced_at.keys() - in_use)
         self._replaced_at = in_use | dict.fromkeys(commits, now)
 
-    def _live_commits(self) -> tuple[list[str], list[str]]:
-        """The newest base, if there is one, and the batches after it that no merge stands in for."""
-        base, batches = [], []
-        for name in self._commits.names():
-            label = label_of(name)
-            if label == _BASE:
-                base, batches = [name], []
-            elif label.startswith(_MERGED_FROM):
-                first = int(label.removeprefix(_MERGED_FROM))
-                batches = [*(batch for batch in batches if number_of(batch) < first), name]
-            else:
-                batches.append(name)
-        return base, batches
+    def _merged(self, base: list[str], batches: list[str]) -> DataFrame:
+        if not batches:
+            return self._scan(base).drop(COMMIT)
+        if not base:
+            return self._current(self._scan(batches))
+        has_version = reduce(operator.or_, map(F.isnotnull, self._version), F.lit(False))
+        merged = with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest, has_version)
+        return merged.drop(COMMIT)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         schema = record(self.schema, **{BUCKET: INT, COMMIT: TEXT})
@@ -171,10 +178,35 @@ class KeyedTable:
     def _bucket(self, key: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*key), self.buckets).cast("int")
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, name: str) -> None:
         columns = {field.name: F.col(field.name).cast(field.dataType) for field in self.schema}
-        for name in {*self.keys, *self._required}:
-            columns[name] = F.coalesce(columns[name], F.raise_error(f"{name} must not be null"))
-        typed = rows.select(*(column.alias(name) for name, column in columns.items()))
+        for column in {*self.keys, *self._required}:
+            columns[column] = F.coalesce(columns[column], F.raise_error(f"{column} must not be null"))
+        typed = rows.select(*(value.alias(column) for column, value in columns.items()))
         writer = typed.withColumn(BUCKET, self._bucket(self.keys)).write.format("parquet")
-        self._commits.add_next(label, writer.partitionBy(BUCKET))
+        self._commits.add(name, writer.partitionBy(BUCKET))
+
+
+def _is_merge(name: str) -> bool:
+    return label_of(name) == _BASE or label_of(name).startswith(_MERGED_FROM)
+
+
+def _first_number(name: str) -> int:
+    """The number of the first commit whose rows this one holds."""
+    if not _is_merge(name):
+        return number_of(name)
+    return 0 if label_of(name) == _BASE else int(label_of(name).removeprefix(_MERGED_FROM))
+
+
+def _not_merged_away(names: Sequence[str]) -> list[str]:
+    """The commits that no merge stands in for, oldest first."""
+    live: list[str] = []
+    for name in sorted(names, key=lambda name: (_first_number(name), -number_of(name), not _is_merge(name))):
+        if not live or number_of(name) > number_of(live[-1]):
+            live.append(name)
+    return live
+
+
+def _base_and_batches(commits: list[str]) -> tuple[list[str], list[str]]:
+    bases = sum(label_of(name) == _BASE for name in commits[:1])
+    return commits[:bases], commits[bases:]

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.messages import usable
+from tillwatch.runtime.workspace import cached
 from tillwatch.schemas import MESSAGE, QUARANTINED_MESSAGE, TEXT, record
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label
-from tillwatch.sources.workspace import cached
 
 
 class Log:
@@ -22,7 +23,6 @@ class Log:
         self.schema = schema
         self._partition_by = list(partition_by)
         self._commits = Commits(spark, path)
-        self._commits.prepare()
 
     def has(self, label: str) -> bool:
         """Whether a batch with that label has been added."""
@@ -37,22 +37,39 @@ class Log:
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
+        self._commits.prepare()
         path = self._commits.folder(label) if label else self.path
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The log from its start. Without ``max_files``, batches arrive whole and in order."""
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The log from its start, ``batch_size`` files at a time. By default batches arrive whole and in order."""
+        self._commits.prepare()
         data = StructType([field for field in self.schema if field.name not in self._partition_by])
         folders = {COMMIT: TEXT} | {name: self.schema[name].dataType for name in self._partition_by}
         reader = self.spark.readStream.schema(record(data, **folders))
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        if batch_size:
+            reader = reader.option("maxFilesPerTrigger", batch_size)
         return reader.parquet(self.path).select(*self.schema.names)
 
 
-class Queue(Log):
+class MessageQueue(Protocol):
     """Keyed messages in numbered partitions. Each consumer keeps its position in its own checkpoint."""
 
+    spark: SparkSession
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        """Add a batch of messages."""
+
+    def read(self) -> DataFrame:
+        """All messages."""
+
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The messages from the first on."""
+
+
+class Queue(Log):
+    """A ``MessageQueue`` in files, with one folder per batch and partition."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
         super().__init__(spark, path, schema, partition_by=["partition_no"])
 

@@ -27,7 +27,7 @@ class ReplacedTable:
         """Write a new edition. A repeat of the last ``label`` is a retry and is skipped."""
         earlier = self._commits.names()
         if not earlier or label_of(earlier[-1]) != label:
-            self._commits.add_next(label or fresh_label(), self._writer(rows))
+            self._commits.add(self._commits.next_name(label or fresh_label()), self._writer(rows))
             self._commits.discard(earlier[: 1 - KEPT_EDITIONS])
 
     def read(self) -> DataFrame:

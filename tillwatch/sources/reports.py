@@ -1,32 +1,48 @@
-"""Running SQL reports and keeping their results."""
+"""Running SQL reports, and keeping their results and a record of each run."""
 
 import logging
 import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.workspace import written
+from tillwatch.runtime.workspace import saved_and_counted
+from tillwatch.schemas import DOUBLE, LONG, TEXT, record
+from tillwatch.sources.commits import fresh_label
+from tillwatch.sources.logs import Log
+
+REPORT_RUN = record(name=TEXT, elapsed_ms=DOUBLE, row_count=LONG, result_path=TEXT)
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ReportRun:
-    """A report's saved result, with its size and the time it took."""
+class ReportRun(NamedTuple):
+    """How long a report took, how many rows it gave and where they lie."""
 
     name: str
     elapsed_ms: float
     row_count: int
-    rows: DataFrame
-
-
-def run_report(spark: SparkSession, name: str, statement: str, folder: str) -> ReportRun:
-    """Run ``statement`` once and save its result as ``<folder>/<name>``."""
-    began = time.perf_counter()
-    size = Observation()
-    rows = written(spark.sql(statement).observe(size, F.count("*").alias("rows")), f"{folder}/{name}")
-    run = ReportRun(name, 1000 * (time.perf_counter() - began), size.get["rows"], rows)
-    logger.info("Report %s: %d rows in %.0f ms", run.name, run.row_count, run.elapsed_ms)
-    return run
+    result_path: str
+
+
+class ReportArchive:
+    """The saved results of reports under one path. ``runs`` is the log of their ``ReportRun``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self.runs = Log(spark, f"{path}/runs", REPORT_RUN)
+
+    def run(self, statements: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Run each named statement once, record the runs, and return the saved results by name."""
+        label, results, runs = fresh_label(), {}, []
+        for name, statement in statements.items():
+            path, began = f"{self._path}/results/{label}/{name}", time.perf_counter()
+            results[name], row_count = saved_and_counted(self._spark.sql(statement), path=path)
+            runs.append(ReportRun(name, 1000 * (time.perf_counter() - began), row_count, path))
+            logger.info("%s", runs[-1])
+        timings = self._spark.createDataFrame(pa.Table.from_pylist([run._asdict() for run in runs]), REPORT_RUN)
+        self.runs.append(timings.coalesce(1), label)
+        return results

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.risk import with_defaults
 from tillwatch.operators.validation import accepted, check_risk_updates, field_errors
-from tillwatch.operators.versions import latest_per_key
 from tillwatch.schemas import FIELD_ERROR, RISK_FLAG, RISK_UPDATE, record
+from tillwatch.skew.versions import latest_per_key
 from tillwatch.sources.commits import COMMIT
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
@@ -20,9 +20,8 @@ class RiskList:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._flags = KeyedTable(
-            spark, f"{path}/flags", RISK_UPDATE, ["country_code"], version=["changed_at", "update_id"], compact_after=None
-        )
+        keys, version = ["country_code"], ["changed_at", "update_id"]
+        self._flags = KeyedTable(spark, f"{path}/flags", RISK_UPDATE, keys, version=version, compact_after=None)
         self.rejected = Log(spark, f"{path}/rejected", record(RISK_UPDATE, FIELD_ERROR))
 
     def set_up(self, saved: DataFrame | None = None) -> bool:

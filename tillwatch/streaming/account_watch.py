@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import MICROS, MINUTE, micros_between, plus_seconds, utc_floor
 from tillwatch.operators.counters import COUNTER, classify_from_counters, counters_after, newest_counters
-from tillwatch.operators.hot_keys import settled
 from tillwatch.operators.pace import BURST, burst_pieces, merge_bursts
 from tillwatch.operators.risk import allowed_orders, with_risk_flag
 from tillwatch.operators.screening import Rules
 from tillwatch.schemas import APPROVED, LONG, RISK_COUNTRY, TEXT, TIME, record
+from tillwatch.skew.hot_keys import settled
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import ReplacedTable

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.messages import decode_orders, encode_orders
 from tillwatch.operators.validation import accepted, check_orders, field_errors
+from tillwatch.runtime.workspace import cached
 from tillwatch.schemas import FIELD_ERROR, ORDER_FIELDS, REQUEST, record
-from tillwatch.sources.logs import Log, Queue
-from tillwatch.sources.workspace import cached
+from tillwatch.sources.logs import Log, MessageQueue
 from tillwatch.streaming.stage import Stage
 
 HTTP_ACCEPTED = 202
@@ -17,7 +17,7 @@ HTTP_UNPROCESSABLE = 422
 class Gateway:
     """Publishes valid requests to ``queue`` under their request id and logs the errors of the others."""
 
-    def __init__(self, queue: Queue, rejects_path: str):
+    def __init__(self, queue: MessageQueue, rejects_path: str):
         self.queue = queue
         self.rejects = Log(queue.spark, rejects_path, record(REQUEST, FIELD_ERROR))
 

@@ -2,15 +2,10 @@
 
 from threading import Event, Thread
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.operators.audits import repeated_keys, snapshot_agreement
 from tillwatch.operators.screening import Rules
-from tillwatch.sources.logs import Queue
-from tillwatch.sources.order_store import OrderStore
-from tillwatch.sources.replaced_table import SnapshotStore
-from tillwatch.sources.risk_list import RiskList
+from tillwatch.sources.shop import Shop
 from tillwatch.streaming.drain import Drain
 from tillwatch.streaming.intake import Gateway, Intake
 from tillwatch.streaming.refresh import DEFAULT_REFRESH_SECONDS, Refresher
@@ -18,34 +13,6 @@ from tillwatch.streaming.stage import DEFAULT_WAIT_SECONDS
 from tillwatch.streaming.worker import FraudWorker
 
 
-class Shop:
-    """The queues and tables that one installation keeps under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.order_queue = Queue(spark, f"{root}/order_queue")
-        self.verdict_queue = Queue(spark, f"{root}/verdict_queue")
-        self.risk_list = RiskList(spark, f"{root}/risk_list")
-        self.store = OrderStore(spark, f"{root}/orders")
-        self.snapshots = SnapshotStore(spark, f"{root}/snapshots")
-
-    def set_up(self, saved_risk_list: DataFrame | None = None, stored: DataFrame | None = None) -> None:
-        """Create what is absent and seed the risk list. Safe to call at every start."""
-        self.store.set_up(stored)
-        self.risk_list.set_up(saved_risk_list)
-        self.risk_list.seed()
-
-    def verify(self) -> None:
-        """Raise unless order ids are unique and the snapshots add up to the order table."""
-        orders = self.store.orders()
-        if not repeated_keys(orders).isEmpty():
-            raise RuntimeError("The order table holds an order id more than once.")
-        agreement = snapshot_agreement(self.snapshots.read(), orders)
-        differing = agreement.where(~F.col("passed") & (F.col("snapshot_total") != F.col("table_total"))).collect()
-        if differing:
-            raise RuntimeError(f"The snapshots do not match the order table: {differing}")
-
-
 class OrderFlow:
     """Takes a stream of requests all the way to the dashboard.
 
@@ -53,11 +20,18 @@ class OrderFlow:
     same shop goes on where the last one stopped, however it stopped.
     """
 
-    def __init__(self, requests: DataFrame, shop: Shop, rules: Rules = Rules(), approved_only: bool = False):
-        root = shop.root
-        self.intake = Intake(requests, Gateway(shop.order_queue, f"{root}/intake/rejects"), f"{root}/intake/checkpoint")
-        self.worker = FraudWorker(shop.order_queue.stream(), shop.risk_list, shop.verdict_queue, f"{root}/worker", rules)
-        self.drain = Drain(shop.verdict_queue.stream(), shop.store, f"{root}/drain", approved_only)
+    def __init__(
+        self,
+        requests: DataFrame,
+        shop: Shop,
+        rules: Rules = Rules(),
+        approved_only: bool = False,
+        drain_batch_size: int | None = None,
+    ):
+        root, orders, verdicts = shop.root, shop.order_queue, shop.verdict_queue
+        self.intake = Intake(requests, Gateway(orders, f"{root}/intake/rejects"), f"{root}/intake/checkpoint")
+        self.worker = FraudWorker(orders.stream(), shop.risk_list, verdicts, f"{root}/worker", rules)
+        self.drain = Drain(verdicts.stream(drain_batch_size), shop.store, f"{root}/drain", approved_only)
         self.refresher = Refresher(shop.store.orders, shop.snapshots)
         self._stages = (self.intake, self.worker, self.drain)
         self._stopping = Event()
@@ -67,9 +41,24 @@ class OrderFlow:
         """Take the waiting requests through every stage, refresh the snapshots and return."""
         for stage in self._stages:
             stage.catch_up()
+        self.drain.store.compact_if_doubled()
         self.refresher.refresh()
 
-    def start(self, wait_seconds: float = DEFAULT_WAIT_SECONDS, refresh_seconds: float = DEFAULT_REFRESH_SECONDS) -> None:
+    def run_until(
+        self, done: Event, wait_seconds: float = DEFAULT_WAIT_SECONDS, refresh_seconds: float = DEFAULT_REFRESH_SECONDS
+    ) -> None:
+        """Run until ``done`` is set, then ``stop``. If a stage fails, halt the others and raise its error."""
+        try:
+            self.start(wait_seconds, refresh_seconds)
+            while not done.wait(1):
+                self.raise_if_failed()
+        finally:
+            self._halt()
+        self.catch_up()
+
+    def start(
+        self, wait_seconds: float = DEFAULT_WAIT_SECONDS, refresh_seconds: float = DEFAULT_REFRESH_SECONDS
+    ) -> None:
         """Run all stages side by side in the background."""
         for stage in self._stages:
             stage.start(wait_seconds)
@@ -84,10 +73,13 @@ class OrderFlow:
                 raise error
 
     def stop(self) -> None:
-        """Stop the stages from first to last, each writing what is pending, and refresh once more."""
+        """End the background run, take what is pending through every stage, and refresh once more."""
+        self._halt()
+        self.catch_up()
+
+    def _halt(self) -> None:
         self._stopping.set()
+        for stage in self._stages:
+            stage.halt()
         if self._refreshing is not None:
             self._refreshing.join()
-        for stage in self._stages:
-            stage.stop()
-        self.refresher.refresh()

@@ -1,16 +1,27 @@
 """The life cycle that all streaming stages share: start, catch up, stop and resume."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.runtime.workspace import temporary_steps
+from tillwatch.session import default_settings
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
-from tillwatch.sources.workspace import temporary_steps
 
 DEFAULT_WAIT_SECONDS = 3.0
 
+# Unless the session says otherwise, operator state lies on disk, where it may outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Stage(ABC):
     """A stream and what to do with each of its batches.
@@ -24,6 +35,7 @@ class Stage(ABC):
         self._stream = stream
         self._checkpoint = checkpoint
         self._output_mode = output_mode
+        self._in_batch = Lock()
         self.query: StreamingQuery | None = None
 
     @abstractmethod
@@ -32,28 +44,35 @@ class Stage(ABC):
 
     def start(self, wait_seconds: float = DEFAULT_WAIT_SECONDS) -> StreamingQuery:
         """Run in the background, taking a batch every ``wait_seconds``."""
-        self.query = self._writer().trigger(processingTime=f"{round(wait_seconds * 1000)} milliseconds").start()
+        self.query = self._run(processingTime=f"{round(wait_seconds * 1000)} milliseconds")
         return self.query
 
     def catch_up(self) -> None:
         """Work off everything that is waiting, then return."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._run(availableNow=True).awaitTermination()
 
-    def stop(self) -> None:
-        """End the background run and write what is still pending."""
+    def halt(self) -> None:
+        """End the background run. What is pending waits for the next one."""
         if self.query is not None:
             self.query.stop()
-            self.query = None
+            # Spark does not wait for a batch that is still being handled in Python.
+            with self._in_batch:
+                self.query = None
+
+    def stop(self) -> None:
+        """End the background run and write what is still pending."""
+        self.halt()
         self.catch_up()
 
-    def _writer(self) -> DataStreamWriter:
+    def _run(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._stream.writeStream.outputMode(self._output_mode).foreachBatch(self._process_labelled)
-        return writer.option("checkpointLocation", self._checkpoint)
+        with default_settings(self._stream.sparkSession, STATE_SETTINGS):
+            return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 
     def _process_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids restart with a new checkpoint; the query id, which is saved in it, tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_steps():
+        with self._in_batch, temporary_steps():
             self.process(batch, f"{query_id}-{batch_id:012d}")
 
 

@@ -8,11 +8,11 @@ from tillwatch.operators.counters import COUNTER, classify_from_counters, counte
 from tillwatch.operators.messages import decode_orders, encode_verdicts
 from tillwatch.operators.risk import with_risk_flag_as_of
 from tillwatch.operators.screening import Rules
+from tillwatch.runtime.workspace import written
 from tillwatch.schemas import LONG, ORDER, ORDER_FIELDS, TEXT, TIME, record
 from tillwatch.sources.keyed_table import KeyedTable
-from tillwatch.sources.logs import Log, Quarantine, Queue
+from tillwatch.sources.logs import Log, MessageQueue, Quarantine
 from tillwatch.sources.risk_list import RiskList
-from tillwatch.sources.workspace import written
 from tillwatch.streaming.stage import Stage
 
 STAGE_NAME = "screen"
@@ -24,10 +24,16 @@ class FraudWorker(Stage):
 
     The list is read anew for every batch, so edits need no restart. Counters live in a keyed table
     rather than in per-key operator state, because that lets many tasks share one busy account.
+    Without a ``verdicts`` queue, the outcome is only kept in the ``decisions`` log.
     """
 
     def __init__(
-        self, messages: DataFrame, risk_list: RiskList, verdicts: Queue | None, path: str, rules: Rules = Rules()
+        self,
+        messages: DataFrame,
+        risk_list: RiskList,
+        verdicts: MessageQueue | None,
+        path: str,
+        rules: Rules = Rules(),
     ):
         super().__init__(messages, f"{path}/checkpoint")
         spark = messages.sparkSession
