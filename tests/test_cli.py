@@ -57,3 +57,8 @@ def test_operating_a_shop(spark, tmp_path, capsys):
     assert all(text in verdicts for text in ("before is APPROVED", "fourth is BLOCKED", "after is BLOCKED"))
     assert "Old stock" in printed("snapshot", "analytics_by_product")
     assert "Old stock" in printed("order", "taken over")
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in documented] == []
