@@ -48,10 +48,12 @@ def test_a_stretch_is_summed_up_by_one_window_length_of_routes():
     assert routes[OPENED].to_pylist() == [99_990, 99_992, 99_994, 99_996, 99_998, 99_990]
 
 
-TRAFFIC = {
+TRAFFIC_IN_ORDER = {
     "steady": lambda rng, turn: 7 * turn + rng.randrange(7),
     "many slices in one window": lambda rng, turn: turn // 4,
     "one instant": lambda rng, turn: 0,
+}
+TRAFFIC = TRAFFIC_IN_ORDER | {
     "late rows": lambda rng, turn: 3 * turn - rng.choice([0, 0, 0, 59, 60, 400]),
     "a row from the future": lambda rng, turn: 3 * turn + (900 if turn % 200 == 50 else 0),
     "backwards": lambda rng, turn: -turn,
@@ -65,10 +67,11 @@ def test_sliced_groups_get_the_windows_of_whole_ones(spark, monkeypatch, fan_in)
         monkeypatch.setattr(anchored_windows, "FAN_IN", fan_in)
         monkeypatch.setattr(anchored_windows, "ROUTES_PER_TASK", 0)
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda traffic: check_sliced_windows(spark, traffic), TRAFFIC))
+        cases = [(traffic, False) for traffic in TRAFFIC] + [(traffic, True) for traffic in TRAFFIC_IN_ORDER]
+        list(pool.map(lambda case: check_sliced_windows(spark, *case), cases))
 
 
-def check_sliced_windows(spark, traffic):
+def check_sliced_windows(spark, traffic, in_order):
     rng = random.Random(traffic)
     keys = ["hot"] * 6 + ["warm", "warm", None]
     rows = [
@@ -80,7 +83,8 @@ def check_sliced_windows(spark, traffic):
     groups = OrderedGroups.of(events, ["key"], ["turn"])
     assert groups.hot is not None
 
-    placed = with_anchored_windows(groups, "time", 60, F.col("weight")).select("turn", "opened_at", "place")
+    rule = WindowRule("time", 60, F.col("weight"), in_order)
+    placed = with_anchored_windows(groups, rule).select("turn", "opened_at", "place")
     expected = row_by_row([row[1:] for row in rows], 60)
     assert_same_rows(placed, [(turn, at(opened), place) for turn, (opened, place) in enumerate(expected)])
 
@@ -89,7 +93,7 @@ def check_sliced_windows(spark, traffic):
 def test_a_negative_weight_counts_only_in_its_own_window(spark):
     rows = [(None, 7 * turn, 1 if turn else -500) for turn in range(100)]
     events = frame(spark, [(at(time), weight) for _, time, weight in rows], "time timestamp, weight long")
-    placed = with_anchored_windows(OrderedGroups.of(events, [], ["time"]), "time", 60, F.col("weight"))
+    placed = with_anchored_windows(OrderedGroups.of(events, [], ["time"]), WindowRule("time", 60, F.col("weight")))
     expected = [(at(opened), place) for opened, place in row_by_row(rows, 60)]
     assert_same_rows(placed.select("opened_at", "place"), expected)
 
@@ -106,7 +110,6 @@ def test_rules_share_one_shuffle_and_skip_rows_without_a_time(spark, route):
     )
 
 
-def test_a_window_needs_a_length(spark):
-    groups = OrderedGroups.of(frame(spark, [("a", at(0))], "key string, time timestamp"), ["key"], ["time"])
+def test_a_window_needs_a_length():
     with pytest.raises(ValueError):
-        with_anchored_windows(groups, "time", 0)
+        WindowRule("time", 0)

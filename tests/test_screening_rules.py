@@ -3,13 +3,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, at, event, frame
 from tests.compare import assert_same_rows
-from tests.routes import either_route
+from tests.routes import either_route, sliced
 from tillwatch.operators.counters import COUNTER, from_saved_form, to_saved_form
 from tillwatch.operators.flag_reversals import flag_reversal_effects
-from tillwatch.operators.pace import with_pace
+from tillwatch.operators.pace import paced_accounts, with_pace
 from tillwatch.operators.risk import evasions, with_risk_flag
 from tillwatch.operators.screening import Rules, classify, classify_by_calendar_minute
 from tillwatch.schemas import HIGH_VELOCITY, OK, ORDER_EVENT, RISK_COUNTRY, RISK_FLAG, SAVED_COUNTER, SUSPICIOUS_PRICE
+from tillwatch.skew.ordered_groups import SLICE
 
 pytestmark = pytest.mark.side_by_side
 
@@ -77,6 +78,14 @@ def test_pace_counts_ties_but_not_orders_a_full_minute_old(spark, route):
     assert [row.pace for row in paced.orderBy("seq").collect()] == [0, 1, 2, 1, 2, 0]
 
 
+@sliced
+def test_the_markers_of_a_burst_get_slices_of_their_own(spark):
+    accounts = paced_accounts(frame(spark, placed_at(*[0] * 640), ORDER_EVENT))
+    last_slice_with_orders, highest_pace = accounts.rows.agg(F.max(SLICE), F.max("pace")).first()
+    assert highest_pace == 639
+    assert last_slice_with_orders == pytest.approx(accounts.slices / 2, abs=2)
+
+
 def test_evasion_reaches_exactly_ten_minutes_past_the_last_risky_try(spark):
     events = [event(0, 0), event(1, 0, country="PA"), event(2, 0), event(3, 600), event(4, 600.000001)]
     found = evasions(flagged(spark, events)).select("seq", "risky_seq", "gap_micros")

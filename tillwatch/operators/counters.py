@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS
 from tillwatch.operators.screening import Rules, unless_risky, with_verdict
 from tillwatch.schemas import HIGH_VELOCITY, LONG, RISK_COUNTRY, TEXT, TIME, record
-from tillwatch.skew.anchored_windows import with_anchored_windows
+from tillwatch.skew.anchored_windows import WindowRule, with_anchored_windows
 from tillwatch.skew.hot_keys import settled
 from tillwatch.skew.ordered_groups import OrderedGroups
 from tillwatch.skew.versions import latest_per_key
@@ -34,7 +34,7 @@ def classify_from_counters(
     open_windows = counters.select("user_id", F.col("opened_at").alias("open_since"), "window_count")
     accounts = accounts.including(open_windows if accounts.hot is None else settled(open_windows))
     counted_at, places = F.coalesce("open_since", unless_risky(time)), F.coalesce("window_count", F.lit(1))
-    placed = with_anchored_windows(accounts, counted_at, rules.window_seconds, places)
+    placed = with_anchored_windows(accounts, WindowRule(counted_at, rules.window_seconds, places))
     return with_verdict(placed.where(F.col("open_since").isNull()).drop("open_since", "window_count"), rules)
 
 

@@ -17,7 +17,7 @@ from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import LONG, RISK_FLAG, TEXT, record
 from tillwatch.skew.anchored_windows import ROUTE, windows_at_starts
 from tillwatch.skew.ordered_groups import SLICE, OrderedGroups
-from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT, WEIGHT_BEFORE
+from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT
 
 CHANGES = record(newly_blocked=LONG, newly_approved=LONG, changed_elsewhere=LONG)
 
@@ -51,12 +51,8 @@ def _open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
     scenarios = places.select(*_SLICE_KEYS).distinct().join(places.drop(SLICE).distinct(), "user_id")
     orders = accounts.hot.select(*_SLICE_KEYS, "country_code", "is_risk", F.unix_micros("ordered_at").alias(AT))
     slices = orders.groupBy(*_SLICE_KEYS).cogroup(scenarios.groupBy(*_SLICE_KEYS))
-    schema = record(places.select(*_SLICE_KEYS).schema, ROUTE, country_code=TEXT, **{WEIGHT: LONG})
-    routes = saved(slices.applyInArrow(lambda rows, codes: scenario_routes(rows, codes, _SLICE_KEYS, length), schema))
-
-    by_scenario = accounts.grouped_by("user_id", "country_code")
-    weights = routes.select(*_SLICE_KEYS, "country_code", WEIGHT).distinct()
-    starts = weights.withColumn(WEIGHT_BEFORE, F.sum(WEIGHT).over(by_scenario.earlier_slices()))
-    return windows_at_starts(by_scenario, starts, routes, length).select(
+    schema = record(places.select(*_SLICE_KEYS).schema, ROUTE, country_code=TEXT)
+    routes = slices.applyInArrow(lambda rows, codes: scenario_routes(rows, codes, _SLICE_KEYS, length), schema)
+    return windows_at_starts(accounts.grouped_by("user_id", "country_code"), routes).select(
         *_SLICE_KEYS, "country_code", F.coalesce(OPENED, F.lit(LONG_AGO)).alias(AT), F.zeroifnull(USED).alias(WEIGHT)
     )

@@ -1,22 +1,24 @@
 """How fast accounts order: trailing counts, bursts and per-account profiles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total_where
 from tillwatch.functions.times import MICROS, MINUTE, micros_between, utc_floor
 from tillwatch.operators.screening import PLACING_ORDER, Rules, classify_accounts
 from tillwatch.schemas import DOUBLE, HIGH_VELOCITY, LONG, OK, RISK_COUNTRY, TEXT, TIME, record
+from tillwatch.skew.hot_keys import HotKeys
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 BURST = record(user_id=TEXT, started_at=TIME, ended_at=TIME, total_orders=LONG, total_amount=DOUBLE)
 
 _MICROS = "_micros"
+_STEP = "_step"
 
 
 def with_pace(orders: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Add ``pace``: how many of the account's preceding orders lie less than ``seconds`` before each."""
-    return paced_accounts(orders, seconds).frame().drop(_MICROS)
+    return paced_accounts(orders, seconds).frame().drop(_MICROS, _STEP)
 
 
 def paced_accounts(orders: DataFrame, seconds: int = MINUTE) -> OrderedGroups:
@@ -26,15 +28,21 @@ def paced_accounts(orders: DataFrame, seconds: int = MINUTE) -> OrderedGroups:
     which are linear where a sliding frame would be quadratic. An order of a sliced account may run out
     in a later slice, so it is followed by a marker row at that moment.
     """
-    accounts = OrderedGroups.of(orders.withColumn(_MICROS, F.unix_micros("ordered_at")), ["user_id"], [_MICROS, "seq"])
-    timeline, span = accounts, seconds * MICROS
-    if accounts.hot is not None:
-        timeline = accounts.including(accounts.hot.select("user_id", (F.col(_MICROS) + span).alias(_MICROS)))
-    is_order = F.col("seq").isNotNull()
-    counted = timeline.with_earlier(pace=Earlier.sum(F.when(is_order, 1).otherwise(-1))).rows.where(is_order)
+    busy, span = HotKeys(orders, ["user_id"]), seconds * MICROS
+    marked = _with_markers(orders, busy.is_hot(), span)
+    timeline = OrderedGroups.of(marked, ["user_id"], [_MICROS, _STEP, "seq"], busy)
+    accounts = timeline.with_earlier(pace=Earlier.sum(_STEP)).where(F.col(_STEP) == 1)
     older = accounts.in_slice().orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -span)
-    run_out = F.when(accounts.is_hot, 0).otherwise(F.count("*").over(older))
-    return accounts.with_rows(counted.withColumn("pace", F.col("pace") - run_out))
+    run_out = F.when(busy.is_hot(), 0).otherwise(F.count("*").over(older))
+    return accounts.with_rows(accounts.rows.withColumn("pace", F.col("pace") - run_out))
+
+
+def _with_markers(orders: DataFrame, needs_marker: Column, span: int) -> DataFrame:
+    """Each order as a step of 1, and where needed a bare step of -1 when it runs out."""
+    is_order = F.col(_STEP) == 1
+    steps = orders.withColumn(_STEP, F.explode(F.when(needs_marker, F.lit([1, -1])).otherwise(F.lit([1]))))
+    details = {name: F.when(is_order, F.col(name)) for name in orders.columns if name not in ("user_id", "seq")}
+    return steps.withColumns(details | {_MICROS: F.unix_micros("ordered_at") + F.when(is_order, 0).otherwise(span)})
 
 
 def burst_pieces(orders: DataFrame, gap_seconds: int = MINUTE) -> DataFrame:

@@ -15,15 +15,14 @@ BASELINE = None
 
 
 def scenario_routes(orders: pa.Table, scenarios: pa.Table, keys: Sequence[str], length: int) -> pa.Table:
-    """The routes across one slice in each scenario, with the ``WEIGHT`` of the slice's allowed orders."""
+    """The routes across one slice in each scenario."""
     orders = orders.sort_by(AT)
     at, is_risk = orders[AT].to_numpy(), orders["is_risk"].to_numpy()
     tables = []
     for scenario in [BASELINE, *scenarios["country_code"].to_pylist()]:
         allowed = is_risk == _belongs_to(orders["country_code"], scenario)
         routes = routes_of(orders.select(keys), np.where(allowed, at, LONG_AGO), allowed.astype(np.int64), length)
-        routes = routes.append_column("country_code", pa.repeat(pa.scalar(scenario, pa.string()), len(routes)))
-        tables.append(routes.append_column(WEIGHT, pa.repeat(int(allowed.sum()), len(routes))))
+        tables.append(routes.append_column("country_code", pa.repeat(pa.scalar(scenario, pa.string()), len(routes))))
     return pa.concat_tables(tables)
 
 

@@ -19,7 +19,7 @@ from tillwatch.skew.versions import earliest_per_key, latest_per_key
 def limit_sweep(allowed: DataFrame, window_lengths: Sequence[int], order_limits: Sequence[int]) -> DataFrame:
     """What each pair of window length and limit would approve and block, from one pass over the orders."""
     accounts = OrderedGroups.of(allowed.select("user_id", "amount", *PLACING_ORDER), ["user_id"], PLACING_ORDER)
-    rules = {f"_{seconds}": WindowRule("ordered_at", seconds) for seconds in window_lengths}
+    rules = {f"_{seconds}": WindowRule("ordered_at", seconds, in_order=True) for seconds in window_lengths}
     per_account, outcomes = [F.count("*").alias("orders")], []
     for choice, (seconds, limit) in enumerate(product(window_lengths, order_limits)):
         over = F.col(f"place_{seconds}") > limit
@@ -46,8 +46,8 @@ def compare_limit_readings(allowed: DataFrame, rules: Rules = Rules()) -> DataFr
     """
     accounts = paced_accounts(allowed.select("user_id", "amount", *PLACING_ORDER), rules.window_seconds)
     readings = {
-        "_in_window": WindowRule("ordered_at", rules.window_seconds),
-        "_in_minute": WindowRule(utc_floor("ordered_at", MINUTE), MINUTE),
+        "_in_window": WindowRule("ordered_at", rules.window_seconds, in_order=True),
+        "_in_minute": WindowRule(utc_floor("ordered_at", MINUTE), MINUTE, in_order=True),
     }
     return (
         with_windows_by_rule(accounts, readings)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import total_where
 from tillwatch.functions.times import MINUTE, utc_floor
 from tillwatch.schemas import APPROVED, BLOCKED, HIGH_VELOCITY, OK, RISK_COUNTRY, SUSPICIOUS_PRICE
-from tillwatch.skew.anchored_windows import with_anchored_windows
+from tillwatch.skew.anchored_windows import WindowRule, with_anchored_windows
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 from tillwatch.skew.versions import latest_per_key
 
@@ -53,7 +53,8 @@ def classify(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def classify_accounts(accounts: OrderedGroups, rules: Rules = Rules()) -> DataFrame:
     """``classify`` for orders that are grouped by account already, in the order of placing."""
-    return with_verdict(with_anchored_windows(accounts, unless_risky("ordered_at"), rules.window_seconds), rules)
+    window = WindowRule(unless_risky("ordered_at"), rules.window_seconds, in_order=True)
+    return with_verdict(with_anchored_windows(accounts, window), rules)
 
 
 def final_verdicts(flagged: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -75,7 +76,7 @@ def purchase_windows(allowed: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per account and window, with what the window let through and what it blocked."""
     orders = allowed.select("user_id", "amount", *PLACING_ORDER)
     accounts = OrderedGroups.of(orders, ["user_id"], PLACING_ORDER)
-    placed = with_anchored_windows(accounts, "ordered_at", rules.window_seconds)
+    placed = with_anchored_windows(accounts, WindowRule("ordered_at", rules.window_seconds, in_order=True))
     blocked = F.col("place") > rules.order_limit
     windows = placed.groupBy("user_id", "opened_at").agg(
         F.max(F.when(F.col("place") == 1, F.col("seq"))).alias("opening_seq"),

@@ -21,15 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
-from tillwatch.runtime.workspace import saved
-from tillwatch.schemas import LONG, record
+from tillwatch.runtime.workspace import saved, saved_and_counted
+from tillwatch.schemas import LONG, TEXT, record
 from tillwatch.skew import window_kernels
 from tillwatch.skew.ordered_groups import SLICE, Earlier, OrderedGroups
 from tillwatch.skew.window_kernels import (
     AT,
     CLOCK,
+    LENGTH,
     LONG_AGO,
     OPENED,
+    RULE,
     USED,
     WEIGHT,
     WEIGHT_BEFORE,
@@ -41,7 +43,7 @@ from tillwatch.skew.window_kernels import (
 
 FAN_IN = 8
 ROUTES_PER_TASK = 1_000_000
-ROUTE = record(**dict.fromkeys((AT, OPENED, WEIGHT_BEFORE), LONG))
+ROUTE = record(**dict.fromkeys((AT, OPENED, WEIGHT_BEFORE, WEIGHT, LENGTH), LONG))
 
 # The kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(window_kernels)
@@ -49,11 +51,16 @@ cloudpickle.register_pickle_by_value(window_kernels)
 
 @dataclass(frozen=True)
 class WindowRule:
-    """Windows of ``seconds`` by ``time``, in which a row takes ``weight`` places, or none without a time."""
+    """Windows of ``seconds`` by ``time``, in which a row takes ``weight`` places, or none without a time.
+
+    A row that is stamped before the current opening joins the current window. Set ``in_order`` if the
+    times never fall along the groups' order, which spares hot groups a pass.
+    """
 
     time: Column | str
     seconds: float
     weight: Column | int = 1
+    in_order: bool = False
 
     def __post_init__(self):
         if self.length <= 0:
@@ -64,91 +71,87 @@ class WindowRule:
         """The window length in microseconds."""
         return round(self.seconds * MICROS)
 
-    def inputs(self, suffix: str = "") -> dict[str, Column]:
-        """The time and weight of a row, as the kernels take them."""
-        return {
-            AT + suffix: F.coalesce(F.unix_micros(self.time), F.lit(LONG_AGO)),
-            WEIGHT + suffix: F.when(F.isnull(self.time), 0).otherwise(self.weight).cast("long"),
-        }
-
 
-def with_anchored_windows(
-    groups: OrderedGroups, time: Column | str, seconds: float, weight: Column | int = 1
-) -> DataFrame:
+def with_anchored_windows(groups: OrderedGroups, rule: WindowRule) -> DataFrame:
     """Add ``opened_at``, the start of each row's window, and ``place``, which counts from 1 within it.
 
-    The groups' order need not be that of ``time``: a row stamped before the current opening joins the
-    current window. A row whose ``time`` is null enters no window and gets nulls.
+    A row without a time enters no window and gets nulls.
     """
-    return with_windows_by_rule(groups, {"": WindowRule(time, seconds, weight)})
+    return with_windows_by_rule(groups, {"": rule})
 
 
 def with_windows_by_rule(groups: OrderedGroups, rules: Mapping[str, WindowRule]) -> DataFrame:
     """Like ``with_anchored_windows`` for several rules in one scan. A rule's key ends its column names."""
+    open_windows = None if groups.hot is None else _open_windows(groups, rules)
+    windows, results = {}, {}
     for suffix, rule in rules.items():
-        names = {OPENED: OPENED + suffix, USED: USED + suffix}
-        groups = groups.with_slice_values(_open_windows(groups, rule), names)
-    slice_keys = [SLICE, *groups.keys]
-    rows = groups.rows.repartition(SLICE).sortWithinPartitions(*slice_keys, *groups.order)
-
-    inputs, windows, results = {}, {}, {}
-    for suffix, rule in rules.items():
-        inputs |= rule.inputs(suffix)
+        of_rule = None if open_windows is None else open_windows.where(F.col(RULE) == suffix)
+        groups = groups.with_slice_values(of_rule, {OPENED: OPENED + suffix, USED: USED + suffix})
         windows[OPENED + suffix] = F.coalesce(OPENED + suffix, F.lit(LONG_AGO))
         windows[USED + suffix] = F.zeroifnull(USED + suffix).cast("long")
         results[f"opened_at{suffix}"] = F.when(F.isnotnull(rule.time), F.timestamp_micros(OPENED + suffix))
         results[f"place{suffix}"] = F.when(F.isnotnull(rule.time), F.col(USED + suffix))
-    lengths = {suffix: rule.length for suffix, rule in rules.items()}
+    slice_keys, lengths = [SLICE, *groups.keys], _lengths(rules)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffix, length in lengths.items():
             batches = place_rows(batches, slice_keys, length, suffix)
         return batches
 
-    rows = rows.withColumns(windows)
-    placed = rows.withColumns(inputs).mapInArrow(scan, rows.schema)
+    rows = groups.rows.repartition(SLICE).sortWithinPartitions(*slice_keys, *groups.order).withColumns(windows)
+    placed = rows.withColumns(_kernel_inputs(rules)).mapInArrow(scan, rows.schema)
     return groups.with_rows(placed.withColumns(results).drop(*windows)).frame()
 
 
-def _open_windows(groups: OrderedGroups, rule: WindowRule) -> DataFrame | None:
-    """The window that is open at the start of each slice of a hot group. None without hot groups."""
-    if groups.hot is None:
-        return None
-    at, weight = rule.inputs().values()
-    starts = groups.before_each_slice(**{WEIGHT_BEFORE: Earlier.sum(weight), CLOCK: Earlier.max(at)})
-    keys, order, length = [SLICE, *groups.keys], list(groups.order), rule.length
-    clock = F.coalesce(CLOCK, F.lit(LONG_AGO)).alias(CLOCK)
-    hot = groups.with_rows(groups.hot).with_slice_values(starts, {CLOCK: CLOCK}).rows
-    slices = hot.select(*keys, *order, at.alias(AT), weight.alias(WEIGHT), clock).groupBy(*keys)
-    schema = record(hot.select(*keys).schema, ROUTE)
-    routes = slices.applyInArrow(lambda rows: slice_routes(rows, keys, order, length), schema)
-    return windows_at_starts(groups, starts, saved(routes), length)
-
-
-def windows_at_starts(groups: OrderedGroups, starts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
-    """Follow saved ``routes`` from slice to slice, to find the window that is open at the start of each.
-
-    ``starts`` has one row per slice, with the ``WEIGHT_BEFORE`` it, and gains ``OPENED`` and ``USED``.
-    """
-    taken = _taken_routes(routes, groups.keys, groups.slices, length)
-    slices = groups.with_rows(starts).with_slice_values(taken, {OPENED: OPENED, WEIGHT_BEFORE: "_within"}).rows
-    last_window = F.struct(OPENED, (F.zeroifnull(WEIGHT_BEFORE) + F.col("_within")).alias("before"))
+def windows_at_starts(groups: OrderedGroups, routes: DataFrame) -> DataFrame:
+    """Follow ``routes`` from slice to slice: one row for each, with the ``OPENED`` and ``USED`` at its start."""
+    routes, count = saved_and_counted(routes)
+    taken = _taken_routes(routes.where(F.col(AT) > LONG_AGO), count, groups.keys, groups.slices)
+    weights = routes.select(SLICE, *groups.keys, WEIGHT).distinct()
+    slices = groups.with_rows(weights).with_slice_values(taken, {OPENED: OPENED, WEIGHT_BEFORE: "_within"}).rows
+    slices = slices.withColumn(WEIGHT_BEFORE, F.zeroifnull(F.sum(WEIGHT).over(groups.earlier_slices())))
+    last_window = F.struct(OPENED, (F.col(WEIGHT_BEFORE) + F.col("_within")).alias("before"))
     left_open = F.max(last_window).over(groups.earlier_slices())
     return saved(slices.withColumns({OPENED: left_open[OPENED], USED: F.col(WEIGHT_BEFORE) - left_open["before"]}))
 
 
-def _taken_routes(routes: DataFrame, keys: Sequence[str], slices: int, length: int) -> DataFrame:
-    """Of the routes across each slice, the one that the group's windows really take, if any."""
-    if slices <= FAN_IN or routes.count() <= ROUTES_PER_TASK:
-        candidates = routes.withColumn("_branch", F.struct(F.lit(0), *keys))
+def _lengths(rules: Mapping[str, WindowRule]) -> dict[str, int]:
+    return {suffix: rule.length for suffix, rule in rules.items()}
+
+
+def _kernel_inputs(rules: Mapping[str, WindowRule]) -> dict[str, Column]:
+    """The time and weight of a row under each rule."""
+    inputs = {}
+    for suffix, rule in rules.items():
+        inputs[AT + suffix] = F.coalesce(F.unix_micros(rule.time), F.lit(LONG_AGO))
+        inputs[WEIGHT + suffix] = F.when(F.isnull(rule.time), 0).otherwise(rule.weight).cast("long")
+    return inputs
+
+
+def _open_windows(groups: OrderedGroups, rules: Mapping[str, WindowRule]) -> DataFrame:
+    """Per slice of the hot groups and ``RULE``: the window that is open at its start."""
+    inputs, hot = _kernel_inputs(rules), groups.with_rows(groups.hot)
+    clocks = {CLOCK + suffix: Earlier.max(inputs[AT + suffix]) for suffix, rule in rules.items() if not rule.in_order}
+    if clocks:
+        hot = hot.with_slice_values(groups.before_each_slice(**clocks), {name: name for name in clocks})
+    keys, order, lengths = [SLICE, *groups.keys], list(groups.order), _lengths(rules)
+    rows = hot.rows.withColumns(inputs).select(*keys, *order, *inputs, *clocks)
+    schema = record(rows.select(*keys).schema, ROUTE, **{RULE: TEXT})
+    routes = rows.groupBy(*keys).applyInArrow(lambda part: slice_routes(part, keys, order, lengths), schema)
+    return windows_at_starts(groups.grouped_by(*groups.keys, RULE), routes)
+
+
+def _taken_routes(routes: DataFrame, count: int, keys: Sequence[str], slices: int) -> DataFrame:
+    """Of the ``count`` routes across the slices, those that the groups' windows really take."""
+    if slices <= FAN_IN or count <= ROUTES_PER_TASK:
+        candidates = routes.withColumn("_branch", F.struct(*keys))
     else:
         parent = F.floor(F.col(SLICE) / FAN_IN).alias(SLICE)
         by_parent = routes.withColumn(SLICE, parent).groupBy(SLICE, *keys)
-        coarse = saved(by_parent.applyInArrow(lambda part: shorten_routes(part, length), routes.schema))
-        entries = _taken_routes(coarse, keys, math.ceil(slices / FAN_IN), length).select(
+        coarse, coarse_count = saved_and_counted(by_parent.applyInArrow(shorten_routes, routes.schema))
+        entries = _taken_routes(coarse, coarse_count, keys, math.ceil(slices / FAN_IN)).select(
             F.struct(SLICE, *keys).alias("_branch"), F.col(AT).alias("_entry")
         )
         entered = routes.withColumn("_branch", F.struct(parent, *keys)).join(entries, "_branch")
         candidates = entered.where(F.col(AT) >= F.col("_entry")).drop("_entry")
-    by_branch = candidates.groupBy("_branch")
-    return by_branch.applyInArrow(lambda part: follow_routes(part, length), candidates.schema).drop("_branch")
+    return candidates.groupBy("_branch").applyInArrow(follow_routes, candidates.schema).drop("_branch")

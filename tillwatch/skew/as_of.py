@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import MICROS
 from tillwatch.skew.hot_keys import settled
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 # A history of up to this many entries is broadcast, so that the rows need no shuffle.
 SHORT_HISTORY = 2_000
 
+_PERIODS = 64
 _OUTSET = -(2**63)
 _FOREVER = 2**63 - 1
 
@@ -26,17 +28,26 @@ def join_as_of(
     values = [*ties, *(name for name in history.columns if name not in (key, since, *ties))]
     start = F.coalesce(F.unix_micros(since), F.lit(_OUTSET))
     entries = history.select(key, F.struct(start.alias("_start"), *values).alias("_entry"))
-    is_short = history.count() <= SHORT_HISTORY
-    matched = (_by_spans if is_short else _by_merging)(rows, entries, key, at)
+    size, *extent = history.agg(F.count("*"), F.min(F.unix_micros(since)), F.max(F.unix_micros(since))).first()
+    if size <= SHORT_HISTORY:
+        matched = _by_spans(rows, entries, key, at, *(instant or 0 for instant in extent))
+    else:
+        matched = _by_merging(rows, entries, key, at)
     return matched.select(*rows.columns, *(F.col("_entry")[name].alias(name) for name in values))
 
 
-def _by_spans(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:
-    end = F.lead("_entry._start", default=_FOREVER).over(Window.partitionBy(key).orderBy("_entry"))
+def _by_spans(rows: DataFrame, entries: DataFrame, key: str, at: str, first: int, last: int) -> DataFrame:
+    """A range join. Periods from the ``first`` to the ``last`` change are in its key, so a row meets few spans."""
+
+    def period(instant: Column | str) -> Column:
+        return F.width_bucket(instant, F.lit(first), F.lit(last + MICROS), _PERIODS)
+
+    start, time = F.col("_entry._start"), F.unix_micros(at)
+    end = F.lead(start, default=_FOREVER).over(Window.partitionBy(key).orderBy("_entry"))
     spans = entries.select(F.col(key).alias("_key"), "_entry", end.alias("_end"))
-    time = F.unix_micros(at)
-    in_force = (F.col(key) == F.col("_key")) & (time >= F.col("_entry._start")) & (time < F.col("_end"))
-    return rows.join(F.broadcast(spans), in_force, "left")
+    spans = spans.withColumn("_period", F.explode(F.sequence(period(start), period("_end"))))
+    nearby = (F.col(key) == F.col("_key")) & (period(time) == F.col("_period"))
+    return rows.join(F.broadcast(spans), nearby & (time >= start) & (time < F.col("_end")), "left")
 
 
 def _by_merging(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:

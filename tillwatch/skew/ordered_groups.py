@@ -80,9 +80,11 @@ class OrderedGroups:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: HotKeys | None = None
+    ) -> OrderedGroups:
         """Find the hot groups and slice them. ``rows`` is read again for that; see ``hot_keys.settled``."""
-        hot_keys = HotKeys(rows, keys)
+        hot_keys = hot_keys or HotKeys(rows, keys)
         if not hot_keys.sizes:
             return cls(rows.withColumn(SLICE, hot_keys.key_hash), keys, order, hot_keys)
         group, is_hot, size = hot_keys.key_hash, hot_keys.is_hot(), sum(hot_keys.sizes.values())
@@ -111,12 +113,17 @@ class OrderedGroups:
         rows = self.rows.unionByName(_with_slice(extra, self.hot_keys, self.cuts), allowMissingColumns=True)
         return replace(self, rows=rows, hot=None if self.hot is None else rows.where(self.is_hot))
 
+    def where(self, condition: Column) -> OrderedGroups:
+        """The same slices with only the rows that meet ``condition``."""
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, rows=self.rows.where(condition), hot=hot)
+
     def grouped_by(self, *keys: str) -> OrderedGroups:
         """The same slices with other groups. ``keys`` must include those that the rows were sliced by."""
         return replace(self, keys=keys)
 
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
-        """Go on with ``rows``, which are ``self.rows`` after a filter or with further columns."""
+        """Go on with ``rows``, which have their slices, such as ``self.rows`` with further columns."""
         return replace(self, rows=rows)
 
     def in_slice(self) -> WindowSpec:
@@ -172,7 +179,7 @@ def _with_slice(rows: DataFrame, hot_keys: HotKeys, cuts: _Cuts | None) -> DataF
     if cuts is None:
         return rows.withColumn(SLICE, hot_keys.key_hash)
     slice_of_row = F.when(hot_keys.is_hot(), F.col(SLICE)).otherwise(hot_keys.key_hash)
-    return cuts.count_passed(rows, SLICE).withColumn(SLICE, computed_once(slice_of_row))
+    return cuts.count_passed(rows, SLICE, hot_keys.is_hot()).withColumn(SLICE, computed_once(slice_of_row))
 
 
 class _Cuts:
@@ -181,7 +188,7 @@ class _Cuts:
     def __init__(self, rows: DataFrame, position: Column, size: float):
         slices = min(max(_SLICES_PER_TASK * shuffle_tasks(rows), size / _SLICE_ROWS), _MAX_SLICES)
         wanted = math.ceil(min(size, slices * _SAMPLES_PER_SLICE))
-        sample = rows.sample(min(1.0, wanted / size), seed=0).select(position.alias("position")).limit(2 * wanted)
+        sample = rows.sample(min(1.0, wanted / size), seed=0).select(position.alias("position")).limit(4 * wanted)
         step = math.ceil(wanted / slices)
         evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
         cuts = sample.agg(evenly_spaced.alias("cuts"))
@@ -191,12 +198,12 @@ class _Cuts:
         self.count = len(self._values)
         self.have_ties = any(left == right for left, right in pairwise(self._values))
 
-    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add ``name``: how many cuts lie at or before each row.
+    def count_passed(self, rows: DataFrame, name: str, among: Column) -> DataFrame:
+        """Add ``name``: how many cuts lie at or before each row that meets ``among``.
 
         This is a binary search with one projection for each bit of the count, which Spark compiles.
         """
-        rows = rows.withColumns({_POSITION: self._position, name: F.lit(0)})
+        rows = rows.withColumns({_POSITION: F.when(among, self._position), name: F.lit(0)})
         for bit in reversed(range(self.count.bit_length())):
             midpoints = F.from_json(F.lit(json.dumps(self._values[2**bit - 1 :: 2 * 2**bit])), self._type, _EXACT_TIMES)
             is_past = F.when(F.get(midpoints, F.col(name)) <= F.col(_POSITION), 1).otherwise(0)

@@ -1,6 +1,6 @@
 """The array arithmetic behind ``anchored_windows``. It runs inside tasks; times are microseconds."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,8 @@ OPENED = "_opened"
 USED = "_used"
 WEIGHT_BEFORE = "_weight_before"
 CLOCK = "_clock"
+LENGTH = "_length"
+RULE = "_rule"
 
 # A time so early that a window opened then is over for every real row.
 LONG_AGO = -(2**62)
@@ -80,50 +82,58 @@ def _opening_rows(at: np.ndarray, new_group: np.ndarray, length: int) -> np.ndar
     return np.maximum.accumulate(np.where(opens[:-1], np.arange(len(at)), 0))
 
 
-def slice_routes(rows: pa.Table, keys: Sequence[str], order: Sequence[str], length: int) -> pa.Table:
-    """The routes across one slice, whose rows have the ``CLOCK`` that the slices before it have reached."""
+def slice_routes(rows: pa.Table, keys: Sequence[str], order: Sequence[str], lengths: Mapping[str, int]) -> pa.Table:
+    """The routes across one slice under each rule. ``CLOCK`` is the latest time in the slices before it."""
     rows = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-    return routes_of(rows.select(keys), rows[AT].to_numpy(), rows[WEIGHT].to_numpy(), length, rows[CLOCK][0].as_py())
+    first_row, tables = rows.slice(0, 1).to_pylist()[0], []
+    for suffix, length in lengths.items():
+        at, weight = rows[AT + suffix].to_numpy(), rows[WEIGHT + suffix].to_numpy()
+        routes = routes_of(rows.select(keys), at, weight, length, first_row.get(CLOCK + suffix))
+        tables.append(routes.append_column(RULE, pa.repeat(suffix, len(routes))))
+    return pa.concat_tables(tables)
 
 
-def routes_of(labels: pa.Table, at: np.ndarray, weight: np.ndarray, length: int, clock: int = LONG_AGO) -> pa.Table:
-    """The routes across sorted rows, with their ``labels``.
+def routes_of(labels: pa.Table, at: np.ndarray, weight: np.ndarray, length: int, clock: int | None = None) -> pa.Table:
+    """The routes across the sorted rows of a slice, with their ``labels`` and the slice's whole ``WEIGHT``.
 
     A route says: if a window opens at ``AT``, then one opens at ``OPENED`` too, and rows that weigh
-    ``WEIGHT_BEFORE`` precede that one in its slice.
+    ``WEIGHT_BEFORE`` precede that one in its slice. Where no window can open, one row at ``LONG_AGO``
+    hands on the weight.
     """
-    can_open = at > np.maximum.accumulate(np.append(clock, at[:-1]))
-    for name, values in ((AT, at), (OPENED, at), (WEIGHT_BEFORE, np.cumsum(weight) - weight)):
-        labels = labels.append_column(name, pa.array(values))
-    steps = labels.filter(can_open)
-    return shorten_routes(steps, length) if len(steps) else steps
+    can_open = at > np.maximum.accumulate(np.append(LONG_AGO if clock is None else clock, at[:-1]))
+    steps = np.flatnonzero(can_open) if can_open.any() else [0]
+    times, before = np.where(can_open, at, LONG_AGO)[steps], (np.cumsum(weight) - weight)[steps]
+    routes = labels.take(steps)
+    for name, values in {AT: times, OPENED: times, WEIGHT_BEFORE: before, WEIGHT: weight.sum(), LENGTH: length}.items():
+        routes = routes.append_column(name, pa.array(np.full(len(steps), values, np.int64)))
+    return shorten_routes(routes)
 
 
-def shorten_routes(routes: pa.Table, length: int) -> pa.Table:
+def shorten_routes(routes: pa.Table) -> pa.Table:
     """Join the routes within one stretch of time into routes across all of it.
 
-    The window that is open when the stretch begins runs out within ``length``, so only routes that
-    start that early, and the first one after them, can be entered from outside.
+    The window that is open when the stretch begins runs out within one ``LENGTH``, so only routes
+    that start that early, and the first one after them, can be entered from outside.
     """
-    routes, following = _in_sequence(routes, length)
+    routes, following = _in_sequence(routes)
     last = np.where(following < len(routes), following, np.arange(len(routes)))
     while (last != last[last]).any():
         last = last[last]
     at = routes[AT].to_numpy()
-    entries = np.searchsorted(at, at[0] + length) + 1
+    entries = np.searchsorted(at, at[0] + routes[LENGTH][0].as_py()) + 1
     return routes.take(last[:entries]).set_column(routes.schema.get_field_index(AT), AT, pa.array(at[:entries]))
 
 
-def follow_routes(routes: pa.Table, length: int) -> pa.Table:
+def follow_routes(routes: pa.Table) -> pa.Table:
     """The routes that are taken one after another, starting with the earliest: at most one per slice."""
-    routes, following = _in_sequence(routes, length)
+    routes, following = _in_sequence(routes)
     taken = [0]
     while following[taken[-1]] < len(routes):
         taken.append(following[taken[-1]])
     return routes.take(taken)
 
 
-def _in_sequence(routes: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
+def _in_sequence(routes: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The routes by time, and for each the index of the one that is entered when its last window is over."""
     routes = routes.sort_by([(AT, "ascending"), (SLICE, "ascending")])
-    return routes, np.searchsorted(routes[AT].to_numpy(), routes[OPENED].to_numpy() + length)
+    return routes, np.searchsorted(routes[AT].to_numpy(), routes[OPENED].to_numpy() + routes[LENGTH].to_numpy())
