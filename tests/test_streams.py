@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import NAN, add_file, at, awkward_tables, body, event, frame, message, stored, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.routes import either_route, sliced
+from tests.routes import either_route, shuffled, sliced
 from tillwatch.operators.counters import resume_summary
 from tillwatch.operators.messages import decode_verdicts, verdict_log
 from tillwatch.operators.revenue import revenue_by
@@ -24,13 +24,8 @@ from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import Drain, LiveTotalsDrain
-from tillwatch.streaming.monitors import (
-    approved_sales,
-    first_arrivals,
-    minute_traffic,
-    moving_revenue,
-    verdict_latencies,
-)
+from tillwatch.streaming.latency_watch import LatencyWatch
+from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_traffic, moving_revenue
 from tillwatch.streaming.order_flow import OrderFlow
 from tillwatch.streaming.stage import STATE_SETTINGS, AppendStage, UpsertStage
 from tillwatch.streaming.worker import FraudWorker
@@ -248,13 +243,12 @@ def test_moving_revenue(spark, tmp_path):
     rig.check(table.read().drop(BUCKET), monitors_sql.STREAM_LAST_HOUR_REVENUE)
 
 
-@pytest.mark.parametrize("lateness", [None, "30 days"])
-def test_verdict_latency(spark, tmp_path, lateness):
+@pytest.mark.parametrize("route", ["broadcast", pytest.param("salted", marks=[sliced, shuffled])])
+def test_verdict_latency(spark, tmp_path, route):
     rig = Rig(spark, tmp_path, "order_events", "verdict_messages")
-    pairs = verdict_latencies(rig.stream("order_events"), rig.stream("verdict_messages"), lateness=lateness)
-    log = Log(spark, rig.path("log"), pairs.schema)
-    rig.run(lambda: AppendStage(pairs, log, rig.path("position")))
-    rig.check(log.read(), monitors_sql.STREAM_VERDICT_LATENCY)
+    rig.tables["verdict_messages"] += rig.tables["verdict_messages"][:60]
+    stage = rig.run(lambda: LatencyWatch(rig.stream("order_events"), rig.stream("verdict_messages"), rig.path("watch")))
+    rig.check(stage.pairs.read(), monitors_sql.STREAM_VERDICT_LATENCY)
 
 
 @either_route

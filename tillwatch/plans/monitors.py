@@ -11,13 +11,8 @@ from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import LiveTotalsDrain
-from tillwatch.streaming.monitors import (
-    approved_sales,
-    first_arrivals,
-    minute_traffic,
-    moving_revenue,
-    verdict_latencies,
-)
+from tillwatch.streaming.latency_watch import LatencyWatch
+from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_traffic, moving_revenue
 from tillwatch.streaming.stage import AppendStage, UpsertStage
 
 
@@ -32,26 +27,28 @@ def stream_live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the first row of each order id, so that retries do not use up a buyer's limit."""
     orders = stream_table(spark, data_dir, "order_events").drop("queued_at")
-    return _appended(first_arrivals(orders, ["order_id"], "seq"), "update").read()
+    return _appended(first_arrivals(orders, ["order_id"], "seq")).read()
 
 
-def stream_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_traffic(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Track orders, money and late arrivals per country and minute."""
-    traffic = minute_traffic(stream_table(spark, data_dir, "order_events"))
+    traffic = minute_traffic(stream_table(spark, data_dir, "order_events"), lateness=lateness)
     return _kept_current(traffic, ["country_code", "minute_start"])
 
 
-def stream_last_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_last_hour_revenue(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Track each country's revenue over a moving hour, counting each order's first approval."""
     sales = approved_sales(stream_table(spark, data_dir, "verdict_messages"))
-    first_approvals = _appended(first_arrivals(sales, ["order_id"], "message_id"), "update")
-    return _kept_current(moving_revenue(first_approvals.stream()), ["window_start", "country_code"])
+    first_approvals = _appended(first_arrivals(sales, ["order_id"], "message_id"))
+    return _kept_current(moving_revenue(first_approvals.stream(), lateness=lateness), ["window_start", "country_code"])
 
 
 def stream_verdict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair orders with their verdicts as both stream in, to measure how long screening takes."""
     orders, verdicts = stream_table(spark, data_dir, "order_events"), stream_table(spark, data_dir, "verdict_messages")
-    return _appended(verdict_latencies(orders, verdicts), "append").read()
+    stage = LatencyWatch(orders, verdicts, new_folder(spark, "latency"))
+    stage.catch_up()
+    return stage.pairs.read()
 
 
 def stream_minute_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +74,10 @@ def stream_velocity_state_expiry(spark: SparkSession, data_dir: str) -> DataFram
     return stage.account_totals()
 
 
-def _appended(stream: DataFrame, output_mode: str) -> Log:
+def _appended(stream: DataFrame) -> Log:
     folder = new_folder(stream.sparkSession, "monitor")
     log = Log(stream.sparkSession, f"{folder}/rows", stream.schema)
-    AppendStage(stream, log, f"{folder}/checkpoint", output_mode).catch_up()
+    AppendStage(stream, log, f"{folder}/checkpoint", "update").catch_up()
     return log
 
 

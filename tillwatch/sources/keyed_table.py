@@ -79,11 +79,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows`` by key. A repeat of the last ``label`` is a retry and is skipped."""
-        if label and self.has(label):
-            return
-        self._write(rows, self._commits.next_name(label or fresh_label()))
+        self.add(rows, label or fresh_label())
+        self.tidy()
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """``upsert`` without ``tidy``, so that the batch can still be read by itself."""
+        if not self.has(label):
+            self._write(rows, self._commits.next_name(label))
+
+    def tidy(self) -> None:
+        """Merge the newest batches if too many have piled up."""
         base, batches = self._live_commits()
-        if self._compact_after and len(batches) >= self._compact_after:
+        if self._compact_after and len(batches) >= max(self._compact_after, 2):
             self._merge(self._outweighed(base + batches) or batches)
 
     def read(self) -> DataFrame:
@@ -113,6 +120,12 @@ class KeyedTable:
         base, batches = self._live_commits()
         return self._scan(base + batches)
 
+    def split_off(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The ``versions`` that were just added under ``label``, and all others."""
+        commits = _not_merged_away(self._commits.names())
+        added = [name for name in commits if label_of(name) == label]
+        return self._scan(added), self._scan([name for name in commits if name not in added])
+
     def replaced_versions(self) -> DataFrame:
         """The keys that compaction would shrink, with their number of ``replaced`` rows."""
         base, batches = map(self._scan, self._live_commits())

@@ -4,16 +4,14 @@ By default no row is too late to count, and so no state is ever freed. Pass ``la
 ``"2 days"``, to let Spark drop older rows and the state that waits for them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, total
-from tillwatch.functions.times import HOUR, MICROS, MINUTE, micros_between, plus_seconds, utc_floor
+from tillwatch.functions.times import HOUR, MICROS, MINUTE, micros_between
 from tillwatch.operators.revenue import approved, revenue_by
 
 
@@ -69,41 +67,5 @@ def moving_revenue(
     )
 
 
-def verdict_latencies(
-    orders: DataFrame, messages: DataFrame, within_seconds: int = 10 * MINUTE, lateness: str | None = None
-) -> DataFrame:
-    """Each order paired with each verdict on its id that was sent at most ``within_seconds`` after it.
-
-    Periods of that length are part of the join key. An id that is reused all the time is thus spread
-    over tasks, and its orders meet only the verdicts of their own period and the next.
-    """
-    parsed = with_members(messages, F.col("msg_value"), strings=["order_id", "status"]).select(
-        "message_id", "sent_at", "order_id", "status"
-    )
-    own_period = utc_floor("sent_at", within_seconds)
-    verdicts = (
-        _accepting(_with_fewer_copies(parsed.dropna()), "sent_at", lateness)
-        .dropDuplicates(["message_id", "sent_at"])
-        .withColumn("period", F.explode(F.array(own_period, plus_seconds(own_period, -within_seconds))))
-    )
-    queued = _accepting(orders, "queued_at", lateness).select(
-        "seq", "order_id", "queued_at", utc_floor("queued_at", within_seconds).alias("period")
-    )
-    deadline = F.col("queued_at") + F.expr(f"interval {within_seconds} seconds")
-    pairs = queued.join(verdicts, ["order_id", "period"]).where(F.col("sent_at").between(F.col("queued_at"), deadline))
-    latency = micros_between("queued_at", "sent_at")
-    return pairs.select("seq", "message_id", "order_id", "status", latency.alias("latency_micros"))
-
-
-def _with_fewer_copies(messages: DataFrame) -> DataFrame:
-    """Drop the copies that travel together, since ``dropDuplicates`` on a stream shuffles them all to one task."""
-
-    def distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
-
-    return messages.mapInArrow(distinct_ids, messages.schema)
-
-
 def _accepting(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
     return stream if lateness is None else stream.withWatermark(time, lateness)
