@@ -1,6 +1,7 @@
 """Input tables for tests. Every order, account and damaged message here is made up for the tests."""
 
 import json
+import os
 import random
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -70,6 +71,16 @@ def write_tables(data_dir: Path, **tables: Sequence[tuple]) -> str:
     return str(data_dir)
 
 
+def write_in_parts(data_dir: Path, parts: int, **tables: Sequence[tuple]) -> str:
+    """Write each table as several files, dated a second apart in the order of their rows."""
+    for name, rows in tables.items():
+        for part in range(parts):
+            add_file(data_dir, name, rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
+        for part, file in enumerate(sorted(Path(data_dir, f"{name}.parquet").iterdir())):
+            os.utime(file, (at(part).timestamp(),) * 2)
+    return str(data_dir)
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Small tables, in arrival order, crowded with ties, late rows, reused ids and odd values."""
     rng = random.Random(seed)

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+import inspect
 import re
 
 import pytest
 
+from tests.builders import awkward_tables, write_in_parts
 from tests.compare import assert_matches_sql, plan_of
 from tests.routes import far_from_utc, shuffled, sliced, tiny_batches
 from tillwatch.catalog import all_jobs
@@ -23,6 +25,7 @@ def statement_of(name):
 
 WITH_SQL = [name for name in JOBS if statement_of(name)]
 WITHOUT_SQL = [name for name in JOBS if not statement_of(name)]
+STREAMING = [name for name in JOBS if "max_files" in inspect.signature(JOBS[name]).parameters]
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", AS_IF_HUGE, "empty"])
@@ -33,6 +36,12 @@ def test_a_job_matches_its_sql(spark, data_dirs, name, tables):
     assert_matches_sql(result, statement_of(name), data_dirs[tables])
 
 
+@pytest.mark.parametrize("name", STREAMING)
+def test_a_streaming_job_matches_its_sql_when_it_takes_one_file_at_a_time(spark, tmp_path, name):
+    data_dir = write_in_parts(tmp_path, 4, **awkward_tables(seed=8))
+    assert_matches_sql(JOBS[name](spark, data_dir, max_files=1), statement_of(name), data_dir)
+
+
 def test_only_jobs_with_open_results_lack_sql():
     assert sorted(WITHOUT_SQL) == [
         "approx_amount_quantiles",

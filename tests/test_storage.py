@@ -88,10 +88,11 @@ def test_compaction_that_stops_halfway_changes_nothing(spark, open_table, tmp_pa
         patch.setattr(Commits, "add", write_then_crash)
         table.compact()
     assert current(table) == before
-    assert rows_of(table.replaced_versions()) == [("a", 1)]
+    assert table.versions().count() == 3
 
     assert table.compact()
-    assert (current(table), table.versions().count(), table.replaced_versions().count()) == (before, 2, 0)
+    assert (current(table), table.versions().count()) == (before, 2)
+    assert_same_rows(table.as_last_compacted().select("key", "versions_removed"), [("a", 1), ("b", 0)])
     assert not table.compact()
 
 
@@ -189,8 +190,8 @@ def test_merging_a_replay_twice_changes_nothing_more(spark, tmp_path):
         stored("o2", status="BLOCKED", time="2026-03-24T20:30:00.000000+00:00"),
         stored("o9", time="then"),
     ]
-    for _ in range(2):
-        store.merge_replay(replayed)
+    for changed in (expected[:2], []):
+        assert_same_rows(store.merge_replay(replayed), changed)
         assert_same_rows(store.orders(), expected)
         assert store.versions().count() == 4
 

@@ -70,16 +70,18 @@ def replay_corrections(current: DataFrame, replayed: DataFrame) -> DataFrame:
     return differing.withColumns(values).select(*current.columns)
 
 
-def merge_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For each order in ``after``: whether a merge inserted it, corrected its status or kept it."""
-    earlier = before.select("order_id", F.col("status").alias("old_status"), F.lit(True).alias("was_stored"))
-    action = (
-        F.when(F.col("was_stored").isNull(), "inserted")
-        .when(F.col("old_status").eqNullSafe(F.col("status")), "kept")
-        .otherwise("corrected")
+def merge_report(before: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each order of a table that ``corrections`` were merged into: whether it was inserted, corrected or kept."""
+    row, old, new = F.struct("status", "amount"), F.col("old"), F.col("new")
+    pairs = before.select("order_id", row.alias("old")).join(
+        corrections.select("order_id", row.alias("new")), "order_id", "full"
+    )
+    return pairs.select(
+        "order_id",
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("corrected").alias("merge_action"),
+        old["status"].alias("old_status"),
+        *(F.coalesce(new, old)[name].alias(name) for name in ("status", "amount")),
     )
-    pairs = after.join(earlier, "order_id", "left")
-    return pairs.select("order_id", action.alias("merge_action"), "old_status", "status", "amount")
 
 
 def with_strict_fit(stored: DataFrame) -> DataFrame:

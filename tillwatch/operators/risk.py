@@ -59,6 +59,12 @@ def with_risk_flag_as_of(orders: DataFrame, history: DataFrame, at: str) -> Data
     return joined.fillna({"is_risk": False})
 
 
+def orders_per_update(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Per ``update_id``: the ``governed_orders``, which were placed from its country while it was in force."""
+    flagged = with_risk_flag_as_of(orders.select("country_code", "ordered_at"), history, "ordered_at")
+    return flagged.groupBy("update_id").agg(F.count("*").alias("governed_orders"))
+
+
 def flag_changes(history: DataFrame) -> DataFrame:
     """The entries that put a country on the list or took it off, with the ``period_no`` they bound."""
 

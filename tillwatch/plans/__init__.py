@@ -1,6 +1,7 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per input table. Jobs that write queues or tables do so in
-a fresh folder under ``spark.checkpoint.dir``. A ``*_sql`` module states the results of the module of
-the same name in DuckDB SQL; the tests hold the two against each other.
+a fresh folder under ``spark.checkpoint.dir``. Jobs that stream take ``max_files`` per batch, by
+default all. A ``*_sql`` module states the results of the module of the same name in DuckDB SQL; the
+tests hold the two against each other.
 """

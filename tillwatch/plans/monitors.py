@@ -16,59 +16,64 @@ from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_
 from tillwatch.streaming.stage import AppendStage, UpsertStage
 
 
-def stream_live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_snapshots(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the revenue and status snapshots current while verdicts overwrite stored orders."""
     snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    messages = stream_table(spark, data_dir, "verdict_messages")
+    messages = stream_table(spark, data_dir, "verdict_messages", max_files)
     LiveTotalsDrain(messages, loaded_store(spark, data_dir), snapshots, new_folder(spark, "drain")).catch_up()
     return snapshots.read().select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Pass on only the first row of each order id, so that retries do not use up a buyer's limit."""
-    orders = stream_table(spark, data_dir, "order_events").drop("queued_at")
+    orders = stream_table(spark, data_dir, "order_events", max_files).drop("queued_at")
     return _appended(first_arrivals(orders, ["order_id"], "seq")).read()
 
 
-def stream_minute_traffic(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def stream_minute_traffic(
+    spark: SparkSession, data_dir: str, lateness: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Track orders, money and late arrivals per country and minute."""
-    traffic = minute_traffic(stream_table(spark, data_dir, "order_events"), lateness=lateness)
+    traffic = minute_traffic(stream_table(spark, data_dir, "order_events", max_files), lateness=lateness)
     return _kept_current(traffic, ["country_code", "minute_start"])
 
 
-def stream_last_hour_revenue(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def stream_last_hour_revenue(
+    spark: SparkSession, data_dir: str, lateness: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Track each country's revenue over a moving hour, counting each order's first approval."""
-    sales = approved_sales(stream_table(spark, data_dir, "verdict_messages"))
+    sales = approved_sales(stream_table(spark, data_dir, "verdict_messages", max_files))
     first_approvals = _appended(first_arrivals(sales, ["order_id"], "message_id"))
     return _kept_current(moving_revenue(first_approvals.stream(), lateness=lateness), ["window_start", "country_code"])
 
 
-def stream_verdict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_verdict_latency(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Pair orders with their verdicts as both stream in, to measure how long screening takes."""
-    orders, verdicts = stream_table(spark, data_dir, "order_events"), stream_table(spark, data_dir, "verdict_messages")
+    orders = stream_table(spark, data_dir, "order_events", max_files)
+    verdicts = stream_table(spark, data_dir, "verdict_messages", max_files)
     stage = LatencyWatch(orders, verdicts, new_folder(spark, "latency"))
     stage.catch_up()
     return stage.pairs.read()
 
 
-def stream_minute_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_limit_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Alert on the order with which an account passes the limit of a calendar minute."""
-    orders = stream_table(spark, data_dir, "order_events")
+    orders = stream_table(spark, data_dir, "order_events", max_files)
     stage = LimitAlerts(orders, read_table(spark, data_dir, "risk_countries"), new_folder(spark, "alerts"))
     stage.catch_up()
     return stage.alerts.read()
 
 
-def stream_bot_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bot_bursts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Find runs of four or more orders without a minute's pause, a sign of bots."""
-    stage = BurstWatch(stream_table(spark, data_dir, "order_events"), new_folder(spark, "bursts"))
+    stage = BurstWatch(stream_table(spark, data_dir, "order_events", max_files), new_folder(spark, "bursts"))
     stage.catch_up()
     return stage.bursts()
 
 
-def stream_velocity_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_velocity_state_expiry(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Enforce the purchase limit by arrival time, freeing each counter once its window is over."""
-    orders = stream_table(spark, data_dir, "order_events")
+    orders = stream_table(spark, data_dir, "order_events", max_files)
     stage = ExpiringLimit(orders, read_table(spark, data_dir, "risk_countries"), new_folder(spark, "limit"))
     stage.catch_up()
     return stage.account_totals()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.risk import evasions, list_history, period_impact, with_list_entry
+from tillwatch.operators.risk import evasions, list_history, orders_per_update, period_impact, with_list_entry
 from tillwatch.plans._inputs import flagged_history
 from tillwatch.runtime.workspace import new_folder
 from tillwatch.sources.risk_list import RiskList
@@ -30,11 +30,13 @@ def risk_list_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_update_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request to change the list: acknowledge it, or name the fields that are wrong."""
+    """Answer each request to change the list with its faults, or with how many orders it came to govern."""
     risk_list = RiskList(spark, new_folder(spark, "risk-list"))
     acknowledged = risk_list.update(read_table(spark, data_dir, "risk_updates"))
     rejected = risk_list.rejected.read().withColumn("status", F.lit("rejected")).drop("changed_at", "message")
-    return acknowledged.unionByName(rejected, allowMissingColumns=True)
+    answers = acknowledged.unionByName(rejected, allowMissingColumns=True)
+    reach = orders_per_update(read_table(spark, data_dir, "order_events"), risk_list.history())
+    return answers.join(reach, "update_id", "left").fillna({"governed_orders": 0})
 
 
 def risk_country_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,22 @@ select country_code, coalesce(w.is_risk, r.is_risk) as is_risk, update_id, coale
 from risk_countries r full join winners w using (country_code)"""
 
 RISK_UPDATE_ANSWERS = f"""
-with {VALID_UPDATES}
-select update_id, 'updated' as status, country_code, is_risk, null as field_name, null as error_type from valid_updates
+with {VALID_UPDATES},
+reach as (
+    select update_id, count(*) as orders
+    from order_events e asof join effective_updates u on e.country_code = u.country_code and ordered_at >= changed_at
+    group by update_id
+)
+select update_id, 'updated' as status, country_code, is_risk, null as field_name, null as error_type,
+    coalesce(orders, 0) as governed_orders
+from valid_updates left join reach using (update_id)
 union all
 select update_id, 'rejected', country_code, is_risk, 'country_code', case
     when country_code is null then 'missing' when length(country_code) < 2 then 'string_too_short'
-    else 'string_too_long' end
+    else 'string_too_long' end, 0
 from risk_updates where length(country_code) is distinct from 2
 union all
-select update_id, 'rejected', country_code, is_risk, 'is_risk', 'missing' from risk_updates where is_risk is null"""
+select update_id, 'rejected', country_code, is_risk, 'is_risk', 'missing', 0 from risk_updates where is_risk is null"""
 
 RISK_COUNTRY_FLAGS = """
 select seq, order_id, country_code, r.is_risk is not null as is_listed, r.is_risk is true as is_risk

@@ -24,7 +24,9 @@ from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.worker import FraudWorker
 
 
-def fraud_worker_stream(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def fraud_worker_stream(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), max_files: int | None = None
+) -> DataFrame:
     """Screen the order queue as a stream against the changing risk list; return the published verdicts."""
     folder = new_folder(spark, "screening")
     risk_list = RiskList(spark, f"{folder}/risk_list")
@@ -32,19 +34,22 @@ def fraud_worker_stream(spark: SparkSession, data_dir: str, rules: Rules = Rules
     risk_list.seed()
     risk_list.update(read_table(spark, data_dir, "risk_updates"))
     verdicts = Queue(spark, f"{folder}/verdict_queue")
-    messages = stream_table(spark, data_dir, "order_messages")
+    messages = stream_table(spark, data_dir, "order_messages", max_files)
     FraudWorker(messages, risk_list, verdicts, f"{folder}/worker", rules).catch_up()
     return decode_verdicts(verdicts.read()).select(
         "message_id", *ORDER_FIELDS, "status", "reason", F.col("sent_at").alias("decided_at")
     )
 
 
-def velocity_state_resume(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def velocity_state_resume(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), max_files: int | None = None
+) -> DataFrame:
     """Restart screening from the saved counters, work off the queue, and save and show the new counters."""
     folder = new_folder(spark, "screening")
     risk_list = RiskList(spark, f"{folder}/risk_list")
     risk_list.set_up(read_table(spark, data_dir, "risk_countries"))
-    worker = FraudWorker(stream_table(spark, data_dir, "order_messages"), risk_list, None, f"{folder}/worker", rules)
+    messages = stream_table(spark, data_dir, "order_messages", max_files)
+    worker = FraudWorker(messages, risk_list, None, f"{folder}/worker", rules)
     worker.load_counters(read_table(spark, data_dir, "velocity_states"))
     before = worker.counters.read()
     worker.catch_up()

@@ -63,10 +63,8 @@ def order_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pile every verdict onto the order table, compact it, and count the versions that each order shed."""
     store = loaded_store(spark, data_dir)
     store.upsert(verdict_log(read_table(spark, data_dir, "verdict_messages")))
-    surplus = store.replaced_versions().withColumnRenamed("replaced", "versions_removed")
     store.compact()
-    rows = store.read().join(surplus, "order_id", "left").fillna({"versions_removed": 0})
-    return rows.select(*ORDER_FIELDS, "status", "message_id", "versions_removed")
+    return store.as_last_compacted().select(*ORDER_FIELDS, "status", "message_id", "versions_removed")
 
 
 def order_store_typed_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +79,13 @@ def reclassify_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = loaded_store(spark, data_dir)
     before = store.orders()
     history = flagged_history(spark, data_dir, "order_id", "country_code", "product", "amount")
-    store.merge_replay(final_verdicts(history))
-    return merge_report(before, store.orders())
+    return merge_report(before, store.merge_replay(final_verdicts(history)))
 
 
-def orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_end_to_end(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Take the raw requests through every stage, verify the outcome, and sum up the order table."""
     shop = Shop(spark, new_folder(spark, "shop"))
     shop.set_up(read_table(spark, data_dir, "risk_countries"))
-    OrderFlow(stream_table(spark, data_dir, "order_requests"), shop).catch_up()
+    OrderFlow(stream_table(spark, data_dir, "order_requests", max_files), shop).catch_up()
     shop.verify()
     return revenue_by(shop.store.orders(), "country_code", "status").withColumnRenamed("total_revenue", "total_amount")

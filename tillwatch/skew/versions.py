@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.runtime.sizes import fits_broadcast
 
+REPLACED = "versions_removed"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns. The other columns break ties."""
@@ -28,19 +30,25 @@ def with_changes_applied(
     """``latest_per_key`` over both frames, given that no key is null and those of ``base`` are unique.
 
     While the changed keys fit a broadcast, the base is not shuffled at all; beyond that, once.
-    ``may_prevail`` holds for each row of the base that could be later than a change to it.
+    ``may_prevail`` holds for each row of the base that could be later than a change to it. If it holds
+    for all, the added column ``versions_removed`` counts each key's other rows.
     """
-    keys = list(keys)
+    keys, version = list(keys), _version(base, keys, order)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(version).alias("new"), (F.count("*") - 1).alias(REPLACED))
+
     changed = changes.select(*keys).dropna()
     if fits_broadcast(changed):
         contested = base.where(may_prevail).join(changed, keys, "left_semi").unionByName(changes)
-        merged = latest_per_key(contested, keys, order).unionByName(base.join(changed, keys, "left_anti"))
+        untouched = base.join(changed, keys, "left_anti").withColumn(REPLACED, F.lit(0))
+        merged = newest(contested).select(*keys, "new.*", REPLACED).unionByName(untouched)
     else:
-        version = _version(base, keys, order)
-        newest = changes.groupBy(*keys).agg(F.max(version).alias("new"))
-        pairs = base.select(*keys, version.alias("old")).join(newest, keys, "full")
-        merged = pairs.select(*keys, F.greatest("old", "new").alias("picked")).select(*keys, "picked.*")
-    return merged.select(*base.columns)
+        pairs = base.select(*keys, version.alias("old")).join(newest(changes), keys, "full")
+        replaced = F.zeroifnull(F.col(REPLACED) + F.isnotnull("old").cast("int"))
+        picked = pairs.withColumns({"new": F.greatest("old", "new"), REPLACED: replaced})
+        merged = picked.select(*keys, "new.*", REPLACED)
+    return merged.select(*base.columns, REPLACED)
 
 
 def _one_per_key(

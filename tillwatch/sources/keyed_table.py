@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tillwatch.schemas import INT, TEXT, record
-from tillwatch.skew.versions import latest_per_key, with_changes_applied
+from tillwatch.schemas import INT, LONG, TEXT, record
+from tillwatch.skew.versions import REPLACED, latest_per_key, with_changes_applied
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of, number_of, numbered
 
 BUCKET = "bucket_no"
@@ -95,7 +95,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, with their ``bucket_no``."""
-        return self._merged(*self._live_commits())
+        base, batches = self._live_commits()
+        if not batches:
+            return self._scan(base).drop(COMMIT)
+        if not base:
+            return self._current(self._scan(batches))
+        has_version = reduce(operator.or_, map(F.isnotnull, self._version), F.lit(False))
+        return self._merged(base, batches, has_version).drop(REPLACED)
 
     def read_for(self, rows: DataFrame, recent: Column | None = None) -> DataFrame:
         """The current rows that agree with one of ``rows`` in all the key columns that it has.
@@ -126,14 +132,6 @@ class KeyedTable:
         added = [name for name in commits if label_of(name) == label]
         return self._scan(added), self._scan([name for name in commits if name not in added])
 
-    def replaced_versions(self) -> DataFrame:
-        """The keys that compaction would shrink, with their number of ``replaced`` rows."""
-        base, batches = map(self._scan, self._live_commits())
-        upserted = batches.groupBy(*self.keys).agg((F.count("*") - 1).alias("replaced"))
-        overwritten = base.join(upserted, self.keys, "left_semi").select(*self.keys, F.lit(1).alias("replaced"))
-        counts = upserted.unionByName(overwritten).groupBy(*self.keys).agg(F.sum("replaced").alias("replaced"))
-        return counts.where(F.col("replaced") > 0)
-
     def compact(self) -> bool:
         """Rewrite the table with one row per key. False if nothing was upserted since the last time."""
         base, batches = self._live_commits()
@@ -141,6 +139,11 @@ class KeyedTable:
             self._merge(base + batches)
         return bool(batches)
 
+    def as_last_compacted(self) -> DataFrame:
+        """The rows as the last compaction left them, each with the ``versions_removed`` of its key."""
+        base, _ = self._live_commits()
+        return self._scan(base, **{REPLACED: LONG}).drop(COMMIT).fillna({REPLACED: 0})
+
     def compact_if_doubled(self) -> bool:
         """Compact if more was upserted than the base holds, so that rewriting costs little more than one read."""
         base, batches = self._live_commits()
@@ -162,23 +165,21 @@ class KeyedTable:
     def _merge(self, commits: list[str]) -> None:
         first = _first_number(commits[0])
         name = numbered(number_of(commits[-1]), f"{_MERGED_FROM}{first}" if first else _BASE)
-        self._write(self._merged(*_base_and_batches(commits)), name)
+        self._write(self._merged(*_base_and_batches(commits), F.lit(True)), name, REPLACED)
+        self._retire(commits)
+
+    def _retire(self, commits: list[str]) -> None:
         now = time.monotonic()
         in_use = {name: at for name, at in self._replaced_at.items() if now - at < self._reader_seconds}
         self._commits.discard(self._replaced_at.keys() - in_use)
         self._replaced_at = in_use | dict.fromkeys(commits, now)
 
-    def _merged(self, base: list[str], batches: list[str]) -> DataFrame:
-        if not batches:
-            return self._scan(base).drop(COMMIT)
-        if not base:
-            return self._current(self._scan(batches))
-        has_version = reduce(operator.or_, map(F.isnotnull, self._version), F.lit(False))
-        merged = with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest, has_version)
+    def _merged(self, base: list[str], batches: list[str], may_prevail: Column) -> DataFrame:
+        merged = with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest, may_prevail)
         return merged.drop(COMMIT)
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        schema = record(self.schema, **{BUCKET: INT, COMMIT: TEXT})
+    def _scan(self, commits: Sequence[str], **extra: DataType) -> DataFrame:
+        schema = record(self.schema, **extra, **{BUCKET: INT, COMMIT: TEXT})
         reader = self.spark.read.schema(schema)
         if not commits:
             # The limit tells the optimizer that there are no rows, so joins with them cost nothing.
@@ -191,11 +192,11 @@ class KeyedTable:
     def _bucket(self, key: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*key), self.buckets).cast("int")
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, name: str, *extra: str) -> None:
         columns = {field.name: F.col(field.name).cast(field.dataType) for field in self.schema}
         for column in {*self.keys, *self._required}:
             columns[column] = F.coalesce(columns[column], F.raise_error(f"{column} must not be null"))
-        typed = rows.select(*(value.alias(column) for column, value in columns.items()))
+        typed = rows.select(*(value.alias(column) for column, value in columns.items()), *extra)
         writer = typed.withColumn(BUCKET, self._bucket(self.keys)).write.format("parquet")
         self._commits.add(name, writer.partitionBy(BUCKET))
 

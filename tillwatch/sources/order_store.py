@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.order_changes import replay_corrections, with_strict_fit
 from tillwatch.schemas import LONG, STORED_ORDER, TEXT, TYPED_ORDER, record
+from tillwatch.sources.commits import fresh_label
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
 
@@ -34,9 +35,15 @@ class OrderStore(KeyedTable):
         """Let SQL read the table, as it stands now, under ``name``."""
         self.read().createOrReplaceTempView(name)
 
-    def merge_replay(self, replayed: DataFrame) -> None:
-        """Correct statuses and restore missing orders from a replay with one verdict per order."""
-        self.upsert(replay_corrections(self.read(), replayed))
+    def merge_replay(self, replayed: DataFrame) -> DataFrame:
+        """Correct statuses and restore missing orders from a replay with one verdict per order.
+
+        Returns the rows that this changed, as they now stand in the table.
+        """
+        label = fresh_label()
+        self.add(replay_corrections(self.read(), replayed), label)
+        corrections, _ = self.split_off(label)
+        return corrections.select(*STORED_ORDER.names)
 
 
 def migrate_to_strict_schema(stored: DataFrame, path: str, quarantine_path: str) -> KeyedTable:

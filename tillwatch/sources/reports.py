@@ -44,5 +44,5 @@ class ReportArchive:
             runs.append(ReportRun(name, 1000 * (time.perf_counter() - began), row_count, path))
             logger.info("%s", runs[-1])
         timings = self._spark.createDataFrame(pa.Table.from_pylist([run._asdict() for run in runs]), REPORT_RUN)
-        self.runs.append(timings.coalesce(1), label)
+        self.runs.append(timings, label)
         return results
