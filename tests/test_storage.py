@@ -51,12 +51,13 @@ def test_an_existing_table_is_not_created_again(spark, open_table):
     assert current(open_table()) == [("a", 1, "kept")]
 
 
-def test_a_failed_write_leaves_no_trace(spark, open_table):
+def test_a_failed_write_leaves_no_trace(spark, open_table, tmp_path):
     table = open_table()
     table.create()
     with pytest.raises(Exception, match="key must not be null"):
         table.upsert(items(spark, ("a", 1, "fine"), (None, 1, "no key")))
     assert current(table) == []
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_retried_batch_is_applied_once(spark, open_table):

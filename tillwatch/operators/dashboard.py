@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import labels
 from tillwatch.functions.labels import amount_band, colour, label
 from tillwatch.functions.money import total
+from tillwatch.operators.few_rows import with_total
 from tillwatch.operators.revenue import with_decision_time
 from tillwatch.operators.snapshots import TALLY_KEYS, entry_item, sales_tally
 from tillwatch.schemas import APPROVED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, RECENT_ORDERS, STORED_ORDER
@@ -105,7 +106,7 @@ def live_table(recent: DataFrame, only: Mapping[str, Sequence[object]] | None =
     )
     for column, values in (only or {}).items():
         shown = shown.where(F.col(column).isin(list(values)) | (F.col(column).isNull() & F.lit(None in values)))
-    return shown.withColumn("rows_shown", F.count("*").over(Window.partitionBy()))
+    return with_total(shown, "rows_shown", F.count("*"))
 
 
 def selected_orders(

@@ -9,6 +9,7 @@ from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.labels import CHART_STATUS_NAMES, amount_band, label, zone
 from tillwatch.functions.money import is_finite, to_cents, total, total_where
 from tillwatch.functions.times import HOUR, parse_time_text, utc_day, utc_floor
+from tillwatch.operators.few_rows import first_rows
 from tillwatch.schemas import APPROVED, BLOCKED
 from tillwatch.skew.hot_keys import settled
 from tillwatch.skew.ordered_groups import OrderedGroups
@@ -44,6 +45,8 @@ def ranked(totals: DataFrame, item: Column | str, within: Sequence[str] = ()) ->
 
 def best(totals: DataFrame, item: str, count: int, within: Sequence[str] = ()) -> DataFrame:
     """The ``count`` items with most revenue, ranked. Each task passes on only its own best."""
+    if not within:
+        return first_rows(totals, best_first(item), count, "revenue_rank")
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(best_first(item)))
     top = totals.withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= count)
     return top.withColumn("revenue_rank", F.col("revenue_rank").cast("long"))

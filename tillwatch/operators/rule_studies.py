@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.functions.times import MINUTE, utc_floor
+from tillwatch.operators.few_rows import with_total
 from tillwatch.operators.pace import paced_accounts
 from tillwatch.operators.screening import PLACING_ORDER, Rules, classify
 from tillwatch.skew.anchored_windows import WindowRule, with_windows_by_rule
@@ -92,10 +93,8 @@ def catch_rates(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
             F.count_if("is_fraud").alias("fraud_orders"),
         )
     )
-    all_fraud = F.sum("fraud_orders").over(Window.partitionBy())
-    return per_reason.withColumns(
-        {
-            "fraud_rate": F.try_divide("fraud_orders", "labelled_orders"),
-            "share_of_fraud": F.try_divide("fraud_orders", all_fraud),
-        }
+    return with_total(per_reason, "all_fraud", F.sum("fraud_orders")).select(
+        *per_reason.columns,
+        F.try_divide("fraud_orders", "labelled_orders").alias("fraud_rate"),
+        F.try_divide("fraud_orders", "all_fraud").alias("share_of_fraud"),
     )

@@ -4,10 +4,11 @@ The three totals derive from a tally by country, product and status, so together
 over the orders. ``ledger`` keeps such a tally current from changes alone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
+from tillwatch.operators.few_rows import first_rows
 from tillwatch.operators.revenue import ranked
 from tillwatch.schemas import APPROVED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, RECENT_ORDERS, STORED_ORDER
 from tillwatch.skew.hot_keys import is_small
@@ -45,10 +46,9 @@ def with_row_numbers(totals: DataFrame) -> DataFrame:
 
 def recent_entries(orders: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     """The orders with the greatest time text, numbered from the newest."""
-    newest_first = [F.desc_nulls_last("timestamp_text"), F.desc("order_id")]
-    newest = _among_newest(orders, count).select(*STORED_ORDER.names).orderBy(*newest_first).limit(count)
-    row_no = F.row_number().over(Window.orderBy(*newest_first)).cast("long")
-    return newest.withColumns({"row_no": row_no, "snapshot_name": F.lit(RECENT_ORDERS)})
+    candidates = _among_newest(orders, count).select(*STORED_ORDER.names)
+    newest = first_rows(candidates, F.struct("timestamp_text", "order_id"), count, "row_no", ascending=False)
+    return newest.withColumn("snapshot_name", F.lit(RECENT_ORDERS))
 
 
 def _among_newest(orders: DataFrame, count: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that create, fill, repair and tidy the order table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.few_rows import with_total
 from tillwatch.operators.messages import decode_verdicts, usable, verdict_log
 from tillwatch.operators.order_changes import merge_report, pending_changes, reversals
 from tillwatch.operators.revenue import revenue_by
@@ -30,7 +31,8 @@ def order_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_store_bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order table and show how evenly its buckets are filled."""
     sizes = loaded_store(spark, data_dir).read().groupBy(BUCKET).agg(F.count("*").alias("total_orders"))
-    return sizes.withColumn("share", F.col("total_orders") / F.sum("total_orders").over(Window.partitionBy()))
+    share = (F.col("total_orders") / F.col("all_orders")).alias("share")
+    return with_total(sizes, "all_orders", F.sum("total_orders")).select(*sizes.columns, share)
 
 
 def verdict_drain_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -46,11 +46,15 @@ class Commits:
 
     def add(self, name: str, writer: DataFrameWriter) -> None:
         """Run ``writer`` and make its output visible under ``name`` in one step, which needs no success marker."""
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(staging)
-        target = Folder(self._spark, self.folder(name))
-        if not Folder(self._spark, staging).rename_to(target):
-            raise OSError(f"Could not commit {self.folder(name)}; is another writer running?")
+        hidden = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staging, target = Folder(self._spark, hidden), Folder(self._spark, self.folder(name))
+        try:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(hidden)
+            if not staging.rename_to(target):
+                raise OSError(f"Could not commit {self.folder(name)}; is another writer running?")
+        except Exception:
+            staging.remove()
+            raise
         self._made_here[name] = target
 
     def add_empty(self, name: str) -> None:

@@ -1,7 +1,7 @@
 """The life cycle that all streaming stages share: start, catch up, stop and resume."""
 
 from abc import ABC, abstractmethod
-from threading import Lock
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +35,8 @@ class Stage(ABC):
         self._stream = stream
         self._checkpoint = checkpoint
         self._output_mode = output_mode
-        self._in_batch = Lock()
+        self._between_batches = Event()
+        self._between_batches.set()
         self.query: StreamingQuery | None = None
 
     @abstractmethod
@@ -52,12 +53,11 @@ class Stage(ABC):
         self._run(availableNow=True).awaitTermination()
 
     def halt(self) -> None:
-        """End the background run. What is pending waits for the next one."""
+        """End the background run after the batch that is under way. What is pending waits for the next run."""
         if self.query is not None:
+            self._between_batches.wait()
             self.query.stop()
-            # Spark does not wait for a batch that is still being handled in Python.
-            with self._in_batch:
-                self.query = None
+            self.query = None
 
     def stop(self) -> None:
         """End the background run and write what is still pending."""
@@ -72,8 +72,12 @@ class Stage(ABC):
     def _process_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids restart with a new checkpoint; the query id, which is saved in it, tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with self._in_batch, temporary_steps():
-            self.process(batch, f"{query_id}-{batch_id:012d}")
+        self._between_batches.clear()
+        try:
+            with temporary_steps():
+                self.process(batch, f"{query_id}-{batch_id:012d}")
+        finally:
+            self._between_batches.set()
 
 
 class AppendStage(Stage):
