@@ -1,3 +1,4 @@
+import contextlib
 import inspect
 import os
 from collections.abc import Iterator
@@ -19,7 +20,9 @@ def shared_session(tmp_path_factory) -> Iterator[SparkSession]:
         # Thousands of short queries gain nothing from the JVM's optimising compiler or a concurrent collector.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -132,6 +132,11 @@ def test_equal_accounts_share_a_segment_and_no_segment_is_wasted(spark, tmp_path
     assert len(pairs) == len({segment for _, segment in pairs} & set(range(5))) == distinct_points
 
 
+def test_a_single_account_gets_a_segment(spark, tmp_path):
+    data_dir = write_tables(tmp_path, order_events=[event(1)])
+    assert rows_of(detection.buyer_segments(spark, data_dir)) == [("u", 1, 10.0, 1, 0)]
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     ordinary = [event(seq, 1000 * seq, user=f"u{seq % 5}", amount=20.0 + seq % 3) for seq in range(200)]
     burst = [event(1000 + step, 500 + step, user="u2", amount=21.0) for step in range(12)]

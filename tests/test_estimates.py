@@ -2,8 +2,23 @@ import pytest
 
 from tests.compare import database
 from tillwatch.plans.estimates import approx_amount_quantiles, approx_distinct_buyers, approx_heavy_users
+from tillwatch.sources.tables import read_table
 
-pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("tables", ["large", "awkward"])]
+pytestmark = [
+    pytest.mark.side_by_side,
+    pytest.mark.settings({"spark.sql.files.maxPartitionBytes": "4m"}),
+    pytest.mark.parametrize("tables", ["large", "many files", "awkward"]),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(shared_session, data_dirs, tmp_path_factory):
+    """Beside the usual folders, the large tables in 24 files each, so that there are sketches to merge."""
+    scattered = str(tmp_path_factory.mktemp("scattered"))
+    for name in ("order_events", "stored_orders"):
+        rows = read_table(shared_session, data_dirs["large"], name)
+        rows.repartition(24).write.parquet(f"{scattered}/{name}.parquet")
+    return data_dirs | {"many files": scattered}
 
 
 def exact(data_dir, statement):
@@ -11,8 +26,8 @@ def exact(data_dir, statement):
         return connection.sql(statement).fetchall()
 
 
-def test_buyer_counts_are_close_at_every_grain(spark, data_dirs, tables):
-    data_dir = data_dirs[tables]
+def test_buyer_counts_are_close_at_every_grain(spark, folders, tables):
+    data_dir = folders[tables]
     statement = """
         select ['country_day', 'country', 'day', 'all'][grouping(country_code, day) + 1], country_code, day,
             count(distinct user_id), count(*)
@@ -23,8 +38,8 @@ def test_buyer_counts_are_close_at_every_grain(spark, data_dirs, tables):
     assert estimates == near
 
 
-def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dirs, tables):
-    data_dir = data_dirs[tables]
+def test_quantiles_are_real_amounts_close_to_their_rank(spark, folders, tables):
+    data_dir = folders[tables]
     statement = """
         select country_code, status, list(amount order by amount)
         from stored_orders where isfinite(amount) group by all"""
@@ -37,8 +52,8 @@ def test_quantiles_are_real_amounts_close_to_their_rank(spark, data_dirs, tables
             assert any(abs(rank - quantile * row.total_orders) <= 0.001 * row.total_orders + 1 for rank in ranks)
 
 
-def test_all_heavy_accounts_and_no_light_ones_are_reported(spark, data_dirs, tables):
-    data_dir = data_dirs[tables]
+def test_all_heavy_accounts_and_no_light_ones_are_reported(spark, folders, tables):
+    data_dir = folders[tables]
     truth = dict(exact(data_dir, "select user_id, count(*) from order_events group by all"))
     orders = sum(truth.values())
     reported = approx_heavy_users(spark, data_dir).collect()

@@ -34,8 +34,7 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
         "order_id", "user_id", "country_code", "product", *PLACING_ORDER, log_price("amount").alias("log_amount")
     )
     paced = saved(with_pace(described))
-    quartiles = F.percentile_approx("log_amount", [0.25, 0.5, 0.75], 1000)
-    products = settled(paced.groupBy("product").agg(quartiles.alias("quartiles")))
+    products = settled(_product_quartiles(paced))
     with_habits = salted_join(paced, _account_habits(paced), ["user_id", "country_code"], spread_by="seq")
     in_context = HotKeys(paced, ["product"]).join(with_habits, products, spread_by="seq")
 
@@ -67,6 +66,12 @@ def _surprise(deviations: Column) -> Column:
     return F.log1p(deviations**2 / 4)
 
 
+def _product_quartiles(orders: DataFrame) -> DataFrame:
+    """Each product's ``quartiles`` of the log amount, from counts in steps of one percent."""
+    steps = orders.groupBy("product", (F.rint(F.col("log_amount") * 100) / 100).alias("step")).count()
+    return steps.groupBy("product").agg(F.percentile("step", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
+
+
 def _account_habits(paced: DataFrame) -> DataFrame:
     """Per account and country: the orders from there, beside the account's usual spend, pace and variety."""
     log_amount = F.col("log_amount")

@@ -1,13 +1,20 @@
-"""Estimates from fixed-size sketches, which tasks build side by side and then merge."""
+"""Estimates from fixed-size sketches, which tasks build side by side and then merge.
+
+One task merges all sketches of a group, so a sketch for each of a million input files would swamp it.
+Sketches are therefore built by no more tasks than a shuffle has, or merged in two steps.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import is_finite
 from tillwatch.functions.times import utc_day
+from tillwatch.runtime.sizes import shuffle_tasks
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+_MERGING_TASKS = 1000
+
 
 def buyer_sketches(orders: DataFrame, precision: int = 14) -> DataFrame:
     """Per country and UTC day: the order count and a HyperLogLog ``sketch`` of the buyers.
@@ -16,7 +23,7 @@ def buyer_sketches(orders: DataFrame, precision: int = 14) -> DataFrame:
     """
     # Sketches skip the empty string, which is a valid account; its hash is not skipped.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision)
-    days = orders.groupBy("country_code", utc_day("ordered_at").alias("order_day"))
+    days = _in_fewer_tasks(orders).groupBy("country_code", utc_day("ordered_at").alias("order_day"))
     return days.agg(sketch.alias("sketch"), F.count("*").alias("orders"))
 
 
@@ -34,7 +41,7 @@ def buyers_by_grain(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and tail amounts per country and status, off by at most ``1 / accuracy`` of the rows."""
     estimates = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
-    groups = orders.where(is_finite("amount")).groupBy("country_code", "status")
+    groups = _in_fewer_tasks(orders).where(is_finite("amount")).groupBy("country_code", "status")
     return groups.agg(
         F.count("*").alias("total_orders"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     )
@@ -47,9 +54,19 @@ def heavy_accounts(orders: DataFrame, share: float = 0.005) -> DataFrame:
     sized to stay within a tenth of ``share``, and the cut lies a tenth below.
     """
     tracked, reported = round(50 / share), round(1.25 / share)
-    summary = orders.agg(
-        F.call_function("approx_top_k", "user_id", F.lit(reported), F.lit(tracked)).alias("leaders"),
-        F.count("*").alias("all_orders"),
+    parts = orders.groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("part")).agg(
+        F.call_function("approx_top_k_accumulate", "user_id", F.lit(tracked)).alias("sketch"),
+        F.count("*").alias("orders"),
+    )
+    sketch = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    # Spark fails on combining no sketches at all, which a grouped aggregation never asks of it.
+    summary = parts.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_estimate", sketch, F.lit(reported)).alias("leaders"),
+        F.sum("orders").alias("all_orders"),
     )
     leaders = summary.select(F.inline("leaders").alias("user_id", "estimated_orders"), "all_orders")
     return leaders.where(F.col("estimated_orders") >= 0.9 * share * F.col("all_orders"))
+
+
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(max(shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism))

@@ -5,6 +5,9 @@ countries too. Orders are shuffled and sorted once, not once per country, and ea
 then judged in every scenario that touches it. Busy accounts are sliced as in ``anchored_windows``.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +50,16 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
 
 def _open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
     """Per slice and scenario of the busy accounts: one row that stands for the window open at its start."""
+
+    def routes_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return scenario_routes(batches, _SLICE_KEYS, length)
+
     places = saved(accounts.hot.select(*_SLICE_KEYS, "country_code").distinct())
     scenarios = places.select(*_SLICE_KEYS).distinct().join(places.drop(SLICE).distinct(), "user_id")
     orders = accounts.hot.select(*_SLICE_KEYS, "country_code", "is_risk", F.unix_micros("ordered_at").alias(AT))
-    slices = orders.groupBy(*_SLICE_KEYS).cogroup(scenarios.groupBy(*_SLICE_KEYS))
+    slices = orders.unionByName(scenarios, allowMissingColumns=True).groupBy(*_SLICE_KEYS)
     schema = record(places.select(*_SLICE_KEYS).schema, ROUTE, country_code=TEXT)
-    routes = slices.applyInArrow(lambda rows, codes: scenario_routes(rows, codes, _SLICE_KEYS, length), schema)
+    routes = slices.applyInArrow(routes_of_slice, schema)
     return windows_at_starts(accounts.grouped_by("user_id", "country_code"), routes).select(
         *_SLICE_KEYS, "country_code", F.coalesce(OPENED, F.lit(LONG_AGO)).alias(AT), F.zeroifnull(USED).alias(WEIGHT)
     )

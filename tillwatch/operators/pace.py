@@ -29,11 +29,11 @@ def paced_accounts(orders: DataFrame, seconds: int = MINUTE) -> OrderedGroups:
     in a later slice, so it is followed by a marker row at that moment.
     """
     busy, span = HotKeys(orders, ["user_id"]), seconds * MICROS
-    marked = _with_markers(orders, busy.is_hot(), span)
+    marked = _with_markers(orders, busy.is_hot, span)
     timeline = OrderedGroups.of(marked, ["user_id"], [_MICROS, _STEP, "seq"], busy)
     accounts = timeline.with_earlier(pace=Earlier.sum(_STEP)).where(F.col(_STEP) == 1)
     older = accounts.in_slice().orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -span)
-    run_out = F.when(busy.is_hot(), 0).otherwise(F.count("*").over(older))
+    run_out = F.when(busy.is_hot, 0).otherwise(F.count("*").over(older))
     return accounts.with_rows(accounts.rows.withColumn("pace", F.col("pace") - run_out))
 
 

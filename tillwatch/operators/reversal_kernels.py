@@ -14,16 +14,16 @@ from tillwatch.skew.window_kernels import AT, LONG_AGO, WEIGHT, grouped_batches,
 BASELINE = None
 
 
-def scenario_routes(orders: pa.Table, scenarios: pa.Table, keys: Sequence[str], length: int) -> pa.Table:
-    """The routes across one slice in each scenario."""
-    orders = orders.sort_by(AT)
+def scenario_routes(batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int) -> Iterator[pa.RecordBatch]:
+    """The routes across one slice, one scenario at a time. A row without a time only names a scenario."""
+    rows = pa.Table.from_batches(batches)
+    orders = rows.filter(rows[AT].is_valid()).sort_by(AT)
     at, is_risk = orders[AT].to_numpy(), orders["is_risk"].to_numpy()
-    tables = []
-    for scenario in [BASELINE, *scenarios["country_code"].to_pylist()]:
+    for scenario in [BASELINE, *rows["country_code"].unique().to_pylist()]:
         allowed = is_risk == _belongs_to(orders["country_code"], scenario)
         routes = routes_of(orders.select(keys), np.where(allowed, at, LONG_AGO), allowed.astype(np.int64), length)
-        tables.append(routes.append_column("country_code", pa.repeat(pa.scalar(scenario, pa.string()), len(routes))))
-    return pa.concat_tables(tables)
+        name = pa.repeat(pa.scalar(scenario, pa.string()), len(routes))
+        yield from routes.append_column("country_code", name).to_batches()
 
 
 def count_changes(

@@ -32,7 +32,8 @@ def segment_accounts(traits: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     if traits.isEmpty():
         return traits.withColumn("segment_no", F.lit(0))
     points = traits.withColumn("point", _standardised(traits))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01)
+    # The other solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row")
     model = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features")))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:

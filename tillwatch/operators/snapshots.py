@@ -55,8 +55,9 @@ def _among_newest(orders: DataFrame, count: int) -> DataFrame:
     """Read the time text alone to find a bound, by which the scan for whole rows skips nearly every file."""
     if is_small(orders):
         return orders
-    texts = orders.select("timestamp_text").dropna().orderBy(F.desc("timestamp_text")).take(count)
-    return orders.where(F.col("timestamp_text") >= texts[-1][0]) if len(texts) == count else orders
+    texts = orders.select("timestamp_text").orderBy(F.desc("timestamp_text")).limit(count)
+    found, bound = texts.agg(F.count("timestamp_text"), F.min("timestamp_text")).first()
+    return orders.where(F.col("timestamp_text") >= bound) if found == count else orders
 
 
 def snapshot_entries(orders: DataFrame, numbered: bool = True) -> DataFrame:

@@ -77,7 +77,7 @@ from timed group by country_code, hour_start"""
 
 REVENUE_FORECAST = """
 with kept as (
-    select country_code, epoch_us(ordered_at) // 86400000000 as day, amount from order_events
+    select country_code, floor(epoch(ordered_at) / 86400)::bigint as day, amount from order_events
     qualify row_number() over (partition by order_id order by seq desc) = 1 and isfinite(amount)
 ),
 calendar as (
@@ -90,7 +90,7 @@ history as (
 ),
 centred as (
     select *, avg(day) over weekday as mean_day, avg(sales) over weekday as mean_sales
-    from history window weekday as (partition by country_code, day % 7)
+    from history window weekday as (partition by country_code, (day % 7 + 7) % 7)
 ),
 fitted as (
     select *, regr_slope(sales - mean_sales, day - mean_day) over (partition by country_code) as daily_trend

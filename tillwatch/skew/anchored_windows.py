@@ -41,7 +41,7 @@ from tillwatch.skew.window_kernels import (
     slice_routes,
 )
 
-FAN_IN = 8
+FAN_IN = 2
 ROUTES_PER_TASK = 1_000_000
 ROUTE = record(**dict.fromkeys((AT, OPENED, WEIGHT_BEFORE, WEIGHT, LENGTH), LONG))
 

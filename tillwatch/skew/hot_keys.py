@@ -58,6 +58,7 @@ class HotKeys:
         largest = counts.orderBy(F.desc("count")).limit(most_keys).collect()
         return {key: count / fraction for key, count in largest if count * most_keys > sample.get["rows"]}
 
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
         return self.key_hash.isin(list(self.sizes))
@@ -70,7 +71,7 @@ class HotKeys:
         """
         if fits_broadcast(few) or not self.sizes:
             return many.join(few, self._keys, how)
-        salts = F.when(self.is_hot(), shuffle_tasks(many)).otherwise(1)
+        salts = F.when(self.is_hot, shuffle_tasks(many)).otherwise(1)
         dealt = many.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [*self._keys, _SALT], how).drop(_SALT)

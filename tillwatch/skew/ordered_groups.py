@@ -87,7 +87,7 @@ class OrderedGroups:
         hot_keys = hot_keys or HotKeys(rows, keys)
         if not hot_keys.sizes:
             return cls(rows.withColumn(SLICE, hot_keys.key_hash), keys, order, hot_keys)
-        group, is_hot, size = hot_keys.key_hash, hot_keys.is_hot(), sum(hot_keys.sizes.values())
+        group, is_hot, size = hot_keys.key_hash, hot_keys.is_hot, sum(hot_keys.sizes.values())
         cuts = _Cuts(rows.where(is_hot), F.struct(group, *order), size)
         if cuts.have_ties:
             # Copies of one row fill whole slices. Numbers let them part, once saving has made them final.
@@ -97,11 +97,6 @@ class OrderedGroups:
         rows = _with_slice(rows, hot_keys, cuts)
         return cls(rows, keys, order, hot_keys, cuts, rows.where(is_hot))
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a sliced group."""
-        return self.hot_keys.is_hot()
-
     @property
     def slices(self) -> int:
         """How many slices the hot groups share."""
@@ -111,7 +106,7 @@ class OrderedGroups:
         """The same slices with ``extra`` rows. Columns that only one side has are null in the other."""
         extra = self.rows.limit(0).unionByName(extra, allowMissingColumns=True)
         rows = self.rows.unionByName(_with_slice(extra, self.hot_keys, self.cuts), allowMissingColumns=True)
-        return replace(self, rows=rows, hot=None if self.hot is None else rows.where(self.is_hot))
+        return replace(self, rows=rows, hot=None if self.hot is None else rows.where(self.hot_keys.is_hot))
 
     def where(self, condition: Column) -> OrderedGroups:
         """The same slices with only the rows that meet ``condition``."""
@@ -178,8 +173,8 @@ class OrderedGroups:
 def _with_slice(rows: DataFrame, hot_keys: HotKeys, cuts: _Cuts | None) -> DataFrame:
     if cuts is None:
         return rows.withColumn(SLICE, hot_keys.key_hash)
-    slice_of_row = F.when(hot_keys.is_hot(), F.col(SLICE)).otherwise(hot_keys.key_hash)
-    return cuts.count_passed(rows, SLICE, hot_keys.is_hot()).withColumn(SLICE, computed_once(slice_of_row))
+    slice_of_row = F.when(hot_keys.is_hot, F.col(SLICE)).otherwise(hot_keys.key_hash)
+    return cuts.count_passed(rows, SLICE, hot_keys.is_hot).withColumn(SLICE, computed_once(slice_of_row))
 
 
 class _Cuts:
