@@ -3,11 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame
+from tests.builders import INF, NAN, at, frame
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.routes import either_join, either_route, shuffled, sliced, uncoalesced
 from tillwatch.skew import as_of
 from tillwatch.skew.as_of import join_as_of
+from tillwatch.skew.cuts import Cuts
 from tillwatch.skew.hot_keys import HotKeys, salted_join
 from tillwatch.skew.ordered_groups import SLICE, Earlier, OrderedGroups
 from tillwatch.skew.versions import earliest_per_key, latest_per_key
@@ -52,6 +53,17 @@ def test_a_key_with_a_third_of_all_rows_is_spread_even_if_they_are_copies(spark,
     assert largest[1] == 900_000
 
 
+@pytest.mark.parametrize("kind", ["double", "string"])
+def test_slices_rise_along_the_order_even_for_values_that_no_sample_held(spark, kind):
+    sampled = spark.range(500).select(F.col("id").cast(kind).alias("value"))
+    cuts = Cuts(sampled, F.xxhash64(F.lit("hot")), ["value"], 500)
+    unseen = frame(spark, [(None,), (-INF,), (-1e300,), (1e300,), (INF,), (NAN,)], "value double")
+    numbered = cuts.count_passed(sampled.union(unseen.select(F.col("value").cast(kind))), SLICE)
+    slices = [row[SLICE] for row in numbered.orderBy("value").collect()]
+    assert ("bucketizer" in plan_of(numbered)) == (kind == "double")
+    assert slices == sorted(slices) and set(slices) == set(range(cuts.count + 1))
+
+
 def test_only_keys_with_a_large_share_are_hot(spark):
     assert list(HotKeys(lopsided(spark, 0), ["key"]).sizes.values()) == [pytest.approx(300_000, rel=0.25)]
     assert not HotKeys(lopsided(spark, 0), ["id"]).sizes

@@ -3,36 +3,24 @@
 A window function sends each group to one task, which stalls when guest checkout or one country holds
 a large share of all rows. Here such groups are cut into consecutive slices that different tasks
 work on, and each slice is joined to one row that sums up the slices before it.
-
-The cuts are constants of the plan, so a row falls into the same slice in every pass and every retry.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.evaluation import computed_once
-from tillwatch.runtime.sizes import shuffle_tasks
 from tillwatch.runtime.workspace import saved
+from tillwatch.skew.cuts import Cuts
 from tillwatch.skew.hot_keys import HotKeys
 
 SLICE = "_slice"
 
 _COPY = "_copy"
-_POSITION = "_position"
-_SLICES_PER_TASK = 8
-_SLICE_ROWS = 2_000_000
-_MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 16
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Earlier(NamedTuple):
@@ -76,7 +64,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     hot_keys: HotKeys
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
     hot: DataFrame | None = None
 
     @classmethod
@@ -88,11 +76,11 @@ class OrderedGroups:
         if not hot_keys.sizes:
             return cls(rows.withColumn(SLICE, hot_keys.key_hash), keys, order, hot_keys)
         group, is_hot, size = hot_keys.key_hash, hot_keys.is_hot, sum(hot_keys.sizes.values())
-        cuts = _Cuts(rows.where(is_hot), F.struct(group, *order), size)
+        cuts = Cuts(rows.where(is_hot), group, order, size)
         if cuts.have_ties:
             # Copies of one row fill whole slices. Numbers let them part, once saving has made them final.
             numbered = saved(rows.where(is_hot).withColumn(_COPY, F.monotonically_increasing_id()))
-            cuts = _Cuts(numbered, F.struct(group, *order, _COPY), size)
+            cuts = Cuts(numbered, group, [*order, _COPY], size)
             rows = rows.where(~is_hot).unionByName(numbered, allowMissingColumns=True)
         rows = _with_slice(rows, hot_keys, cuts)
         return cls(rows, keys, order, hot_keys, cuts, rows.where(is_hot))
@@ -170,37 +158,8 @@ class OrderedGroups:
         return self.rows.drop(SLICE, _COPY)
 
 
-def _with_slice(rows: DataFrame, hot_keys: HotKeys, cuts: _Cuts | None) -> DataFrame:
+def _with_slice(rows: DataFrame, hot_keys: HotKeys, cuts: Cuts | None) -> DataFrame:
     if cuts is None:
         return rows.withColumn(SLICE, hot_keys.key_hash)
     slice_of_row = F.when(hot_keys.is_hot, F.col(SLICE)).otherwise(hot_keys.key_hash)
-    return cuts.count_passed(rows, SLICE, hot_keys.is_hot).withColumn(SLICE, computed_once(slice_of_row))
-
-
-class _Cuts:
-    """Values of ``position`` that divide some ``size`` rows evenly, taken from a sample of bounded size."""
-
-    def __init__(self, rows: DataFrame, position: Column, size: float):
-        slices = min(max(_SLICES_PER_TASK * shuffle_tasks(rows), size / _SLICE_ROWS), _MAX_SLICES)
-        wanted = math.ceil(min(size, slices * _SAMPLES_PER_SLICE))
-        sample = rows.sample(min(1.0, wanted / size), seed=0).select(position.alias("position")).limit(4 * wanted)
-        step = math.ceil(wanted / slices)
-        evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
-        cuts = sample.agg(evenly_spaced.alias("cuts"))
-        self._position = position
-        self._type = cuts.schema["cuts"].dataType
-        self._values = json.loads(cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0])
-        self.count = len(self._values)
-        self.have_ties = any(left == right for left, right in pairwise(self._values))
-
-    def count_passed(self, rows: DataFrame, name: str, among: Column) -> DataFrame:
-        """Add ``name``: how many cuts lie at or before each row that meets ``among``.
-
-        This is a binary search with one projection for each bit of the count, which Spark compiles.
-        """
-        rows = rows.withColumns({_POSITION: F.when(among, self._position), name: F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            midpoints = F.from_json(F.lit(json.dumps(self._values[2**bit - 1 :: 2 * 2**bit])), self._type, _EXACT_TIMES)
-            is_past = F.when(F.get(midpoints, F.col(name)) <= F.col(_POSITION), 1).otherwise(0)
-            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
-        return rows.drop(_POSITION)
+    return cuts.count_passed(rows, SLICE).withColumn(SLICE, slice_of_row)
