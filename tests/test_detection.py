@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, at, event, frame, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.routes import either_route
-from tillwatch.operators.fraud_scores import score_quality
+from tillwatch.operators.fraud_scores import order_features, score_quality
 from tillwatch.operators.rule_studies import fraud_labels
 from tillwatch.plans import detection, detection_sql
+from tillwatch.skew.hot_keys import HOT_ROWS_SETTING
 from tillwatch.sources.tables import read_table
 
 pytestmark = pytest.mark.side_by_side
@@ -97,6 +98,16 @@ def test_a_score_uses_no_later_order_and_no_review_after_the_cut(spark, data_dir
     assert at_the_time == pytest.approx({seq: with_hindsight[seq] for seq in at_the_time}, abs=1e-6)
 
 
+def test_features_are_the_same_for_sliced_accounts(spark, data_dirs):
+    def features():
+        rows = order_features(read_table(spark, data_dirs["awkward"], "order_events"), at(500)).collect()
+        return [(row.seq, *row.features) for row in rows]
+
+    whole = features()
+    spark.conf.set(HOT_ROWS_SETTING, 3)
+    assert_same_rows(features(), whole)
+
+
 def test_odd_orders_get_proper_probabilities(spark, data_dirs):
     awkward = data_dirs["awkward"]
     scores = [row.fraud_score for row in detection.fraud_score_model(spark, awkward, cut=at(500)).collect()]

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.routes import either_join, uncoalesced
 from tillwatch.operators.messages import decode_orders
 from tillwatch.plans.storage import order_store_bucket_balance, order_store_setup
+from tillwatch.runtime.folders import Folder
 from tillwatch.runtime.workspace import saved, shared_folder, temporary_steps
 from tillwatch.schemas import LONG, MESSAGE, ORDER_EVENT, RISK_FLAG, RISK_UPDATE, STORED_ORDER, TEXT, record
 from tillwatch.sources.commits import Commits
@@ -164,6 +165,17 @@ def test_a_read_of_recent_rows_pushes_its_bound_to_the_scan(spark, open_table):
     assert rows_of(found) == [("a", 7, "recent")]
 
 
+def test_a_folder_lists_its_entries_whatever_its_own_name(spark, tmp_path):
+    path = tmp_path / "shop, {north} é"
+    folder = Folder(spark, str(path))
+    assert folder.entries() == []
+    folder.make()
+    assert folder.entries() == []
+    for name in ("commit=1", "_other"):
+        (path / name).mkdir()
+    assert sorted(folder.entries()) == ["_other", "commit=1"]
+
+
 def test_only_the_steps_of_a_block_are_removed_after_it(spark):
     before = saved(spark.range(1))
     with temporary_steps():

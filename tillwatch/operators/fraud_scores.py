@@ -28,18 +28,18 @@ def order_features(orders: DataFrame, cut: datetime) -> DataFrame:
     )
     known = described.where(F.col("ordered_at") < cut)
     usual_prices = settled(known.groupBy("product").agg(F.avg("log_amount").alias("usual")))
+    placed, latest = Earlier.sum(F.isnotnull("ordered_at").cast("int")), Earlier.max("ordered_at")
     history = (
-        paced_accounts(described)
-        .with_earlier(earlier=Earlier.count(), previous=Earlier.max(F.struct(*PLACING_ORDER, "country_code")))
+        paced_accounts(described, earlier=placed, latest=latest)
         .grouped_by("user_id", "country_code")
-        .before_each_row(earlier_here=Earlier.count())
+        .before_each_row(earlier_here=placed, latest_here=latest)
     )
     compared = HotKeys(orders, ["product"]).join(history, usual_prices, spread_by="seq", how="left")
 
     experience = F.log1p("earlier")
     pace = F.log1p("pace")
     roaming = F.zeroifnull(1 - F.try_divide("earlier_here", "earlier"))
-    switched = F.zeroifnull((F.col("previous.country_code") != F.col("country_code")).cast("double"))
+    switched = (~F.col("latest").eqNullSafe(F.col("latest_here"))).cast("double")
     # Speed and changes of country are normal for a shared account and suspicious for a small one.
     behaviour = [pace, F.sqrt(roaming), switched]
     features = F.array(

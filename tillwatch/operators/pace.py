@@ -21,17 +21,19 @@ def with_pace(orders: DataFrame, seconds: int = MINUTE) -> DataFrame:
     return paced_accounts(orders, seconds).frame().drop(_MICROS, _STEP)
 
 
-def paced_accounts(orders: DataFrame, seconds: int = MINUTE) -> OrderedGroups:
+def paced_accounts(orders: DataFrame, seconds: int = MINUTE, **figures: Earlier) -> OrderedGroups:
     """The orders with their ``pace``, grouped by account in the order of placing, for further steps.
 
     The pace is the number of earlier orders less those that have run out. Both are running totals,
     which are linear where a sliding frame would be quadratic. An order of a sliced account may run out
     in a later slice, so it is followed by a marker row at that moment.
+
+    Other ``figures`` can share the pass. They must skip markers, which hold only ``user_id`` and ``seq``.
     """
     busy, span = HotKeys(orders, ["user_id"]), seconds * MICROS
     marked = _with_markers(orders, busy.is_hot, span)
     timeline = OrderedGroups.of(marked, ["user_id"], [_MICROS, _STEP, "seq"], busy)
-    accounts = timeline.with_earlier(pace=Earlier.sum(_STEP)).where(F.col(_STEP) == 1)
+    accounts = timeline.with_earlier(pace=Earlier.sum(_STEP), **figures).where(F.col(_STEP) == 1)
     older = accounts.in_slice().orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -span)
     run_out = F.when(busy.is_hot, 0).otherwise(F.count("*").over(older))
     return accounts.with_rows(accounts.rows.withColumn("pace", F.col("pace") - run_out))

@@ -9,7 +9,8 @@ class Folder:
     """The few folder operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,8 +22,14 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def entries(self) -> list[str]:
-        """The names in the folder; none if it is absent."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+        """The names in the folder, which must hold no commas; none if it is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not entries:
+            return []
+        # As one text, "{<path>,<path>}", they take one call to fetch instead of several for each entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return listing[1:-1].replace(f"{paths[0].getParent().toString()}/", "").split(",")
 
     def size(self) -> int:
         """The bytes in all files below the folder."""

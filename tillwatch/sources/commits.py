@@ -89,4 +89,4 @@ def label_of(name: str) -> str:
 
 def fresh_label() -> str:
     """A label for a write that is not a repeat of an earlier one."""
-    return uuid.uuid4().hex
+    return f"write-{uuid.uuid4().hex}"
