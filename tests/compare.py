@@ -1,7 +1,5 @@
 """Comparing Spark results with expected rows, in any order."""
 
-import contextlib
-import io
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -47,10 +45,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The frame's physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The frame's physical plan as text. It is not printed and captured, as other tests run in other threads."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    assert "== Physical Plan ==" in plan
+    return plan
 
 
 def _same_value(left: object, right: object) -> bool:
