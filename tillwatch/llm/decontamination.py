@@ -16,12 +16,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.evaluation import computed_once
 from tillwatch.llm.corpus import KEY, key_columns, original_rows, text_or_empty, whole_row
-from tillwatch.llm.expressions import matches_of, over_windows
+from tillwatch.llm.expressions import matches_of
 from tillwatch.llm.steps import as_step, step
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_PLACE_MASK = 2**31 - 1
 # The bitmap is broadcast as at most this many 64-bit rows, whatever the size of the benchmark.
 _BITMAP_ROWS = 1 << 20
 
@@ -38,7 +38,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     apart as ``corpus`` describes. Other columns are ignored. Without items nothing is hit, and without documents
     there are no rows.
     """
-    n_words = F.size(matches_of(text_or_empty(), _WORD)).cast("long").alias("n_words")
+    n_words = F.size(_words()).cast("long").alias("n_words")
     joined = documents.select("doc_id", *key_columns(), n_words).join(_hits(documents, benchmark, window), KEY, "left")
     found = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return joined.select("doc_id", "n_words", *found)
@@ -62,7 +62,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     item_context = _context(window).alias("item_context")
     item_prints = step(item_prints.select("fingerprint", "item_id", "needed", item_context).distinct())
 
-    texts = documents.select(*key_columns(), _words(text_or_empty()).alias("words"))
+    texts = documents.select(*key_columns(), _words())
     bitmap = step(_bitmap(item_prints))
 
     def candidates(width: int) -> DataFrame:
@@ -73,8 +73,8 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     return _per_document(_extended(_for_widths(widths, candidates).join(item_prints, "fingerprint")))
 
 
-def _words(text: Column) -> Column:
-    return matches_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), _WORD)
+def _words() -> Column:
+    return matches_of(text_or_empty(), _WORD).alias("words")
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
@@ -82,7 +82,7 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
 
     Every width costs a pass over the documents, so those of short items are rounded down to powers of two.
     """
-    items = benchmark.select("item_id", _words(text_or_empty()).alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     needed = F.least(F.size("words"), F.lit(window))
     widths = F.lit([window, *(2**power for power in range(window.bit_length()))])
     return items.withColumns({"needed": needed, "width": F.array_max(F.filter(widths, lambda width: width <= needed))})
@@ -93,16 +93,24 @@ def _for_widths(widths: list[int], rows_of: Callable[[int], DataFrame]) -> DataF
 
 
 def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
-    """One row for the least gram of every ``width`` consecutive ``words``: its ``fingerprint`` and ``place``."""
+    """The leftmost least gram of every ``width`` consecutive ``words``, once: its ``fingerprint`` and ``place``.
+
+    Windows are rows and not array elements, because Spark compiles what it does to rows. Fingerprints ignore the
+    case of all letters, which is quicker than A-Z alone and can only add hits that extension then rejects.
+    """
     gram = width // 2 + 1
-    hashed = texts.withColumn("hashes", over_windows(F.col("words"), gram, F.xxhash64))
-    # With the place in its low bits, the least hash says where it is, and the leftmost wins a tie.
-    placed = F.transform("hashes", lambda value, place: value.bitwiseAND(~_PLACE_MASK).bitwiseOR(place))
-    picked = hashed.withColumn("picks", F.array_distinct(over_windows(placed, width - gram + 1, F.array_min)))
-    # An inner explode would make the optimizer add a filter that computes all of the above again.
-    exploded = picked.withColumn("pick", F.explode_outer("picks"))
-    place = F.col("pick").bitwiseAND(_PLACE_MASK).cast("int")
-    return exploded.withColumns({"place": place, "fingerprint": F.get("hashes", place)})
+
+    def gram_at(offset: int) -> Column:
+        return F.xxhash64(*(F.get("hashes", F.col("start") + (offset + word)) for word in range(gram)))
+
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    starts = F.when(F.size("hashes") >= width, F.sequence(F.lit(0), F.size("hashes") - width))
+    grams = computed_once(F.array(*map(gram_at, range(width - gram + 1))))
+    windows = hashed.withColumn("start", F.explode(starts)).withColumn("grams", grams)
+    least = F.array_min("grams")
+    offset = (F.array_position("grams", least) - 1).cast("int")
+    differs_from_previous = (F.col("start") == 0) | (offset == width - gram) | (gram_at(-1) <= least)
+    return windows.where(differs_from_previous).withColumns({"fingerprint": least, "place": F.col("start") + offset})
 
 
 def _bitmap(prints: DataFrame) -> DataFrame:
@@ -128,8 +136,12 @@ def _context(window: int) -> Column:
 def _extended(seeds: DataFrame) -> DataFrame:
     """The ``span`` of words around each seed that equal the item's, if it has the length that is ``needed``."""
 
+    def same(*words: Column) -> Column:
+        ours, theirs = (F.translate(word, string.ascii_uppercase, string.ascii_lowercase) for word in words)
+        return ours.eqNullSafe(theirs)
+
     def agreeing(side: str) -> Column:
-        agree = F.zip_with(f"context.{side}", f"item_context.{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
+        agree = F.zip_with(f"context.{side}", f"item_context.{side}", lambda ours, theirs: same(ours, theirs))
         return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
 
     place = F.col("place")

@@ -6,7 +6,7 @@ lies far from its own group's median. The distance is measured in the narrower h
 which junk hardly widens until it is half of the group. A group without outliers loses nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 _WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
+_START_BITS = 31
 _QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 
 
@@ -104,13 +105,17 @@ def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Hashes rule most texts out; words decide for the others."""
+    """The number of words in windows that occur twice. Hashes find the suspects, and their words decide."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry.window.isin(F.get(ordered, index - 1).window, F.get(ordered, index + 1).window)
+    def repeated_starts(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS).bitwiseOR(start))
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, _START_BITS))
+        return F.sort_array(_with_twins(F.transform(suspects, spelled), lambda entry: entry.window).start)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**_START_BITS - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def gain(start: Column, index: Column) -> Column:
@@ -118,11 +123,23 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, gain), F.lit(0), lambda total, more: total + more)
 
-    hashes = over_windows(words, REPEAT_WINDOW, F.xxhash64)
-    has_repeats = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
-    windows = over_windows(words, REPEAT_WINDOW, lambda window: F.concat_ws(" ", window).cast("binary"))
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, let(repeated_starts(hashes), covered)).otherwise(0)
+
+    return let(over_windows(words, REPEAT_WINDOW, F.xxhash64), count)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``entries`` that share their ``key``, by which they must sort, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_a_twin)
 
 
 def _judged(measured: DataFrame, rules: Sequence[Rule], tolerance: float, min_group_size: int) -> DataFrame:
