@@ -1,10 +1,10 @@
-"""Reading and writing JSON objects with Spark's built-in functions, strictly.
+"""Reading and writing JSON objects with Spark's built-in functions, strictly and alike in every session.
 
-Left to itself ``from_json`` ignores text after the object, unwraps arrays and cannot tell ``"52"``
-from ``52`` or an absent member from a null one. Validation depends on all of these, so each text is
-parsed inside a frame with two slots. A flat object whose members have the expected types, as nearly
-all have, goes into the *plain* slot and is read straight into columns. Anything else goes into the
-*strict* slot, whose members are read as variants, which costs several times as much.
+Left to itself ``from_json`` ignores text after the object, unwraps arrays, respells numbers and cannot tell
+``"52"`` from ``52`` or an absent member from a null one. Validation depends on all of these, so each text is
+parsed inside a frame with two slots. A flat object whose members have the expected types, as nearly all have,
+goes into the *plain* slot and is read straight into columns. Anything else goes into the *strict* slot, where
+every scalar is first turned into a tagged string, so that its kind and its own spelling survive the parser.
 """
 
 import secrets
@@ -17,23 +17,26 @@ from pyspark.sql import functions as F
 from tillwatch.functions.evaluation import computed_once
 from tillwatch.functions.money import is_finite
 
-# The kinds of member that callers tell apart, by Spark's names for them.
-STRING = "STRING"
-NUMBER = "DOUBLE"
-NULL = "VOID"
+# The kinds of member that callers tell apart.
+STRING = "string"
+NULL = "null"
+OTHER = "other"
 
-# Names the frame's members. No sender can guess it, so no text can close the frame early.
+# Names the frame's members and tags scalars. No sender can guess it, so no text can close the frame or forge a tag.
 _FRAME = f"f{secrets.token_hex(6)}"
+_TAG = f"<{_FRAME}>"
 _PLAIN, _STRICT, _END, _FAULT = (f"{_FRAME}_{part}" for part in ("plain", "strict", "end", "fault"))
 _ANY_LENGTH = str(2**31 - 1)
 _OPTIONS = {
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
     "maxNumLen": _ANY_LENGTH,
     "maxStringLen": _ANY_LENGTH,
 }
 
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_BARE_SCALAR = r"-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+|Infinity)|NaN|true|false|null"
 _DECIMAL_STRING = r"\A-?\d+(\.\d+)?\z"
 
 
@@ -49,9 +52,9 @@ def with_members(
 
     ``strings`` are null unless they are JSON strings. ``amounts`` are doubles, and null unless they
     are numbers or decimal strings like ``"12.50"``. Members ``as_text`` may be anything: other values
-    than strings become their compact JSON text. The struct ``kinds`` gives the JSON type of each
-    string and amount member, null if it is absent, and ``is_object`` tells whether the text was
-    exactly one JSON object in UTF-8.
+    than strings become their compact JSON text, with numbers spelled as they were sent. The struct
+    ``kinds`` gives the kind of each string and amount member, null if it is absent, and ``is_object``
+    tells whether the text was exactly one JSON object in UTF-8.
 
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, and of a repeated name the last counts.
     """
@@ -66,7 +69,7 @@ def with_members(
 
 
 def kind_of(name: str) -> Column:
-    """The JSON type of a member that ``with_members`` has read, or null if it was absent."""
+    """The kind of a member that ``with_members`` has read, or null if it was absent."""
     return F.col("kinds")[name]
 
 
@@ -86,19 +89,17 @@ class _Frame:
     as_text: Sequence[str]
 
     def around(self, text: Column) -> Column:
-        """``text`` in its slot, or null if it is plainly no JSON."""
+        """``text`` in its slot, or null if it is not UTF-8."""
         plain = F.concat(F.lit(f'{{"{_PLAIN}":'), text, F.lit("}"))
-        strict = F.concat(F.lit(f'{{"{_STRICT}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-        framed = F.when(text.rlike(self._plain_pattern()), plain).when(~_has_unofficial_infinity(text), strict)
-        return F.when(F.is_valid_utf8(text), framed)
+        strict = F.concat(F.lit(f'{{"{_STRICT}":['), _tagged(text), F.lit(f',{{"{_END}":true}}]}}'))
+        return F.when(F.is_valid_utf8(text), F.when(text.rlike(self._plain_pattern()), plain).otherwise(strict))
 
     def schema(self) -> str:
         """The type that ``from_json`` reads a frame as."""
-        texts = [f"`{name}` string" for name in self.as_text]
-        typed = [f"`{name}` string" for name in self.strings] + [f"`{name}` double" for name in self.amounts]
-        variants = [f"`{name}` variant" for name in (*self.strings, *self.amounts)] + [f"{_END} boolean"]
-        plain, strict = ", ".join(typed + texts), ", ".join(variants + texts)
-        return f"{_PLAIN} struct<{plain}>, {_STRICT} array<struct<{strict}>>, {_FAULT} string"
+        types = dict.fromkeys((*self.strings, *self.as_text), "string") | dict.fromkeys(self.amounts, "double")
+        plain = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        strict = ", ".join(f"`{_TAG}{name}` string" for name in types)
+        return f"{_PLAIN} struct<{plain}>, {_STRICT} array<struct<{strict}, {_END} boolean>>, {_FAULT} string"
 
     def members(self, parsed: Column) -> Column:
         """The members and their ``kinds`` from a parsed frame, or null unless it held one object."""
@@ -111,35 +112,54 @@ class _Frame:
     def _plain_pattern(self) -> str:
         """Flat objects of strings and numbers, in which no wanted member has the other type."""
 
-        def name_other_than(names: Sequence[str]) -> str:
+        def name_other_than(*names: str) -> str:
             return rf'"(?!(?:{"|".join(names)})")\w++": ?'
 
-        member = rf"{name_other_than(self.amounts)}{_STRING_LITERAL}|{name_other_than(self.strings)}[-+.\deE]++"
-        return rf"\A\{{(?:(?:{member}),? ?)*+\}}\z"
+        string = f'{name_other_than(*self.amounts)}"{_STRING_BODY}"'
+        number = rf"{name_other_than(*self.strings, *self.as_text)}[-+.\deE]++"
+        return rf"\A\{{(?:(?:{string}|{number}),? ?)*+\}}\z"
 
     def _from_plain(self, members: Column) -> Column:
-        expected = dict.fromkeys(self.strings, STRING) | dict.fromkeys(self.amounts, NUMBER)
+        expected = dict.fromkeys(self.strings, STRING) | dict.fromkeys(self.amounts, OTHER)
         values = {name: members[name] for name in (*expected, *self.as_text)}
         kinds = {name: F.when(values[name].isNotNull(), kind) for name, kind in expected.items()}
         return _struct(values | {"kinds": _struct(kinds)})
 
     def _from_strict(self, members: Column) -> Column:
-        values = {name: members[name] for name in (*self.strings, *self.amounts, *self.as_text)}
-        kinds = {name: F.schema_of_variant(values[name]) for name in (*self.strings, *self.amounts)}
-        values |= {name: F.when(kinds[name] == STRING, values[name].try_cast("string")) for name in self.strings}
-        values |= {name: _amount(values[name], kinds[name]) for name in self.amounts}
+        readers = ((self.strings, _string), (self.amounts, _amount), (self.as_text, _text))
+        values = {name: read(members[_TAG + name]) for names, read in readers for name in names}
+        kinds = {name: _kind(members[_TAG + name]) for name in (*self.strings, *self.amounts)}
         return _struct(values | {"kinds": _struct(kinds)})
 
 
-def _has_unofficial_infinity(text: Column) -> Column:
-    """Spark also reads ``+INF``, ``-INF`` and ``+Infinity``. The cheap test spares most rows the pattern."""
-    suspect = text.contains("INF") | text.contains("+Inf")
-    return suspect & F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"INF|\+Inf")
+def _tagged(text: Column) -> Column:
+    """Each string with the tag in front, and each other scalar as a string with the tag behind.
+
+    What is no JSON scalar, or is a bare one in the place of a name, stays as it is for the parser to reject.
+    """
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|(?<!\w)({_BARE_SCALAR})(?!\s*+:)', f'"$2{_TAG}$1"')
+
+
+def _kind(member: Column) -> Column:
+    is_null = member == f"null{_TAG}"
+    return F.when(member.startswith(_TAG), STRING).when(is_null, NULL).when(~is_null, OTHER)
+
+
+def _string(member: Column) -> Column:
+    return F.when(member.startswith(_TAG), _untagged(member))
+
+
+def _amount(member: Column) -> Column:
+    text = _untagged(member)
+    return F.when(~member.startswith(_TAG) | text.rlike(_DECIMAL_STRING), text.try_cast("double"))
+
+
+def _text(member: Column) -> Column:
+    return F.when(member != f"null{_TAG}", _untagged(F.regexp_replace(member, rf'"([-+.\w]++){_TAG}"', "$1")))
 
 
-def _amount(member: Column, kind: Column) -> Column:
-    is_amount = F.when(kind == STRING, member.try_cast("string").rlike(_DECIMAL_STRING)).otherwise(kind != "BOOLEAN")
-    return F.when(is_amount, member.try_cast("double"))
+def _untagged(text: Column) -> Column:
+    return F.replace(text, F.lit(_TAG))
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:
