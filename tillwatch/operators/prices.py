@@ -4,6 +4,7 @@ Both methods work on counts per product and amount, so a best seller weighs no m
 of distinct prices.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -63,7 +64,8 @@ def clipped_bands(orders: DataFrame, deviations: float = 3, min_orders: int = MI
 
     The band is the mean plus and minus ``deviations`` sample standard deviations and half a cent.
     A product with at most ``hot_rows`` distinct prices is clipped within one task. The others are
-    clipped by all tasks together, in as many passes as they need.
+    clipped by all tasks together, in as many passes as they need. Both weigh amounts before adding
+    them and measure deviations in units of the dearest, so that no finite amount overflows.
     """
     counts = saved(price_counts(orders))
     varied = saved(counts.groupBy("product").count().where(F.col("count") > hot_rows(orders)).select("product"))
@@ -78,9 +80,10 @@ def _clipped_in_tasks(counts: DataFrame, deviations: float, min_orders: int) ->
     def clip(amounts: np.ndarray, orders: np.ndarray) -> tuple:
         all_orders = orders.sum()
         for passes in count():
-            size = orders.sum()
-            mean = np.sum(amounts * (orders / size))
-            margin = deviations * np.sqrt(np.sum(orders * (amounts - mean) ** 2) / max(size - 1, 1)) + HALF_CENT
+            size, dearest = int(orders.sum()), float(amounts[-1])
+            mean = float(np.clip(np.sum(amounts * (orders / all_orders)) * (all_orders / size), amounts[0], dearest))
+            squares = np.sum(orders * ((amounts - mean) / dearest) ** 2)
+            margin = dearest * (deviations * math.sqrt(squares / max(size - 1, 1))) + HALF_CENT
             inside = (amounts >= mean - margin) & (amounts <= mean + margin)
             if inside.all() or not inside.any():
                 return passes, size, all_orders - size, mean, mean - margin, mean + margin
@@ -101,19 +104,19 @@ def _clipped_in_passes(counts: DataFrame, deviations: float, min_orders: int) ->
     """What is left of a product is an interval of amounts, so a pass hands on only its two ends."""
     spark = counts.sparkSession
     folder = new_folder(spark, "price-bands")
-    unsettled = saved(usual_amounts(counts, min_orders)).withColumns({"floor": F.lit(0.0), "ceiling": F.lit(np.inf)})
+    sizes = counts.groupBy("product").agg(F.sum("orders").alias("all_orders")).where(F.col("all_orders") >= min_orders)
+    unsettled = saved(sizes).withColumns({"floor": F.lit(0.0), "ceiling": F.lit(np.inf)})
     drops_some = (F.col("cheapest") < F.col("low_amount")) | (F.col("dearest") > F.col("high_amount"))
     best_sellers = HotKeys(counts, ["product"])
     for passes in count():
         progress = Observation()
-        measured = _bands(best_sellers.join(counts, unsettled, spread_by="amount"), deviations)
+        measured = _bands(counts, best_sellers, unsettled, deviations)
         observed = measured.observe(progress, F.count_if(drops_some).alias("unsettled"))
         bands = written(observed, f"{folder}/rounds={passes}")
         if not progress.get["unsettled"]:
             break
         unsettled = bands.where(drops_some).select(
             "product",
-            "usual_amount",
             "all_orders",
             F.greatest("cheapest", "low_amount").alias("floor"),
             F.least("dearest", "high_amount").alias("ceiling"),
@@ -122,20 +125,21 @@ def _clipped_in_passes(counts: DataFrame, deviations: float, min_orders: int) ->
     return final.withColumn("dropped_orders", F.col("all_orders") - F.col("kept_orders")).select(*PRICE_BAND.names)
 
 
-def _bands(counts: DataFrame, deviations: float) -> DataFrame:
-    """The band of the amounts from each product's ``floor`` to its ``ceiling``."""
-    kept = counts.where(F.col("amount").between(F.col("floor"), F.col("ceiling")))
-    # Measuring from the median keeps the sum of squares from cancelling out.
-    offset = F.col("amount") - F.col("usual_amount")
-    size, offsets, squares = F.sum("orders"), F.sum(F.col("orders") * offset), F.sum(F.col("orders") * offset * offset)
-    mean = F.col("usual_amount") + offsets / size
-    variance = F.greatest(F.try_divide(squares - offsets * offsets / size, size - 1), F.lit(0.0))
-    margin = F.nanvl(deviations * F.sqrt(variance), F.lit(np.inf)) + HALF_CENT
-    return kept.groupBy("product", "usual_amount", "all_orders").agg(
-        size.alias("kept_orders"),
-        F.min("amount").alias("cheapest"),
-        F.max("amount").alias("dearest"),
-        mean.alias("mean_amount"),
-        (mean - margin).alias("low_amount"),
-        (mean + margin).alias("high_amount"),
+def _bands(counts: DataFrame, best_sellers: HotKeys, unsettled: DataFrame, deviations: float) -> DataFrame:
+    """The band of the amounts from each unsettled product's ``floor`` to its ``ceiling``."""
+    amount, orders, mean, dearest = map(F.col, ("amount", "orders", "mean_amount", "dearest"))
+
+    def kept(products: DataFrame, low: str, high: str) -> DataFrame:
+        return best_sellers.join(counts, products, spread_by="amount").where(amount.between(F.col(low), F.col(high)))
+
+    weighed = F.sum(amount * (orders / F.col("all_orders"))) * (F.col("all_orders") / F.sum(orders))
+    centres = kept(unsettled, "floor", "ceiling").groupBy("product", "all_orders").agg(
+        F.sum(orders).alias("kept_orders"),
+        F.min(amount).alias("cheapest"),
+        F.max(amount).alias("dearest"),
+        F.greatest(F.min(amount), F.least(weighed, F.max(amount))).alias("mean_amount"),
     )
+    squares = F.sum(orders * F.pow((amount - mean) / dearest, 2))
+    margin = dearest * (deviations * F.sqrt(squares / F.greatest(F.col("kept_orders") - 1, F.lit(1)))) + HALF_CENT
+    products = kept(saved(centres), "cheapest", "dearest").groupBy(*centres.columns)
+    return products.agg((mean - margin).alias("low_amount"), (mean + margin).alias("high_amount"))

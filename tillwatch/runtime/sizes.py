@@ -1,12 +1,45 @@
 """What Spark knows about the size of a frame without running it. Sizes pick plans, never results."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` is computed from. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _leaves(rows))
+
+
+def input_rows(rows: DataFrame) -> int:
+    """The number of rows in the small inputs that ``rows`` is computed from. Parquet files state theirs."""
+    spark, total = rows.sparkSession, 0
+    for leaf in _leaves(rows):
+        source = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
+        files = source.inputFiles()
+        if leaf.nodeName() == "LogicalRelation" and all(file.endswith(".parquet") for file in files):
+            total += sum(_parquet_rows(spark.sparkContext, file) for file in files)
+        else:
+            total += source.count()
+    return total
+
+
+@lru_cache(maxsize=4096)
+def _parquet_rows(context: SparkContext, file: str) -> int:
+    jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    opened = parquet.hadoop.util.HadoopInputFile.fromPath(path, settings)
+    reader = parquet.hadoop.ParquetFileReader.open(opened, parquet.HadoopReadOptions.builder(settings).build())
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def _leaves(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.runtime.sizes import fits_broadcast, input_bytes, shuffle_tasks
+from tillwatch.runtime.sizes import fits_broadcast, input_bytes, input_rows, shuffle_tasks
 from tillwatch.runtime.workspace import saved
 
 # A key with at most this many rows is never hot. The session setting changes no result.
@@ -28,8 +28,9 @@ def hot_rows(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all of the input, as with most batches of a live stream."""
-    return input_bytes(rows) <= hot_rows(rows) * _FILE_BYTES_PER_ROW
+    """Whether one task could take all of the input. Bytes alone cannot tell, as copies of a row take next to none."""
+    most = hot_rows(rows)
+    return input_bytes(rows) <= most * _FILE_BYTES_PER_ROW and input_rows(rows) <= most
 
 
 def settled(rows: DataFrame) -> DataFrame:
