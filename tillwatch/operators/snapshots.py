@@ -44,10 +44,15 @@ def with_row_numbers(totals: DataFrame) -> DataFrame:
     return numbered.withColumn("row_no", row_no).drop("revenue_rank")
 
 
+def recency() -> Column:
+    """What makes an order newer than another: its time text, and then its id."""
+    return F.struct("timestamp_text", "order_id")
+
+
 def recent_entries(orders: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     """The orders with the greatest time text, numbered from the newest."""
     candidates = _among_newest(orders, count).select(*STORED_ORDER.names)
-    newest = first_rows(candidates, F.struct("timestamp_text", "order_id"), count, "row_no", ascending=False)
+    newest = first_rows(candidates, recency(), count, "row_no", ascending=False)
     return newest.withColumn("snapshot_name", F.lit(RECENT_ORDERS))
 
 
@@ -60,11 +65,14 @@ def _among_newest(orders: DataFrame, count: int) -> DataFrame:
     return orders.where(F.col("timestamp_text") >= bound) if found == count else orders
 
 
-def snapshot_entries(orders: DataFrame, numbered: bool = True) -> DataFrame:
-    """The entries of all four snapshots. Turn ``numbered`` off where their order does not matter."""
+def snapshot_entries(orders: DataFrame, numbered: bool = True, newest: DataFrame | None = None) -> DataFrame:
+    """The entries of all four snapshots. Turn ``numbered`` off where their order does not matter.
+
+    Given some orders that include the ``newest``, the others are read only once.
+    """
     totals = total_entries(sales_tally(orders))
     totals = with_row_numbers(totals) if numbered else totals
-    return totals.unionByName(recent_entries(orders), allowMissingColumns=True)
+    return totals.unionByName(recent_entries(orders if newest is None else newest), allowMissingColumns=True)
 
 
 def entry_item() -> Column:

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same in any working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._path)

@@ -25,13 +25,18 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def with_changes_applied(
-    base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], may_prevail: Column
+    base: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    may_prevail: Column,
+    base_shards: int | None = None,
 ) -> DataFrame:
     """``latest_per_key`` over both frames, given that no key is null and those of ``base`` are unique.
 
-    While the changed keys fit a broadcast, the base is not shuffled at all; beyond that, once.
-    ``may_prevail`` holds for each row of the base that could be later than a change to it. If it holds
-    for all, the added column ``versions_removed`` counts each key's other rows.
+    The base is not shuffled while the changed keys fit a broadcast, nor if it is bucketed by ``keys`` into
+    ``base_shards``. ``may_prevail`` holds for each row of the base that could be later than a change to it.
+    If it holds for all, the added column ``versions_removed`` counts each key's other rows.
     """
     keys, version = list(keys), _version(base, keys, order)
 
@@ -44,7 +49,8 @@ def with_changes_applied(
         untouched = base.join(changed, keys, "left_anti").withColumn(REPLACED, F.lit(0))
         merged = newest(contested).select(*keys, "new.*", REPLACED).unionByName(untouched)
     else:
-        pairs = base.select(*keys, version.alias("old")).join(newest(changes), keys, "full")
+        dealt = newest(changes).repartition(base_shards, *keys) if base_shards else newest(changes)
+        pairs = base.select(*keys, version.alias("old")).join(dealt, keys, "full")
         replaced = F.zeroifnull(F.col(REPLACED) + F.isnotnull("old").cast("int"))
         picked = pairs.withColumns({"new": F.greatest("old", "new"), REPLACED: replaced})
         merged = picked.select(*keys, "new.*", REPLACED)

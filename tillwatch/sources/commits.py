@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tillwatch.runtime.folders import Folder
+from tillwatch.sources.sharding import ShardedWriter
 
 COMMIT = "commit"
 
@@ -44,7 +45,7 @@ class Commits:
         """All commits, sorted by name."""
         return sorted(entry.partition("=")[2] for entry in self._root.entries() if entry.startswith(f"{COMMIT}="))
 
-    def add(self, name: str, writer: DataFrameWriter) -> None:
+    def add(self, name: str, writer: DataFrameWriter | ShardedWriter) -> None:
         """Run ``writer`` and make its output visible under ``name`` in one step, which needs no success marker."""
         hidden = f"{self.path}/_staging-{uuid.uuid4().hex}"
         staging, target = Folder(self._spark, hidden), Folder(self._spark, self.folder(name))

@@ -5,13 +5,16 @@ import time
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillwatch.runtime.sizes import fits_broadcast, shuffle_tasks
 from tillwatch.schemas import INT, LONG, TEXT, record
+from tillwatch.skew.hot_keys import is_small
 from tillwatch.skew.versions import REPLACED, latest_per_key, with_changes_applied
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label, label_of, number_of, numbered
+from tillwatch.sources.sharding import ShardedWriter, read_sharded, shard_count
 
 BUCKET = "bucket_no"
 
@@ -19,6 +22,10 @@ BUCKET = "bucket_no"
 _BASE = "base"
 _MERGED_FROM = "merged-from-"
 
+# Up to this many keys are named in a scan's filter. Files are sorted by key, so each costs a page of that many rows.
+_NAMED_KEYS = 1_000
+_PAGE_ROWS = 2_000
+
 
 class KeyedTable:
     """A base with unique keys plus the batches upserted since, merged when the table is read.
@@ -28,6 +35,8 @@ class KeyedTable:
     the greatest values. Whenever ``compact_after`` batches have piled up, the newest are merged;
     ``None`` keeps every version. What a merge replaces stays readable for ``reader_seconds``.
 
+    A large base is written in shards by key, one for each shuffle task, so that no read shuffles it.
+
     One job at a time may upsert. Others may read or compact meanwhile.
     """
 
@@ -73,6 +82,10 @@ class KeyedTable:
             raise OSError(f"The table at {self.path} cannot be found after its creation.")
         return True
 
+    def writes(self) -> int:
+        """How often the table has been created or upserted into. Merging does not count."""
+        return max(map(number_of, self._commits.names()), default=-1) + 1
+
     def has(self, label: str) -> bool:
         """Whether a recent upsert had that label."""
         return label in map(label_of, self._commits.names())
@@ -113,6 +126,12 @@ class KeyedTable:
         keys = [key for key in self.keys if key in rows.columns]
         return self._current(versions.join(rows.select(*keys).distinct(), keys, "left_semi")).drop(BUCKET)
 
+    def read_few(self, rows: DataFrame) -> DataFrame:
+        """``read_for`` by the first key column, which skips most of the table if ``rows`` has few values of it."""
+        named = rows.select(self.keys[0]).distinct().limit(_NAMED_KEYS + 1).collect()
+        is_named = F.col(self.keys[0]).isin([key for (key,) in named]) if len(named) <= _NAMED_KEYS else None
+        return self.read_for(rows, is_named)
+
     def look_up(self, *key: object) -> DataFrame:
         """The current row of one key. Only the key's bucket is read."""
         values = [F.lit(part).cast(self.schema[name].dataType) for name, part in zip(self.keys, key, strict=True)]
@@ -175,8 +194,13 @@ class KeyedTable:
         self._replaced_at = in_use | dict.fromkeys(commits, now)
 
     def _merged(self, base: list[str], batches: list[str], may_prevail: Column) -> DataFrame:
-        merged = with_changes_applied(self._scan(base), self._scan(batches), self.keys, self._newest, may_prevail)
-        return merged.drop(COMMIT)
+        changes, rows, shards = self._scan(batches), self._scan(base), None
+        if base and not fits_broadcast(changes.select(*self.keys)):
+            folder = self._commits.folder(base[0])
+            if shards := shard_count(self.spark, folder):
+                places = {BUCKET: self._bucket(self.keys), COMMIT: F.lit(base[0])}
+                rows = read_sharded(self.spark, folder, self.schema, self.keys, shards).withColumns(places)
+        return with_changes_applied(rows, changes, self.keys, self._newest, may_prevail, shards).drop(COMMIT)
 
     def _scan(self, commits: Sequence[str], **extra: DataType) -> DataFrame:
         schema = record(self.schema, **extra, **{BUCKET: INT, COMMIT: TEXT})
@@ -197,8 +221,17 @@ class KeyedTable:
         for column in {*self.keys, *self._required}:
             columns[column] = F.coalesce(columns[column], F.raise_error(f"{column} must not be null"))
         typed = rows.select(*(value.alias(column) for column, value in columns.items()), *extra)
-        writer = typed.withColumn(BUCKET, self._bucket(self.keys)).write.format("parquet")
-        self._commits.add(name, writer.partitionBy(BUCKET))
+        placed = typed.withColumn(BUCKET, self._bucket(self.keys))
+        if label_of(name) == _BASE and not is_small(rows):
+            shards = shuffle_tasks(rows)
+            writer = ShardedWriter(self.spark, _writer(placed.repartition(shards, *self.keys)), self.keys, shards)
+        else:
+            writer = _writer(placed.sortWithinPartitions(BUCKET, *self.keys))
+        self._commits.add(name, writer)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(BUCKET)
 
 
 def _is_merge(name: str) -> bool:

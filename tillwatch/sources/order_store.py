@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.order_changes import replay_corrections, with_strict_fit
+from tillwatch.operators.snapshots import recency
+from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import LONG, STORED_ORDER, TEXT, TYPED_ORDER, record
 from tillwatch.sources.commits import fresh_label
 from tillwatch.sources.keyed_table import KeyedTable
@@ -12,6 +14,8 @@ from tillwatch.sources.logs import Log
 ORDER_BUCKETS = 3
 ORDERS_VIEW = "orders"
 
+_SPARE_FACTOR = 10
+
 
 class OrderStore(KeyedTable):
     """Each row keeps the id of the verdict message it came from, null if it was loaded directly.
@@ -31,6 +35,21 @@ class OrderStore(KeyedTable):
         """The current orders, without bookkeeping columns."""
         return self.read().select(*STORED_ORDER.names)
 
+    def newest(self, count: int) -> DataFrame:
+        """Current orders that include the ``count`` newest, found without resolving the whole table.
+
+        The newest versions name the candidates, whose current rows are looked up. If too many of them have been
+        overwritten by rows that are dated earlier, more are taken.
+        """
+        ranks = self.versions().select(recency().alias("rank")).orderBy(F.desc("rank"))
+        for candidates in (_SPARE_FACTOR * count, _SPARE_FACTOR**2 * count):
+            newest = saved(ranks.limit(candidates))
+            current = saved(self.read_few(newest.select("rank.order_id")).select(*STORED_ORDER.names))
+            floor = newest.select(F.when(F.count("*") == candidates, F.min("rank"))).scalar()
+            if current.where(floor.isNull() | (recency() >= floor)).count() >= count:
+                return current
+        return self.orders()
+
     def register(self, name: str = ORDERS_VIEW) -> None:
         """Let SQL read the table, as it stands now, under ``name``."""
         self.read().createOrReplaceTempView(name)

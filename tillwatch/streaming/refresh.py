@@ -10,8 +10,10 @@ from threading import Event
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.operators.snapshots import snapshot_entries
+from tillwatch.operators.snapshots import RECENT_COUNT, snapshot_entries
+from tillwatch.runtime.workspace import temporary_steps
 from tillwatch.schemas import BY_COUNTRY, BY_PRODUCT, BY_STATUS
+from tillwatch.skew.hot_keys import is_small
 from tillwatch.sources.replaced_table import SnapshotStore
 
 DEFAULT_REFRESH_SECONDS = 5.0
@@ -30,10 +32,19 @@ class RefreshReport:
 
 
 class Refresher:
-    """Publishes the four snapshots. ``read_orders`` is called in every cycle for the current table."""
+    """Publishes the four snapshots. ``read_orders`` is called in every cycle for the current table.
 
-    def __init__(self, read_orders: Callable[[], DataFrame], snapshots: SnapshotStore):
+    If that is costly to compute, pass ``read_newest``, which gives orders that include so many of the newest.
+    """
+
+    def __init__(
+        self,
+        read_orders: Callable[[], DataFrame],
+        snapshots: SnapshotStore,
+        read_newest: Callable[[int], DataFrame] | None = None,
+    ):
         self._read_orders = read_orders
+        self._read_newest = read_newest
         self.snapshots = snapshots
         self.last_report: RefreshReport | None = None
 
@@ -42,13 +53,16 @@ class Refresher:
         began = time.perf_counter()
         name = F.col("snapshot_name")
         counts = Observation()
-        entries = snapshot_entries(self._read_orders()).observe(
-            counts,
-            F.count_if(name == BY_COUNTRY).alias("countries"),
-            F.count_if(name == BY_PRODUCT).alias("products"),
-            F.zeroifnull(F.sum(F.when(name == BY_STATUS, F.col("total_orders")))).alias("orders"),
-        )
-        self.snapshots.replace(entries)
+        with temporary_steps():
+            orders = self._read_orders()
+            newest = self._read_newest(RECENT_COUNT) if self._read_newest and not is_small(orders) else None
+            entries = snapshot_entries(orders, newest=newest).observe(
+                counts,
+                F.count_if(name == BY_COUNTRY).alias("countries"),
+                F.count_if(name == BY_PRODUCT).alias("products"),
+                F.zeroifnull(F.sum(F.when(name == BY_STATUS, F.col("total_orders")))).alias("orders"),
+            )
+            self.snapshots.replace(entries)
         self.last_report = RefreshReport(1000 * (time.perf_counter() - began), **counts.get)
         logger.info("Snapshots refreshed: %s", self.last_report)
         return self.last_report
