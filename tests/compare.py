@@ -51,6 +51,13 @@ def plan_of(frame: DataFrame) -> str:
     return plan
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run the frame, in a session without adaptive execution, and count the rows that its scans gave."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).longMetric("numOutputRows").value() for index in range(scans.size()))
+
+
 def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-7) or (math.isnan(left) and math.isnan(right))

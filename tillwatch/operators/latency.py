@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.times import MICROS, MINUTE, micros_between, plus_seconds, utc_floor
 from tillwatch.schemas import LONG, TEXT, record
-from tillwatch.skew.hot_keys import salted_join
+from tillwatch.skew.hot_keys import HotKeys, salted_join
 
 LATENCY = record(seq=LONG, message_id=LONG, order_id=TEXT, status=TEXT, latency_micros=LONG)
 LONGEST_LATENCY_SECONDS = 10 * MINUTE
@@ -22,12 +22,17 @@ def latency_pairs(orders: DataFrame, verdicts: DataFrame, within_seconds: int =
     """Each order beside each verdict on its id that was sent at most ``within_seconds`` after it was queued.
 
     Periods of that length are part of the join key. An id that is reused all the time is thus spread
-    over tasks, and its orders meet only the verdicts of their own period and the next. Orders that
-    crowd into one period are dealt out to all tasks.
+    over tasks, and its orders meet only the verdicts of their own period and the next. Orders or
+    verdicts that crowd into one period are dealt out to all tasks.
     """
     own_period = utc_floor("sent_at", within_seconds)
     verdicts = verdicts.withColumn("period", F.explode(F.array(own_period, plus_seconds(own_period, -within_seconds))))
     queued = orders.withColumn("period", utc_floor("queued_at", within_seconds))
-    pairs = salted_join(queued, verdicts, ["order_id", "period"], spread_by="seq")
+    keys = ["order_id", "period"]
+    crowded = HotKeys(verdicts, keys)
+    pairs = salted_join(queued.where(~crowded.is_hot), verdicts.where(~crowded.is_hot), keys, spread_by="seq")
+    if crowded.sizes:
+        hot_verdicts, their_orders = verdicts.where(crowded.is_hot), queued.where(crowded.is_hot)
+        pairs = pairs.unionByName(crowded.join(hot_verdicts, their_orders, spread_by="message_id"))
     latency = micros_between("queued_at", "sent_at")
     return pairs.where(latency.between(0, within_seconds * MICROS)).withColumn("latency_micros", latency)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import plus_seconds
 from tillwatch.operators.latency import LATENCY, LONGEST_LATENCY_SECONDS, latency_pairs, sent_verdicts
 from tillwatch.schemas import BOOLEAN, LONG, TEXT, TIME, record
-from tillwatch.skew.hot_keys import salted_join
+from tillwatch.skew.hot_keys import salted_join, settled
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log
 from tillwatch.streaming.stage import Stage
@@ -41,15 +41,17 @@ class LatencyWatch(Stage):
     def _new_pairs(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         reach = new.select(plus_seconds(F.min("time"), -self._within_seconds)).scalar()
         recent, ids = earlier.where(F.col("time") >= reach), new.select("order_id").distinct()
-        waiting = salted_join(recent, ids, ["order_id"], spread_by="number", how="left_semi")
-        arrivals = new.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
-
-        orders = arrivals.where(~F.col("is_verdict")).select(
-            F.col("number").alias("seq"), F.col("time").alias("queued_at"), "order_id", "is_new"
+        waiting = settled(salted_join(recent, ids, ["order_id"], spread_by="number", how="left_semi"))
+        new_orders, old_orders = (
+            rows.where(~F.col("is_verdict")).select("number", "time", "order_id").toDF("seq", "queued_at", "order_id")
+            for rows in (new, waiting)
         )
-        verdicts = (
-            arrivals.where("is_verdict")
+        verdicts = settled(
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(waiting.withColumn("is_new", F.lit(False)))
+            .where("is_verdict")
             .groupBy(F.col("number").alias("message_id"), F.col("time").alias("sent_at"), "order_id", "status")
             .agg(F.bool_and("is_new").alias("is_first_delivery"))
         )
-        return latency_pairs(orders, verdicts, self._within_seconds).where(F.col("is_new") | F.col("is_first_delivery"))
+        late_pairs = latency_pairs(old_orders, verdicts.where("is_first_delivery"), self._within_seconds)
+        return latency_pairs(new_orders, verdicts, self._within_seconds).unionByName(late_pairs)
