@@ -56,12 +56,12 @@ def frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def add_file(data_dir: Path | str, name: str, rows: Sequence[tuple]) -> None:
+def add_file(data_dir: Path | str, name: str, rows: Sequence[tuple]) -> Path:
     """Add rows to a table as one more file, which a running stream sees only when it is complete."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, INPUT_TABLES[name]), folder / "_next")
-    (folder / "_next").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    return (folder / "_next").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Sequence[tuple]) -> str:

@@ -48,7 +48,7 @@ def test_operating_a_shop(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="Rejected"):
         main(["risk", "block", "CRI", *shop])
     add_file(data_dir, "order_requests", [(3, datetime.now(UTC), body(order_id="after"))])
-    main(["flow", "--once", "--drain-batch", "1", "--data", data_dir, *shop])
+    main(["flow", "--once", "--batch-rows", "1", "--live-totals", "--data", data_dir, *shop])
 
     assert "commit=000000000000-base" in printed("compact")
     dashboard = printed("dashboard")

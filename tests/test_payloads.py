@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ABSENT, INF, NAN, at, body, event, frame, raw_message
+from tests.builders import ABSENT, INF, NAN, at, body, event, frame, message, raw_message
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.routes import either_route
 from tillwatch.functions.times import parse_time_text, time_text, utc_day, utc_floor
@@ -15,6 +15,7 @@ from tillwatch.operators.messages import decode_orders, decode_verdicts, encode_
 from tillwatch.operators.validation import accepted, check_orders, field_errors
 from tillwatch.plans.intake import order_message_publish
 from tillwatch.schemas import MESSAGE, ORDER_EVENT, ORDER_FIELDS
+from tillwatch.session import SETTINGS
 from tillwatch.sources.kafka import from_records, to_records
 from tillwatch.sources.tables import read_table
 
@@ -41,6 +42,7 @@ NOT_OBJECTS = [
     body().replace('"', "'"),
     body().replace("}", ",}"),
     body().replace(",", ""),
+    *(body()[:-1] + ending for ending in [", 1: 2}", ", null : 2}", ', "a": 1 2}', ', "a": truefalse}', ', "a": "1}']),
     body(note="?").replace("?", "\\q"),
     body(note="?").replace("?", "\t"),
     body(note=1).replace("1}", "1e}"),
@@ -138,6 +140,29 @@ def test_storage_fills_in_defaults_and_spells_out_other_types(spark):
     )
 
 
+def test_numbers_in_text_members_keep_their_own_spelling(spark):
+    spellings = ["12345678.5", "1772247260.5", "0.0001", "1.50", "1E+2", "-0", "9" * 30, "NaN", "-Infinity", "false"]
+    expected = {text: text for text in spellings} | {
+        '[ 0.0001, NaN, "NaN", "", { "b" : null, "a": "1 2" } ]': '[0.0001,NaN,"NaN","",{"b":null,"a":"1 2"}]',
+        '"\\"1\\" true"': '"1" true',
+        '"null"': "null",
+    }
+    values = [f'{{"order_id":{text},"status":{text},"timestamp":{text}}}' for text in expected]
+    decoded = decode_verdicts(messages(spark, values)).select("order_id", "status", "timestamp_text")
+    assert_same_rows(decoded, [(text,) * 3 for text in expected.values()])
+
+
+def test_a_repeated_name_within_a_member_is_a_fault_of_that_member_in_a_plain_session(spark):
+    for setting in SETTINGS:
+        if spark.conf.isModifiable(setting):
+            spark.conf.unset(setting)
+    twice = '{"v":1,"v":2}'
+    checked = check_orders(frame(spark, [(body(product="?").replace('"?"', twice),)], "body string"))
+    assert rows_of(field_errors(checked).select("field_name", "error_type")) == [("product", "string_type")]
+    for decode in (decode_orders, decode_verdicts):
+        assert decode(messages(spark, [with_amount(twice)])).first().error_type == "bad_amount"
+
+
 def test_orders_come_out_of_messages_as_they_went_in(spark):
     products = ['a "b"\n\\', '","amount":"NaN"', "Café 😀 \x00", ""]
     amounts = [0.1 + 0.2, 1e300, 5e-324, NAN, INF, -INF]
@@ -164,13 +189,14 @@ def test_the_published_log_keeps_each_country_in_one_partition_and_in_order(spar
     assert set(offsets) == {0, 1, 2}
 
 
-def test_messages_keep_their_ids_as_kafka_records(spark):
-    queue = messages(spark, [body(), body(order_id="p")])
-    delivery = {"partition": F.lit(0), "offset": F.lit(5).cast("long"), "timestamp": F.lit(at(0))}
-    records = to_records(queue).withColumns(delivery)
+def test_messages_keep_their_order_and_time_as_kafka_records(spark):
+    queue = frame(spark, [message(number, 600 * number + 0.000001) for number in range(5)], MESSAGE)
+    # The broker is taken to have stored them backwards and stamped them all alike.
+    backwards = to_records(queue.coalesce(1).orderBy(F.desc("message_id")))
+    records = backwards.withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.lit(at(9000))})
     assert_same_rows(from_records(records), rows_of(queue))
-    foreign = records.withColumn("headers", F.slice("headers", 1, 0))
-    assert {row.message_id for row in from_records(foreign).collect()} == {5 << 12}
+    foreign = from_records(records.withColumn("headers", F.slice("headers", 1, 0)))
+    assert_same_rows(foreign.select("message_id", "sent_at"), [(offset << 12, at(9000)) for offset in range(5)])
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kathmandu"])

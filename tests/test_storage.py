@@ -237,6 +237,15 @@ def test_a_queue_partition_is_in_order_across_its_files(spark, tmp_path):
     assert [row.message_id for file in files for row in spark.read.parquet(str(file)).collect()] == list(range(200))
 
 
+def test_publishing_reports_what_each_partition_was_given(spark, tmp_path):
+    queue = Queue(spark, str(tmp_path))
+    messages = frame(spark, [message(number) for number in range(7)], MESSAGE)
+    messages = messages.withColumn("partition_no", (F.col("message_id") % 2 * 2).cast("int"))
+    assert queue.publish(messages, "once") == {0: 4, 2: 3}
+    assert queue.publish(messages, "once") == {}
+    assert queue.publish(queue.read().where("message_id < 0")) == {}
+
+
 def test_a_second_sweep_quarantines_nothing_twice(spark, tmp_path):
     # A deliberately damaged message, made up for the test.
     damaged = raw_message(2, b"\xff{")

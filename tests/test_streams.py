@@ -1,5 +1,6 @@
 """Stages must give the result of their SQL statement however the input is cut and wherever they stop."""
 
+import os
 import time
 from collections import Counter
 from pathlib import Path
@@ -14,20 +15,18 @@ from tests.routes import either_route, shuffled, sliced
 from tillwatch.operators.counters import resume_summary
 from tillwatch.operators.messages import decode_verdicts, verdict_log
 from tillwatch.operators.revenue import revenue_by
-from tillwatch.operators.snapshots import entry_item
+from tillwatch.operators.snapshots import entry_item, recent_entries
 from tillwatch.plans import monitors_sql, screening_sql, storage_sql
-from tillwatch.schemas import BY_COUNTRY, BY_STATUS, ORDER_FIELDS, RISK_UPDATE
+from tillwatch.schemas import BY_COUNTRY, BY_STATUS, MESSAGE, ORDER_FIELDS, RECENT_ORDERS, RISK_UPDATE
 from tillwatch.sources.commits import Commits
-from tillwatch.sources.keyed_table import BUCKET, KeyedTable
-from tillwatch.sources.logs import Log
+from tillwatch.sources.keyed_table import BUCKET
 from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import Drain, LiveTotalsDrain
 from tillwatch.streaming.latency_watch import LatencyWatch
-from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_traffic, moving_revenue
+from tillwatch.streaming.monitors import FirstArrivals, approved_sales, minute_traffic, moving_revenue
 from tillwatch.streaming.order_flow import OrderFlow
-from tillwatch.streaming.stage import STATE_SETTINGS, AppendStage, UpsertStage
 from tillwatch.streaming.worker import FraudWorker
 
 pytestmark = pytest.mark.side_by_side
@@ -101,20 +100,19 @@ class Rig:
         assert_matches_sql(result, statement, self.data_dir)
 
 
-@pytest.fixture
-def rig(spark, tmp_path, monkeypatch):
-    return Rig(spark, tmp_path, monkeypatch)
+def worker_of(rig, batch_rows=None):
+    stream, shop = rig.stream("order_messages"), rig.shop
+    return FraudWorker(stream, shop.risk_list, shop.verdict_queue, rig.path("worker"), batch_rows=batch_rows)
 
 
-def worker_of(rig):
-    return FraudWorker(rig.stream("order_messages"), rig.shop.risk_list, rig.shop.verdict_queue, rig.path("worker"))
-
-
-def test_worker(spark, tmp_path):
+@pytest.mark.parametrize("portions", [None, 2])
+def test_worker(spark, tmp_path, portions):
     rig = Rig(spark, tmp_path, "order_messages")
     rig.shop.set_up(rig.read("risk_countries"))
     rig.shop.risk_list.update(rig.read("risk_updates"))
-    worker = rig.run(lambda: worker_of(rig))
+    batch_rows = portions and len(rig.tables["order_messages"]) // (PARTS * portions) + 1
+    worker = rig.run(lambda: worker_of(rig, batch_rows))
+    assert len(list(Path(worker.decisions.path).glob("commit=*"))) == PARTS * (portions or 1)
     verdicts = decode_verdicts(rig.shop.verdict_queue.read()).withColumnRenamed("sent_at", "decided_at")
     published = verdicts.select("message_id", *ORDER_FIELDS, "status", "reason", "decided_at")
     rig.check(published, screening_sql.FRAUD_WORKER_STREAM)
@@ -172,6 +170,23 @@ def test_stopping_a_drain_writes_what_is_pending(spark, tmp_path):
     assert rig.shop.store.orders().count() == 1
 
 
+@pytest.mark.parametrize("source", ["table", "queue"])
+def test_a_resumed_stream_reads_a_backdated_file_once(spark, tmp_path, source):
+    rig = Rig(spark, tmp_path, "verdict_messages")
+    queue, month_ago = rig.shop.verdict_queue, time.time() - 30 * 86_400
+    for number in (1, 2, 3):
+        rows = [message(number, order_id=f"o{number}")]
+        if source == "table":
+            stream, files = rig.stream("verdict_messages"), [add_file(rig.data_dir, "verdict_messages", rows)]
+        else:
+            queue.publish(frame(spark, rows, MESSAGE), f"part{number}")
+            stream, files = queue.stream(), list(Path(queue.path).glob(f"commit=part{number}/*/*.parquet"))
+        if number == 2:
+            os.utime(*files, (month_ago, month_ago))
+        Drain(stream, rig.shop.store, rig.path("drain")).catch_up()
+    assert sorted(row.order_id for row in rig.shop.store.versions().collect()) == ["o1", "o2", "o3"]
+
+
 def live_drain_of(rig):
     return LiveTotalsDrain(rig.stream("verdict_messages"), rig.shop.store, rig.shop.snapshots, rig.path("drain"))
 
@@ -179,9 +194,23 @@ def live_drain_of(rig):
 def test_live_totals(spark, tmp_path):
     rig = Rig(spark, tmp_path, "verdict_messages")
     rig.shop.store.set_up(rig.read("stored_orders"))
-    entries = rig.run(lambda: live_drain_of(rig)).snapshots.read()
+    entries = rig.run(lambda: live_drain_of(rig)).snapshots.read().where(f"snapshot_name <> '{RECENT_ORDERS}'")
     result = entries.select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
     rig.check(result, monitors_sql.STREAM_LIVE_SNAPSHOTS)
+    newest = recent_entries(rig.shop.store.orders()).drop("snapshot_name")
+    assert_same_rows(rig.shop.snapshots.serve(RECENT_ORDERS), rows_of(newest))
+
+
+def test_the_live_table_refills_when_its_orders_are_overwritten_with_earlier_dates(spark, tmp_path):
+    orders = [stored(f"o{number}", time=at(number).isoformat()) for number in range(150)]
+    rig = Rig(spark, tmp_path, "verdict_messages", stored_orders=orders)
+    rig.shop.store.set_up(rig.read("stored_orders"))
+    for first, end in [(147, 150), (20, 147)]:
+        backdated = [message(number, -1, order_id=f"o{number}") for number in range(first, end)]
+        add_file(rig.data_dir, "verdict_messages", [*backdated, message(1000 - first, 500, order_id="newest")])
+        live_drain_of(rig).catch_up()
+        shown = [row.order_id for row in rig.shop.snapshots.serve(RECENT_ORDERS).collect()]
+        assert shown == ["newest", *(f"o{number}" for number in range(first - 1, first - 10, -1))]
 
 
 def test_live_totals_forget_what_was_overwritten(spark, tmp_path):
@@ -195,52 +224,40 @@ def test_live_totals_forget_what_was_overwritten(spark, tmp_path):
     assert rows_of(rig.shop.snapshots.serve(BY_COUNTRY)) == [("CR", 0.01, 1, 1)]
 
 
-def test_dedup(spark, tmp_path):
+def test_dedup_remembers_ids_alone(spark, tmp_path):
     rig = Rig(spark, tmp_path, "order_events")
-    first = first_arrivals(rig.stream("order_events").drop("queued_at"), ["order_id"], "seq")
-    log = Log(spark, rig.path("log"), first.schema)
-    rig.run(lambda: AppendStage(first, log, rig.path("position"), "update"))
-    rig.check(log.read(), monitors_sql.STREAM_ORDER_DEDUP)
+    orders = rig.stream("order_events").drop("queued_at")
+    stage = rig.run(lambda: FirstArrivals(orders, "order_id", "seq", rig.path("first")))
+    rig.check(stage.rows.read(), monitors_sql.STREAM_ORDER_DEDUP)
+    assert stage.seen.read().columns == ["order_id", BUCKET]
+    assert stage.seen.versions().count() == stage.rows.read().count()
 
 
 def test_minute_traffic(spark, tmp_path):
     rig = Rig(spark, tmp_path, "order_events")
-    traffic = minute_traffic(rig.stream("order_events"))
-    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
-    rig.run(lambda: UpsertStage(traffic, table, rig.path("position")))
-    rig.check(table.read().drop(BUCKET), monitors_sql.STREAM_MINUTE_TRAFFIC)
+    stage = rig.run(lambda: minute_traffic(rig.stream("order_events"), rig.path("traffic")))
+    rig.check(stage.read(), monitors_sql.STREAM_MINUTE_TRAFFIC)
 
 
-def test_operator_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
-    rig = Rig(spark, tmp_path)
-    traffic = minute_traffic(rig.stream("order_events"))
-    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
-    UpsertStage(traffic, table, rig.path("position")).catch_up()
-    assert "RocksDBStateStoreProvider" in (tmp_path / "position/offsets/0").read_text()
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
-
-
-def test_a_lateness_bound_drops_older_rows(spark, tmp_path):
-    rig = Rig(spark, tmp_path, "order_events")
-    traffic = minute_traffic(rig.stream("order_events"), lateness="1 hour")
-    table = KeyedTable(spark, rig.path("table"), traffic.schema, ["country_code", "minute_start"])
-    for rows in ([event(1, 0), event(2, 7200)], [event(3, 0), event(4, 7200)]):
+def test_a_row_that_is_a_year_late_corrects_its_minute(spark, tmp_path):
+    rig, year = Rig(spark, tmp_path, "order_events"), 365 * 86_400
+    stage = minute_traffic(rig.stream("order_events"), rig.path("traffic"))
+    for rows in ([event(1, 0, amount=0.004), event(2, year)], [event(3, year)], [event(4, 0, amount=0.004)]):
         add_file(rig.data_dir, "order_events", rows)
-        UpsertStage(traffic, table, rig.path("position")).catch_up()
-    assert_same_rows(table.read().select("minute_start", "total_orders"), [(at(0), 1), (at(7200), 2)])
+        stage.catch_up()
+    totals = stage.read().select("minute_start", "total_orders", "total_amount")
+    assert_same_rows(totals, [(at(0), 2, 0.01), (at(year), 2, 20.0)])
 
 
 def test_moving_revenue(spark, tmp_path):
     rig = Rig(spark, tmp_path, "verdict_messages")
-    first = first_arrivals(approved_sales(rig.stream("verdict_messages")), ["order_id"], "message_id")
-    log = Log(spark, rig.path("log"), first.schema)
-    windows = moving_revenue(log.stream())
-    table = KeyedTable(spark, rig.path("table"), windows.schema, ["window_start", "country_code"])
-    rig.run(
-        lambda: AppendStage(first, log, rig.path("first"), "update"),
-        lambda: UpsertStage(windows, table, rig.path("windows")),
-    )
-    rig.check(table.read().drop(BUCKET), monitors_sql.STREAM_LAST_HOUR_REVENUE)
+
+    def first_approvals():
+        sales = approved_sales(rig.stream("verdict_messages"))
+        return FirstArrivals(sales, "order_id", "message_id", rig.path("first"))
+
+    stage = rig.run(first_approvals, lambda: moving_revenue(first_approvals().rows.stream(), rig.path("windows")))
+    rig.check(stage.read(), monitors_sql.STREAM_LAST_HOUR_REVENUE)
 
 
 @pytest.mark.parametrize("route", ["broadcast", pytest.param("salted", marks=[sliced, shuffled])])
@@ -286,6 +303,17 @@ def test_the_whole_flow(spark, tmp_path):
     assert rig.shop.verdict_queue.read().count() == answers.where("status = 'queued'").count()
 
 
+def test_small_batches_and_live_totals_change_no_verdict(spark, tmp_path):
+    countries = ["CR", "MX", "US", "GT", "CO"]
+    requests = [(n, at(n), body(order_id=f"o{n}", country_code=country)) for n, country in enumerate(countries)]
+    rig = Rig(spark, tmp_path, order_requests=requests[::-1])
+    rig.shop.set_up()
+    OrderFlow(rig.stream("order_requests"), rig.shop, batch_rows=3, live_totals=True).catch_up()
+    rig.shop.verify()
+    shown = [row.status for row in rig.shop.snapshots.serve(RECENT_ORDERS).collect()]
+    assert shown == ["BLOCKED"] * 2 + ["APPROVED"] * 3
+
+
 def test_the_flow_runs_in_the_background_until_it_is_stopped(spark, tmp_path):
     rig = Rig(spark, tmp_path, "order_requests")
     rig.shop.set_up()

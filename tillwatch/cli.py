@@ -57,7 +57,7 @@ def _run_flow(options: argparse.Namespace) -> None:
     shop.set_up(starting.get("risk_countries"), starting.get("stored_orders"))
     requests = stream_table(spark, options.data, "order_requests", options.batch_files)
     rules = Rules(options.order_limit, options.window_seconds, options.price_ceiling)
-    flow = OrderFlow(requests, shop, rules, options.approved_only, options.drain_batch)
+    flow = OrderFlow(requests, shop, rules, options.approved_only, options.batch_rows, options.live_totals)
     if "velocity_states" in starting:
         flow.worker.load_counters(starting["velocity_states"])
     if options.once:
@@ -172,7 +172,8 @@ def _add_flow_options(flow: argparse.ArgumentParser) -> None:
     add("--window-seconds", type=int, default=Rules.window_seconds, help="length of that window")
     add("--price-ceiling", type=float, help="block amounts above this; none by default")
     add("--batch-files", type=int, help="request files per batch; all waiting ones by default")
-    add("--drain-batch", type=int, help="verdict files, or Kafka records, per batch; all waiting ones by default")
+    add("--batch-rows", type=int, help="about how many rows each stage handles at once; all waiting ones by default")
+    add("--live-totals", action="store_true", help="update the snapshots from each batch, not from the whole table")
     add("--wait-seconds", type=float, default=DEFAULT_WAIT_SECONDS, help="time from one batch to the next")
     add("--refresh-seconds", type=float, default=DEFAULT_REFRESH_SECONDS, help="pause between snapshot refreshes")
     add("--kafka-servers", help="keep the two queues in Kafka instead of the shop's folder")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.json_objects import NULL, STRING, json_object, kind_of, with_members
 from tillwatch.functions.times import parse_time_text, time_text
-from tillwatch.schemas import ORDER_FIELDS, ORDER_TEXT_FIELDS, UNKNOWN
+from tillwatch.schemas import MESSAGE, ORDER_FIELDS, ORDER_TEXT_FIELDS, UNKNOWN
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 QUEUE_PARTITIONS = 3
@@ -24,25 +24,26 @@ def order_json(*extra_members: Column | str) -> Column:
     return json_object(*ORDER_FIELDS, *extra_members, number="amount").cast("binary")
 
 
-def encode_orders(orders: DataFrame, message_id: str, sent_at: str) -> DataFrame:
-    """One message per order, numbered and stamped by the named columns."""
-    return _messages(orders, message_id, sent_at, order_json())
+def verdict_json() -> Column:
+    """A screened order with its ``status`` and ``reason``, and ``sent_at`` as its ``timestamp``."""
+    return order_json("status", "reason", time_text("sent_at").alias("timestamp"))
 
 
-def encode_verdicts(verdicts: DataFrame, message_id: str, decided_at: str) -> DataFrame:
-    """One message per screened order, with its ``status``, ``reason`` and ``timestamp``."""
-    value = order_json("status", "reason", time_text(decided_at).alias("timestamp"))
-    return _messages(verdicts, message_id, decided_at, value)
+def addressed(orders: DataFrame, message_id: str = "message_id", sent_at: str = "sent_at") -> DataFrame:
+    """Add all columns of a message but its value, numbered and stamped by the named columns."""
+    return orders.withColumns(
+        {
+            "message_id": F.col(message_id),
+            "partition_no": partition_of("country_code"),
+            "sent_at": F.col(sent_at),
+            "msg_key": F.col("country_code"),
+        }
+    )
 
 
-def _messages(rows: DataFrame, message_id: str, sent_at: str, value: Column) -> DataFrame:
-    return rows.select(
-        F.col(message_id).alias("message_id"),
-        partition_of("country_code").alias("partition_no"),
-        F.col(sent_at).alias("sent_at"),
-        F.col("country_code").alias("msg_key"),
-        value.alias("msg_value"),
-    )
+def encode_orders(orders: DataFrame, message_id: str, sent_at: str) -> DataFrame:
+    """One message per order, numbered and stamped by the named columns."""
+    return addressed(orders, message_id, sent_at).withColumn("msg_value", order_json()).select(*MESSAGE.names)
 
 
 def with_positions(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tillwatch.functions.money import total
 from tillwatch.functions.times import MICROS, MINUTE, micros_between
 from tillwatch.operators.validation import accepted, check_risk_updates
 from tillwatch.runtime.workspace import saved
-from tillwatch.skew.as_of import join_as_of
+from tillwatch.skew.as_of import AsOfLookup, join_as_of
 from tillwatch.skew.hot_keys import settled
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 from tillwatch.skew.versions import latest_per_key
@@ -53,15 +53,19 @@ def allowed_orders(orders: DataFrame, risk_list: DataFrame) -> DataFrame:
     return orders.join(risk_list.where("is_risk"), "country_code", "left_anti")
 
 
-def with_risk_flag_as_of(orders: DataFrame, history: DataFrame, at: str) -> DataFrame:
+def risk_lookup(history: DataFrame) -> AsOfLookup:
+    """The list's history, ready to judge orders of any time."""
+    return AsOfLookup(history, "country_code", "changed_at", ties=["update_id"])
+
+
+def with_risk_flag_as_of(orders: DataFrame, lookup: AsOfLookup, at: str) -> DataFrame:
     """Add ``is_risk`` by the list as it stood at each order's time, and the ``update_id`` that set it."""
-    joined = join_as_of(orders, history, "country_code", at=at, since="changed_at", ties=["update_id"])
-    return joined.fillna({"is_risk": False})
+    return lookup.join(orders, at).fillna({"is_risk": False})
 
 
 def orders_per_update(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Per ``update_id``: the ``governed_orders``, which were placed from its country while it was in force."""
-    flagged = with_risk_flag_as_of(orders.select("country_code", "ordered_at"), history, "ordered_at")
+    flagged = with_risk_flag_as_of(orders.select("country_code", "ordered_at"), risk_lookup(history), "ordered_at")
     return flagged.groupBy("update_id").agg(F.count("*").alias("governed_orders"))
 
 

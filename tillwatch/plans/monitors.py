@@ -1,19 +1,19 @@
 """Streaming monitors. Each job works off its input as a stream and returns what it has published."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.snapshots import entry_item
 from tillwatch.plans._inputs import loaded_store
 from tillwatch.runtime.workspace import new_folder
-from tillwatch.sources.keyed_table import BUCKET, KeyedTable
+from tillwatch.schemas import RECENT_ORDERS
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import LiveTotalsDrain
 from tillwatch.streaming.latency_watch import LatencyWatch
-from tillwatch.streaming.monitors import approved_sales, first_arrivals, minute_traffic, moving_revenue
-from tillwatch.streaming.stage import AppendStage, UpsertStage
+from tillwatch.streaming.monitors import FirstArrivals, approved_sales, minute_traffic, moving_revenue
 
 
 def stream_live_snapshots(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -21,30 +21,29 @@ def stream_live_snapshots(spark: SparkSession, data_dir: str, max_files: int | N
     snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
     messages = stream_table(spark, data_dir, "verdict_messages", max_files)
     LiveTotalsDrain(messages, loaded_store(spark, data_dir), snapshots, new_folder(spark, "drain")).catch_up()
-    return snapshots.read().select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
+    totals = snapshots.read().where(F.col("snapshot_name") != RECENT_ORDERS)
+    return totals.select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Pass on only the first row of each order id, so that retries do not use up a buyer's limit."""
     orders = stream_table(spark, data_dir, "order_events", max_files).drop("queued_at")
-    return _appended(first_arrivals(orders, ["order_id"], "seq")).read()
+    return _first_per_order(orders, "seq").read()
 
 
-def stream_minute_traffic(
-    spark: SparkSession, data_dir: str, lateness: str | None = None, max_files: int | None = None
-) -> DataFrame:
+def stream_minute_traffic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Track orders, money and late arrivals per country and minute."""
-    traffic = minute_traffic(stream_table(spark, data_dir, "order_events", max_files), lateness=lateness)
-    return _kept_current(traffic, ["country_code", "minute_start"])
+    stage = minute_traffic(stream_table(spark, data_dir, "order_events", max_files), new_folder(spark, "traffic"))
+    stage.catch_up()
+    return stage.read()
 
 
-def stream_last_hour_revenue(
-    spark: SparkSession, data_dir: str, lateness: str | None = None, max_files: int | None = None
-) -> DataFrame:
+def stream_last_hour_revenue(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Track each country's revenue over a moving hour, counting each order's first approval."""
     sales = approved_sales(stream_table(spark, data_dir, "verdict_messages", max_files))
-    first_approvals = _appended(first_arrivals(sales, ["order_id"], "message_id"))
-    return _kept_current(moving_revenue(first_approvals.stream(), lateness=lateness), ["window_start", "country_code"])
+    stage = moving_revenue(_first_per_order(sales, "message_id").stream(), new_folder(spark, "revenue"))
+    stage.catch_up()
+    return stage.read()
 
 
 def stream_verdict_latency(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -79,15 +78,7 @@ def stream_velocity_state_expiry(spark: SparkSession, data_dir: str, max_files:
     return stage.account_totals()
 
 
-def _appended(stream: DataFrame) -> Log:
-    folder = new_folder(stream.sparkSession, "monitor")
-    log = Log(stream.sparkSession, f"{folder}/rows", stream.schema)
-    AppendStage(stream, log, f"{folder}/checkpoint", "update").catch_up()
-    return log
-
-
-def _kept_current(aggregation: DataFrame, keys: list[str]) -> DataFrame:
-    folder = new_folder(aggregation.sparkSession, "monitor")
-    table = KeyedTable(aggregation.sparkSession, f"{folder}/rows", aggregation.schema, keys)
-    UpsertStage(aggregation, table, f"{folder}/checkpoint").catch_up()
-    return table.read().drop(BUCKET)
+def _first_per_order(stream: DataFrame, order: str) -> Log:
+    stage = FirstArrivals(stream, "order_id", order, new_folder(stream.sparkSession, "first-arrivals"))
+    stage.catch_up()
+    return stage.rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.counters import from_saved_form, resume_summary
 from tillwatch.operators.messages import decode_verdicts
 from tillwatch.operators.pace import risk_profiles
-from tillwatch.operators.risk import list_history, with_risk_flag_as_of
+from tillwatch.operators.risk import list_history, risk_lookup, with_risk_flag_as_of
 from tillwatch.operators.screening import (
     Rules,
     classify,
@@ -67,7 +67,7 @@ def classify_with_list_history(spark: SparkSession, data_dir: str, rules: Rules
     """Judge past orders by the risk list as it stood when each was placed."""
     history = list_history(read_table(spark, data_dir, "risk_countries"), read_table(spark, data_dir, "risk_updates"))
     orders = read_table(spark, data_dir, "order_events").drop("product", "queued_at")
-    judged = classify(with_risk_flag_as_of(orders, history, "ordered_at"), rules)
+    judged = classify(with_risk_flag_as_of(orders, risk_lookup(history), "ordered_at"), rules)
     return judged.select("seq", "order_id", "country_code", "update_id", "status", "reason")
 
 

@@ -67,12 +67,3 @@ def saved_and_counted(rows: DataFrame, where: Column | bool = True, path: str |
     tally = Observation()
     observed = rows.observe(tally, F.count_if(F.lit(where)).alias("rows"))
     return written(observed, path) if path else saved(observed), tally.get["rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for several writes. Lineage stays, so lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

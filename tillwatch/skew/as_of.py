@@ -17,23 +17,38 @@ _OUTSET = -(2**63)
 _FOREVER = 2**63 - 1
 
 
+class AsOfLookup:
+    """A ``history`` that is resolved once, for any number of joins.
+
+    A null ``since`` means from the outset. Of entries at one instant, the one with the greatest ``ties`` counts.
+    """
+
+    def __init__(self, history: DataFrame, key: str, since: str, ties: Sequence[str] = ()):
+        self._key = key
+        self._values = [*ties, *(name for name in history.columns if name not in (key, since, *ties))]
+        start = F.coalesce(F.unix_micros(since), F.lit(_OUTSET))
+        self._entries = history.select(key, F.struct(start.alias("_start"), *self._values).alias("_entry"))
+        self._extent: tuple[int, int] | None = None
+        head = self._entries.limit(SHORT_HISTORY + 1).toArrow()
+        if head.num_rows <= SHORT_HISTORY:
+            starts = {entry["_start"] for entry in head["_entry"].to_pylist()} - {_OUTSET}
+            self._extent = min(starts, default=0), max(starts, default=0)
+            self._entries = history.sparkSession.createDataFrame(head, self._entries.schema).coalesce(1)
+
+    def join(self, rows: DataFrame, at: str) -> DataFrame:
+        """Add the other columns of the key's latest entry at or before the row's ``at``, or else nulls."""
+        if self._extent:
+            matched = _by_spans(rows, self._entries, self._key, at, *self._extent)
+        else:
+            matched = _by_merging(rows, self._entries, self._key, at)
+        return matched.select(*rows.columns, *(F.col("_entry")[name].alias(name) for name in self._values))
+
+
 def join_as_of(
     rows: DataFrame, history: DataFrame, key: str, *, at: str, since: str, ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the other columns of the key's latest entry with ``since`` at or before the row's ``at``.
-
-    A null ``since`` means from the outset. Of entries at one instant, the one with the greatest
-    ``ties`` counts. Rows without an entry get nulls; no row is lost or repeated.
-    """
-    values = [*ties, *(name for name in history.columns if name not in (key, since, *ties))]
-    start = F.coalesce(F.unix_micros(since), F.lit(_OUTSET))
-    entries = history.select(key, F.struct(start.alias("_start"), *values).alias("_entry"))
-    size, *extent = history.agg(F.count("*"), F.min(F.unix_micros(since)), F.max(F.unix_micros(since))).first()
-    if size <= SHORT_HISTORY:
-        matched = _by_spans(rows, entries, key, at, *(instant or 0 for instant in extent))
-    else:
-        matched = _by_merging(rows, entries, key, at)
-    return matched.select(*rows.columns, *(F.col("_entry")[name].alias(name) for name in values))
+    """A single join with an ``AsOfLookup``. No row is lost or repeated."""
+    return AsOfLookup(history, key, since, ties).join(rows, at)
 
 
 def _by_spans(rows: DataFrame, entries: DataFrame, key: str, at: str, first: int, last: int) -> DataFrame:

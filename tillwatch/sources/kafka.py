@@ -1,16 +1,19 @@
 """Kafka topics in place of file queues. Needs Spark's Kafka connector on the class path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.sources.logs import Delivery, deliver
+
 _ID_HEADER = "message_id"
+_TIME_HEADER = "sent_at_micros"
 
 # A message id holds the partition in its low bits, which leaves the rest for the offset.
 _PARTITION_BITS = 12
 
 
 class KafkaQueue:
-    """A topic as a ``MessageQueue``.
+    """A topic with three partitions as a ``MessageQueue``.
 
     Two guarantees are weaker than those of a file queue. A retried batch is published again, which
     storage absorbs but screening counts. And a consumer may see part of a batch before the rest.
@@ -26,8 +29,11 @@ class KafkaQueue:
             "includeHeaders": "true",
         }
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None, value: Column | None = None) -> Delivery:
         """Send a batch. Kafka cannot tell a retry by its ``label``."""
+        return deliver(messages, value, self._writing["topic"], self._send)
+
+    def _send(self, messages: DataFrame) -> None:
         to_records(messages).write.format("kafka").options(**self._writing).save()
 
     def read(self) -> DataFrame:
@@ -43,26 +49,38 @@ class KafkaQueue:
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as rows for the Kafka sink. Tasks send side by side, so the id travels in a header."""
-    message_id = F.col("message_id").cast("string").cast("binary")
+    """Messages as rows for the Kafka sink.
+
+    Tasks send side by side, and a record is stamped when it is sent. So the id, by which consumers restore the
+    order, and the time by which the order is judged travel in headers.
+    """
+    numbers = {_ID_HEADER: F.col("message_id"), _TIME_HEADER: F.unix_micros("sent_at")}
+    headers = (
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    )
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
-        F.array(F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))).alias("headers"),
+        F.col("partition_no").alias("partition"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def from_records(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages.
 
-    Without an id header the record's position is its id, which follows arrival only within a partition.
+    Without headers, a record's own time stands in, and its position, which follows arrival only within a partition.
     """
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == _ID_HEADER), 0)
     position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        F.coalesce(header["value"].cast("string").try_cast("long"), position).alias("message_id"),
+        F.coalesce(_header(_ID_HEADER), position).alias("message_id"),
         F.col("partition").alias("partition_no"),
-        F.col("timestamp").alias("sent_at"),
+        F.coalesce(F.timestamp_micros(_header(_TIME_HEADER)), "timestamp").alias("sent_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _header(name: str) -> Column:
+    return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string").try_cast("long")

@@ -1,17 +1,23 @@
 """Append-only Parquet logs, and the queues and quarantines that are kept in them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.messages import usable
-from tillwatch.runtime.workspace import cached
+from tillwatch.operators.messages import QUEUE_PARTITIONS, usable
+from tillwatch.runtime.workspace import saved_and_counted
 from tillwatch.schemas import MESSAGE, QUARANTINED_MESSAGE, TEXT, record
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label
+from tillwatch.sources.tables import stream_files
+
+# How many messages each partition was given.
+Delivery = dict[int, int]
+
+logger = logging.getLogger(__name__)
 
 
 class Log:
@@ -46,10 +52,7 @@ class Log:
         self._commits.prepare()
         data = StructType([field for field in self.schema if field.name not in self._partition_by])
         folders = {COMMIT: TEXT} | {name: self.schema[name].dataType for name in self._partition_by}
-        reader = self.spark.readStream.schema(record(data, **folders))
-        if batch_size:
-            reader = reader.option("maxFilesPerTrigger", batch_size)
-        return reader.parquet(self.path).select(*self.schema.names)
+        return stream_files(self.spark, self.path, record(data, **folders), batch_size).select(*self.schema.names)
 
 
 class MessageQueue(Protocol):
@@ -57,8 +60,8 @@ class MessageQueue(Protocol):
 
     spark: SparkSession
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add a batch of messages."""
+    def publish(self, messages: DataFrame, label: str | None = None, value: Column | None = None) -> Delivery:
+        """Add a batch of messages. Unless they have a ``msg_value``, it is computed by ``value`` as they are sent."""
 
     def read(self) -> DataFrame:
         """All messages."""
@@ -67,21 +70,34 @@ class MessageQueue(Protocol):
         """The messages from the first on."""
 
 
+def deliver(messages: DataFrame, value: Column | None, queue: str, send: Callable[[DataFrame], None]) -> Delivery:
+    """``send`` the messages in ranges of partition and ``message_id``, each in order, and report what was sent.
+
+    A busy partition is shared by many tasks, and copies of one message stay as spread out as they came. Finding
+    the ranges takes a pass of its own, so ``value`` is computed only after the shuffle.
+    """
+    order = ["partition_no", "message_id"]
+    ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    encoded = ranges if value is None else ranges.withColumn("msg_value", value)
+    sent = Observation()
+    counts = (F.count_if(F.col("partition_no") == number).alias(str(number)) for number in range(QUEUE_PARTITIONS))
+    send(encoded.observe(sent, *counts).sortWithinPartitions(*order))
+    delivery = {int(number): count for number, count in sent.get.items() if count}
+    logger.info("Delivered to %s, by partition: %s", queue, delivery)
+    return delivery
+
+
 class Queue(Log):
     """A ``MessageQueue`` in files, with one folder per batch and partition."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
         super().__init__(spark, path, schema, partition_by=["partition_no"])
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add a batch so that each partition's files, taken by name, are in ``message_id`` order.
-
-        Tasks share the work by ranges of ids, so a busy partition is written by many of them. Copies
-        of one message stay as spread out as they came.
-        """
-        order = ["partition_no", "message_id"]
-        ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
-        self.append(ranges.sortWithinPartitions(*order), label)
+    def publish(self, messages: DataFrame, label: str | None = None, value: Column | None = None) -> Delivery:
+        """Add a batch so that each partition's files, taken by name, are in order. A retry delivers nothing."""
+        if label and self.has(label):
+            return {}
+        return deliver(messages, value, self.path, lambda rows: self.append(rows, label))
 
 
 class Quarantine(Log):
@@ -90,13 +106,14 @@ class Quarantine(Log):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINED_MESSAGE)
 
-    @contextmanager
-    def sift(self, decoded: DataFrame, stage: str, label: str) -> Iterator[DataFrame]:
-        """Hold a batch's unusable messages and give the block the others, without decoding them again."""
-        bytes_to_keep = F.when(F.col("error_type").isNotNull(), F.col("msg_value"))
-        with cached(decoded.withColumn("msg_value", bytes_to_keep)) as messages:
+    def sift(self, decoded: DataFrame, stage: str, label: str) -> DataFrame:
+        """Hold a batch's unusable messages and return the others. Both are read from one saved pass of decoding."""
+        is_faulty = F.col("error_type").isNotNull()
+        slim = decoded.withColumn("msg_value", F.when(is_faulty, F.col("msg_value")))
+        messages, faulty = saved_and_counted(slim, is_faulty)
+        if faulty:
             self.append(_unusable(messages, stage), label)
-            yield usable(messages)
+        return usable(messages)
 
     def keep_new(self, decoded: DataFrame, stage: str) -> None:
         """Hold the unusable messages of a whole queue, but for those that are held already."""

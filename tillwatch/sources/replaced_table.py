@@ -23,6 +23,10 @@ class ReplacedTable:
         """Whether an edition has been written."""
         return bool(self._commits.names())
 
+    def label(self) -> str | None:
+        """The label of the current edition, if there is one."""
+        return next(map(label_of, self._commits.names()[-1:]), None)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Write a new edition. A repeat of the last ``label`` is a retry and is skipped."""
         earlier = self._commits.names()

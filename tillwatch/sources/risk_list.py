@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.risk import with_defaults
+from tillwatch.operators.risk import risk_lookup, with_defaults
 from tillwatch.operators.validation import accepted, check_risk_updates, field_errors
 from tillwatch.schemas import FIELD_ERROR, RISK_FLAG, RISK_UPDATE, record
+from tillwatch.skew.as_of import AsOfLookup
 from tillwatch.skew.versions import latest_per_key
 from tillwatch.sources.commits import COMMIT
 from tillwatch.sources.keyed_table import KeyedTable
@@ -23,6 +24,7 @@ class RiskList:
         keys, version = ["country_code"], ["changed_at", "update_id"]
         self._flags = KeyedTable(spark, f"{path}/flags", RISK_UPDATE, keys, version=version, compact_after=None)
         self.rejected = Log(spark, f"{path}/rejected", record(RISK_UPDATE, FIELD_ERROR))
+        self._resolved: tuple[int, AsOfLookup] | None = None
 
     def set_up(self, saved: DataFrame | None = None) -> bool:
         """Create the list, empty or from ``saved`` flags. An existing one is left as it is."""
@@ -50,6 +52,13 @@ class RiskList:
         entries = latest_per_key(self._flags.versions(), ["country_code", "update_id"], [COMMIT])
         return entries.select(*RISK_UPDATE.names)
 
+    def lookup(self) -> AsOfLookup:
+        """The history, ready to judge orders. It is resolved again only after the list has been written to."""
+        writes = self._flags.writes()
+        if self._resolved is None or self._resolved[0] != writes:
+            self._resolved = writes, risk_lookup(self.history())
+        return self._resolved[1]
+
 
 def _undated(flags: DataFrame) -> DataFrame:
     return flags.withColumns({"update_id": F.lit(None), "changed_at": F.lit(None)})

@@ -1,9 +1,13 @@
 """The input tables, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.schemas import INPUT_TABLES
 
+# Spark would silently skip a file that is dated over seven days before the newest, as those of a backfill are.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder of files."""
@@ -16,8 +20,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     By default a batch takes every waiting file, so it does not matter how a backlog is spread over
     files. With ``max_files`` a batch takes that many, oldest first.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     # A stream needs a folder or a pattern; as a pattern, the name may be a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", INPUT_TABLES[name], max_files)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Every Parquet file that is or will be under ``path``, once, whatever its date."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)

@@ -1,11 +1,15 @@
 """Moving verdicts from their queue into the order table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.operators.ledger import LEDGER, ledger_postings, ledger_tally, replacement_postings, settle_ledger
 from tillwatch.operators.messages import decode_verdicts
 from tillwatch.operators.revenue import approved
-from tillwatch.operators.snapshots import total_entries, with_row_numbers
+from tillwatch.operators.snapshots import RECENT_COUNT, recency, recent_entries, total_entries, with_row_numbers
+from tillwatch.runtime.workspace import saved, saved_and_counted, temporary_steps
+from tillwatch.schemas import STORED_ORDER
+from tillwatch.skew.versions import latest_per_key
 from tillwatch.sources.logs import Quarantine
 from tillwatch.sources.order_store import OrderStore
 from tillwatch.sources.replaced_table import ReplacedTable, SnapshotStore
@@ -13,51 +17,103 @@ from tillwatch.streaming.stage import Stage
 
 STAGE_NAME = "drain"
 
+# More of the newest orders are kept than are shown, so that a few may be overwritten by rows with earlier dates.
+RESERVE_COUNT = 10 * RECENT_COUNT
+
 
 class Drain(Stage):
     """Upserts every usable verdict, or with ``approved_only`` just the approvals; quarantines the rest."""
 
-    def __init__(self, messages: DataFrame, store: OrderStore, path: str, approved_only: bool = False):
-        super().__init__(messages, f"{path}/checkpoint")
+    def __init__(
+        self,
+        messages: DataFrame,
+        store: OrderStore,
+        path: str,
+        approved_only: bool = False,
+        batch_rows: int | None = None,
+    ):
+        super().__init__(messages, f"{path}/checkpoint", batch_rows)
         self.store = store
         self.approved_only = approved_only
         self.quarantine = Quarantine(store.spark, f"{path}/quarantine")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with self.quarantine.sift(decode_verdicts(batch), STAGE_NAME, label) as messages:
-            verdicts = messages.select(*self.store.schema.names)
-            self._store(approved(verdicts) if self.approved_only else verdicts, label)
+        verdicts = self.quarantine.sift(decode_verdicts(batch), STAGE_NAME, label).select(*self.store.schema.names)
+        self._store(approved(verdicts) if self.approved_only else verdicts, label)
 
     def _store(self, verdicts: DataFrame, label: str) -> None:
         self.store.upsert(verdicts, label)
 
 
 class LiveTotalsDrain(Drain):
-    """A drain that also publishes the country, product and status snapshots after every batch.
+    """A drain that also publishes all four snapshots after every batch.
 
     It adds up the table once. From then on it books each batch's new rows into a ledger and the rows
-    they replace out of it, so it must be the table's only writer.
+    they replace out of it, and keeps a reserve of the newest orders. So it must be the table's only writer
+    while it runs. If the table has been written to since its last batch, it adds it up anew.
     """
 
-    def __init__(self, messages: DataFrame, store: OrderStore, snapshots: SnapshotStore, path: str):
-        super().__init__(messages, store, path)
+    def __init__(
+        self,
+        messages: DataFrame,
+        store: OrderStore,
+        snapshots: SnapshotStore,
+        path: str,
+        approved_only: bool = False,
+        batch_rows: int | None = None,
+    ):
+        super().__init__(messages, store, path, approved_only, batch_rows)
         self.snapshots = snapshots
         self._ledger = ReplacedTable(store.spark, f"{path}/ledger", LEDGER)
+        self._reserve = ReplacedTable(store.spark, f"{path}/newest", STORED_ORDER)
 
+    @temporary_steps()
     def catch_up(self) -> None:
         super().catch_up()
-        if not self.snapshots.exists():
+        if not self._is_current(self.snapshots):
             self._publish()
 
     def _store(self, verdicts: DataFrame, label: str) -> None:
-        # The ledger goes first, while the table still shows what the batch replaces.
-        postings = replacement_postings(self.store.read_for(verdicts), verdicts)
-        self._ledger.replace(settle_ledger(self._ledger_lines().unionByName(postings)), label)
-        super()._store(verdicts, label)
+        # After a crash the table may be ahead of the ledger. Publishing then starts from the table again.
+        if not self.store.has(label):
+            ledger, reserve = self._ledger_lines(), self._newest()
+            replaced = saved(self.store.read_few(verdicts))
+            super()._store(verdicts, label)
+            lines = ledger.unionByName(replacement_postings(replaced, verdicts))
+            self._ledger.replace(settle_ledger(lines), self._edition())
+            changed = latest_per_key(replaced.unionByName(verdicts), ["order_id"], ["message_id"])
+            reserve, left = saved_and_counted(_reserve_after(reserve, changed.select(*STORED_ORDER.names)))
+            if left >= RECENT_COUNT:
+                self._reserve.replace(reserve, self._edition())
         self._publish()
 
+    def _edition(self) -> str:
+        return f"after-{self.store.writes()}-writes"
+
+    def _is_current(self, derived: ReplacedTable) -> bool:
+        return derived.label() == self._edition()
+
     def _ledger_lines(self) -> DataFrame:
-        return self._ledger.read() if self._ledger.exists() else ledger_postings(self.store.orders())
+        if not self._is_current(self._ledger):
+            self._ledger.replace(settle_ledger(ledger_postings(self.store.orders())), self._edition())
+        return self._ledger.read()
+
+    def _newest(self) -> DataFrame:
+        if not self._is_current(self._reserve):
+            self._reserve.replace(_newest_of(self.store.newest(RESERVE_COUNT)), self._edition())
+        return self._reserve.read()
 
     def _publish(self) -> None:
-        self.snapshots.replace(with_row_numbers(total_entries(ledger_tally(self._ledger_lines()))))
+        totals = with_row_numbers(total_entries(ledger_tally(self._ledger_lines())))
+        entries = totals.unionByName(recent_entries(self._newest()), allowMissingColumns=True)
+        self.snapshots.replace(entries, self._edition())
+
+
+def _reserve_after(reserve: DataFrame, changed: DataFrame) -> DataFrame:
+    """The reserve holds every order from its oldest on. Nothing is known of those before, so they stay out."""
+    recent_changes = changed.where(recency() >= reserve.select(F.min(recency())).scalar())
+    return _newest_of(reserve.join(changed, "order_id", "left_anti").unionByName(recent_changes))
+
+
+def _newest_of(orders: DataFrame) -> DataFrame:
+    return orders.orderBy(recency().desc()).limit(RESERVE_COUNT)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.messages import decode_orders, encode_orders
+from tillwatch.operators.messages import addressed, decode_orders, order_json
 from tillwatch.operators.validation import accepted, check_orders, field_errors
-from tillwatch.runtime.workspace import cached
+from tillwatch.runtime.workspace import saved_and_counted, temporary_steps
 from tillwatch.schemas import FIELD_ERROR, ORDER_FIELDS, REQUEST, record
-from tillwatch.sources.logs import Log, MessageQueue
+from tillwatch.sources.logs import Delivery, Log, MessageQueue
 from tillwatch.streaming.stage import Stage
 
 HTTP_ACCEPTED = 202
@@ -21,12 +21,16 @@ class Gateway:
         self.queue = queue
         self.rejects = Log(queue.spark, rejects_path, record(REQUEST, FIELD_ERROR))
 
-    def admit(self, requests: DataFrame, label: str | None = None) -> None:
-        """Judge a batch of requests."""
-        body_to_keep = F.when(F.col("errors").isNotNull(), F.col("body"))
-        with cached(check_orders(requests).withColumn("body", body_to_keep)) as checked:
+    @temporary_steps()
+    def admit(self, requests: DataFrame, label: str | None = None) -> Delivery:
+        """Judge a batch of requests, and report how many orders each partition of the queue was given."""
+        is_faulty = F.col("errors").isNotNull()
+        slim = check_orders(requests).withColumn("body", F.when(is_faulty, F.col("body")))
+        checked, faulty = saved_and_counted(slim, is_faulty)
+        if faulty:
             self.rejects.append(field_errors(checked), label)
-            self.queue.publish(encode_orders(accepted(checked), "request_id", "received_at"), label)
+        orders = accepted(checked).select("request_id", "received_at", *ORDER_FIELDS)
+        return self.queue.publish(addressed(orders, "request_id", "received_at"), label, order_json())
 
     def answers(self) -> DataFrame:
         """The answer to each request. An order is acknowledged from the queue, so only once it is safe."""
@@ -45,8 +49,8 @@ class Gateway:
 class Intake(Stage):
     """Runs a gateway over a stream of requests."""
 
-    def __init__(self, requests: DataFrame, gateway: Gateway, checkpoint: str):
-        super().__init__(requests, checkpoint)
+    def __init__(self, requests: DataFrame, gateway: Gateway, checkpoint: str, batch_rows: int | None = None):
+        super().__init__(requests, checkpoint, batch_rows, "request_id")
         self.gateway = gateway
 
     def process(self, batch: DataFrame, label: str) -> None:

@@ -1,48 +1,92 @@
-"""Live figures kept by Spark's own stateful operators.
+"""Live figures for which no row is too late to count.
 
-By default no row is too late to count, and so no state is ever freed. Pass ``lateness``, such as
-``"2 days"``, to let Spark drop older rows and the state that waits for them.
+Spark's stateful operators bound their state only by dropping late rows. These stages keep theirs in keyed tables,
+of which a batch reads what it touches, so history costs storage but no executor's memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.json_objects import with_members
-from tillwatch.functions.money import is_finite, total
-from tillwatch.functions.times import HOUR, MICROS, MINUTE, micros_between
-from tillwatch.operators.revenue import approved, revenue_by
+from tillwatch.functions.money import is_finite, to_cents
+from tillwatch.functions.times import HOUR, MICROS, MINUTE, micros_between, utc_floor
+from tillwatch.operators.revenue import approved
+from tillwatch.runtime.workspace import saved
+from tillwatch.schemas import DOUBLE
+from tillwatch.skew.versions import earliest_per_key
+from tillwatch.sources.keyed_table import BUCKET, KeyedTable
+from tillwatch.sources.logs import Log
+from tillwatch.streaming.stage import Stage
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the least ``order``, once, in the first batch that has the key. Use update mode.
+class FirstArrivals(Stage):
+    """Appends each ``key``'s row with the least ``order`` to ``rows``, in the first batch that has the key.
 
-    ``dropDuplicates`` would keep any one of a batch's rows, and would send all copies to one task. An
-    aggregation picks the right row and reduces the copies first; a key is new while all its rows
-    carry the same batch time.
+    Only the keys are remembered. A batch's copies are reduced before they are shuffled, however many there are.
+    """
+
+    def __init__(self, stream: DataFrame, key: str, order: str, path: str):
+        super().__init__(stream, f"{path}/checkpoint")
+        self._key, self._order = key, order
+        self.rows = Log(stream.sparkSession, f"{path}/rows", stream.schema)
+        self.seen = KeyedTable(stream.sparkSession, f"{path}/seen", stream.select(key).schema, [key])
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        if not self.rows.has(label):
+            firsts = earliest_per_key(batch, [self._key], [self._order])
+            if self.seen.exists():
+                firsts = saved(firsts)
+                firsts = firsts.join(self.seen.read_few(firsts), self._key, "left_anti")
+            self.rows.append(firsts, label)
+        self.seen.upsert(self.rows.read(label), label)
+
+
+class RunningTotals(Stage):
+    """Keeps the ``aggregates`` of a stream's columns per group of ``keys``, the first of which is a time.
+
+    Each aggregate must give the same when it is applied to its own partial results, as sums and extremes do.
     """
-    others = [name for name in stream.columns if name not in (*keys, order)]
-    seen = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min(F.struct("batch_time", order, *others)).alias("first"), F.max("batch_time").alias("last_seen"))
-    )
-    new = seen.where(F.col("first.batch_time") == F.col("last_seen"))
-    return new.select(*keys, "first.*").select(*stream.columns)
 
+    def __init__(
+        self, stream: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Callable[[str], Column]], path: str
+    ):
+        super().__init__(stream, f"{path}/checkpoint")
+        self._keys, self._aggregates = keys, aggregates
+        self._table = KeyedTable(stream.sparkSession, f"{path}/totals", stream.schema, keys)
 
-def minute_traffic(orders: DataFrame, late_after_seconds: int = MINUTE, lateness: str | None = None) -> DataFrame:
+    def process(self, batch: DataFrame, label: str) -> None:
+        if not self._table.has(label):
+            totals = self._totals(batch)
+            if self._table.exists():
+                added, time = saved(totals), self._keys[0]
+                earlier = self._table.read_for(added, F.col(time) >= added.select(F.min(time)).scalar())
+                totals = self._totals(earlier.unionByName(added))
+            self._table.upsert(totals, label)
+
+    def read(self) -> DataFrame:
+        """The current totals. Money is rounded here, so that the cuts between batches do not show."""
+        money = {field.name: to_cents(field.name) for field in self._table.schema if field.dataType == DOUBLE}
+        return self._table.read().drop(BUCKET).withColumns(money)
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*(total(name).alias(name) for name, total in self._aggregates.items()))
+
+
+def minute_traffic(orders: DataFrame, path: str, late_after_seconds: int = MINUTE) -> RunningTotals:
     """Orders, money and late arrivals per country and minute of placing."""
     delay = micros_between("ordered_at", "queued_at")
-    minutes = _accepting(orders, "ordered_at", lateness).groupBy("country_code", F.window("ordered_at", "1 minute"))
-    figures = minutes.agg(
-        F.count("*").alias("total_orders"),
-        total("amount").alias("total_amount"),
-        F.count_if(delay > late_after_seconds * MICROS).alias("late_orders"),
-        F.max(delay).alias("max_delay_micros"),
+    counted = orders.select(
+        "country_code",
+        utc_floor("ordered_at", MINUTE).alias("minute_start"),
+        F.lit(1).cast("long").alias("total_orders"),
+        F.col("amount").alias("total_amount"),
+        (delay > late_after_seconds * MICROS).cast("long").alias("late_orders"),
+        delay.alias("max_delay_micros"),
     )
-    return figures.withColumn("window", F.col("window.start")).withColumnRenamed("window", "minute_start")
+    aggregates = {"total_orders": F.sum, "total_amount": F.sum, "late_orders": F.sum, "max_delay_micros": F.max}
+    return RunningTotals(counted, ["minute_start", "country_code"], aggregates, path)
 
 
 def approved_sales(messages: DataFrame) -> DataFrame:
@@ -54,18 +98,16 @@ def approved_sales(messages: DataFrame) -> DataFrame:
 
 
 def moving_revenue(
-    sales: DataFrame, window_seconds: int = HOUR, slide_seconds: int = 5 * MINUTE, lateness: str | None = None
-) -> DataFrame:
+    sales: DataFrame, path: str, window_seconds: int = HOUR, slide_seconds: int = 5 * MINUTE
+) -> RunningTotals:
     """Orders and revenue per country in overlapping windows of ``sent_at``."""
-    window = F.window("sent_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    return revenue_by(_accepting(sales, "sent_at", lateness), window, "country_code").select(
+    counted = sales.withColumn("window", F.window("sent_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"))
+    counted = counted.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "country_code",
-        "total_orders",
-        "total_revenue",
+        F.lit(1).cast("long").alias("total_orders"),
+        F.col("amount").alias("total_revenue"),
     )
-
-
-def _accepting(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    return stream if lateness is None else stream.withWatermark(time, lateness)
+    keys = ["window_start", "window_end", "country_code"]
+    return RunningTotals(counted, keys, {"total_orders": F.sum, "total_revenue": F.sum}, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.operators.screening import Rules
 from tillwatch.sources.shop import Shop
-from tillwatch.streaming.drain import Drain
+from tillwatch.streaming.drain import Drain, LiveTotalsDrain
 from tillwatch.streaming.intake import Gateway, Intake
 from tillwatch.streaming.refresh import DEFAULT_REFRESH_SECONDS, Refresher
 from tillwatch.streaming.stage import DEFAULT_WAIT_SECONDS
@@ -17,7 +17,9 @@ class OrderFlow:
     """Takes a stream of requests all the way to the dashboard.
 
     Stages hand over through the shop's queues and keep their own positions, so a new flow over the
-    same shop goes on where the last one stopped, however it stopped.
+    same shop goes on where the last one stopped, however it stopped. ``batch_rows`` sizes the batches
+    of every stage. With ``live_totals`` the drain keeps the snapshots current from its batches, and no
+    refresh reads the whole table.
     """
 
     def __init__(
@@ -26,13 +28,19 @@ class OrderFlow:
         shop: Shop,
         rules: Rules = Rules(),
         approved_only: bool = False,
-        drain_batch_size: int | None = None,
+        batch_rows: int | None = None,
+        live_totals: bool = False,
     ):
-        root, orders, verdicts = shop.root, shop.order_queue, shop.verdict_queue
-        self.intake = Intake(requests, Gateway(orders, f"{root}/intake/rejects"), f"{root}/intake/checkpoint")
-        self.worker = FraudWorker(orders.stream(), shop.risk_list, verdicts, f"{root}/worker", rules)
-        self.drain = Drain(verdicts.stream(drain_batch_size), shop.store, f"{root}/drain", approved_only)
-        self.refresher = Refresher(shop.store.orders, shop.snapshots)
+        root, orders, verdicts, store = shop.root, shop.order_queue, shop.verdict_queue, shop.store
+        gateway = Gateway(orders, f"{root}/intake/rejects")
+        self.intake = Intake(requests, gateway, f"{root}/intake/checkpoint", batch_rows)
+        self.worker = FraudWorker(orders.stream(), shop.risk_list, verdicts, f"{root}/worker", rules, batch_rows)
+        draining = f"{root}/drain", approved_only, batch_rows
+        if live_totals:
+            self.drain, self.refresher = LiveTotalsDrain(verdicts.stream(), store, shop.snapshots, *draining), None
+        else:
+            self.drain = Drain(verdicts.stream(), store, *draining)
+            self.refresher = Refresher(store.orders, shop.snapshots, store.newest)
         self._stages = (self.intake, self.worker, self.drain)
         self._stopping = Event()
         self._refreshing: Thread | None = None
@@ -42,7 +50,8 @@ class OrderFlow:
         for stage in self._stages:
             stage.catch_up()
         self.drain.store.compact_if_doubled()
-        self.refresher.refresh()
+        if self.refresher:
+            self.refresher.refresh()
 
     def run_until(
         self, done: Event, wait_seconds: float = DEFAULT_WAIT_SECONDS, refresh_seconds: float = DEFAULT_REFRESH_SECONDS
@@ -63,8 +72,10 @@ class OrderFlow:
         for stage in self._stages:
             stage.start(wait_seconds)
         self._stopping.clear()
-        self._refreshing = Thread(target=self.refresher.run, args=(refresh_seconds, None, self._stopping), daemon=True)
-        self._refreshing.start()
+        if self.refresher:
+            arguments = refresh_seconds, None, self._stopping
+            self._refreshing = Thread(target=self.refresher.run, args=arguments, daemon=True)
+            self._refreshing.start()
 
     def raise_if_failed(self) -> None:
         """Raise the error of a stage that has ended in the background."""

@@ -1,27 +1,21 @@
 """The life cycle that all streaming stages share: start, catch up, stop and resume."""
 
+import math
 from abc import ABC, abstractmethod
+from itertools import pairwise
 from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.runtime.workspace import temporary_steps
-from tillwatch.session import default_settings
-from tillwatch.sources.keyed_table import KeyedTable
+from tillwatch.runtime.workspace import saved_and_counted, temporary_steps
+from tillwatch.schemas import LONG, record
+from tillwatch.sources.commits import Commits
 from tillwatch.sources.logs import Log
 
 DEFAULT_WAIT_SECONDS = 3.0
 
-# Unless the session says otherwise, operator state lies on disk, where it may outgrow the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class Stage(ABC):
     """A stream and what to do with each of its batches.
@@ -29,12 +23,18 @@ class Stage(ABC):
     The position is saved in ``checkpoint`` only after a batch has succeeded. After a failure or a stop
     the batch comes again with the same label, by which logs and tables skip what they already have.
     Spark cannot prune the columns of a batch, so ``stream`` should have only those that are needed.
+
+    With ``batch_rows``, whatever is waiting is handled in portions of about that many rows, in the order
+    of the column ``numbered_by``. Unlike a limit on files, that cannot change the order of any two rows.
     """
 
-    def __init__(self, stream: DataFrame, checkpoint: str, output_mode: str = "append"):
+    def __init__(
+        self, stream: DataFrame, checkpoint: str, batch_rows: int | None = None, numbered_by: str = "message_id"
+    ):
         self._stream = stream
         self._checkpoint = checkpoint
-        self._output_mode = output_mode
+        self._batch_rows = batch_rows
+        self._numbered_by = numbered_by
         self._between_batches = Event()
         self._between_batches.set()
         self.query: StreamingQuery | None = None
@@ -65,9 +65,8 @@ class Stage(ABC):
         self.catch_up()
 
     def _run(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self._stream.writeStream.outputMode(self._output_mode).foreachBatch(self._process_labelled)
-        with default_settings(self._stream.sparkSession, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
+        writer = self._stream.writeStream.foreachBatch(self._process_labelled)
+        return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 
     def _process_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids restart with a new checkpoint; the query id, which is saved in it, tells them apart.
@@ -75,33 +74,24 @@ class Stage(ABC):
         self._between_batches.clear()
         try:
             with temporary_steps():
-                self.process(batch, f"{query_id}-{batch_id:012d}")
+                process = self._process_in_portions if self._batch_rows else self.process
+                process(batch, f"{query_id}-{batch_id:012d}")
         finally:
             self._between_batches.set()
 
-
-class AppendStage(Stage):
-    """Appends each row of a stream to a log, once."""
-
-    def __init__(self, stream: DataFrame, log: Log, checkpoint: str, output_mode: str = "append"):
-        super().__init__(stream, checkpoint, output_mode)
-        self.log = log
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        if self.log.has(label):
-            # The rows are stored, but Spark saves operator state only for batches that are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.log.append(batch, label)
-
-
-class UpsertStage(Stage):
-    """Keeps a keyed table in step with a streaming aggregation."""
-
-    def __init__(self, aggregation: DataFrame, table: KeyedTable, checkpoint: str):
-        super().__init__(aggregation, checkpoint, "update")
-        self.table = table
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        # Rows are totals rather than increments, so writing them twice is harmless.
-        self.table.upsert(batch)
+    def _process_in_portions(self, batch: DataFrame, label: str) -> None:
+        """The portions' ends are logged first and finished portions are marked, so a retry goes on where it was."""
+        rows, size = saved_and_counted(batch)
+        number, portions = F.col(self._numbered_by), math.ceil(size / self._batch_rows)
+        ends = Log(batch.sparkSession, f"{self._checkpoint}/portion_ends", record(end=LONG))
+        finished = Commits(batch.sparkSession, f"{self._checkpoint}/finished_portions")
+        if portions <= 1 and not ends.has(label):
+            return self.process(rows, label)
+        quantiles = F.percentile_approx(number, [(part + 1) / portions for part in range(portions)], 100 * portions)
+        ends.append(rows.select(F.explode(F.array_distinct(quantiles)).alias("end")), label)
+        for after, end in pairwise([None, *sorted(row.end for row in ends.read(label).collect())]):
+            if not finished.has(portion := f"{label}-to-{end}"):
+                within = number <= end if after is None else number.between(after + 1, end)
+                with temporary_steps():
+                    self.process(rows.where(within), portion)
+                finished.add_empty(portion)

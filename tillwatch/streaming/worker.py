@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import plus_seconds
 from tillwatch.operators.counters import COUNTER, classify_from_counters, counters_after, from_saved_form, to_saved_form
-from tillwatch.operators.messages import decode_orders, encode_verdicts
+from tillwatch.operators.messages import addressed, decode_orders, verdict_json
 from tillwatch.operators.risk import with_risk_flag_as_of
 from tillwatch.operators.screening import Rules
 from tillwatch.runtime.workspace import written
@@ -22,7 +22,7 @@ DECISION = record(ORDER, message_id=LONG, sent_at=TIME, opened_at=TIME, place=LO
 class FraudWorker(Stage):
     """Judges messages in ``message_id`` order, each by the risk list as of its ``sent_at``.
 
-    The list is read anew for every batch, so edits need no restart. Counters live in a keyed table
+    Each batch sees the list as it then is, so edits need no restart. Counters live in a keyed table
     rather than in per-key operator state, because that lets many tasks share one busy account.
     Without a ``verdicts`` queue, the outcome is only kept in the ``decisions`` log.
     """
@@ -34,8 +34,9 @@ class FraudWorker(Stage):
         verdicts: MessageQueue | None,
         path: str,
         rules: Rules = Rules(),
+        batch_rows: int | None = None,
     ):
-        super().__init__(messages, f"{path}/checkpoint")
+        super().__init__(messages, f"{path}/checkpoint", batch_rows)
         spark = messages.sparkSession
         self.risk_list = risk_list
         self.verdicts = verdicts
@@ -58,15 +59,15 @@ class FraudWorker(Stage):
         # Both follow from the logged decisions, so they agree even if the list changes before a retry.
         decisions = self.decisions.read(label)
         if self.verdicts is not None:
-            self.verdicts.publish(encode_verdicts(decisions, "message_id", "sent_at"), label)
+            self.verdicts.publish(addressed(decisions.drop("opened_at", "place")), label, verdict_json())
         self.counters.upsert(counters_after(decisions), label)
 
     def _decide(self, messages: DataFrame, label: str) -> None:
-        with self.quarantine.sift(decode_orders(messages), STAGE_NAME, label) as decoded:
-            orders = decoded.select("message_id", "sent_at", *ORDER_FIELDS)
-            flagged = with_risk_flag_as_of(orders, self.risk_list.history(), "sent_at")
-            # A window that was over before the batch's earliest order cannot affect it.
-            horizon = orders.select(plus_seconds(F.min("sent_at"), -self.rules.window_seconds)).scalar()
-            counters = self.counters.read_for(orders, F.col("opened_at") > horizon)
-            judged = classify_from_counters(flagged, counters, order=["message_id"], time="sent_at", rules=self.rules)
-            self.decisions.append(judged, label)
+        decoded = self.quarantine.sift(decode_orders(messages), STAGE_NAME, label)
+        orders = decoded.select("message_id", "sent_at", *ORDER_FIELDS)
+        flagged = with_risk_flag_as_of(orders, self.risk_list.lookup(), "sent_at")
+        # A window that was over before the batch's earliest order cannot affect it.
+        horizon = orders.select(plus_seconds(F.min("sent_at"), -self.rules.window_seconds)).scalar()
+        counters = self.counters.read_for(orders, F.col("opened_at") > horizon)
+        judged = classify_from_counters(flagged, counters, order=["message_id"], time="sent_at", rules=self.rules)
+        self.decisions.append(judged, label)
