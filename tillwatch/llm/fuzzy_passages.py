@@ -6,8 +6,8 @@
 3. The seeds that a stretch of a document shares with one source are chained; see ``kernels.chaining``.
 4. Each chain is aligned with the source's words, and the passages that prove long and similar enough are cut out.
 
-A passage is compared with the documents in which its seeds occur first. So if every part of it has appeared
-before, each in another place and each too short to count, it is not recognised as a whole.
+A passage is compared with the documents in which its seeds occur first. So a patchwork whose every part has
+appeared before, each in another place and each too short to count, may not be recognised as a whole.
 """
 
 import itertools
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import KEY, NO_ID, keyed_bytes
 from tillwatch.llm.kernels.chaining import Aligner, Match, chains, joined_seeds
-from tillwatch.llm.kernels.minimizers import minimizers
+from tillwatch.llm.kernels.minimizers import gram_hashes, minimizers
 from tillwatch.llm.kernels.spans import Span, merged, without
 from tillwatch.llm.steps import as_step, map_rows, step
 
@@ -98,8 +98,7 @@ def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     def sow(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *key, text in rows:
-            picked = minimizers(_word_ids(text), rule.seed_words, rule.seed_window)
-            yield *key, picked.hashes, picked.places
+            yield *key, *_seeds(_word_ids(text), rule)
 
     schema = "id long, text_hash long, seed array<long>, place array<long>"
     sown = step(map_rows(texts.select(*KEY, "text"), sow, schema))
@@ -108,6 +107,28 @@ def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return sown.select(*KEY, F.inline(F.arrays_zip("seed", "place"))).join(repeated, "seed", "left_semi")
 
 
+def _seeds(words: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and places of a text's seeds.
+
+    Where a short line is repeated, its seeds would all lead to a source that has the line only once. So there,
+    windows of a passage's whole length also sow a seed at each end: every distinct one, and enough to cover the rest.
+    """
+    hashes, places, _, _ = minimizers(words, rule.seed_words, rule.seed_window)
+    order, length = np.argsort(hashes, kind="stable"), rule.min_words
+    recurs = (hashes[order[1:]] == hashes[order[:-1]]) & (np.diff(places[order]) <= length)
+    if len(words) < length or not recurs.any():
+        return hashes, places
+    runs = merged(zip((places[order[:-1][recurs]] - length).tolist(), (places[order[1:][recurs]] + length).tolist()))
+    starts = np.concatenate([np.arange(max(start, 0), min(end, len(words) - length + 1)) for start, end in runs])
+    windows = gram_hashes(words, length).view(np.int64)[starts]
+    is_sown = starts % max(1, length // 2) == 0
+    for direction in (1, -1):
+        is_sown[::direction][np.unique(windows[::direction], return_index=True)[1]] = True
+    windows, starts = windows[is_sown], starts[is_sown]
+    ends = starts + length - rule.seed_words
+    return np.concatenate((hashes, windows, ~windows)), np.concatenate((places, starts, ends))
+
+
 def _linked_to_first(seeds: DataFrame) -> DataFrame:
     """Each seed's ``place`` in a document, beside its first ``source_place``, if that is in another document."""
     earliest = seeds.groupBy("seed").agg(F.min(F.struct(*KEY, "place")).alias("first"))
@@ -149,24 +170,28 @@ def _chained(places: np.ndarray, source_places: np.ndarray, rule: PassageRule) -
 
 
 def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRule) -> list[tuple]:
-    """Align the longest stretches first. A chain that lies within passages found so far is not aligned again."""
-    passages, is_removed = [], np.zeros(len(words), bool)
-    by_length = sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY)))
-    for stretch in by_length:
+    """Align the longest stretches first, and list the passages that remove a word which those before have left."""
+    passages, is_removed = [], bytearray(len(words))
+
+    def leaves_words(start: int, end: int) -> bool:
+        return is_removed.find(0, max(start, 0), end) >= 0
+
+    for stretch in sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY))):
         offset, source_offset = stretch["start"], stretch["source_start"]
-        reach = slice(offset, stretch["end"])
-        source = np.frombuffer(stretch["source_words"], _WORD_ID)
+        source = np.frombuffer(stretch["source_words"], _WORD_ID).tolist()
         source_doc_id = None if stretch["source_id"] == NO_ID else stretch["source_id"]
-        aligner = Aligner(words[reach].tolist(), source.tolist(), rule.min_words, rule.min_similarity)
+        aligner = Aligner(words[offset : stretch["end"]].tolist(), source, rule.min_words, rule.min_similarity)
         for fields in stretch["chains"]:
-            chain = [Match(*match) for match in fields.reshape(-1, len(Match._fields)).tolist()]
-            if is_removed[reach][chain[0].start : chain[-1].end].all():
+            chain = list(map(Match._make, itertools.batched(fields.tolist(), len(Match._fields))))
+            if not leaves_words(offset + chain[0].start - rule.min_words, offset + chain[-1].end + rule.min_words):
                 continue
-            for start, end, source_start, source_end, similarity in aligner.passages(chain):
-                is_removed[reach][start:end] = True
-                source_range = source_offset + source_start, source_offset + source_end
-                passages.append((source_doc_id, offset + start, offset + end, *source_range, similarity))
-    return sorted(dict.fromkeys(passages), key=lambda passage: passage[1:])
+            for passage in aligner.passages(chain):
+                start, end = offset + passage.start, offset + passage.end
+                if leaves_words(start, end):
+                    is_removed[start:end] = b"\1" * (end - start)
+                    source_range = source_offset + passage.source_start, source_offset + passage.source_end
+                    passages.append((source_doc_id, start, end, *source_range, passage.similarity))
+    return sorted(passages, key=lambda passage: passage[1:])
 
 
 def _word_ids(text: bytes) -> np.ndarray:
