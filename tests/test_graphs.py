@@ -4,7 +4,8 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tillwatch.skew.graphs import PASSES_PER_SPLIT, components, nearest_sources
+from tillwatch.skew import graphs
+from tillwatch.skew.graphs import LAYERED_HOPS, components, nearest_sources
 from tillwatch.skew.hot_keys import HOT_ROWS_SETTING
 
 pytestmark = pytest.mark.side_by_side
@@ -40,7 +41,7 @@ def test_a_long_chain_takes_no_more_passes_than_a_short_one(spark):
     nodes, members = chain("n", 501)
     sources = [nodes[0], nodes[-1], "alone"]
     distances = search(spark, members + chain("unreached", 5)[1], sources)
-    assert len({file.split("/")[-2] for file in distances.inputFiles() if "/hops=" in file}) <= PASSES_PER_SPLIT + 2
+    assert len({file.split("/")[-2] for file in distances.inputFiles() if "/hops=" in file}) <= LAYERED_HOPS + 1
     assert_same_rows(distances, by_relaxing(members, sources))
 
 
@@ -51,6 +52,24 @@ def test_a_component_too_large_for_one_task_is_searched_on_in_passes(spark):
     assert_same_rows(search(spark, members, sources), by_relaxing(members, sources))
 
 
+@pytest.mark.settings({HOT_ROWS_SETTING: 2_000})
+def test_a_ladder_too_large_for_one_task_takes_far_fewer_passes_than_it_has_rungs(spark):
+    (left, left_links), (right, right_links) = chain("left", 1_000), chain("right", 1_000)
+    rungs = [(f"rung-{step}", side[step]) for step in range(1_000) for side in (left, right)]
+    save, passes = graphs.saved_and_counted, []
+
+    def save_a_pass(rows, *arguments, **options):
+        passes.append(rows.sparkSession is spark)
+        return save(rows, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graphs, "saved_and_counted", save_a_pass)
+        distances = search(spark, left_links + right_links + rungs, [left[0]])
+    expected = [(side[step], left[0], step + (side is right)) for step in range(1_000) for side in (left, right)]
+    assert_same_rows(distances, expected)
+    assert LAYERED_HOPS < sum(passes) < 70
+
+
 def test_a_component_is_named_by_its_least_node(spark):
     nodes, members = chain("n", 300)
     found = components(frame(spark, members * 2 + [("own", "alone")] * 2, MEMBERSHIP))

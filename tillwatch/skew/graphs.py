@@ -5,11 +5,11 @@ neighbours. They are never paired off, so no step is larger than the input. Each
 the shared folder, which keeps plans short and lets a lost executor cost one pass at most.
 """
 
-from functools import reduce
+import heapq
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.runtime.workspace import new_folder, saved, saved_and_counted
@@ -19,8 +19,12 @@ from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 DISTANCE = record(node=TEXT, source=TEXT, hops=LONG)
 
-# After every so many passes of a search, what is left of the graph is split into its components.
-PASSES_PER_SPLIT = 12
+# A search goes hop by hop for this many passes. Only long chains are left then, and those are searched in blocks.
+LAYERED_HOPS = 12
+
+# In a search by blocks both links and nodes are vertices, told apart by a first letter. A hop is two steps.
+_LINK, _NODE = "l", "n"
+_LABEL = record(vertex=TEXT, steps=LONG, source=TEXT)
 
 
 def ties_to_least(members: DataFrame) -> DataFrame:
@@ -65,28 +69,26 @@ def _small_star(ties: DataFrame) -> DataFrame:
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to one of ``sources``: its fewest ``hops``, and the least ``source`` so near.
 
-    A breadth-first search from all sources at once, one pass per hop. A long chain would keep it going
-    for a handful of nodes, so now and then the small components of the remainder are finished in tasks.
+    A breadth-first search from all sources at once, one pass per hop. A long chain would keep that going
+    for a handful of nodes, so the remainder is cut into connected blocks, and a pass crosses a whole block.
     """
     spark = members.sparkSession
     folder = new_folder(spark, "search")
     both_ends = F.explode(F.array("node", "least")).alias("node")
     graph = _Graph(ties_to_least(members).select("link", both_ends).distinct())
     layer = sources.select("node").distinct().withColumn("source", F.col("node"))
-    previous, finished = layer.limit(0), []
+    previous = layer.limit(0)
     for hops in count():
         frontier, size = saved_and_counted(layer, path=f"{folder}/hops={hops}")
-        if not size:
+        if not size or hops == LAYERED_HOPS:
             break
-        if hops and hops % PASSES_PER_SPLIT == 0:
-            passed = spark.read.schema(DISTANCE).parquet(folder).where(F.col("hops") < hops)
-            small, large = _split_by_size(graph.without(passed), frontier)
-            finished.append(_search_in_tasks(small, hops))
-            graph = _Graph(large)
         # Links run both ways, so a neighbour of the frontier is new unless it is in the last two layers.
         layer = graph.neighbours(frontier).join(frontier.union(previous), "node", "left_anti")
         previous = frontier
-    return reduce(DataFrame.unionByName, finished, spark.read.schema(DISTANCE).parquet(folder))
+    passed = spark.read.schema(DISTANCE).parquet(folder).where(F.col("hops") < hops)
+    if not size:
+        return passed
+    return passed.unionByName(_search_by_blocks(_in_blocks(graph.without(passed), frontier), frontier, hops))
 
 
 class _Graph:
@@ -108,32 +110,72 @@ class _Graph:
         return saved(self._hubs.join(self._members, nodes.select("node"), spread_by="link", how="left_anti"))
 
 
-def _split_by_size(members: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships of the components that the frontier touches: those that fit one task, and the others."""
+def _in_blocks(members: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The memberships that the frontier can reach, as pairs of vertices, each in a ``block`` that fits one task.
+
+    A small component is one block. In a larger one, blocks are grown from single memberships.
+    """
     nodes = components(members).join(frontier, "node", "left")
     placed = saved(salted_join(members, nodes, ["node"], spread_by="link"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("reached"))
     touched = salted_join(placed, sizes.where(F.col("reached") > 0), ["component"], spread_by=F.struct("link", "node"))
-    fits = F.col("size") <= hot_rows(members)
-    return touched.where(fits), touched.where(~fits)
-
-
-def _search_in_tasks(members: DataFrame, hops_so_far: int) -> DataFrame:
-    """Go on from the nodes that have a ``source``, within each ``component`` on its own."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        links_of, nodes_of = {}, {}
-        for link, node in zip(component["link"], component["node"], strict=True):
-            links_of.setdefault(node, []).append(link)
-            nodes_of.setdefault(link, []).append(node)
-        starts = component.dropna(subset="source")[["source", "node"]].itertuples(index=False, name=None)
-        # A queue that starts in the order of the sources reaches each node from the least one first.
-        queue = [(node, source, hops_so_far) for source, node in sorted(set(starts))]
-        seen, started = {node for node, _, _ in queue}, len(queue)
-        for node, source, hops in queue:
-            new = {other for link in links_of[node] for other in nodes_of.pop(link, ())} - seen
-            seen |= new
-            queue.extend((other, source, hops + 1) for other in new)
-        return pd.DataFrame(queue[started:], columns=["node", "source", "hops"])
-
-    return members.groupBy("component").applyInPandas(search, DISTANCE)
+    block = F.when(F.col("size") <= hot_rows(members), F.xxhash64("component")).otherwise(F.xxhash64("link", "node"))
+    ends = F.array(F.concat(F.lit(_LINK), "link"), F.concat(F.lit(_NODE), "node"))
+    edges = saved(touched.select(block.alias("block"), ends.alias("ends")))
+    for toss in count():
+        moves, moving = saved_and_counted(_block_moves(edges, toss))
+        if not moving:
+            return edges
+        edges = saved(edges.join(moves, "block", "left").select(F.coalesce("target", "block").alias("block"), "ends"))
+
+
+def _block_moves(edges: DataFrame, toss: int) -> DataFrame:
+    """Blocks toss a coin, and tails join a neighbouring head if it has room for all. A chain shrinks by a third."""
+    most = hot_rows(edges)
+    sized = edges.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where(F.col("size") <= most // 2)
+    borders = saved(sized.select("block", "size", F.explode("ends").alias("vertex")).distinct())
+    is_head = F.xxhash64("block", F.lit(toss)) < 0
+    heads = borders.where(is_head).groupBy("vertex").agg(F.min(F.struct("size", "block")).alias("head"))
+    neighbours = salted_join(borders.where(~is_head), heads, ["vertex"], spread_by="block")
+    wishes = saved(neighbours.groupBy("block", "size").agg(F.min("head").alias("head")))
+    roomy = wishes.groupBy("head").agg(F.sum("size").alias("joining")).where(F.expr("head.size + joining") <= most)
+    granted = salted_join(wishes, roomy, ["head"], spread_by="block", how="left_semi")
+    return granted.select("block", F.col("head.block").alias("target"))
+
+
+def _search_by_blocks(edges: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+    """Search the blocks in which a vertex has got nearer to a source, until none does."""
+    borders = saved(edges.select("block", F.explode("ends").alias("vertex")).distinct())
+    hubs = HotKeys(borders, ["vertex"])
+    labels = frontier.select(F.concat(F.lit(_NODE), "node"), F.lit(2 * hops).cast("long"), "source").toDF(*_LABEL.names)
+    improved, changed = labels, True
+    while changed:
+        starts = saved(hubs.join(borders, improved, spread_by="block"))
+        active = edges.join(starts.select("block").distinct(), "block", "left_semi")
+        offers = _search_in_tasks(active, starts).withColumn("is_new", F.lit(True))
+        vertices = labels.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy("vertex")
+        best = vertices.agg(F.min(F.struct("steps", "source", "is_new")).alias("best")).select("vertex", "best.*")
+        labels, changed = saved_and_counted(best, F.col("is_new"))
+        improved = labels.where("is_new")
+    nodes = labels.where(F.col("vertex").startswith(_NODE))
+    return nodes.select(F.substr("vertex", F.lit(2)), "source", F.expr("steps div 2")).toDF(*DISTANCE.names)
+
+
+def _search_in_tasks(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Dijkstra's search within each ``block``, from the labelled vertices in ``starts``."""
+
+    def search(block: pd.DataFrame, labelled: pd.DataFrame) -> pd.DataFrame:
+        neighbours, found = {}, []
+        for link, node in block["ends"]:
+            neighbours.setdefault(link, []).append(node)
+            neighbours.setdefault(node, []).append(link)
+        queue = sorted(labelled[["steps", "source", "vertex"]].itertuples(index=False, name=None))
+        while queue:
+            steps, source, vertex = heapq.heappop(queue)
+            if vertex in neighbours:
+                found.append((vertex, steps, source))
+                for other in neighbours.pop(vertex):
+                    heapq.heappush(queue, (steps + 1, source, other))
+        return pd.DataFrame(found, columns=["vertex", "steps", "source"])
+
+    return edges.groupBy("block").cogroup(starts.groupBy("block")).applyInPandas(search, _LABEL)
