@@ -174,6 +174,27 @@ def test_every_odd_order_gets_a_finite_anomaly_score(spark, data_dirs, route):
     assert np.isfinite(scores).all()
 
 
+def test_anomaly_scores_find_planted_fraud_in_orders_that_no_weight_was_chosen_on(spark, tmp_path):
+    # The buyers and the frauds are made up: takeovers that spend far more from abroad, and bots that order in bursts.
+    dice, orders = random.Random(17), []
+
+    def order(user, seconds, is_fraud=False, country="CR", factor=1):
+        product = dice.randrange(1, 12)
+        amount = round(factor * 10 * product * dice.lognormvariate(0, 0.3), 2)
+        placed = event(len(orders), seconds, user=user, country=country, product=f"p{product}", amount=amount)
+        orders.append((placed, is_fraud))
+
+    for _ in range(3_000):
+        order(f"buyer{dice.randrange(300)}", dice.uniform(0, 1e6), country="MX" if dice.random() < 0.05 else "CR")
+    for number in range(20):
+        order(f"buyer{number}", dice.uniform(0, 1e6), True, "US", dice.uniform(2, 8))
+        for step in range(5):
+            order(f"bot{number}", 40_000 * number + 3 * step, True)
+    scores = detection.order_anomaly_scores(spark, write_tables(tmp_path, order_events=[row for row, _ in orders]))
+    labels = frame(spark, [(row[1], is_fraud) for row, is_fraud in orders], "order_id string, is_fraud boolean")
+    assert score_quality(scores, labels, "anomaly_score").first().roc_area > 0.8
+
+
 def test_anomaly_scores_find_fraud_without_having_seen_a_label(spark, data_dirs):
     labels = fraud_labels(read_table(spark, data_dirs["large"], "order_reviews"))
     scores = detection.order_anomaly_scores(spark, data_dirs["large"])

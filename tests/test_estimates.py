@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import database
 from tillwatch.plans.estimates import approx_amount_quantiles, approx_distinct_buyers, approx_heavy_users
@@ -13,10 +14,17 @@ pytestmark = [
 
 @pytest.fixture(scope="module")
 def folders(shared_session, data_dirs, tmp_path_factory):
-    """Beside the usual folders, the large tables in 24 files each, so that there are sketches to merge."""
+    """Beside the usual folders, the large tables in 24 files each, so that there are sketches to merge.
+
+    Their history gains 200,000 accounts with one order each, far more than a sketch can track.
+    """
     scattered = str(tmp_path_factory.mktemp("scattered"))
     for name in ("order_events", "stored_orders"):
         rows = read_table(shared_session, data_dirs["large"], name)
+        if name == "order_events":
+            visitor = F.concat_ws("-", "visitor", "seq")
+            visits = rows.withColumn("visitor", F.explode(F.lit(["a", "b"]))).withColumn("user_id", visitor)
+            rows = rows.union(visits.drop("visitor"))
         rows.repartition(24).write.parquet(f"{scattered}/{name}.parquet")
     return data_dirs | {"many files": scattered}
 

@@ -6,11 +6,13 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import awkward_tables, write_in_parts
 from tests.compare import assert_matches_sql, plan_of
 from tests.routes import far_from_utc, shuffled, sliced, tiny_batches
 from tillwatch.catalog import all_jobs
+from tillwatch.skew.hot_keys import HOT_ROWS_SETTING
 
 pytestmark = pytest.mark.side_by_side
 
@@ -28,11 +30,30 @@ WITHOUT_SQL = [name for name in JOBS if not statement_of(name)]
 STREAMING = [name for name in JOBS if "max_files" in inspect.signature(JOBS[name]).parameters]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """A job's last plan may be a mere scan of what it wrote, so on the large routes its writes are inspected too."""
+    write = DataFrame.write.fget
+
+    def inspect_and_write(rows):
+        if rows.sparkSession.conf.get(HOT_ROWS_SETTING, None):
+            assert_scalable(rows)
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(inspect_and_write))
+        yield
+
+
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", AS_IF_HUGE, "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_job_matches_its_sql(spark, data_dirs, name, tables):
     result = JOBS[name](spark, data_dirs[tables])
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_scalable(result)
     assert_matches_sql(result, statement_of(name), data_dirs[tables])
 
 

@@ -1,4 +1,5 @@
 import ast
+import re
 from pathlib import Path
 
 import pytest
@@ -14,3 +15,9 @@ def test_a_package_imports_none_above_it(layer):
         imports = [node.module for node in ast.walk(ast.parse(file.read_text())) if isinstance(node, ast.ImportFrom)]
         used = {module.split(".")[1] for module in imports if module.startswith("tillwatch.")}
         assert used <= set(LAYERS[: LAYERS.index(layer) + 1]), file
+
+
+def test_no_other_package_imports_the_corpus_tools():
+    root = Path(tillwatch.__file__).parent
+    others = [file for file in root.rglob("*.py") if not file.is_relative_to(root / "llm")]
+    assert [file for file in others if re.search(r"^\s*(from|import) .*\bllm\b", file.read_text(), re.MULTILINE)] == []
