@@ -1,5 +1,7 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,14 +21,16 @@ _folders_made: ContextVar[list[Folder] | None] = ContextVar("folders_made", defa
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
-    Only a local session may have neither; it then gets a temporary folder.
+    Only a local session may have neither; it then gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
     if context.master.split("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    temporary = tempfile.mkdtemp(prefix="tillwatch-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
