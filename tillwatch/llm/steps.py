@@ -2,7 +2,6 @@
 
 import functools
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +49,25 @@ def map_batches(
     columns = StructType.fromDDL(schema)
     fields = to_arrow_schema(columns)
 
+    def as_batch(made: list[tuple]) -> pa.RecordBatch:
+        arrays = [pa.array(values, field.type) for values, field in zip(zip(*made), fields, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in batched(function(batches), _OUTPUT_ROWS):
-            arrays = [pa.array(values, field.type) for values, field in zip(zip(*made), fields, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        made, bytes_read = [], 0
+
+        def weighed(batch: pa.RecordBatch) -> pa.RecordBatch:
+            nonlocal bytes_read
+            bytes_read += batch.nbytes
+            return batch
+
+        for row in function(map(weighed, batches)):
+            made.append(row)
+            if len(made) == _OUTPUT_ROWS or bytes_read >= _BATCH_BYTES:
+                yield as_batch(made)
+                made, bytes_read = [], 0
+        if made:
+            yield as_batch(made)
 
     return rows.mapInArrow(run, columns)
 
