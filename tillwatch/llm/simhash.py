@@ -11,7 +11,7 @@ point, not their pairs, and the links of all shards are joined into components.
 
 import math
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from tillwatch.skew.hot_keys import salted_join
 HASH_SEED = 42
 
 _SHINGLES_PER_BLOCK = 1 << 15
+_BATCHES_PER_DESCENT = 50
 _SHARD_POINTS = 250_000
 _SAMPLES_PER_SHARD = 32
 _MAX_SAMPLES = 1 << 21
@@ -134,8 +135,8 @@ def _dealt_to_shards(points: DataFrame, trees: list[VantageTree]) -> DataFrame:
     """Each ``fingerprint`` once for every ``tree`` and ``shard`` where it ``is_resident`` or must visit."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            signed = batch["fingerprint"].to_numpy()
+        for several in batched(batches, _BATCHES_PER_DESCENT):
+            signed = pa.Table.from_batches(several)["fingerprint"].to_numpy()
             for number, tree in enumerate(trees):
                 homes = np.empty(len(signed), np.int64)
                 for shard, residents in tree.search(signed.view(np.uint64), own_leaf_only=True):
