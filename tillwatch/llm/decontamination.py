@@ -22,6 +22,8 @@ from tillwatch.llm.expressions import matches_of
 from tillwatch.llm.steps import as_step, step
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Winnowing a narrower window finds all that a wider one would. Each width in use costs a pass, so there are few.
+_WIDTHS = (1, 2, 4, 8, 10)
 # The bitmap is broadcast as at most this many 64-bit rows, whatever the size of the benchmark.
 _BITMAP_ROWS = 1 << 20
 
@@ -78,13 +80,10 @@ def _words() -> Column:
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's ``words``, the run of them that is ``needed`` for a hit, and the ``width`` to winnow it with.
-
-    Every width costs a pass over the documents, so those of short items are rounded down to powers of two.
-    """
+    """Each item's ``words``, the run of them that is ``needed`` for a hit, and the ``width`` to winnow it with."""
     items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     needed = F.least(F.size("words"), F.lit(window))
-    widths = F.lit([window, *(2**power for power in range(window.bit_length()))])
+    widths = F.lit([min(window, _WIDTHS[-1]), *_WIDTHS])
     return items.withColumns({"needed": needed, "width": F.array_max(F.filter(widths, lambda width: width <= needed))})
 
 
