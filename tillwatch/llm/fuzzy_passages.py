@@ -69,13 +69,14 @@ def remove_shared_passages(documents: DataFrame, rule: PassageRule = PassageRule
             removed = sum(end - start for start, end in runs)
             yield doc_id, len(text.split()), removed, _without_words(text, runs), passages
 
-    texts = keyed_bytes(documents)
-    paired = texts.join(_stretches_per_document(texts, rule), KEY, "left").select("doc_id", "text", "stretches")
+    # With the same columns in the same plan, sources and targets are read from one shuffle of the texts.
+    texts = keyed_bytes(documents).select(*KEY, "text")
+    joined = texts.join(_stretches_per_document(texts, rule), KEY, "left")
+    paired = joined.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "stretches")
     schema = f"doc_id long, n_words long, n_removed long, kept binary, passages array<struct<{_PASSAGE}>>"
     return map_rows(paired, cut, schema).withColumn("kept", F.col("kept").cast("string"))
 
 
-@as_step
 def _stretches_per_document(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, its chained ``stretches``, each with the ``source_words`` that alignment may reach."""
 
@@ -84,8 +85,8 @@ def _stretches_per_document(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     stretches = step(_chained_stretches(_linked_to_first(_repeated_seeds(texts, rule)), rule))
     used = step(stretches.select(*_SOURCE_KEY).distinct().toDF(*KEY))
-    source_texts = texts.join(used, KEY, "left_semi").select(*KEY, "text")
-    sources = step(map_rows(source_texts, number, "source_id long, source_hash long, words binary").distinct())
+    numbered = map_rows(texts.join(used, KEY, "left_semi"), number, "source_id long, source_hash long, words binary")
+    sources = numbered.distinct()
     width, start = _WORD_ID.itemsize, F.col("source_start")
     source_words = F.substring("words", width * start + 1, width * (F.col("source_end") - start))
     stretch = F.struct(*_SOURCE_KEY, "start", "end", "source_start", "chains", source_words.alias("source_words"))
@@ -101,7 +102,7 @@ def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
             yield *key, *_seeds(_word_ids(text), rule)
 
     schema = "id long, text_hash long, seed array<long>, place array<long>"
-    sown = step(map_rows(texts.select(*KEY, "text"), sow, schema))
+    sown = step(map_rows(texts, sow, schema))
     counts = sown.select(F.explode("seed").alias("seed")).groupBy("seed").count()
     repeated = step(counts.where(F.col("count") > 1).select("seed"))
     return sown.select(*KEY, F.inline(F.arrays_zip("seed", "place"))).join(repeated, "seed", "left_semi")
