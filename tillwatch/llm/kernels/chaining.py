@@ -8,7 +8,7 @@ for each of its ends, so a Fenwick tree of prefix maxima finds a match's best pr
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,6 @@ GAP_COST = 0.125
 # Beyond a chain's ends, alignment goes on wherever so many words agree after so many or fewer were skipped.
 _RESUME_WORDS = 3
 _MAX_SKIP = 8
-_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))
 
 
 class Match(NamedTuple):
@@ -196,13 +195,16 @@ def _extended(match: Match, words: list[int], source: list[int]) -> list[Match]:
 
 
 def _resumed(words: list[int], start: int, source: list[int], source_start: int) -> Match | None:
-    ahead = words[start : start + _MAX_SKIP + _RESUME_WORDS]
-    source_ahead = source[source_start : source_start + _MAX_SKIP + _RESUME_WORDS]
-    for skip, source_skip in _SKIPS:
-        run = ahead[skip : skip + _RESUME_WORDS]
-        if len(run) == _RESUME_WORDS and run == source_ahead[source_skip : source_skip + _RESUME_WORDS]:
-            return Match(start + skip, source_start + source_skip, _RESUME_WORDS)
-    return None
+    ahead, source_ahead = _runs_ahead(words, start), _runs_ahead(source, source_start)
+    if set(ahead).isdisjoint(source_ahead):
+        return None
+    skips = ((skip, other) for skip, run in enumerate(ahead) for other, its in enumerate(source_ahead) if run == its)
+    skip, source_skip = min(skips, key=lambda skip: (max(skip), abs(skip[0] - skip[1])))
+    return Match(start + skip, source_start + source_skip, _RESUME_WORDS)
+
+
+def _runs_ahead(words: list[int], start: int) -> list[tuple[int, ...]]:
+    return list(zip(*(words[first : first + _MAX_SKIP + 1] for first in range(start, start + _RESUME_WORDS))))
 
 
 def _agreeing(words: list[int], start: int, source: list[int], source_start: int) -> int:
