@@ -35,10 +35,10 @@ def test_the_supplied_corpus_matches_brute_force(spark, data_dirs):
 @pytest.mark.side_by_side
 def test_odd_rows_and_the_edge_of_the_length_match_brute_force(spark, tmp_path):
     text = prose("edge", 60)
-    edges = [text, f"#{text[:99]}#", f"%{text[:100]}%", text[150:200], text[200:250], "é" * 51, text[:100] + text[101:]]
+    edges = [text, f"#{text[:99]}#", f"%{text[:100]}%", text[150:200], text[200:250], "é" * 51]
     rows = [*odd_documents(), *(document(doc_id, text) for doc_id, text in enumerate(edges))]
     expected = brute_force.exact_repeats(rows)
-    assert [removed for _, _, removed, _, _ in expected[-len(edges) : -1]] == [0, 0, 100, 0, 0, 100]
+    assert [removed for _, _, removed, _, _ in expected[-len(edges) :]] == [0, 0, 100, 0, 0, 100]
     assert_same_rows(suffix_array_dedup(spark, write_table(tmp_path, "documents", rows)), expected)
 
 

@@ -31,7 +31,8 @@ def test_the_first_chain_is_the_best_of_all(matches):
 
     best = {}
     for match in matches:
-        best[match] = match.length + max([0, *(best[left] - gap(left, match) for left in best if precedes(left, match))])
+        gains = [best[left] - gap(left, match) for left in best if precedes(left, match)]
+        best[match] = match.length + max([0, *gains])
     first, *others = chains(matches)
     assert sum(match.length for match in first) - sum(gap(*pair) for pair in pairwise(first)) == max(best.values())
     assert sorted(sum(others, first)) == matches
@@ -82,7 +83,7 @@ def test_edited_passages_go_and_short_or_distant_ones_stay(spark, tmp_path):
 
 @pytest.mark.side_by_side
 def test_odd_rows_have_defined_results(spark, tmp_path):
-    rows = [*odd_documents(), document(913, "tick tock " * 300)]
+    rows = [*odd_documents(), document(0, "tick tock " * 10), document(913, "tick tock " * 300)]
     result = substring_dedup(spark, write_table(tmp_path, "documents", rows)).collect()
     assert sorted(row.n_words for row in result) == sorted(len(brute_force.words_of(row[1])) for row in rows)
     assert {row.doc_id: row.source_doc_ids for row in result if row.n_removed} == {None: [906], 910: [909], 913: [912]}

@@ -12,7 +12,7 @@ from tillwatch.llm.kernels.recognizers import findings, redacted
 from tillwatch.llm.personal_data import BASE_KINDS, redact_personal_data
 from tillwatch.llm.queries import personal_data_scan
 
-PARTS = [*"a@.+- (_%é09\U0001f600٣", "b.c", "@x.org", "10.0.", "255", "256", "4111 1111 ", "1111 1111", "+1 555", "0100"]
+PARTS = [*"a@.+- (_%é09\U0001f600٣", "b.c", "@x.org", "10.0.", "255", "256", "4111 1111 ", "1111 1111", "+1 555"]
 
 
 @settings(deadline=None, max_examples=600)

@@ -4,24 +4,12 @@ import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.builders import CLASHING, SCHEMAS, document, odd_documents, prose, table, write_table
 from tests.llm.test_packing import assert_packed
-from tillwatch.llm import queries
+from tillwatch.llm.__main__ import main
+from tillwatch.llm.queries import JOBS
 from tillwatch.runtime.workspace import saved
 
 pytestmark = pytest.mark.side_by_side
 
-JOBS = [
-    queries.suffix_array_dedup,
-    queries.sequence_packing,
-    queries.importance_resampling,
-    queries.license_scan,
-    queries.simhash_near_dedup,
-    queries.substring_dedup,
-    queries.quality_rules,
-    queries.benchmark_decontamination,
-    queries.personal_data_scan,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [document(doc_id, prose(doc_id, 200)) for doc_id in range(10, 70)]
@@ -48,8 +36,14 @@ def test_odd_rows_pass_through_the_whole_pipeline(spark, tmp_path):
     assert_packed(pieces, [row for row in dict.fromkeys(odd_documents()) if row[1] and row[0] not in dropped])
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in SCHEMAS:
         write_table(tmp_path, name, [])
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    output = str(tmp_path / "found")
+    main(["personal_data_scan", "--data", write_table(tmp_path, "documents", odd_documents()), "--output", output])
+    assert spark.read.parquet(output).count() == len(odd_documents())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import importance
+from tillwatch.llm.chat_windows import format_conversations
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.exact_repeats import remove_repeats
@@ -90,6 +91,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
+def chat_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as windows of at most 2,048 tokens, with their texts, token ids and loss masks."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -118,3 +124,17 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256_of_list(spelled(of_kinds(*BASE_KINDS))).alias("base_sha256"),
         F.array_join(spelled("findings"), ",").alias("spans"),
     )
+
+
+JOBS = (
+    suffix_array_dedup,
+    sequence_packing,
+    importance_resampling,
+    license_scan,
+    simhash_near_dedup,
+    substring_dedup,
+    quality_rules,
+    chat_training_windows,
+    benchmark_decontamination,
+    personal_data_scan,
+)
