@@ -35,35 +35,29 @@ def ties_to_least(members: DataFrame) -> DataFrame:
 
 
 def components(members: DataFrame) -> DataFrame:
-    """Each ``node`` that has a neighbour, with its ``component``, which is named by its least node.
+    """Each ``node`` that has a neighbour, with its ``component``, which is named by its least node."""
+    tied = least_reachable(saved(ties_to_least(members).select("node", "least").toDF("high", "low")))
+    return tied.union(tied.select("least", "least").distinct()).toDF("node", "component")
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which halve long chains in every pass, until no tie moves.
+
+def least_reachable(ties: DataFrame) -> DataFrame:
+    """From saved ``ties`` of a ``high`` node to a ``low`` one: each ``node`` with the ``least`` that it can reach.
+
+    The least node of a component has no row. In every pass a node takes its least neighbour as its parent. The tie
+    to the parent moves on to the grandparent, which halves long chains, and any other tie moves up to the parents of
+    its ends. See Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019).
     """
-    ties, moved = saved(ties_to_least(members).select("node", "least").toDF("high", "low")), True
+    ends = F.expr("if(low = parent, high, parent)"), F.coalesce("above", "low")
+    high, low = F.greatest(*ends), F.least(*ends)
+    changes = {"high": high, "low": low, "moved": (high != F.col("high")) | (low != F.col("low"))}
+    ties, moved = ties.withColumn("origin", F.hash("high", "low")), True
     while moved:
-        ties, moved = saved_and_counted(_small_star(settled(_large_star(ties))), F.col("moved"))
-    centres = ties.select("low", "low").distinct()
-    return ties.select("high", "low").union(centres).toDF("node", "component")
-
-
-def _large_star(ties: DataFrame) -> DataFrame:
-    """Move each tie's lesser end to that node's least neighbour, if it has a lesser one."""
-    least = ties.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    joined = salted_join(ties, least, ["low"], spread_by="high", how="left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
-
-
-def _small_star(ties: DataFrame) -> DataFrame:
-    """Keep each node's tie to its least neighbour, and tie its other lesser neighbours to that one."""
-    nodes = OrderedGroups.of(ties, ["high"], ["low"])
-    compared = nodes.before_each_row(least=Earlier.min("low"), previous=Earlier.max("low"))
-    is_least = F.col("least").isNull()
-    return compared.where(is_least | (F.col("previous") < F.col("low"))).select(
-        F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-        F.coalesce("least", "low").alias("low"),
-        (F.col("moved") | ~is_least).alias("moved"),
-    )
+        parents = saved(ties.groupBy("high").agg(F.min("low").alias("parent")))
+        raised = salted_join(ties, parents, ["high"], spread_by="origin")
+        raised = HotKeys(ties, ["low"]).join(raised, parents.toDF("low", "above"), spread_by="origin", how="left")
+        remaining = raised.where(high != low).withColumns(changes).drop("parent", "above")
+        ties, moved = saved_and_counted(remaining, F.col("moved"))
+    return parents.toDF("node", "least")
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
