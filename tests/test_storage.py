@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, message, raw_message, stored
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.routes import either_join, uncoalesced
+from tests.routes import either_join, either_route, uncoalesced
 from tillwatch.operators.messages import decode_orders
 from tillwatch.plans.storage import order_store_bucket_balance, order_store_setup
 from tillwatch.runtime.folders import Folder
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.runtime.workspace import saved, shared_folder, temporary_steps
 from tillwatch.schemas import LONG, MESSAGE, ORDER_EVENT, RISK_FLAG, RISK_UPDATE, STORED_ORDER, TEXT, record
 from tillwatch.sources.commits import Commits
@@ -185,6 +186,15 @@ def test_only_the_steps_of_a_block_are_removed_after_it(spark):
     assert on_disk == [True, False, True]
 
 
+def test_an_overlapping_job_shares_the_working_folders_and_its_error_is_raised(spark):
+    with temporary_steps():
+        with meanwhile(spark, lambda: saved(spark.range(1))) as step:
+            pass
+    assert not Path(urlparse(step.result().inputFiles()[0]).path).exists()
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
+
+
 def test_set_up_keeps_every_value_and_spreads_orders_evenly(spark, data_dirs):
     table = order_store_setup(spark, data_dirs["sample"])
     assert_same_rows(table.drop(BUCKET), rows_of(read_table(spark, data_dirs["sample"], "stored_orders")))
@@ -230,14 +240,16 @@ def test_a_log_skips_a_label_it_has(spark, tmp_path):
 
 
 @uncoalesced
-def test_a_queue_partition_is_in_order_across_its_files(spark, tmp_path):
+@either_route
+def test_a_queue_partition_is_in_order_across_its_files(spark, tmp_path, route):
     Queue(spark, str(tmp_path)).publish(frame(spark, [message(number * 37 % 200) for number in range(200)], MESSAGE))
     files = sorted(tmp_path.glob("commit=*/partition_no=0/*.parquet"))
-    assert len(files) > 1
+    assert (len(files) > 1) == (route == "sliced")
     assert [row.message_id for file in files for row in spark.read.parquet(str(file)).collect()] == list(range(200))
 
 
-def test_publishing_reports_what_each_partition_was_given(spark, tmp_path):
+@either_route
+def test_publishing_reports_what_each_partition_was_given(spark, tmp_path, route):
     queue = Queue(spark, str(tmp_path))
     messages = frame(spark, [message(number) for number in range(7)], MESSAGE)
     messages = messages.withColumn("partition_no", (F.col("message_id") % 2 * 2).cast("int"))

@@ -2,8 +2,12 @@
 
 from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Beyond this many files, a job counts their rows faster than reading their footers one by one.
+_MOST_FOOTERS = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -13,15 +17,18 @@ def input_bytes(rows: DataFrame) -> int:
 
 def input_rows(rows: DataFrame) -> int:
     """The number of rows in the small inputs that ``rows`` is computed from. Parquet files state theirs."""
-    spark, total = rows.sparkSession, 0
-    for leaf in _leaves(rows):
-        source = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
-        files = source.inputFiles()
-        if leaf.nodeName() == "LogicalRelation" and all(file.endswith(".parquet") for file in files):
-            total += sum(_parquet_rows(spark.sparkContext, file) for file in files)
-        else:
-            total += source.count()
-    return total
+    return sum(_rows_in(rows.sparkSession, leaf) for leaf in _leaves(rows))
+
+
+def _rows_in(spark: SparkSession, leaf: JavaObject) -> int:
+    if leaf.nodeName() == "LocalRelation":
+        return leaf.data().size()
+    source = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
+    files = source.inputFiles()
+    is_parquet = leaf.nodeName() == "LogicalRelation" and all(file.endswith(".parquet") for file in files)
+    if is_parquet and len(files) <= _MOST_FOOTERS:
+        return sum(_parquet_rows(spark.sparkContext, file) for file in files)
+    return source.count()
 
 
 @lru_cache(maxsize=4096)
@@ -37,7 +44,7 @@ def _parquet_rows(context: SparkContext, file: str) -> int:
         reader.close()
 
 
-def _leaves(rows: DataFrame) -> list:
+def _leaves(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [leaves.apply(index) for index in range(leaves.size())]
 

@@ -17,6 +17,7 @@ HOT_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 
 _FILE_BYTES_PER_ROW = 32
+_TINY_BYTES = 2 << 20
 _SAMPLES_PER_HOT_KEY = 100
 _KEYS_PER_TASK = 4
 _SALT = "_salt"
@@ -33,6 +34,16 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= most * _FILE_BYTES_PER_ROW and input_rows(rows) <= most
 
 
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Tiny ``rows`` as one partition, which groups and sorts without a shuffle. Any others stay as they are."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether starting a second stage would take longer than the work, as with most batches of a live stream."""
+    return input_bytes(rows) <= _TINY_BYTES and is_small(rows)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Save ``rows`` unless they are small, so that looking for hot keys does not compute them again."""
     return rows if is_small(rows) else saved(rows)

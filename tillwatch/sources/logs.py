@@ -1,7 +1,8 @@
 """Append-only Parquet logs, and the queues and quarantines that are kept in them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.messages import QUEUE_PARTITIONS, usable
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.runtime.workspace import saved_and_counted
 from tillwatch.schemas import MESSAGE, QUARANTINED_MESSAGE, TEXT, record
+from tillwatch.skew.hot_keys import gathered_if_tiny, is_tiny
 from tillwatch.sources.commits import COMMIT, Commits, fresh_label
 from tillwatch.sources.tables import stream_files
 
@@ -77,7 +80,10 @@ def deliver(messages: DataFrame, value: Column | None, queue: str, send: Callabl
     the ranges takes a pass of its own, so ``value`` is computed only after the shuffle.
     """
     order = ["partition_no", "message_id"]
-    ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    if is_tiny(messages):
+        ranges = messages.coalesce(1)
+    else:
+        ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     encoded = ranges if value is None else ranges.withColumn("msg_value", value)
     sent = Observation()
     counts = (F.count_if(F.col("partition_no") == number).alias(str(number)) for number in range(QUEUE_PARTITIONS))
@@ -106,14 +112,15 @@ class Quarantine(Log):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINED_MESSAGE)
 
-    def sift(self, decoded: DataFrame, stage: str, label: str) -> DataFrame:
-        """Hold a batch's unusable messages and return the others. Both are read from one saved pass of decoding."""
+    @contextmanager
+    def sift(self, decoded: DataFrame, stage: str, label: str) -> Iterator[DataFrame]:
+        """Hold a batch's unusable messages while the block gets the others. Both come from one pass of decoding."""
         is_faulty = F.col("error_type").isNotNull()
         slim = decoded.withColumn("msg_value", F.when(is_faulty, F.col("msg_value")))
         messages, faulty = saved_and_counted(slim, is_faulty)
-        if faulty:
-            self.append(_unusable(messages, stage), label)
-        return usable(messages)
+        held = gathered_if_tiny(messages)
+        with meanwhile(self.spark, lambda: faulty and self.append(_unusable(held, stage), label)):
+            yield usable(messages)
 
     def keep_new(self, decoded: DataFrame, stage: str) -> None:
         """Hold the unusable messages of a whole queue, but for those that are held already."""

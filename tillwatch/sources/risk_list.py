@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.risk import risk_lookup, with_defaults
 from tillwatch.operators.validation import accepted, check_risk_updates, field_errors
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.schemas import FIELD_ERROR, RISK_FLAG, RISK_UPDATE, record
 from tillwatch.skew.as_of import AsOfLookup
+from tillwatch.skew.hot_keys import gathered_if_tiny
 from tillwatch.skew.versions import latest_per_key
 from tillwatch.sources.commits import COMMIT
 from tillwatch.sources.keyed_table import KeyedTable
@@ -39,8 +41,8 @@ class RiskList:
     def update(self, updates: DataFrame) -> DataFrame:
         """Apply the valid updates and log the others with their errors. Returns the acknowledgements."""
         checked = check_risk_updates(updates)
-        self.rejected.append(field_errors(checked))
-        self._flags.upsert(accepted(checked))
+        with meanwhile(updates.sparkSession, lambda: self.rejected.append(field_errors(checked))):
+            self._flags.upsert(accepted(checked))
         return accepted(checked).select("update_id", F.lit("updated").alias("status"), *RISK_FLAG.names)
 
     def current(self) -> DataFrame:
@@ -49,7 +51,7 @@ class RiskList:
 
     def history(self) -> DataFrame:
         """Each country's undated flag and each of its updates, once."""
-        entries = latest_per_key(self._flags.versions(), ["country_code", "update_id"], [COMMIT])
+        entries = latest_per_key(gathered_if_tiny(self._flags.versions()), ["country_code", "update_id"], [COMMIT])
         return entries.select(*RISK_UPDATE.names)
 
     def lookup(self) -> AsOfLookup:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.audits import repeated_keys, stale_snapshots
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.sources.kafka import KafkaQueue
 from tillwatch.sources.logs import MessageQueue, Queue
 from tillwatch.sources.order_store import OrderStore
@@ -39,7 +40,9 @@ class Shop:
     def verify(self) -> None:
         """Raise unless order ids are unique and the snapshots add up to the order table."""
         orders = self.store.orders()
-        if not repeated_keys(orders).isEmpty():
+        with meanwhile(orders.sparkSession, repeated_keys(orders).isEmpty) as are_unique:
+            stale = stale_snapshots(self.snapshots.read(), orders).collect()
+        if not are_unique.result():
             raise RuntimeError("The order table holds an order id more than once.")
-        if stale := stale_snapshots(self.snapshots.read(), orders).collect():
+        if stale:
             raise RuntimeError(f"The snapshots do not match the order table: {stale}")

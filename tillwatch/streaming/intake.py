@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.messages import addressed, decode_orders, order_json
 from tillwatch.operators.validation import accepted, check_orders, field_errors
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.runtime.workspace import saved_and_counted, temporary_steps
 from tillwatch.schemas import FIELD_ERROR, ORDER_FIELDS, REQUEST, record
 from tillwatch.sources.logs import Delivery, Log, MessageQueue
@@ -27,10 +28,9 @@ class Gateway:
         is_faulty = F.col("errors").isNotNull()
         slim = check_orders(requests).withColumn("body", F.when(is_faulty, F.col("body")))
         checked, faulty = saved_and_counted(slim, is_faulty)
-        if faulty:
-            self.rejects.append(field_errors(checked), label)
-        orders = accepted(checked).select("request_id", "received_at", *ORDER_FIELDS)
-        return self.queue.publish(addressed(orders, "request_id", "received_at"), label, order_json())
+        with meanwhile(self.queue.spark, lambda: faulty and self.rejects.append(field_errors(checked), label)):
+            orders = accepted(checked).select("request_id", "received_at", *ORDER_FIELDS)
+            return self.queue.publish(addressed(orders, "request_id", "received_at"), label, order_json())
 
     def answers(self) -> DataFrame:
         """The answer to each request. An order is acknowledged from the queue, so only once it is safe."""

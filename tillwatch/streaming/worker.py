@@ -8,8 +8,10 @@ from tillwatch.operators.counters import COUNTER, classify_from_counters, counte
 from tillwatch.operators.messages import addressed, decode_orders, verdict_json
 from tillwatch.operators.risk import with_risk_flag_as_of
 from tillwatch.operators.screening import Rules
+from tillwatch.runtime.overlap import meanwhile
 from tillwatch.runtime.workspace import written
 from tillwatch.schemas import LONG, ORDER, ORDER_FIELDS, TEXT, TIME, record
+from tillwatch.skew.hot_keys import gathered_if_tiny
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.logs import Log, MessageQueue, Quarantine
 from tillwatch.sources.risk_list import RiskList
@@ -54,17 +56,16 @@ class FraudWorker(Stage):
         return written(to_saved_form(self.counters.read()), path)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if not self.decisions.has(label):
-            self._decide(batch, label)
+        if not (self.decisions.has(label) and self.quarantine.has(label)):
+            with self.quarantine.sift(decode_orders(batch), STAGE_NAME, label) as decoded:
+                self._decide(decoded.select("message_id", "sent_at", *ORDER_FIELDS), label)
         # Both follow from the logged decisions, so they agree even if the list changes before a retry.
-        decisions = self.decisions.read(label)
-        if self.verdicts is not None:
-            self.verdicts.publish(addressed(decisions.drop("opened_at", "place")), label, verdict_json())
-        self.counters.upsert(counters_after(decisions), label)
+        decisions = gathered_if_tiny(self.decisions.read(label))
+        with meanwhile(decisions.sparkSession, lambda: self.counters.upsert(counters_after(decisions), label)):
+            if self.verdicts is not None:
+                self.verdicts.publish(addressed(decisions.drop("opened_at", "place")), label, verdict_json())
 
-    def _decide(self, messages: DataFrame, label: str) -> None:
-        decoded = self.quarantine.sift(decode_orders(messages), STAGE_NAME, label)
-        orders = decoded.select("message_id", "sent_at", *ORDER_FIELDS)
+    def _decide(self, orders: DataFrame, label: str) -> None:
         flagged = with_risk_flag_as_of(orders, self.risk_list.lookup(), "sent_at")
         # A window that was over before the batch's earliest order cannot affect it.
         horizon = orders.select(plus_seconds(F.min("sent_at"), -self.rules.window_seconds)).scalar()
