@@ -48,7 +48,7 @@ def test_sharded_search_finds_the_components_of_all_pairs(spark, radius, tasks):
     points = clustered_points(radius)
     groups = brute_force.hamming_groups(points, radius)
     found = fingerprint_components(spark.createDataFrame(pa.table({"fingerprint": points})), radius)
-    assert_same_rows(found, [(point, min(group)) for point, group in groups.items() if len(group) > 1])
+    assert_same_rows(found, [(point, min(group)) for point, group in groups.items() if point > min(group)])
 
 
 @pytest.mark.side_by_side

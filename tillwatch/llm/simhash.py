@@ -24,7 +24,7 @@ from tillwatch.llm.kernels.vantage_tree import ALL_BITS, Ball, VantageTree, cove
 from tillwatch.llm.steps import as_step, map_batches, map_rows, step
 from tillwatch.runtime.sizes import shuffle_tasks
 from tillwatch.runtime.workspace import saved_and_counted
-from tillwatch.skew.graphs import components
+from tillwatch.skew.graphs import least_reachable
 from tillwatch.skew.hot_keys import salted_join
 
 HASH_SEED = 42
@@ -83,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
 @as_step
 def fingerprint_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``fingerprint`` that is linked to a different one, with the least that links reach as ``component``."""
+    """Each ``fingerprint`` from which links reach a lesser one, with the least of them as its ``component``."""
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_MAX_DISTANCE}.")
     points, size = saved_and_counted(fingerprints.select("fingerprint").distinct())
@@ -95,15 +95,13 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int) -> DataFr
         members, is_resident = unsorted[order], shard["is_resident"].to_numpy()[order]
         least = least_linked(members, is_resident, balls[shard["tree"][0].as_py()], max_distance)
         linked = least != members
-        return pa.table({"link": least[linked].view(np.int64), "node": members[linked].view(np.int64)})
+        ends = members[linked].view(np.int64), least[linked].view(np.int64)
+        return pa.table({"high": np.maximum(*ends), "low": np.minimum(*ends)})
 
     shards = _dealt_to_shards(points, _shard_trees(points, size, balls, max_distance)).groupBy("tree", "shard")
-    links = shards.applyInArrow(search, "link long, node long")
-    members = links.select("link", F.explode(F.array("link", "node")).alias("node")).distinct()
-    return components(step(members)).toDF("fingerprint", "component")
+    return least_reachable(step(shards.applyInArrow(search, "high long, low long"))).toDF("fingerprint", "component")
 
 
-@as_step
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id``, key and ``fingerprint``, beside the key and ``doc_id`` of its group's ``first`` row."""
     if shingle_words < 1:
@@ -113,12 +111,11 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         return ((*ids, fingerprint(text, shingle_words)) for *ids, text in rows)
 
     signed = step(map_rows(keyed_bytes(documents), sign, "doc_id long, id long, text_hash long, fingerprint long"))
-    copies = step(signed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-    linked = step(copies.join(fingerprint_components(copies, max_distance), "fingerprint"))
-    leaders = step(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    led = salted_join(linked.drop("first"), leaders, ["component"], spread_by="fingerprint")
-    firsts = copies.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
-    return salted_join(signed, step(firsts), ["fingerprint"], spread_by=F.struct(*KEY))
+    components, by_document = fingerprint_components(signed, max_distance), F.struct(*KEY)
+    joined = salted_join(signed, components, ["fingerprint"], spread_by=by_document, how="left")
+    labelled = step(joined.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = step(labelled.groupBy("component").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    return salted_join(labelled, firsts, ["component"], spread_by=by_document)
 
 
 def _shard_trees(points: DataFrame, size: int, balls: list[Ball], max_distance: int) -> list[VantageTree]:
