@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, stored, write_tables
-from tests.compare import assert_same_rows, plan_of, rows_of, rows_scanned
+from tests.compare import assert_same_rows, rows_of, rows_scanned
 from tests.routes import shuffled, sliced, uncoalesced
 from tillwatch.operators.latency import latency_pairs
 from tillwatch.operators.snapshots import recent_entries

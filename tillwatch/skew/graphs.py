@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.runtime.workspace import new_folder, saved, saved_and_counted
 from tillwatch.schemas import LONG, TEXT, record
-from tillwatch.skew.hot_keys import HotKeys, hot_rows, salted_join, settled
+from tillwatch.skew.hot_keys import HotKeys, hot_rows, salted_join
 from tillwatch.skew.ordered_groups import Earlier, OrderedGroups
 
 DISTANCE = record(node=TEXT, source=TEXT, hops=LONG)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.order_changes import replay_corrections, with_strict_fit
 from tillwatch.operators.snapshots import recency
-from tillwatch.runtime.workspace import saved
+from tillwatch.runtime.workspace import saved, saved_and_counted
 from tillwatch.schemas import LONG, STORED_ORDER, TEXT, TYPED_ORDER, record
 from tillwatch.sources.commits import fresh_label
 from tillwatch.sources.keyed_table import KeyedTable
@@ -43,10 +43,9 @@ class OrderStore(KeyedTable):
         """
         ranks = self.versions().select(recency().alias("rank")).orderBy(F.desc("rank"))
         for candidates in (_SPARE_FACTOR * count, _SPARE_FACTOR**2 * count):
-            newest = saved(ranks.limit(candidates))
+            newest, found = saved_and_counted(ranks.limit(candidates))
             current = saved(self.read_few(newest.select("rank.order_id")).select(*STORED_ORDER.names))
-            floor = newest.select(F.when(F.count("*") == candidates, F.min("rank"))).scalar()
-            if current.where(floor.isNull() | (recency() >= floor)).count() >= count:
+            if found < candidates or current.where(recency() >= newest.select(F.min("rank")).scalar()).count() >= count:
                 return current
         return self.orders()
 

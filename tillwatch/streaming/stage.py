@@ -87,11 +87,12 @@ class Stage(ABC):
         finished = Commits(batch.sparkSession, f"{self._checkpoint}/finished_portions")
         if portions <= 1 and not ends.has(label):
             return self.process(rows, label)
-        quantiles = F.percentile_approx(number, [(part + 1) / portions for part in range(portions)], 100 * portions)
+        ranks = [(part + 1) / portions for part in range(portions)]
+        quantiles = F.percentile_approx(F.zeroifnull(number), ranks, 100 * portions)
         ends.append(rows.select(F.explode(F.array_distinct(quantiles)).alias("end")), label)
         for after, end in pairwise([None, *sorted(row.end for row in ends.read(label).collect())]):
             if not finished.has(portion := f"{label}-to-{end}"):
-                within = number <= end if after is None else number.between(after + 1, end)
+                within = number.isNull() | (number <= end) if after is None else number.between(after + 1, end)
                 with temporary_steps():
                     self.process(rows.where(within), portion)
                 finished.add_empty(portion)
