@@ -13,7 +13,7 @@ Only first occurrences flow back to the documents, so a passage in a third of th
 any other. An anchor with too many different pieces for a block is split by anchoring them again on longer grams.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -114,10 +114,26 @@ def _distinct_pieces(texts: DataFrame, gram: int, min_length: int) -> DataFrame:
 
 
 def _indexed_runs(pieces: DataFrame, min_length: int, block_bytes: int) -> DataFrame:
-    """Each ``run`` of windows that no earlier piece has."""
+    """Each ``run`` of windows that no earlier piece has.
+
+    A block never parts an anchor's pieces. The windows of one piece all differ, as each has the anchor in another
+    place, so a piece without a rival takes no room in a block.
+    """
 
     def index(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block in _blocks(rows, block_bytes):
+        block, size = [], 0
+        for _, anchored in groupby(rows, itemgetter(0)):
+            rivals = [piece[1:] for piece in anchored]
+            if len(rivals) == 1:
+                ((doc_id, text_hash, start, text),) = rivals
+                yield [doc_id], [text_hash], [start << _COUNT_BITS | len(text) - min_length + 1]
+                continue
+            block += rivals
+            size += sum(len(text) for *_, text in rivals)
+            if size >= block_bytes:
+                yield _first_runs_in_block(block, min_length)
+                block, size = [], 0
+        if block:
             yield _first_runs_in_block(block, min_length)
 
     dealt = pieces.select("anchor", *KEY, "start", "text").repartition("anchor").sortWithinPartitions("anchor")
@@ -125,20 +141,6 @@ def _indexed_runs(pieces: DataFrame, min_length: int, block_bytes: int) -> DataF
     return per_block.select(F.inline(F.arrays_zip(*KEY, "run")))
 
 
-def _blocks(pieces: Iterable[tuple], block_bytes: int) -> Iterator[list[tuple]]:
-    """Gather pieces that are sorted by anchor into blocks that never part an anchor."""
-    block, size = [], 0
-    for _, group in groupby(pieces, itemgetter(0)):
-        for piece in group:
-            block.append(piece[1:])
-            size += len(piece[-1])
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _first_runs_in_block(pieces: list[tuple], min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces are laid out in corpus order, so a window's first place in the block is its first in the corpus."""
     ids, text_hashes, starts, texts = zip(*sorted(pieces))
