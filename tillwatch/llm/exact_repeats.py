@@ -107,7 +107,8 @@ def _distinct_pieces(texts: DataFrame, gram: int, min_length: int) -> DataFrame:
             yield *key, anchors[is_open], starts + offset, pieces
 
     schema = "id long, text_hash long, anchor array<long>, start array<long>, text array<binary>"
-    per_text = map_rows(texts.select(*KEY, "start", "text", "runs"), cut, schema)
+    # Overlapping pieces compress well side by side, and saving them frees the shuffled texts before the next shuffle.
+    per_text = step(map_rows(texts.select(*KEY, "start", "text", "runs"), cut, schema))
     pieces = per_text.select(*KEY, F.inline(F.arrays_zip("anchor", "start", "text")))
     earliest = pieces.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start")).alias("place"))
     return earliest.select("anchor", "place.*", "text")
