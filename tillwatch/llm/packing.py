@@ -22,7 +22,7 @@ from tillwatch.llm.kernels.tokens import TOKEN_ID, Encoder, read_tokenizer
 from tillwatch.llm.steps import map_batches, map_rows, step
 
 _PLACED_PIECE = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
-_PARTITIONS_PER_MERGE = 32
+_PARTITIONS_PER_MERGE = 4
 # A sequence id is made of the pass, the task and the task's own count.
 _COUNT_BITS = 32
 _MERGE_PASS = 1 << 62
