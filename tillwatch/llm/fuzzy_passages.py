@@ -111,22 +111,22 @@ def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _seeds(words: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and places of a text's seeds.
 
-    Where a short line is repeated, its seeds would all lead to a source that has the line only once. So there,
-    windows of a passage's whole length also sow a seed at each end: every distinct one, and enough to cover the rest.
+    Where a short line is repeated, its seeds would all lead to a source that has the line only once. So in such a
+    run, windows of a passage's whole length sow a seed at each end: one for every phase, and enough to cover the run.
     """
     hashes, places, _, _ = minimizers(words, rule.seed_words, rule.seed_window)
     order, length = np.argsort(hashes, kind="stable"), rule.min_words
-    recurs = (hashes[order[1:]] == hashes[order[:-1]]) & (np.diff(places[order]) <= length)
-    if len(words) < length or not recurs.any():
+    distances = np.diff(places[order])[hashes[order[1:]] == hashes[order[:-1]]]
+    starts = []
+    for period in set(distances[distances < length].tolist()):
+        breaks = np.flatnonzero(np.concatenate(([True], words[period:] != words[:-period], [True])))
+        for run in np.flatnonzero(np.diff(breaks) + period > length):
+            first, last = int(breaks[run]), int(breaks[run + 1]) + period - length - 1
+            starts += [*range(first, min(first + period, last)), *range(first, last, max(1, length // 2)), last]
+    if not starts:
         return hashes, places
-    runs = merged(zip((places[order[:-1][recurs]] - length).tolist(), (places[order[1:][recurs]] + length).tolist()))
-    starts = np.concatenate([np.arange(max(start, 0), min(end, len(words) - length + 1)) for start, end in runs])
-    windows = gram_hashes(words, length).view(np.int64)[starts]
-    is_sown = starts % max(1, length // 2) == 0
-    for direction in (1, -1):
-        is_sown[::direction][np.unique(windows[::direction], return_index=True)[1]] = True
-    windows, starts = windows[is_sown], starts[is_sown]
-    ends = starts + length - rule.seed_words
+    starts = np.unique(starts)
+    windows, ends = gram_hashes(words, length).view(np.int64)[starts], starts + length - rule.seed_words
     return np.concatenate((hashes, windows, ~windows)), np.concatenate((places, starts, ends))
 
 
@@ -184,7 +184,7 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
         aligner = Aligner(words[offset : stretch["end"]].tolist(), source, rule.min_words, rule.min_similarity)
         for fields in stretch["chains"]:
             chain = list(map(Match._make, itertools.batched(fields.tolist(), len(Match._fields))))
-            if not leaves_words(offset + chain[0].start - rule.min_words, offset + chain[-1].end + rule.min_words):
+            if not leaves_words(offset + chain[0].start - rule.seed_window, offset + chain[-1].end + rule.seed_window):
                 continue
             for passage in aligner.passages(chain):
                 start, end = offset + passage.start, offset + passage.end
