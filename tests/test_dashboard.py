@@ -87,6 +87,14 @@ def test_only_rounding_noise_in_huge_totals_is_not_stale(spark, published, actua
     assert stale_snapshots(snapshot_entries(then), now).isEmpty() != is_stale
 
 
+@pytest.mark.parametrize("drift, passed", [(19_000.0, True), (21_000.0, False)])
+def test_the_allowance_grows_with_amounts_that_cancel_out(spark, drift, passed):
+    tables = ([stored("a", amount=1e15 + extra), stored("b", amount=-1e15)] for extra in (0.0, drift))
+    then, now = (frame(spark, rows, STORED_ORDER) for rows in tables)
+    checks = snapshot_agreement(snapshot_entries(then), now).select("snapshot_name", "passed")
+    assert_same_rows(checks, [(BY_COUNTRY, passed), (BY_PRODUCT, passed), (BY_STATUS, True)])
+
+
 @sliced
 def test_a_large_table_is_searched_for_recent_orders_behind_a_bound(spark, data_dirs, orders):
     assert "GreaterThanOrEqual(timestamp_text" in plan_of(

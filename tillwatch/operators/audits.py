@@ -15,8 +15,8 @@ from tillwatch.skew.hot_keys import salted_join, settled
 
 PAYLOAD = ("user_id", "country_code", "product", "amount")
 
-# Sums of doubles that are added in another order may differ by about this share of their size.
-_SUM_NOISE = 1e-12
+# Sums of doubles that are added in another order may differ by this share of the sum of their absolute values.
+_SUM_NOISE = 1e-11
 
 
 def reason_pairs(messages: DataFrame, block_reasons: tuple[str, ...] = (RISK_COUNTRY, HIGH_VELOCITY)) -> DataFrame:
@@ -69,31 +69,37 @@ def store_violations(stored: DataFrame) -> DataFrame:
 
 
 def snapshot_agreement(published: DataFrame, orders: DataFrame) -> DataFrame:
-    """Whether each snapshot of totals adds up to the order table, to a cent per entry or to the order."""
-    name = F.col("snapshot_name")
+    """Whether each snapshot of totals adds up to the order table.
+
+    Counts must be equal. Revenue must be finite, and may be off by a cent per entry or, if that is more, by the
+    rounding noise of adding up the approved amounts.
+    """
+    name, is_approved = F.col("snapshot_name"), F.col("status") == APPROVED
     names = (BY_COUNTRY, BY_PRODUCT, BY_STATUS)
     value = F.when(name == BY_STATUS, F.col("total_orders")).otherwise(F.col("total_revenue"))
     expected = orders.agg(
-        F.count("*").alias("total_orders"), total_where(F.col("status") == APPROVED).alias("total_revenue")
+        F.count("*").alias("total_orders"),
+        total_where(is_approved).alias("total_revenue"),
+        F.sum(F.when(is_approved, F.abs("amount") * _SUM_NOISE)).alias("noise"),
     ).withColumn("snapshot_name", F.explode(F.lit(list(names))))
     sides = published.where(name.isin(*names)).select(name, value.alias("shown")).unionByName(
-        expected.select(name, value.alias("expected")), allowMissingColumns=True
+        expected.select(name, value.alias("expected"), "noise"), allowMissingColumns=True
     )
     totals = sides.groupBy(name).agg(
         F.count_if(F.col("expected").isNull()).alias("entries"),
         F.zeroifnull(total("shown")).alias("snapshot_total"),
         F.max("expected").alias("table_total"),
+        F.max("noise").alias("noise"),
     )
     difference = to_cents(F.abs(F.col("snapshot_total") - F.col("table_total")))
-    tolerance = F.when(name == BY_STATUS, 0.0).otherwise(F.col("entries") / 100)
-    return totals.withColumn("passed", is_finite(difference) & (difference <= tolerance))
+    allowance = F.when(name == BY_STATUS, 0.0).otherwise(F.greatest(F.col("entries") / 100, "noise"))
+    return totals.withColumn("passed", is_finite(difference) & (difference <= allowance)).drop("noise")
 
 
 def stale_snapshots(published: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows of ``snapshot_agreement`` that fail for another cause than totals too large to hold cents."""
-    shown, expected = F.col("snapshot_total"), F.col("table_total")
-    is_noise = F.abs(shown - expected) <= _SUM_NOISE * F.least(F.abs(shown), F.abs(expected))
-    return snapshot_agreement(published, orders).where(~F.col("passed") & (shown != expected) & ~is_noise)
+    """The rows of ``snapshot_agreement`` that fail, but for those whose two totals are the same NaN or infinity."""
+    differ = F.col("snapshot_total") != F.col("table_total")
+    return snapshot_agreement(published, orders).where(~F.col("passed") & differ)
 
 
 def partition_loads(queues: Mapping[str, DataFrame]) -> DataFrame:

@@ -34,14 +34,15 @@ CHECK_DASHBOARD_TOTALS = f"""
 with {SNAPSHOT_TOTALS.format(rows="stored_orders")},
 expected as (
     select unnest(['analytics_by_country', 'analytics_by_product']) as snapshot_name, 0.01 as tolerance,
-        coalesce(round(sum(amount), 2), 0) as table_total
+        coalesce(round(sum(amount), 2), 0) as table_total, sum(abs(amount) * 1e-11) as noise
     from stored_orders where status = 'APPROVED'
-    union all select 'analytics_by_status', 0, count(*) from stored_orders
+    union all select 'analytics_by_status', 0, count(*), 0 from stored_orders
 )
 select snapshot_name, count(total_orders) as entries,
     coalesce(round(sum(if(tolerance = 0, total_orders, total_revenue)), 2), 0) as snapshot_total, table_total,
-    isfinite(snapshot_total - table_total) and abs(snapshot_total - table_total) <= tolerance * entries as passed
-from expected left join totals using (snapshot_name) group by snapshot_name, tolerance, table_total"""
+    isfinite(snapshot_total - table_total)
+        and abs(snapshot_total - table_total) <= greatest(tolerance * entries, noise) as passed
+from expected left join totals using (snapshot_name) group by snapshot_name, tolerance, table_total, noise"""
 
 PARTITION_COVERAGE = """
 with deliveries as (
