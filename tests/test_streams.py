@@ -16,15 +16,18 @@ from tillwatch.operators.counters import resume_summary
 from tillwatch.operators.messages import decode_verdicts, verdict_log
 from tillwatch.operators.revenue import revenue_by
 from tillwatch.operators.snapshots import entry_item, recent_entries
-from tillwatch.plans import monitors_sql, screening_sql, storage_sql
+from tillwatch.plans import intake_sql, monitors_sql, screening_sql, storage_sql
 from tillwatch.schemas import BY_COUNTRY, BY_STATUS, MESSAGE, ORDER_FIELDS, RECENT_ORDERS, RISK_UPDATE
 from tillwatch.sources.commits import Commits
 from tillwatch.sources.keyed_table import BUCKET
 from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
+from tillwatch.sources.topics import OrderTopic
 from tillwatch.streaming.account_watch import BurstWatch, ExpiringLimit, LimitAlerts
 from tillwatch.streaming.drain import Drain, LiveTotalsDrain
+from tillwatch.streaming.intake import Gateway, Intake
 from tillwatch.streaming.latency_watch import LatencyWatch
+from tillwatch.streaming.logged_drain import LoggedDrain
 from tillwatch.streaming.monitors import FirstArrivals, approved_sales, minute_traffic, moving_revenue
 from tillwatch.streaming.order_flow import OrderFlow
 from tillwatch.streaming.worker import FraudWorker
@@ -81,12 +84,12 @@ class Rig:
                 add_file(self.data_dir, name, rows[len(rows) * number // PARTS : len(rows) * (number + 1) // PARTS])
             for build in builders:
                 if part == 1:
-                    self._crash_after_each_write(build)
+                    self.crash_after_each_write(build)
                 else:
                     build().catch_up()
         return builders[-1]()
 
-    def _crash_after_each_write(self, build):
+    def crash_after_each_write(self, build):
         Rig.crashing[self.folder] = set()
         while True:
             try:
@@ -160,6 +163,38 @@ def test_drain(spark, tmp_path, approved_only):
     rig.check(store.orders(), expected)
 
 
+def test_intake_appends_to_a_topic_in_use(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "order_requests")
+    topic = OrderTopic(spark, rig.path("topic"), "orders")
+    topic.set_up(rig.read("order_messages"))
+    queued = rows_of(topic.read())
+    rig.run(lambda: Intake(rig.stream("order_requests"), Gateway(topic, rig.path("rejects")), rig.path("intake")))
+    receipts = topic.receipts.read().withColumnRenamed("message_id", "request_id")
+    rig.check(receipts, intake_sql.ORDER_DELIVERY_REPORT)
+    messages = rows_of(topic.read())
+    assert set(queued) < set(messages) and len(messages) == len(queued) + receipts.count()
+
+
+def test_a_logged_drain_resumes_within_its_backlog_and_goes_on_when_more_arrives(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    store = rig.shop.store
+    store.set_up(rig.read("stored_orders"))
+
+    def build():
+        return LoggedDrain(rig.stream("verdict_messages"), store, rig.path("drain"), write_messages=200)
+
+    rig.crash_after_each_write(build)
+    drain = build()
+    rig.check(drain.log.read(), storage_sql.DRAIN_BATCH_LOG)
+    rig.check(store.orders(), storage_sql.VERDICT_DRAIN_STREAM)
+
+    batches, query = drain.log.read().count(), drain.start(wait_seconds=0.1)
+    add_file(rig.data_dir, "verdict_messages", [message(9000, order_id="new")])
+    query.processAllAvailable()
+    drain.halt()
+    assert max(rows_of(drain.log.read())) == (batches + 1, 1, 9000, 9000, 1, 0, store.orders().count())
+
+
 def test_stopping_a_drain_writes_what_is_pending(spark, tmp_path):
     rig = Rig(spark, tmp_path, "verdict_messages")
     drain = Drain(rig.stream("verdict_messages"), rig.shop.store, rig.path("drain"))

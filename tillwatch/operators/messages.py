@@ -15,8 +15,8 @@ QUEUE_PARTITIONS = 3
 
 
 def partition_of(key: Column | str, partitions: int = QUEUE_PARTITIONS) -> Column:
-    """The queue partition of a key."""
-    return F.pmod(F.xxhash64(key), partitions).cast("int")
+    """The queue partition of a key, by the CRC-32 of its UTF-8 bytes, which a producer outside Spark can compute."""
+    return F.pmod(F.crc32(F.encode(key, "UTF-8")), partitions).cast("int")
 
 
 def order_json(*extra_members: Column | str) -> Column:

@@ -8,9 +8,11 @@ from tillwatch.operators.validation import check_orders, field_errors
 from tillwatch.runtime.workspace import new_folder
 from tillwatch.schemas import FIELD_ERROR, LONG, MESSAGE, record
 from tillwatch.sources.logs import Log, Quarantine, Queue
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.shop import ORDER_TOPIC
+from tillwatch.sources.tables import read_table, stream_table
+from tillwatch.sources.topics import OrderTopic, ReplayArchive
 from tillwatch.streaming import drain, worker
-from tillwatch.streaming.intake import Gateway
+from tillwatch.streaming.intake import Gateway, Intake
 
 
 def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,26 @@ def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_delivery_report(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Stream the accepted requests onto an order queue that is in use, and report where each message landed."""
+    folder = new_folder(spark, "delivery")
+    topic = OrderTopic(spark, f"{folder}/topic", ORDER_TOPIC)
+    topic.set_up(read_table(spark, data_dir, "order_messages"))
+    requests = stream_table(spark, data_dir, "order_requests", max_files)
+    Intake(requests, Gateway(topic, f"{folder}/rejects"), f"{folder}/checkpoint").catch_up()
+    return topic.receipts.read().withColumnRenamed("message_id", "request_id")
+
+
+def country_order_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive both queues for replay in each country's order of sending, and show which messages were overtaken."""
+    archive = ReplayArchive(spark, new_folder(spark, "replay"))
+    for name in ("order_messages", "verdict_messages"):
+        archive.add_queue(name, read_table(spark, data_dir, name))
+    return archive.read().select(
+        "queue_name", "message_id", "msg_key", "sent_at", "arrival_position", "restored_position", "behind_micros"
+    )
+
+
 def verdict_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the verdict queue into typed rows that keep the reason and have a real timestamp."""
     return verdict_log(read_table(spark, data_dir, "verdict_messages"))

@@ -57,3 +57,36 @@ select stage, message_id, case
     when ({AMOUNT_IS_NUMBER}) is not true then 'bad_amount'
     when ({TEXTS_ARE_STRINGS}) is not true then 'bad_field' end as error_type, sent_at, value_bytes
 from messages where error_type is not null"""
+
+COUNTRY_ORDER_RESTORE = """
+with messages as (
+    select 'order_messages' as queue_name, message_id, msg_key, sent_at from order_messages
+    union select 'verdict_messages', message_id, msg_key, sent_at from verdict_messages
+)
+select *, row_number() over arrival as arrival_position,
+    row_number() over (partition by queue_name, msg_key order by sent_at, message_id) as restored_position,
+    epoch_us(max(sent_at) over arrival) - epoch_us(sent_at) as behind_micros
+from messages window arrival as (partition by queue_name, msg_key order by message_id)"""
+
+# DuckDB has no CRC-32, so it is taken bit by bit, each byte from its lowest. 3988292384 is the reflected polynomial.
+ORDER_DELIVERY_REPORT = f"""
+with {ACCEPTED_REQUESTS},
+homes as (
+    select country_code, xor(4294967295, list_reduce(
+        [4294967295] || [get_bit(bits, xor(place, 7)::int)::bigint for place in range(bit_length(bits))],
+        lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384))) % 3 as partition_no
+    from (select distinct country_code, encode(country_code)::bit as bits from accepted)
+),
+placed as (
+    select *, row_number() over (partition by partition_no order by request_id nulls first, message_id) - 1
+        as msg_offset
+    from (
+        select distinct message_id, partition_no, msg_key from order_messages
+        union all by name
+        select request_id, order_id, country_code as msg_key, received_at as sent_at, partition_no
+        from accepted join homes using (country_code)
+    )
+)
+select request_id, order_id, 'orders' as topic, msg_key, sent_at, partition_no, msg_offset,
+    lag(msg_offset) over (partition by partition_no, msg_key order by msg_offset) as previous_offset
+from placed qualify request_id is not null"""

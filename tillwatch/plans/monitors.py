@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.few_rows import with_total
 from tillwatch.operators.snapshots import entry_item
 from tillwatch.plans._inputs import loaded_store
 from tillwatch.runtime.workspace import new_folder
-from tillwatch.schemas import RECENT_ORDERS
+from tillwatch.schemas import RECENT_ORDERS, STORED_ORDER
 from tillwatch.sources.logs import Log
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.sources.tables import read_table, stream_table
@@ -18,13 +19,16 @@ from tillwatch.streaming.monitors import FirstArrivals, approved_sales, minute_t
 
 def stream_live_snapshots(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the revenue and status snapshots current while verdicts overwrite stored orders."""
-    snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    messages = stream_table(spark, data_dir, "verdict_messages", max_files)
-    LiveTotalsDrain(messages, loaded_store(spark, data_dir), snapshots, new_folder(spark, "drain")).catch_up()
-    totals = snapshots.read().where(F.col("snapshot_name") != RECENT_ORDERS)
+    totals = _live_snapshots(spark, data_dir, max_files).read().where(F.col("snapshot_name") != RECENT_ORDERS)
     return totals.select("snapshot_name", entry_item().alias("item"), "total_orders", "total_revenue")
 
 
+def stream_recent_orders(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Keep the ten newest orders and their average ticket current while verdicts overwrite stored orders."""
+    recent = _live_snapshots(spark, data_dir, max_files).serve(RECENT_ORDERS)
+    return with_total(recent.select("row_no", *STORED_ORDER.names), "average_ticket", F.avg("amount"))
+
+
 def stream_order_dedup(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Pass on only the first row of each order id, so that retries do not use up a buyer's limit."""
     orders = stream_table(spark, data_dir, "order_events", max_files).drop("queued_at")
@@ -78,6 +82,13 @@ def stream_velocity_state_expiry(spark: SparkSession, data_dir: str, max_files:
     return stage.account_totals()
 
 
+def _live_snapshots(spark: SparkSession, data_dir: str, max_files: int | None) -> SnapshotStore:
+    snapshots = SnapshotStore(spark, new_folder(spark, "snapshots"))
+    messages = stream_table(spark, data_dir, "verdict_messages", max_files)
+    LiveTotalsDrain(messages, loaded_store(spark, data_dir), snapshots, new_folder(spark, "drain")).catch_up()
+    return snapshots
+
+
 def _first_per_order(stream: DataFrame, order: str) -> Log:
     stage = FirstArrivals(stream, "order_id", order, new_folder(stream.sparkSession, "first-arrivals"))
     stage.catch_up()

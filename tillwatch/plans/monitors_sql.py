@@ -12,6 +12,14 @@ from tillwatch.plans.shared_sql import (
 
 STREAM_LIVE_SNAPSHOTS = f"with {DRAINED_TABLE}, {SNAPSHOT_TOTALS.format(rows='drained')} select * from totals"
 
+STREAM_RECENT_ORDERS = f"""
+with {DRAINED_TABLE},
+newest as (
+    select row_number() over (order by timestamp_text desc nulls last, order_id desc) as row_no, * exclude (message_id)
+    from drained qualify row_no <= 10
+)
+select *, avg(amount) over () as average_ticket from newest"""
+
 STREAM_ORDER_DEDUP = """
 select * exclude (queued_at) from order_events qualify row_number() over (partition by order_id order by seq) = 1"""
 

@@ -16,6 +16,7 @@ from tillwatch.sources.order_store import ORDERS_VIEW, OrderStore, migrate_to_st
 from tillwatch.sources.shop import Shop
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming.drain import Drain
+from tillwatch.streaming.logged_drain import WRITE_MESSAGES, LoggedDrain
 from tillwatch.streaming.order_flow import OrderFlow
 
 
@@ -50,6 +51,14 @@ def drain_approved_only(spark: SparkSession, data_dir: str, max_files: int | Non
     return store.orders()
 
 
+def drain_batch_log(spark: SparkSession, data_dir: str, write_messages: int = WRITE_MESSAGES) -> DataFrame:
+    """Work off the verdict queue in batches of 50 messages, and log what each did to the order table."""
+    messages, store = stream_table(spark, data_dir, "verdict_messages"), loaded_store(spark, data_dir)
+    drain = LoggedDrain(messages, store, new_folder(spark, "drain"), write_messages=write_messages)
+    drain.catch_up()
+    return drain.log.read()
+
+
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the drain: what it would insert, update or leave, and how revenue would move."""
     verdicts = usable(decode_verdicts(read_table(spark, data_dir, "verdict_messages")))

@@ -68,3 +68,23 @@ flagged as (
 {VERDICTS_OF.format(name="judged", rows="flagged", keys="user_id", order="request_id", time="received_at")},
 kept as (select * from judged qualify row_number() over (partition by order_id order by request_id desc) = 1)
 select country_code, status, count(*) as total_orders, round(sum(amount), 2) as total_amount from kept group by all"""
+
+DRAIN_BATCH_LOG = f"""
+with {USABLE_VERDICTS},
+batched as (
+    select message_id, order_id, (row_number() over (order by message_id) + 49) // 50 as batch_no
+    from verdict_messages join verdicts using (message_id)
+),
+marked as (
+    select *, batch_no = min(batch_no) over (partition by order_id)
+        and order_id not in (select order_id from stored_orders) as is_new
+    from batched
+),
+batches as (
+    select batch_no, count(*) as messages, min(message_id) as first_message_id, max(message_id) as last_message_id,
+        count(distinct order_id) filter (is_new) as inserted_orders,
+        count(distinct order_id) filter (not is_new) as updated_orders
+    from marked group by batch_no
+)
+select *, ((select count(*) from stored_orders) + sum(inserted_orders) over (order by batch_no))::bigint as table_orders
+from batches"""

@@ -128,9 +128,12 @@ class KeyedTable:
 
     def read_few(self, rows: DataFrame) -> DataFrame:
         """``read_for`` by the first key column, which skips most of the table if ``rows`` has few values of it."""
-        named = rows.select(self.keys[0]).distinct().limit(_NAMED_KEYS + 1).collect()
-        is_named = F.col(self.keys[0]).isin([key for (key,) in named]) if len(named) <= _NAMED_KEYS else None
-        return self.read_for(rows, is_named)
+        return self.read_for(rows, self._named_in(rows))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table. Only keys are read, and for a few rows only some pages."""
+        known = self.versions().where(self._named_in(rows)).select(*self.keys).distinct()
+        return rows.join(known, self.keys, "left_anti")
 
     def look_up(self, *key: object) -> DataFrame:
         """The current row of one key. Only the key's bucket is read."""
@@ -173,6 +176,10 @@ class KeyedTable:
         names = self._commits.names()
         return [self._commits.folder(name) for name in sorted(set(names).difference(_not_merged_away(names)))]
 
+    def _named_in(self, rows: DataFrame) -> Column:
+        named = rows.select(self.keys[0]).distinct().limit(_NAMED_KEYS + 1).collect()
+        return F.col(self.keys[0]).isin([key for (key,) in named]) if len(named) <= _NAMED_KEYS else F.lit(True)
+
     def _live_commits(self) -> tuple[list[str], list[str]]:
         return _base_and_batches(_not_merged_away(self._commits.names()))
 

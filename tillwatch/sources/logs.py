@@ -20,6 +20,8 @@ from tillwatch.sources.tables import stream_files
 # How many messages each partition was given.
 Delivery = dict[int, int]
 
+_QUEUE_ORDER = ("partition_no", "message_id")
+
 logger = logging.getLogger(__name__)
 
 
@@ -37,6 +39,10 @@ class Log:
         """Whether a batch with that label has been added."""
         return self._commits.has(label)
 
+    def labels(self) -> list[str]:
+        """The labels of all batches, sorted."""
+        return self._commits.names()
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch. One whose ``label`` is in the log already is a retry and is skipped."""
         label = label or fresh_label()
@@ -79,15 +85,19 @@ def deliver(messages: DataFrame, value: Column | None, queue: str, send: Callabl
     A busy partition is shared by many tasks, and copies of one message stay as spread out as they came. Finding
     the ranges takes a pass of its own, so ``value`` is computed only after the shuffle.
     """
-    order = ["partition_no", "message_id"]
     if is_tiny(messages):
         ranges = messages.coalesce(1)
     else:
-        ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        ranges = messages.withColumn("origin", F.spark_partition_id()).repartitionByRange(*_QUEUE_ORDER, "origin")
+    return send_in_order(ranges, value, queue, send)
+
+
+def send_in_order(ranges: DataFrame, value: Column | None, queue: str, send: Callable[[DataFrame], None]) -> Delivery:
+    """``deliver`` for messages that the tasks hold in such ranges already."""
     encoded = ranges if value is None else ranges.withColumn("msg_value", value)
     sent = Observation()
     counts = (F.count_if(F.col("partition_no") == number).alias(str(number)) for number in range(QUEUE_PARTITIONS))
-    send(encoded.observe(sent, *counts).sortWithinPartitions(*order))
+    send(encoded.observe(sent, *counts).sortWithinPartitions(*_QUEUE_ORDER))
     delivery = {int(number): count for number, count in sent.get.items() if count}
     logger.info("Delivered to %s, by partition: %s", queue, delivery)
     return delivery
