@@ -81,6 +81,18 @@ def test_edited_passages_go_and_short_or_distant_ones_stay(spark, tmp_path):
     assert result[len(sources)].kept == f"{prose('a0', 80)} {prose('b0', 80)}"
 
 
+@pytest.mark.side_by_side
+def test_a_passage_goes_although_each_of_its_parts_first_occurs_elsewhere(spark, tmp_path):
+    passage, line = prose("quoted", 90).split(), prose("line", 7).split()
+    quotations = [passage[start : start + 30] for start in range(0, 75, 15)]
+    patchworks = [passage, passage[3:53], passage[20:], line * 3, line * 12, line[2:] + line * 20]
+    texts = [" ".join([prose(f"a{n}", 20), *it, prose(f"b{n}", 20)]) for n, it in enumerate(quotations + patchworks)]
+    documents = table(spark, tmp_path, "documents", [document(number, text) for number, text in enumerate(texts)])
+    result = sorted(remove_shared_passages(documents).collect())
+    assert [row.n_removed for row in result] == [0] * len(quotations) + [0, 50, 70, 0, 0, 145]
+    assert [tuple(found) for found in result[6].passages] == [(5, 20, 70, 23, 73, 1.0)]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_have_defined_results(spark, tmp_path):
     rows = [*odd_documents(), document(0, "tick tock " * 10), document(913, "tick tock " * 300)]

@@ -5,19 +5,21 @@
    links and not their square, and first occurrences are found by an aggregate that combines before the shuffle.
 3. The seeds that a stretch of a document shares with one source are chained; see ``kernels.chaining``.
 4. Each chain is aligned with the source's words, and the passages that prove long and similar enough are cut out.
+5. First occurrences can mislead, as when each part of a passage was quoted somewhere else before. So wherever repeated
+   seeds run on for a passage's length and alignment found no equal text, every window of that length becomes a seed.
 
-A passage is compared with the documents in which its seeds occur first. So a patchwork whose every part has
-appeared before, each in another place and each too short to count, may not be recognised as a whole.
+Every run of ``min_words`` words that an earlier document has is thus removed; the last step compares such runs by a
+64-bit hash. An edited passage is found if its seeds first occur in a document that is similar enough.
 """
 
 import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import KEY, NO_ID, keyed_bytes
@@ -30,6 +32,7 @@ _WORD_ID = np.dtype("<u4")
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SOURCE_KEY = ["source_id", "source_hash"]
 _PASSAGE = "source_doc_id: long, start: long, end: long, source_start: long, source_end: long, similarity: double"
+_SOWN = "id long, text_hash long, seed array<long>, place array<long>"
 
 
 @dataclass(frozen=True)
@@ -63,27 +66,70 @@ def remove_shared_passages(documents: DataFrame, rule: PassageRule = PassageRule
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, stretches in rows:
-            passages = [] if stretches is None else _aligned_passages(_word_ids(text), stretches, rule)
+        for doc_id, text, aligned, windows in rows:
+            n_words = len(text.split())
+            passages = [] if aligned is None else [tuple(passage.values()) for passage in aligned]
+            if windows is not None:
+                passages = _completed(passages, windows, n_words, rule.min_words)
             runs = merged((start, end) for _, start, end, *_ in passages)
             removed = sum(end - start for start, end in runs)
-            yield doc_id, len(text.split()), removed, _without_words(text, runs), passages
+            named = [(None if source_id == NO_ID else source_id, *ranges) for source_id, *ranges in passages]
+            yield doc_id, n_words, removed, _without_words(text, runs), sorted(named, key=lambda passage: passage[1:])
 
-    # With the same columns in the same plan, sources and targets are read from one shuffle of the texts.
     texts = keyed_bytes(documents).select(*KEY, "text")
-    joined = texts.join(_stretches_per_document(texts, rule), KEY, "left")
-    paired = joined.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "stretches")
+    joined = texts.join(_findings(texts, rule), KEY, "left")
+    paired = joined.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "passages", "windows")
     schema = f"doc_id long, n_words long, n_removed long, kept binary, passages array<struct<{_PASSAGE}>>"
     return map_rows(paired, cut, schema).withColumn("kept", F.col("kept").cast("string"))
 
 
-def _stretches_per_document(texts: DataFrame, rule: PassageRule) -> DataFrame:
+@as_step
+def _findings(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document that has any: its aligned ``passages``, and the other ``windows`` that an earlier one has."""
+    aligned = _aligned(texts, rule)
+    passages = aligned.select(*KEY, "passages").where(F.size("passages") > 0).dropDuplicates(KEY)
+    window = F.array("place", "source_place", *_SOURCE_KEY)
+    windows = _linked_to_first(step(_repeated(aligned))).groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
+    return passages.join(windows, KEY, "full")
+
+
+@as_step
+def _aligned(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """A document's ``passages``, and as its ``seed`` and ``place`` the whole windows that alignment leaves open."""
+
+    def align(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text, stretches, familiar in rows:
+            words = _word_ids(text)
+            passages, equal = ([], []) if stretches is None else _aligned_passages(words, stretches, rule)
+            yield *key, *_open_windows(words, [] if familiar is None else familiar, equal, rule.min_words), passages
+
+    seeds = _repeated_seeds(texts, rule)
+    # With the same columns in the same plan, sources and targets are read from one shuffle of the texts.
+    joined = texts.join(_stretches_per_document(texts, seeds, rule), KEY, "left")
+    joined = joined.join(_familiar_spans(seeds, rule), KEY, "left")
+    candidates = joined.where(F.col("stretches").isNotNull() | F.col("familiar").isNotNull())
+    return map_rows(candidates, align, f"{_SOWN}, passages array<struct<{_PASSAGE}>>")
+
+
+@as_step
+def _familiar_spans(seeds: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the long spans with a repeated seed in every seed window. Any shared passage lies in one."""
+    place, slack = F.col("place"), rule.seed_window - rule.seed_words
+    in_order = Window.partitionBy(*KEY).orderBy(place)
+    marked = seeds.select(*KEY, place, (place - F.lag(place).over(in_order) > slack + 1).alias("after_gap"))
+    runs = marked.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy(*KEY, "run")
+    spans = runs.agg(F.array(F.greatest(F.min(place) - slack, F.lit(0)), F.max(place) + rule.seed_window).alias("span"))
+    long_enough = spans.where(F.col("span")[1] - F.col("span")[0] >= rule.min_words)
+    return long_enough.groupBy(*KEY).agg(F.collect_list("span").alias("familiar"))
+
+
+def _stretches_per_document(texts: DataFrame, seeds: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, its chained ``stretches``, each with the ``source_words`` that alignment may reach."""
 
     def number(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((*key, _word_ids(text).tobytes()) for *key, text in rows)
 
-    stretches = step(_chained_stretches(_linked_to_first(_repeated_seeds(texts, rule)), rule))
+    stretches = step(_chained_stretches(_linked_to_first(seeds), rule))
     used = step(stretches.select(*_SOURCE_KEY).distinct().toDF(*KEY))
     numbered = map_rows(texts.join(used, KEY, "left_semi"), number, "source_id long, source_hash long, words binary")
     sources = numbered.distinct()
@@ -95,41 +141,23 @@ def _stretches_per_document(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 @as_step
 def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The document and ``place`` of each ``seed`` that occurs more than once."""
+    """The winnowed seeds that occur more than once."""
 
     def sow(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *key, text in rows:
-            yield *key, *_seeds(_word_ids(text), rule)
+            picked = minimizers(_word_ids(text), rule.seed_words, rule.seed_window)
+            yield *key, picked.hashes, picked.places
+
+    return _repeated(step(map_rows(texts, sow, _SOWN)))
 
-    schema = "id long, text_hash long, seed array<long>, place array<long>"
-    sown = step(map_rows(texts, sow, schema))
+
+def _repeated(sown: DataFrame) -> DataFrame:
+    """The document and ``place`` of each ``seed`` that occurs more than once."""
     counts = sown.select(F.explode("seed").alias("seed")).groupBy("seed").count()
     repeated = step(counts.where(F.col("count") > 1).select("seed"))
     return sown.select(*KEY, F.inline(F.arrays_zip("seed", "place"))).join(repeated, "seed", "left_semi")
 
 
-def _seeds(words: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and places of a text's seeds.
-
-    Where a short line is repeated, its seeds would all lead to a source that has the line only once. So in such a
-    run, windows of a passage's whole length sow a seed at each end: one for every phase, and enough to cover the run.
-    """
-    hashes, places, _, _ = minimizers(words, rule.seed_words, rule.seed_window)
-    order, length = np.argsort(hashes, kind="stable"), rule.min_words
-    distances = np.diff(places[order])[hashes[order[1:]] == hashes[order[:-1]]]
-    starts = []
-    for period in set(distances[distances < length].tolist()):
-        breaks = np.flatnonzero(np.concatenate(([True], words[period:] != words[:-period], [True])))
-        for run in np.flatnonzero(np.diff(breaks) + period > length):
-            first, last = int(breaks[run]), int(breaks[run + 1]) + period - length - 1
-            starts += [*range(first, min(first + period, last)), *range(first, last, max(1, length // 2)), last]
-    if not starts:
-        return hashes, places
-    starts = np.unique(starts)
-    windows, ends = gram_hashes(words, length).view(np.int64)[starts], starts + length - rule.seed_words
-    return np.concatenate((hashes, windows, ~windows)), np.concatenate((places, starts, ends))
-
-
 def _linked_to_first(seeds: DataFrame) -> DataFrame:
     """Each seed's ``place`` in a document, beside its first ``source_place``, if that is in another document."""
     earliest = seeds.groupBy("seed").agg(F.min(F.struct(*KEY, "place")).alias("first"))
@@ -170,9 +198,12 @@ def _chained(places: np.ndarray, source_places: np.ndarray, rule: PassageRule) -
     return start, end, source_start, source_end, [list(itertools.chain.from_iterable(chain)) for chain in found]
 
 
-def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRule) -> list[tuple]:
-    """Align the longest stretches first, and list the passages that remove a word which those before have left."""
-    passages, is_removed = [], bytearray(len(words))
+def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRule) -> tuple[list[tuple], list[Span]]:
+    """Align the longest stretches first, and list the passages that remove a word which those before have left.
+
+    With them come the spans in which they equal their sources word for word.
+    """
+    passages, equal, is_removed = [], [], bytearray(len(words))
 
     def leaves_words(start: int, end: int) -> bool:
         return is_removed.find(0, max(start, 0), end) >= 0
@@ -180,7 +211,6 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
     for stretch in sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY))):
         offset, source_offset = stretch["start"], stretch["source_start"]
         source = np.frombuffer(stretch["source_words"], _WORD_ID).tolist()
-        source_doc_id = None if stretch["source_id"] == NO_ID else stretch["source_id"]
         aligner = Aligner(words[offset : stretch["end"]].tolist(), source, rule.min_words, rule.min_similarity)
         for fields in stretch["chains"]:
             chain = list(map(Match._make, itertools.batched(fields.tolist(), len(Match._fields))))
@@ -191,8 +221,43 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
                 if leaves_words(start, end):
                     is_removed[start:end] = b"\1" * (end - start)
                     source_range = source_offset + passage.source_start, source_offset + passage.source_end
-                    passages.append((source_doc_id, start, end, *source_range, passage.similarity))
-    return sorted(passages, key=lambda passage: passage[1:])
+                    passages.append((stretch["source_id"], start, end, *source_range, passage.similarity))
+                    equal += [(offset + block.start, offset + block.end) for block in passage.blocks]
+    return passages, equal
+
+
+def _open_windows(words: np.ndarray, familiar: Iterable[Span], equal: Iterable[Span], length: int) -> tuple:
+    """The hashes and places of the windows that lie within a ``familiar`` span but within no ``equal`` one.
+
+    Those within an equal span are removed already and are no first occurrences, so copies add no windows.
+    """
+    is_open = np.zeros(max(len(words) - length + 1, 0), bool)
+    for spans, state in ((familiar, True), (equal, False)):
+        for start, end in spans:
+            is_open[start : max(end - length + 1, 0)] = state
+    places = np.flatnonzero(is_open)
+    return gram_hashes(words, length).view(np.int64)[places] if len(places) else places, places
+
+
+def _completed(passages: list[tuple], windows: np.ndarray, n_words: int, length: int) -> list[tuple]:
+    """``passages``, and enough runs of the linked ``windows`` to remove all words of these."""
+    runs: list[list] = []
+    for place, source_place, *source in sorted(window.tolist() for window in windows):
+        origin = (*source, source_place - place)
+        if runs and runs[-1][1:] == [place + length - 1, origin]:
+            runs[-1][1] += 1
+        else:
+            runs.append([place, place + length, origin])
+
+    added, is_removed = [], bytearray(n_words)
+    for _, start, end, *_ in passages:
+        is_removed[start:end] = b"\1" * (end - start)
+    next_starts = [*(start for start, *_ in runs[1:]), n_words]
+    for (start, end, (source_id, _, shift)), next_start in zip(runs, next_starts):
+        if is_removed.find(0, start, min(end, next_start)) >= 0:
+            is_removed[start:end] = b"\1" * (end - start)
+            added.append((source_id, start, end, start + shift, end + shift, 1.0))
+    return passages + added
 
 
 def _word_ids(text: bytes) -> np.ndarray:

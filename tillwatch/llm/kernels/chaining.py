@@ -38,13 +38,14 @@ class Match(NamedTuple):
 
 
 class Passage(NamedTuple):
-    """Half-open ranges of words in a text and its source, and the share of them that needs no edit."""
+    """Half-open ranges of words in a text and its source, the share that needs no edit, and the equal blocks."""
 
     start: int
     end: int
     source_start: int
     source_end: int
     similarity: float
+    blocks: list[Match]
 
 
 class PrefixMaxima:
@@ -136,7 +137,8 @@ class Aligner:
             longer = max(last.end - first.start, last.source_end - first.source_start)
             similarity = (longer - edits_before[high] + edits_before[low]) / longer
             if similarity >= self._min_similarity:
-                yield Passage(first.start, last.end, first.source_start, last.source_end, similarity)
+                equal = blocks[low : high + 1]
+                yield Passage(first.start, last.end, first.source_start, last.source_end, similarity, equal)
             else:
                 worst = max(range(low, high), key=lambda gap: (gap_edits[gap], -abs(2 * gap - low - high)))
                 pending += [(worst + 1, high), (low, worst)]
