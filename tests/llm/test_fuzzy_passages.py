@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pytest
@@ -81,6 +82,32 @@ def test_edited_passages_go_and_short_or_distant_ones_stay(spark, tmp_path):
     assert result[len(sources)].kept == f"{prose('a0', 80)} {prose('b0', 80)}"
 
 
+def edited(passage: list[str], n_edits: int, seed: int) -> list[str]:
+    """``passage`` with inner words replaced by made-up ones, or followed by them."""
+    dice, words = random.Random(seed), list(passage)
+    for place in sorted(dice.sample(range(1, len(words) - 1), n_edits), reverse=True):
+        words[place : place + 1] = dice.choice([["edit"], ["edit"], [words[place], "edit"]])
+    return words
+
+
+def embedded(passages: list[list[str]]) -> list[tuple]:
+    """A document for each passage, with 20 words of its own on either side."""
+    return [document(n, " ".join([prose(f"a{n}", 20), *it, prose(f"b{n}", 20)])) for n, it in enumerate(passages)]
+
+
+@pytest.mark.side_by_side
+def test_short_passages_go_wherever_their_edits_lie(spark, tmp_path):
+    # The passages and their corrupted copies are made up for the test.
+    shapes = [(length, every) for length in (50, 55, 60, 70, 80) for every in range(5, 13)]
+    sources = [prose(number, length).split() for number, (length, _) in enumerate(shapes * 2)]
+    even = [with_words_changed(" ".join(it), range(2, n - 1, every)).split() for it, (n, every) in zip(sources, shapes)]
+    uneven = [edited(it, n // every, n * every) for it, (n, every) in zip(sources[len(shapes) :], shapes)]
+    documents = table(spark, tmp_path, "documents", embedded(sources + even + uneven))
+    removed = [row.n_removed for row in sorted(remove_shared_passages(documents).collect())]
+    assert removed[: -len(uneven)] == [0] * len(sources) + [len(copy) for copy in even]
+    assert removed[-len(uneven) :] == [len(copy) for copy in uneven]
+
+
 @pytest.mark.side_by_side
 def test_a_passage_goes_although_each_of_its_parts_first_occurs_elsewhere(spark, tmp_path):
     passage, line = prose("quoted", 90).split(), prose("line", 7).split()

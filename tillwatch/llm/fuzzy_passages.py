@@ -1,6 +1,6 @@
 """Substring deduplication: removing long passages that an earlier document has, even with some words changed.
 
-1. *Seeds* are word k-grams that are picked by winnowing, so any shared run of ``seed_window`` words has one.
+1. *Seeds* are all word k-grams, with k so small that every passage shares one with its source, wherever its edits lie.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus makes a million
    links and not their square, and first occurrences are found by an aggregate that combines before the shuffle.
 3. The seeds that a stretch of a document shares with one source are chained; see ``kernels.chaining``.
@@ -12,19 +12,21 @@ Every run of ``min_words`` words that an earlier document has is thus removed; t
 64-bit hash. An edited passage is found if its seeds first occur in a document that is similar enough.
 """
 
+import functools
 import itertools
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import KEY, NO_ID, keyed_bytes
-from tillwatch.llm.kernels.chaining import Aligner, Match, chains, joined_seeds
-from tillwatch.llm.kernels.minimizers import gram_hashes, minimizers
+from tillwatch.llm.kernels.chaining import Aligner, Match, Passage, chains, joined_seeds
+from tillwatch.llm.kernels.minimizers import gram_hashes
 from tillwatch.llm.kernels.spans import Span, merged, without
 from tillwatch.llm.steps import as_step, map_rows, step
 
@@ -33,25 +35,60 @@ _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SOURCE_KEY = ["source_id", "source_hash"]
 _PASSAGE = "source_doc_id: long, start: long, end: long, source_start: long, source_end: long, similarity: double"
 _SOWN = "id long, text_hash long, seed array<long>, place array<long>"
+# Seeds outweigh the texts, so they are shuffled in this many parts, one after the other.
+_SEED_PARTS = 4
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class PassageRule:
-    """A passage has at least ``min_words`` words, and ``min_similarity`` of them need no edit to match the source."""
+    """A passage has at least ``min_words`` words, and ``min_similarity`` of them need no edit to match the source.
+
+    Its first and last word need none.
+    """
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 5
     seed_window: int = 12
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.seed_window <= self.min_words or not 0 < self.min_similarity <= 1:
-            raise ValueError("Need 1 <= seed_words <= seed_window <= min_words and 0 < min_similarity <= 1.")
-
-    @property
-    def least_seed_spread(self) -> int:
-        """How far apart the first and last seed of a stretch must be. An exact passage's always are."""
-        return min(self.min_words // 5, self.min_words - 2 * self.seed_window + self.seed_words)
+        if self.min_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Need 1 <= min_words and 0 < min_similarity <= 1.")
+
+    @functools.cached_property
+    def longest(self) -> int:
+        """A passage of more words than this contains a shorter one."""
+        return math.ceil(2 * self.min_words / self.min_similarity)
+
+    @functools.cached_property
+    def seed_words(self) -> int:
+        """The most unedited words in a row that every passage is sure to have."""
+        return min(length // (self.max_edits(length) + 1) for length in range(self.min_words, self.longest + 1))
+
+    def max_edits(self, length: int) -> int:
+        """How many edits a passage of ``length`` words may have."""
+        return int(length * (1 - self.min_similarity) + _ROUNDING)
+
+    def possible_spans(self, places: np.ndarray, width: int) -> list[Span]:
+        """Where a passage or its source can lie, if only the ``width``-grams at the sorted ``places`` are shared.
+
+        An edit spoils at most ``width`` grams, so a span with too many unshared ones for its length is no passage.
+        """
+        allowance = width * (1 - self.min_similarity)
+        if len(places) < max(self.min_words * (1 - allowance) - width + 1 - _ROUNDING, 1):
+            return []
+        offset = max(int(places[0]) - self.min_words, 0)
+        gains = np.full(int(places[-1]) - offset + self.min_words + 1, allowance - 1)
+        gains[places - offset] = allowance
+        totals = np.concatenate(([0], np.cumsum(gains)))
+        best_ahead = np.maximum.accumulate(totals[::-1])
+        ends = len(gains) - np.searchsorted(best_ahead, totals - allowance * (width - 1) - _ROUNDING) + width - 1
+        starts = np.flatnonzero(ends - np.arange(len(ends)) >= self.min_words)
+        if not len(starts):
+            return []
+        starts, ends = starts + offset, np.maximum.accumulate(ends[starts]) + offset
+        edges = np.flatnonzero(np.concatenate(([True], starts[1:] > ends[:-1], [True])))
+        return list(zip(starts[edges[:-1]].tolist(), ends[edges[1:] - 1].tolist()))
 
 
 def remove_shared_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -89,7 +126,7 @@ def _findings(texts: DataFrame, rule: PassageRule) -> DataFrame:
     aligned = _aligned(texts, rule)
     passages = aligned.select(*KEY, "passages").where(F.size("passages") > 0).dropDuplicates(KEY)
     window = F.array("place", "source_place", *_SOURCE_KEY)
-    windows = _linked_to_first(step(_repeated(aligned))).groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
+    windows = _linked_to_first(_repeated(aligned)).groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
     return passages.join(windows, KEY, "full")
 
 
@@ -98,38 +135,27 @@ def _aligned(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """A document's ``passages``, and as its ``seed`` and ``place`` the whole windows that alignment leaves open."""
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *key, text, stretches, familiar in rows:
+        for *key, text, stretches, repeated in rows:
             words = _word_ids(text)
             passages, equal = ([], []) if stretches is None else _aligned_passages(words, stretches, rule)
-            yield *key, *_open_windows(words, [] if familiar is None else familiar, equal, rule.min_words), passages
+            familiar = _runs(repeated, 1, rule.seed_words)
+            yield *key, *_open_windows(words, familiar, equal, rule.min_words), passages
 
     seeds = _repeated_seeds(texts, rule)
     # With the same columns in the same plan, sources and targets are read from one shuffle of the texts.
-    joined = texts.join(_stretches_per_document(texts, seeds, rule), KEY, "left")
-    joined = joined.join(_familiar_spans(seeds, rule), KEY, "left")
-    candidates = joined.where(F.col("stretches").isNotNull() | F.col("familiar").isNotNull())
+    joined = texts.join(_stretches_per_document(texts, _linked_to_first(seeds), rule), KEY, "left")
+    places = step(seeds.groupBy(*KEY).agg(F.sort_array(F.collect_list("place")).alias("repeated")))
+    candidates = joined.join(places, KEY)
     return map_rows(candidates, align, f"{_SOWN}, passages array<struct<{_PASSAGE}>>")
 
 
-@as_step
-def _familiar_spans(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the long spans with a repeated seed in every seed window. Any shared passage lies in one."""
-    place, slack = F.col("place"), rule.seed_window - rule.seed_words
-    in_order = Window.partitionBy(*KEY).orderBy(place)
-    marked = seeds.select(*KEY, place, (place - F.lag(place).over(in_order) > slack + 1).alias("after_gap"))
-    runs = marked.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy(*KEY, "run")
-    spans = runs.agg(F.array(F.greatest(F.min(place) - slack, F.lit(0)), F.max(place) + rule.seed_window).alias("span"))
-    long_enough = spans.where(F.col("span")[1] - F.col("span")[0] >= rule.min_words)
-    return long_enough.groupBy(*KEY).agg(F.collect_list("span").alias("familiar"))
-
-
-def _stretches_per_document(texts: DataFrame, seeds: DataFrame, rule: PassageRule) -> DataFrame:
+def _stretches_per_document(texts: DataFrame, links: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, its chained ``stretches``, each with the ``source_words`` that alignment may reach."""
 
     def number(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((*key, _word_ids(text).tobytes()) for *key, text in rows)
 
-    stretches = step(_chained_stretches(_linked_to_first(seeds), rule))
+    stretches = step(_chained_stretches(links, rule))
     used = step(stretches.select(*_SOURCE_KEY).distinct().toDF(*KEY))
     numbered = map_rows(texts.join(used, KEY, "left_semi"), number, "source_id long, source_hash long, words binary")
     sources = numbered.distinct()
@@ -141,16 +167,32 @@ def _stretches_per_document(texts: DataFrame, seeds: DataFrame, rule: PassageRul
 
 @as_step
 def _repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The winnowed seeds that occur more than once."""
+    """The seeds that occur more than once, wherever there are enough of them for a passage."""
 
     def sow(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *key, text in rows:
-            picked = minimizers(_word_ids(text), rule.seed_words, rule.seed_window)
-            yield *key, picked.hashes, picked.places
-
-    return _repeated(step(map_rows(texts, sow, _SOWN)))
+            seeds = _grams(_word_ids(text), rule.seed_words)
+            parts = seeds % _SEED_PARTS
+            for part in range(_SEED_PARTS):
+                places = np.flatnonzero(parts == part)
+                yield *key, seeds[places], places, part
+
+    def weed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, seeds, places in rows:
+            places, order = np.unique(places, return_index=True)
+            for span in rule.possible_spans(places, rule.seed_words):
+                within = slice(*np.searchsorted(places, span))
+                yield *key, seeds[order[within]], places[within]
+
+    sown = step(map_rows(texts, sow, f"{_SOWN}, part int"))
+    parts = [_repeated(sown.where(F.col("part") == part)) for part in range(_SEED_PARTS)]
+    found = F.collect_list(F.struct("seed", "place")).alias("found")
+    per_document = functools.reduce(DataFrame.union, parts).groupBy(*KEY).agg(found)
+    weeded = map_rows(per_document.select(*KEY, "found.seed", "found.place"), weed, _SOWN)
+    return weeded.select(*KEY, F.inline(F.arrays_zip("seed", "place")))
 
 
+@as_step
 def _repeated(sown: DataFrame) -> DataFrame:
     """The document and ``place`` of each ``seed`` that occurs more than once."""
     counts = sown.select(F.explode("seed").alias("seed")).groupBy("seed").count()
@@ -173,27 +215,24 @@ def _chained_stretches(seeds: DataFrame, rule: PassageRule) -> DataFrame:
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *keys, pairs in rows:
-            for stretch in np.split(pairs, np.flatnonzero(np.diff(pairs >> 32) > rule.min_words) + 1):
-                places, source_places = stretch >> 32, stretch & 2**32 - 1
-                if places[-1] - places[0] >= rule.least_seed_spread:
-                    yield *keys, *_chained(places, source_places, rule)
+            for stretch in np.split(pairs, np.flatnonzero(np.diff(pairs >> 32) > rule.longest) + 1):
+                yield *keys, *_chained(stretch >> 32, stretch & 2**32 - 1, rule)
 
     pair = F.shiftleft("place", 32).bitwiseOR(F.col("source_place"))
     grouped = seeds.select(*KEY, *_SOURCE_KEY, pair.alias("pair")).groupBy(*KEY, *_SOURCE_KEY)
     linked = grouped.agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
-    spread = F.shiftright(F.element_at("pairs", -1), 32) - F.shiftright(F.element_at("pairs", 1), 32)
     schema = (
         "id long, text_hash long, source_id long, source_hash long, "
         "start int, end int, source_start int, source_end int, chains array<array<int>>"
     )
-    return map_rows(linked.where(spread >= rule.least_seed_spread), link, schema)
+    return map_rows(linked, link, schema)
 
 
 def _chained(places: np.ndarray, source_places: np.ndarray, rule: PassageRule) -> tuple:
     start, end = max(0, int(places[0]) - rule.min_words), int(places[-1]) + rule.seed_words + rule.min_words
-    shifts = source_places - places
-    source_start = max(0, start + int(shifts.min()) - rule.seed_window)
-    source_end = end + int(shifts.max()) + rule.seed_window
+    shifts, drift = source_places - places, rule.max_edits(rule.longest)
+    source_start = max(0, start + int(shifts.min()) - drift)
+    source_end = end + int(shifts.max()) + drift
     found = chains(joined_seeds(places - start, source_places - source_start, rule.seed_words))
     return start, end, source_start, source_end, [list(itertools.chain.from_iterable(chain)) for chain in found]
 
@@ -208,24 +247,43 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
     def leaves_words(start: int, end: int) -> bool:
         return is_removed.find(0, max(start, 0), end) >= 0
 
-    for stretch in sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY))):
-        offset, source_offset = stretch["start"], stretch["source_start"]
-        source = np.frombuffer(stretch["source_words"], _WORD_ID).tolist()
-        aligner = Aligner(words[offset : stretch["end"]].tolist(), source, rule.min_words, rule.min_similarity)
+    def candidates(stretch: dict) -> Iterator[Passage]:
+        offset = stretch["start"]
+        ours, source = words[offset : stretch["end"]], np.frombuffer(stretch["source_words"], _WORD_ID)
+        if not leaves_words(offset, stretch["end"]) or not _may_hold_passage(ours, source, rule):
+            return
+        aligner = Aligner(ours.tolist(), source.tolist(), rule.min_words, rule.min_similarity)
+        matches, max_edits = [], rule.max_edits(rule.longest)
         for fields in stretch["chains"]:
             chain = list(map(Match._make, itertools.batched(fields.tolist(), len(Match._fields))))
-            if not leaves_words(offset + chain[0].start - rule.seed_window, offset + chain[-1].end + rule.seed_window):
-                continue
-            for passage in aligner.passages(chain):
-                start, end = offset + passage.start, offset + passage.end
-                if leaves_words(start, end):
-                    is_removed[start:end] = b"\1" * (end - start)
-                    source_range = source_offset + passage.source_start, source_offset + passage.source_end
-                    passages.append((stretch["source_id"], start, end, *source_range, passage.similarity))
-                    equal += [(offset + block.start, offset + block.end) for block in passage.blocks]
+            if leaves_words(offset + chain[0].start - rule.seed_window, offset + chain[-1].end + rule.seed_window):
+                yield from (aligner.widened(passage, max_edits) for passage in aligner.passages(chain))
+            matches += chain
+        for match in matches:
+            if leaves_words(offset + match.start, offset + match.end):
+                if passage := aligner.passage_around(match, max_edits):
+                    yield passage
+
+    for stretch in sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY))):
+        offset, source_offset = stretch["start"], stretch["source_start"]
+        for passage in candidates(stretch):
+            start, end = offset + passage.start, offset + passage.end
+            if leaves_words(start, end):
+                is_removed[start:end] = b"\1" * (end - start)
+                source_range = source_offset + passage.source_start, source_offset + passage.source_end
+                passages.append((stretch["source_id"], start, end, *source_range, passage.similarity))
+                equal += [(offset + block.start, offset + block.end) for block in passage.blocks]
     return passages, equal
 
 
+def _may_hold_passage(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> bool:
+    """Whether the two share enough pairs of words for a passage, which is far cheaper to tell than to align them."""
+    width = min(2, rule.seed_words)
+    theirs = set(_grams(source, width).tolist())
+    shared = np.flatnonzero([gram in theirs for gram in _grams(words, width).tolist()])
+    return bool(rule.possible_spans(shared, width))
+
+
 def _open_windows(words: np.ndarray, familiar: Iterable[Span], equal: Iterable[Span], length: int) -> tuple:
     """The hashes and places of the windows that lie within a ``familiar`` span but within no ``equal`` one.
 
@@ -236,7 +294,7 @@ def _open_windows(words: np.ndarray, familiar: Iterable[Span], equal: Iterable[S
         for start, end in spans:
             is_open[start : max(end - length + 1, 0)] = state
     places = np.flatnonzero(is_open)
-    return gram_hashes(words, length).view(np.int64)[places] if len(places) else places, places
+    return _grams(words, length)[places] if len(places) else places, places
 
 
 def _completed(passages: list[tuple], windows: np.ndarray, n_words: int, length: int) -> list[tuple]:
@@ -260,6 +318,16 @@ def _completed(passages: list[tuple], windows: np.ndarray, n_words: int, length:
     return passages + added
 
 
+def _runs(places: np.ndarray, max_step: int, length: int) -> list[Span]:
+    """The runs of sorted ``places`` at most ``max_step`` apart, each to ``length`` words after its last place."""
+    runs = np.split(places, np.flatnonzero(np.diff(places) > max_step) + 1)
+    return [(int(run[0]), int(run[-1]) + length) for run in runs if len(run)]
+
+
+def _grams(words: np.ndarray, width: int) -> np.ndarray:
+    return gram_hashes(words, width).view(np.int64)
+
+
 def _word_ids(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, text.lower().split()), _WORD_ID)
 

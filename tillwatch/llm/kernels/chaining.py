@@ -8,7 +8,7 @@ for each of its ends, so a Fenwick tree of prefix maxima finds a match's best pr
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -143,6 +143,33 @@ class Aligner:
                 worst = max(range(low, high), key=lambda gap: (gap_edits[gap], -abs(2 * gap - low - high)))
                 pending += [(worst + 1, high), (low, worst)]
 
+    def passage_around(self, match: Match, max_edits: int) -> Passage | None:
+        """The best passage through ``match``, even if its edits lie too close together for ``passages``."""
+        if self._words[match.start : match.end] != self._source[match.source_start : match.source_end]:
+            return None
+        core = Passage(match.start, match.end, match.source_start, match.source_end, 1.0, [match])
+        return self.widened(core, max_edits)
+
+    def widened(self, core: Passage, max_edits: int) -> Passage | None:
+        """The best passage that holds ``core``, of all alignments with up to ``max_edits`` more edits on either side.
+
+        That is the one whose unedited words outnumber its edits by most, so unrelated text at its edges is left out.
+        """
+        length, source_length = core.end - core.start, core.source_end - core.source_start
+        core_edits = round((1 - core.similarity) * max(length, source_length))
+        before = _reaches(self._mirrored(core.blocks[0]), *self._reversed, max_edits)
+        after = _reaches(core.blocks[-1], self._words, self._source, max_edits)
+        best, best_score = None, (-math.inf, 0)
+        for (back, source_back, edits_back), (ahead, source_ahead, edits_ahead) in product(before, after):
+            n_words, edits = back + length + ahead, edits_back + core_edits + edits_ahead
+            longer = max(n_words, source_back + source_length + source_ahead)
+            similarity, score = (longer - edits) / longer, (n_words - 2 * edits, n_words)
+            if n_words >= self._min_words and similarity >= self._min_similarity and score > best_score:
+                source_range = core.source_start - source_back, core.source_end + source_ahead
+                best = Passage(core.start - back, core.end + ahead, *source_range, similarity, core.blocks)
+                best_score = score
+        return best
+
     def _blocks(self, chain: Sequence[Match]) -> list[Match]:
         """The chain's matches, checked and grown as far as the words agree, and those that follow on at both ends."""
         words, source = self._words, self._source
@@ -196,6 +223,29 @@ def _extended(match: Match, words: list[int], source: list[int]) -> list[Match]:
     return blocks
 
 
+def _reaches(match: Match, words: list[int], source: list[int], max_edits: int) -> list[tuple[int, int, int]]:
+    """The ways to go on from ``match`` and end on equal words: the words taken from each text, and the edits.
+
+    These are the furthest points on each diagonal, as in Ukkonen, "Algorithms for approximate string matching" (1985).
+    """
+    start, source_start = match.end, match.source_end
+    room, source_room = len(words) - start, len(source) - source_start
+    furthest = {0: _agreeing(words, start, source, source_start)}
+    found = [(furthest[0], furthest[0], 0)]
+    for edits in range(1, max_edits + 1) if room and source_room else ():
+        last, furthest = furthest, {}
+        for shift in range(-min(edits, room), min(edits, source_room) + 1):
+            taken = max(last.get(shift, -1) + 1, last.get(shift + 1, -1) + 1, last.get(shift - 1, 0))
+            most = min(room, source_room - shift)
+            edited = taken = min(taken, most)
+            while taken < most and words[start + taken] == source[source_start + taken + shift]:
+                taken += 1
+            furthest[shift] = taken
+            if taken > edited:
+                found.append((taken, taken + shift, edits))
+    return found
+
+
 def _resumed(words: list[int], start: int, source: list[int], source_start: int) -> Match | None:
     ahead, source_ahead = _runs_ahead(words, start), _runs_ahead(source, source_start)
     if set(ahead).isdisjoint(source_ahead):
@@ -211,4 +261,11 @@ def _runs_ahead(words: list[int], start: int) -> list[tuple[int, ...]]:
 
 def _agreeing(words: list[int], start: int, source: list[int], source_start: int) -> int:
     most = min(len(words) - start, len(source) - source_start)
-    return next((step for step in range(most) if words[start + step] != source[source_start + step]), most)
+    agreed, stride = 0, 1
+    while stride := min(stride, most - agreed):
+        ours, theirs = start + agreed, source_start + agreed
+        if words[ours : ours + stride] == source[theirs : theirs + stride]:
+            agreed, stride = agreed + stride, 2 * stride
+        else:
+            stride //= 2
+    return agreed
