@@ -120,6 +120,19 @@ def test_a_passage_goes_although_each_of_its_parts_first_occurs_elsewhere(spark,
     assert [tuple(found) for found in result[6].passages] == [(5, 20, 70, 23, 73, 1.0)]
 
 
+@pytest.mark.side_by_side
+def test_an_edited_passage_goes_although_its_seeds_first_occur_in_quotations(spark, tmp_path):
+    # The passage, its quotations and its corrupted copies are made up for the test.
+    passage = prose("quoted", 90).split()
+    quotations = [passage[start : start + 30] for start in range(0, 75, 15)] * 3
+    scrambled = [word for start in range(80, -1, -10) for word in passage[start : start + 10]]
+    copies = [with_words_changed(" ".join(passage), it).split() for it in ([45], [60], range(2, 89, 5))]
+    documents = table(spark, tmp_path, "documents", embedded([*quotations, scrambled, passage, *copies]))
+    result = sorted(remove_shared_passages(documents).collect())
+    assert [row.n_removed for row in result] == [0] * 17 + [90, 90, 90]
+    assert [tuple(found) for found in result[17].passages] == [(16, 20, 110, 20, 110, 89 / 90)]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_have_defined_results(spark, tmp_path):
     rows = [*odd_documents(), document(0, "tick tock " * 10), document(913, "tick tock " * 300)]

@@ -3,13 +3,16 @@
 1. *Seeds* are all word k-grams, with k so small that every passage shares one with its source, wherever its edits lie.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus makes a million
    links and not their square, and first occurrences are found by an aggregate that combines before the shuffle.
-3. The seeds that a stretch of a document shares with one source are chained; see ``kernels.chaining``.
+3. Where a stretch of a document shares many seeds with one source, they are chained; see ``kernels.chaining``.
 4. Each chain is aligned with the source's words, and the passages that prove long and similar enough are cut out.
 5. First occurrences can mislead, as when each part of a passage was quoted somewhere else before. So wherever repeated
    seeds run on for a passage's length and alignment found no equal text, every window of that length becomes a seed.
+6. A seed that an earlier document has, and whose words all remain, is *open*. Open seeds are joined to all their earlier
+   occurrences, and chained and aligned again. Before that, counts of shared shorter grams rule out the places where no
+   passage or source can lie, so that a frequent line alone makes no pairs.
 
-Every run of ``min_words`` words that an earlier document has is thus removed; the last step compares such runs by a
-64-bit hash. An edited passage is found if its seeds first occur in a document that is similar enough.
+Every run of ``min_words`` words that an earlier document has is thus removed; step 5 compares such runs by a 64-bit
+hash. An edited passage is aligned with its source unless every seed that they share has lost a word already.
 """
 
 import functools
@@ -17,11 +20,12 @@ import itertools
 import math
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import KEY, NO_ID, keyed_bytes
@@ -35,8 +39,14 @@ _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SOURCE_KEY = ["source_id", "source_hash"]
 _PASSAGE = "source_doc_id: long, start: long, end: long, source_start: long, source_end: long, similarity: double"
 _SOWN = "id long, text_hash long, seed array<long>, place array<long>"
+_PIECE = "start: long, words: binary, open: array<long>"
+_PIECES = f"id: long, text_hash: long, {_PIECE}"
+_STRETCH = "source_id long, source_hash long, start int, end int, source_start int"
+_CHAINS = "chains array<array<int>>"
 # Seeds outweigh the texts, so they are shuffled in this many parts, one after the other.
 _SEED_PARTS = 4
+# Spans are counted for this many starts at a time, which bounds the memory for a text of any length.
+_BLOCK_STARTS = 4096
 _ROUNDING = 1e-6
 
 
@@ -65,6 +75,12 @@ class PassageRule:
         """The most unedited words in a row that every passage is sure to have."""
         return min(length // (self.max_edits(length) + 1) for length in range(self.min_words, self.longest + 1))
 
+    @functools.cached_property
+    def least_unedited(self) -> np.ndarray:
+        """How many words need no edit in a passage or source of 1, 2 and so on up to ``longest`` words."""
+        lengths = [max(length, self.min_words) for length in range(1, self.longest + 1)]
+        return np.array([length - self.max_edits(length) for length in lengths], np.int32)
+
     def max_edits(self, length: int) -> int:
         """How many edits a passage of ``length`` words may have."""
         return int(length * (1 - self.min_similarity) + _ROUNDING)
@@ -123,30 +139,140 @@ def remove_shared_passages(documents: DataFrame, rule: PassageRule = PassageRule
 @as_step
 def _findings(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document that has any: its aligned ``passages``, and the other ``windows`` that an earlier one has."""
+
+    def realign(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text, stretches, aligned in rows:
+            removed = [] if aligned is None else [(passage["start"], passage["end"]) for passage in aligned]
+            yield *key, _aligned_passages(_word_ids(text), stretches, rule, removed)[0]
+
     aligned = _aligned(texts, rule)
-    passages = aligned.select(*KEY, "passages").where(F.size("passages") > 0).dropDuplicates(KEY)
+    passages = step(aligned.select(*KEY, "passages").where(F.size("passages") > 0).dropDuplicates(KEY))
     window = F.array("place", "source_place", *_SOURCE_KEY)
-    windows = _linked_to_first(_repeated(aligned)).groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
-    return passages.join(windows, KEY, "full")
+    windows = step(_linked_to_first(_repeated(aligned)).groupBy(*KEY).agg(F.collect_set(window).alias("windows")))
+
+    pieces = _open_pieces(aligned, windows, rule)
+    pieces = _narrowed(pieces, min(3, rule.seed_words), rule, _SEED_PARTS)
+    pieces = _narrowed(pieces, min(2, rule.seed_words), rule)
+    stretches = _open_stretches(pieces, rule)
+    joined = texts.join(stretches, KEY).join(passages, KEY, "left")
+    further = map_rows(joined, realign, f"id long, text_hash long, passages array<struct<{_PASSAGE}>>")
+    every = passages.union(further).groupBy(*KEY).agg(F.flatten(F.collect_set("passages")).alias("passages"))
+    return every.join(windows, KEY, "full")
 
 
 @as_step
 def _aligned(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """A document's ``passages``, and as its ``seed`` and ``place`` the whole windows that alignment leaves open."""
+    """A document's ``passages``, and as its ``seed`` and ``place`` the whole windows that alignment leaves open.
+
+    Its ``pieces`` are the runs of ``words`` that have ``open`` seeds or may be the source of another document's.
+    """
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *key, text, stretches, repeated in rows:
-            words = _word_ids(text)
+        for *key, text, stretches, repeated, linked in rows:
+            words, linked = _word_ids(text), repeated[:0] if linked is None else linked
             passages, equal = ([], []) if stretches is None else _aligned_passages(words, stretches, rule)
-            familiar = _runs(repeated, 1, rule.seed_words)
-            yield *key, *_open_windows(words, familiar, equal, rule.min_words), passages
+            windows = _open_windows(words, _runs(repeated, 1, rule.seed_words), equal, rule.min_words)
+            still_open = _untouched(linked, [(start, end) for _, start, end, *_ in passages], rule)
+            # Deep within an equal span, the earlier document serves as a source just as well.
+            copied = [(start and start + rule.longest, end - rule.longest * (end < len(words))) for start, end in equal]
+            needed = _near(repeated, len(words), rule) & ~_covered(copied, len(words))
+            yield *key, *windows, passages, _pieces(0, words, still_open, needed, rule)
+
+    def places(seeds: DataFrame, name: str) -> DataFrame:
+        return seeds.groupBy(*KEY).agg(F.sort_array(F.collect_list("place")).alias(name))
 
     seeds = _repeated_seeds(texts, rule)
+    links = step(_linked_to_first(seeds))
     # With the same columns in the same plan, sources and targets are read from one shuffle of the texts.
-    joined = texts.join(_stretches_per_document(texts, _linked_to_first(seeds), rule), KEY, "left")
-    places = step(seeds.groupBy(*KEY).agg(F.sort_array(F.collect_list("place")).alias("repeated")))
-    candidates = joined.join(places, KEY)
-    return map_rows(candidates, align, f"{_SOWN}, passages array<struct<{_PASSAGE}>>")
+    joined = texts.join(_stretches_per_document(texts, links, rule), KEY, "left")
+    candidates = joined.join(step(places(seeds, "repeated").join(places(links, "linked"), KEY, "left")), KEY)
+    return map_rows(candidates, align, f"{_SOWN}, passages array<struct<{_PASSAGE}>>, pieces array<struct<{_PIECE}>>")
+
+
+@as_step
+def _open_pieces(aligned: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """One row for each piece, in which the seeds that the removed ``windows`` touch are no longer open."""
+
+    def close(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, pieces, places in rows:
+            removed = [] if places is None else _runs(places, rule.min_words, rule.min_words)
+            for start, words, still_open in map(dict.values, pieces):
+                yield *key, start, words, _untouched(still_open + start, removed, rule) - start
+
+    places = windows.select(*KEY, F.sort_array(F.transform("windows", lambda window: window[0])))
+    pieces = aligned.select(*KEY, "pieces").where(F.size("pieces") > 0).distinct()
+    return map_rows(pieces.join(places, KEY, "left"), close, _PIECES)
+
+
+@as_step
+def _narrowed(pieces: DataFrame, width: int, rule: PassageRule, n_parts: int = 1) -> DataFrame:
+    """What remains of ``pieces`` where open seeds and earlier documents share enough ``width``-grams for a passage."""
+
+    def sow(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, start, words, still_open in rows:
+            grams = _grams(np.frombuffer(words, _WORD_ID), width)
+            yield *key, start, grams, np.arange(len(grams)), _near(still_open, len(grams), rule)
+
+    def trim(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, start, encoded, still_open, taken, given in rows:
+            targets, sources = rule.possible_spans(taken, width), rule.possible_spans(given, width)
+            if targets or sources:
+                words = np.frombuffer(encoded, _WORD_ID)
+                is_target = _covered(targets, len(words))
+                still_open = still_open[is_target[still_open]]
+                needed = is_target & _near(still_open, len(words), rule) | _covered(sources, len(words))
+                yield from ((*key, *piece) for piece in _pieces(start, words, still_open, needed, rule))
+
+    schema = "id long, text_hash long, start long, gram array<long>, place array<long>, is_open array<boolean>"
+    sown = step(map_rows(pieces, sow, schema))
+    grams = sown.select(*KEY, "start", F.inline(F.arrays_zip("gram", "place", "is_open")))
+    parts = [_shared_grams(grams.where(F.pmod("gram", F.lit(n_parts)) == part)) for part in range(n_parts)]
+    places = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("taken", "given")]
+    found = functools.reduce(DataFrame.union, parts).groupBy(*KEY, "start").agg(*places)
+    return map_rows(pieces.join(found, [*KEY, "start"]), trim, _PIECES)
+
+
+@as_step
+def _shared_grams(grams: DataFrame) -> DataFrame:
+    """Per piece, the places of open grams ``taken`` from an earlier document, and of those ``given`` to a later one."""
+
+    def places(condition: Column) -> Column:
+        return F.collect_list(F.when(condition, F.col("place")))
+
+    key, is_open, first, last = F.struct(*KEY), F.col("is_open"), F.col("first"), F.col("last_open")
+    ends = grams.groupBy("gram").agg(F.min(key).alias("first"), F.max(F.when(is_open, key)).alias("last_open"))
+    shared = grams.join(step(ends.where(first < last)), "gram").groupBy(*KEY, "start")
+    return shared.agg(places(is_open & (first < key)).alias("taken"), places(key < last).alias("given"))
+
+
+@as_step
+def _open_stretches(pieces: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the chained ``stretches`` that its open seeds have with the pieces of all earlier documents."""
+
+    def sow(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *piece, words, still_open in rows:
+            seeds = _grams(np.frombuffer(words, _WORD_ID), rule.seed_words)
+            yield *piece, np.unique(seeds), np.unique(seeds[still_open])
+
+    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *keys, offset, source_offset, encoded, source_encoded, still_open in rows:
+            words, source = np.frombuffer(encoded, _WORD_ID), np.frombuffer(source_encoded, _WORD_ID)
+            places, source_places = _seed_pairs(words, still_open, source, rule)
+            for first, last in _runs(places, rule.longest, 1):
+                within = slice(*np.searchsorted(places, (first, last)))
+                ours, theirs = offset + places[within], source_places[within]
+                start, end, source_start, source_end, found = _chained(ours, theirs, rule)
+                yield *keys, start, end, source_offset + source_start, found, source[source_start:source_end].tobytes()
+
+    piece, source_piece = [*KEY, "start"], [*_SOURCE_KEY, "source_start"]
+    sown = step(map_rows(pieces, sow, "id long, text_hash long, start long, seed array<long>, open array<long>"))
+    sources = sown.select(*piece, F.explode("seed")).toDF(*source_piece, "seed")
+    met = sown.select(*piece, F.explode("open").alias("seed")).join(sources, "seed")
+    pairs = met.where(F.array(*_SOURCE_KEY) < F.array(*KEY)).select(*piece, *source_piece).distinct()
+    pairs = pairs.join(pieces.select(*piece, "words").toDF(*source_piece, "source"), source_piece).join(pieces, piece)
+    paired = pairs.select(*KEY, *_SOURCE_KEY, "start", "source_start", "words", "source", "open")
+    stretches = map_rows(paired, link, f"id long, text_hash long, {_STRETCH}, {_CHAINS}, source_words binary")
+    return stretches.groupBy(*KEY).agg(F.collect_list(F.struct(*stretches.drop(*KEY).columns)).alias("stretches"))
 
 
 def _stretches_per_document(texts: DataFrame, links: DataFrame, rule: PassageRule) -> DataFrame:
@@ -211,21 +337,21 @@ def _chained_stretches(seeds: DataFrame, rule: PassageRule) -> DataFrame:
     """Stretches in which a document keeps meeting one source: their word ranges in both, and their ``chains``.
 
     A chain lists the fields of its matches one after the other, counted from the starts of these ranges.
+    Stretches with few seeds are mostly frequent lines; they stay open, for ``_open_stretches`` to decide.
     """
+    many = rule.min_words // 2
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *keys, pairs in rows:
             for stretch in np.split(pairs, np.flatnonzero(np.diff(pairs >> 32) > rule.longest) + 1):
-                yield *keys, *_chained(stretch >> 32, stretch & 2**32 - 1, rule)
+                if len(stretch) >= many:
+                    yield *keys, *_chained(stretch >> 32, stretch & 2**32 - 1, rule)
 
     pair = F.shiftleft("place", 32).bitwiseOR(F.col("source_place"))
     grouped = seeds.select(*KEY, *_SOURCE_KEY, pair.alias("pair")).groupBy(*KEY, *_SOURCE_KEY)
     linked = grouped.agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
-    schema = (
-        "id long, text_hash long, source_id long, source_hash long, "
-        "start int, end int, source_start int, source_end int, chains array<array<int>>"
-    )
-    return map_rows(linked, link, schema)
+    schema = f"id long, text_hash long, {_STRETCH}, source_end int, {_CHAINS}"
+    return map_rows(linked.where(F.size("pairs") >= many), link, schema)
 
 
 def _chained(places: np.ndarray, source_places: np.ndarray, rule: PassageRule) -> tuple:
@@ -237,12 +363,14 @@ def _chained(places: np.ndarray, source_places: np.ndarray, rule: PassageRule) -
     return start, end, source_start, source_end, [list(itertools.chain.from_iterable(chain)) for chain in found]
 
 
-def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRule) -> tuple[list[tuple], list[Span]]:
+def _aligned_passages(
+    words: np.ndarray, stretches: np.ndarray, rule: PassageRule, removed: Iterable[Span] = ()
+) -> tuple[list[tuple], list[Span]]:
     """Align the longest stretches first, and list the passages that remove a word which those before have left.
 
     With them come the spans in which they equal their sources word for word.
     """
-    passages, equal, is_removed = [], [], bytearray(len(words))
+    passages, equal, is_removed = [], [], bytearray(_covered(removed, len(words)))
 
     def leaves_words(start: int, end: int) -> bool:
         return is_removed.find(0, max(start, 0), end) >= 0
@@ -250,7 +378,7 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
     def candidates(stretch: dict) -> Iterator[Passage]:
         offset = stretch["start"]
         ours, source = words[offset : stretch["end"]], np.frombuffer(stretch["source_words"], _WORD_ID)
-        if not leaves_words(offset, stretch["end"]) or not _may_hold_passage(ours, source, rule):
+        if not leaves_words(offset, stretch["end"]):
             return
         aligner = Aligner(ours.tolist(), source.tolist(), rule.min_words, rule.min_similarity)
         matches, max_edits = [], rule.max_edits(rule.longest)
@@ -259,12 +387,20 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
             if leaves_words(offset + chain[0].start - rule.seed_window, offset + chain[-1].end + rule.seed_window):
                 yield from (aligner.widened(passage, max_edits) for passage in aligner.passages(chain))
             matches += chain
+        matches = [match for match in matches if leaves_words(offset + match.start, offset + match.end)]
+        if not matches:
+            return
+        possible, possible_source = _possible_words(ours, source, rule)
         for match in matches:
-            if leaves_words(offset + match.start, offset + match.end):
+            fits = possible[match.start : match.end] & possible_source[match.source_start : match.source_end]
+            if leaves_words(offset + match.start, offset + match.end) and fits.any():
                 if passage := aligner.passage_around(match, max_edits):
                     yield passage
 
-    for stretch in sorted(stretches, key=lambda it: (it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY))):
+    def longest_first(it: dict) -> tuple:
+        return it["start"] - it["end"], it["start"], *map(it.get, _SOURCE_KEY), it["source_start"]
+
+    for stretch in sorted(stretches, key=longest_first):
         offset, source_offset = stretch["start"], stretch["source_start"]
         for passage in candidates(stretch):
             start, end = offset + passage.start, offset + passage.end
@@ -276,12 +412,42 @@ def _aligned_passages(words: np.ndarray, stretches: np.ndarray, rule: PassageRul
     return passages, equal
 
 
-def _may_hold_passage(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> bool:
-    """Whether the two share enough pairs of words for a passage, which is far cheaper to tell than to align them."""
-    width = min(2, rule.seed_words)
-    theirs = set(_grams(source, width).tolist())
-    shared = np.flatnonzero([gram in theirs for gram in _grams(words, width).tolist()])
-    return bool(rule.possible_spans(shared, width))
+def _seed_pairs(words: np.ndarray, places: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Each of the seeds at ``places`` with each of its places in ``source``, as two rows, if a passage can hold it."""
+    possible, possible_source = _possible_words(words, source, rule)
+    places, occurrences = places[possible[places]], defaultdict(list)
+    for place in np.flatnonzero(possible_source).tolist() if len(places) else ():
+        occurrences[source[place : place + rule.seed_words].tobytes()].append(place)
+    pairs = [(at, other) for at in places.tolist() for other in occurrences[words[at : at + rule.seed_words].tobytes()]]
+    return np.array(pairs, np.int64).reshape(-1, 2).T
+
+
+def _possible_words(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of each can lie in a passage between the two. Counting words is far cheaper than aligning them."""
+    possible = _supplied(words, source, rule)
+    possible_source = _supplied(source, words[possible], rule)
+    return _supplied(words, source[possible_source], rule), possible_source
+
+
+def _supplied(words: np.ndarray, stock: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Which ``words`` lie in a span for which ``stock`` has enough of a passage's words, each as often as needed."""
+    if len(stock) < rule.least_unedited[0]:
+        return np.zeros(len(words), bool)
+    order, stock, places = np.argsort(words, kind="stable"), np.sort(stock), np.arange(len(words))
+    ranked = words[order]
+    back = np.maximum(places - stock.searchsorted(ranked, "right") + stock.searchsorted(ranked), -1)
+    # A span that starts at or before this place has used up the stock of the word.
+    used_up = np.full(len(words) + rule.longest, len(words), np.int32)
+    used_up[order] = np.where((back >= 0) & (ranked[back] == ranked), order[back], -1)
+    stocked, spans = np.flatnonzero(used_up[: len(words)] < places), []
+    for low, high in rule.possible_spans(stocked, 1):
+        for block in range(low, high, _BLOCK_STARTS):
+            starts = stocked[slice(*stocked.searchsorted((block, min(block + _BLOCK_STARTS, high))))]
+            is_stocked = used_up[starts[:, None] + np.arange(rule.longest)] < starts[:, None]
+            is_end = is_stocked & (is_stocked.cumsum(1, np.int32) >= rule.least_unedited)
+            ends, has_end = starts + rule.longest - is_end[:, ::-1].argmax(1), is_end.any(1)
+            spans += zip(starts[has_end].tolist(), ends[has_end].tolist())
+    return _covered(spans, len(words))
 
 
 def _open_windows(words: np.ndarray, familiar: Iterable[Span], equal: Iterable[Span], length: int) -> tuple:
@@ -318,6 +484,34 @@ def _completed(passages: list[tuple], windows: np.ndarray, n_words: int, length:
     return passages + added
 
 
+def _pieces(offset: int, words: np.ndarray, seeds: np.ndarray, needed: np.ndarray, rule: PassageRule) -> list[tuple]:
+    """Each run of ``needed`` words: its start in the document, its words, and the open ``seeds`` counted from there."""
+    return [
+        (offset + start, words[start:end].tobytes(), seeds[(start <= seeds) & (seeds + rule.seed_words <= end)] - start)
+        for start, end in _runs(np.flatnonzero(needed), 1, 1)
+    ]
+
+
+def _untouched(places: np.ndarray, removed: list[Span], rule: PassageRule) -> np.ndarray:
+    """Those of the sorted ``places`` whose seed has no word in a ``removed`` span."""
+    if not removed or not len(places):
+        return places
+    return places[~_covered([(start - rule.seed_words + 1, end) for start, end in removed], places[-1] + 1)[places]]
+
+
+def _near(places: np.ndarray, n_words: int, rule: PassageRule) -> np.ndarray:
+    """Which words the alignment of seeds at the sorted ``places`` can reach."""
+    runs = _runs(places, rule.longest, rule.seed_words)
+    return _covered([(start - rule.min_words, end + rule.min_words) for start, end in runs], n_words)
+
+
+def _covered(spans: Iterable[Span], n_words: int) -> np.ndarray:
+    is_covered = np.zeros(n_words, bool)
+    for start, end in spans:
+        is_covered[max(start, 0) : max(end, 0)] = True
+    return is_covered
+
+
 def _runs(places: np.ndarray, max_step: int, length: int) -> list[Span]:
     """The runs of sorted ``places`` at most ``max_step`` apart, each to ``length`` words after its last place."""
     runs = np.split(places, np.flatnonzero(np.diff(places) > max_step) + 1)

@@ -147,7 +147,8 @@ class Aligner:
         """The best passage through ``match``, even if its edits lie too close together for ``passages``."""
         if self._words[match.start : match.end] != self._source[match.source_start : match.source_end]:
             return None
-        core = Passage(match.start, match.end, match.source_start, match.source_end, 1.0, [match])
+        middle = Match(match.start + match.length // 2, match.source_start + match.length // 2, 1)
+        core = Passage(middle.start, middle.end, middle.source_start, middle.source_end, 1.0, [middle])
         return self.widened(core, max_edits)
 
     def widened(self, core: Passage, max_edits: int) -> Passage | None:
@@ -227,22 +228,28 @@ def _reaches(match: Match, words: list[int], source: list[int], max_edits: int)
     """The ways to go on from ``match`` and end on equal words: the words taken from each text, and the edits.
 
     These are the furthest points on each diagonal, as in Ukkonen, "Algorithms for approximate string matching" (1985).
+    A way is left out if another gets as far in both texts with no more edits.
     """
     start, source_start = match.end, match.source_end
     room, source_room = len(words) - start, len(source) - source_start
-    furthest = {0: _agreeing(words, start, source, source_start)}
+    furthest = [_agreeing(words, start, source, source_start)]
     found = [(furthest[0], furthest[0], 0)]
     for edits in range(1, max_edits + 1) if room and source_room else ():
-        last, furthest = furthest, {}
-        for shift in range(-min(edits, room), min(edits, source_room) + 1):
-            taken = max(last.get(shift, -1) + 1, last.get(shift + 1, -1) + 1, last.get(shift - 1, 0))
-            most = min(room, source_room - shift)
-            edited = taken = min(taken, most)
-            while taken < most and words[start + taken] == source[source_start + taken + shift]:
+        last, furthest, ends = [-1, -1, *furthest, -1, -1], [], []
+        for shift, skipped, replaced, added in zip(range(-edits, edits + 1), last, last[1:], last[2:]):
+            taken = max(skipped, replaced + 1, added + 1)
+            most, theirs = min(room, source_room - shift), source_start + shift
+            while taken < most and words[start + taken] == source[theirs + taken]:
                 taken += 1
-            furthest[shift] = taken
-            if taken > edited:
-                found.append((taken, taken + shift, edits))
+            furthest.append(taken)
+            if taken > replaced + 1:
+                for end in range(min(taken, most), max(replaced + 1, -shift - 1), -1):
+                    if words[start + end - 1] == source[theirs + end - 1]:
+                        ends.append((end, end + shift))
+                        break
+        for taken, source_taken in sorted(ends, reverse=True):
+            if not any(taken <= other and source_taken <= its for other, its, _ in reversed(found)):
+                found.append((taken, source_taken, edits))
     return found
 
 
