@@ -133,6 +133,17 @@ def test_an_edited_passage_goes_although_its_seeds_first_occur_in_quotations(spa
     assert [tuple(found) for found in result[17].passages] == [(16, 20, 110, 20, 110, 89 / 90)]
 
 
+@pytest.mark.side_by_side
+def test_an_edited_tail_goes_although_another_source_took_all_words_near_its_seeds(spark, tmp_path):
+    # The passages and the corrupted tail are made up for the test.
+    head, middle, tail = prose("head", 80).split(), prose("middle", 40).split(), prose("tail", 40)
+    changed = with_words_changed(tail, range(0, 40, 4)).split()
+    passages = [middle + tail.split(), head + middle + changed[:20], head + middle + changed]
+    *_, last = sorted(remove_shared_passages(table(spark, tmp_path, "documents", embedded(passages))).collect())
+    assert last.n_removed == 160
+    assert [passage.source_doc_id for passage in last.passages] == [1, 0]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_have_defined_results(spark, tmp_path):
     rows = [*odd_documents(), document(0, "tick tock " * 10), document(913, "tick tock " * 300)]

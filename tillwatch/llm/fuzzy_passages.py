@@ -7,9 +7,9 @@
 4. Each chain is aligned with the source's words, and the passages that prove long and similar enough are cut out.
 5. First occurrences can mislead, as when each part of a passage was quoted somewhere else before. So wherever repeated
    seeds run on for a passage's length and alignment found no equal text, every window of that length becomes a seed.
-6. A seed that an earlier document has, and whose words all remain, is *open*. Open seeds are joined to all their earlier
-   occurrences, and chained and aligned again. Before that, counts of shared shorter grams rule out the places where no
-   passage or source can lie, so that a frequent line alone makes no pairs.
+6. A seed that an earlier document has, and whose words all remain, is *open*. Open seeds are joined to all their
+   earlier occurrences, and chained and aligned again. Before that, counts of shared shorter grams rule out the places
+   where no passage or source can lie, so that a frequent line alone seldom makes pairs.
 
 Every run of ``min_words`` words that an earlier document has is thus removed; step 5 compares such runs by a 64-bit
 hash. An edited passage is aligned with its source unless every seed that they share has lost a word already.
@@ -59,7 +59,6 @@ class PassageRule:
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_window: int = 12
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 < self.min_similarity <= 1:
@@ -384,7 +383,8 @@ def _aligned_passages(
         matches, max_edits = [], rule.max_edits(rule.longest)
         for fields in stretch["chains"]:
             chain = list(map(Match._make, itertools.batched(fields.tolist(), len(Match._fields))))
-            if leaves_words(offset + chain[0].start - rule.seed_window, offset + chain[-1].end + rule.seed_window):
+            # Any chain can be extended to both ends of its stretch.
+            if leaves_words(offset, stretch["end"]):
                 yield from (aligner.widened(passage, max_edits) for passage in aligner.passages(chain))
             matches += chain
         matches = [match for match in matches if leaves_words(offset + match.start, offset + match.end)]
