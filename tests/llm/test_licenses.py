@@ -43,6 +43,30 @@ def test_size_bounds_prune_nothing_that_a_full_comparison_finds(spark, tmp_path,
     assert sum(map(bool, expected)) > 20
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_file(spark, tmp_path):
+    def paragraphs(name: str) -> list[str]:
+        return re.split(r"\s(?=\d\. |THIS SOFTWARE IS|You may obtain|http://)", dict(TEMPLATES)[name])
+
+    def source_file(parts: list[str]) -> str:
+        header = "\n *\n".join(textwrap.indent(textwrap.fill(part, 70), " * ") for part in parts)
+        return f"{prose(1, 300)}\n\n/*\n{header}\n */\n{prose(2, 500)}"
+
+    # The files and their copyright holder are made up for the test.
+    two, three, apache = map(paragraphs, ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"))
+    named = [part.replace("the copyright holder", "Nobody Ltd") for part in three]
+    cases = [
+        (two, [("BSD-2-Clause", 1.0)]),
+        (["(c) Nobody. All rights reserved.", *three], [("BSD-3-Clause", 1.0), (ALL_RIGHTS_RESERVED, 1.0)]),
+        (named, [("BSD-3-Clause", pytest.approx(0.98, abs=0.01))]),
+        ([*three, *apache], [("Apache-2.0", 1.0), ("BSD-3-Clause", 1.0)]),
+        ([*two, prose(3, 100), *three], [("BSD-2-Clause", 1.0), ("BSD-3-Clause", 1.0)]),
+        ([two[0], *[two[1]] * 30, *two[2:]], [("BSD-2-Clause", pytest.approx(1, abs=0.01))]),
+    ]
+    rows = [document(number, source_file(parts)) for number, (parts, _) in enumerate(cases)]
+    found = sorted(scan_licenses(table(spark, tmp_path, "documents", rows)).collect())
+    assert [list(map(tuple, row.licenses)) for row in found] == [expected for _, expected in cases]
+
+
 def test_notices_headers_and_odd_rows(spark, tmp_path):
     header = textwrap.indent(textwrap.fill(dict(TEMPLATES)["BSD-3-Clause"], 70), " * ")
     cases = [

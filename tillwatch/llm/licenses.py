@@ -1,13 +1,14 @@
 """Recognising licences by the Dice coefficient of word bigrams. Everything runs inside the JVM, without a shuffle.
 
-A licence may be a whole file, a paragraph at its head or one sentence in an article, so each sentence, line and
-paragraph of a text is a *passage* to compare, and so is the whole. Dice is ``2 * shared / (a + b)`` for sets of
-``a`` and ``b`` bigrams. A passage shares at most ``b`` with a template, and at most those of its bigrams that any
-template has. These sizes rule out nearly every passage and template before two sets are intersected.
+A licence may be a whole file, some paragraphs at its head or one sentence in an article, so each sentence, line,
+paragraph and run of paragraphs of a text is a *passage* to compare, and so is the whole. Dice is
+``2 * shared / (a + b)`` for sets of ``a`` and ``b`` bigrams. A passage shares at most ``b`` with a template, and at
+most those of its bigrams that any template has. These sizes rule out nearly every passage and template before two
+sets are intersected.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?] "
 # Spellings that mean the same in a licence.
 _EQUIVALENTS = {"licenc": "licens", "https:": "http:", "&": " and "}
+_RUNS_TYPE = "array<struct<first: int, last: int, match: struct<distance: double, license: string, agreement: int>>>"
 
 
 def scan_licenses(
@@ -35,6 +37,8 @@ def scan_licenses(
 
     ``templates`` are (licence, text) pairs. Case, punctuation, layout and comment marks do not count. A passage
     stands for the template that is nearest to it, if that reaches ``threshold``; in a tie names sort ascending.
+    Where runs of paragraphs overlap, the one that agrees most with its template decides the licence, so the first
+    clauses of a long licence do not pass for a shorter one.
 
     A null or empty text has no licence, and a text of any length is read whole. Rows are independent, so ids may be
     null or repeated. Other columns are ignored, and an empty table gives no rows.
@@ -42,8 +46,14 @@ def scan_licenses(
     if not 0 < threshold <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Need 0 < threshold <= 1, and at most {MAX_TEMPLATE_CHARS} characters of templates.")
     catalog = _Catalog(documents.sparkSession, templates, threshold)
-    passages = let(_outline(text_or_empty()), _passages)
-    nearest = F.transform(passages, lambda words: let(_bigrams(words), catalog.nearest))
+
+    def matches(outline: Column) -> Column:
+        single = F.transform(_passages(outline), lambda words: let(_bigrams(words), catalog.nearest))
+        paragraphs = F.transform(outline, lambda lines: F.flatten(F.flatten(lines)))
+        runs = let(F.filter(paragraphs, lambda words: F.size(words) > 0), lambda it: _matching_runs(it, catalog))
+        return F.concat(single, let(runs, _uncontested))
+
+    nearest = let(_outline(text_or_empty()), matches)
     licenses = let(F.sort_array(F.array_compact(nearest)), _best_of_each)
     return documents.select("doc_id", "text").select("doc_id", computed_once(licenses).alias("licenses"))
 
@@ -58,10 +68,19 @@ class _Catalog:
         entries = [row.asDict() for row in given.select("license", bigrams.alias("bigrams")).collect() if row.bigrams]
         self._templates = _constant(entries, "license: string, bigrams: array<long>")
         self._vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+        self._largest = max((len(entry["bigrams"]) for entry in entries), default=0)
         self._threshold = threshold
 
+    def max_size(self, bigrams: Column) -> Column:
+        """The most distinct bigrams that a passage can have and still match, in a text with these ``bigrams``."""
+        known = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(self._vocabulary)))
+        return F.ceil(F.least(F.size(known), F.lit(self._largest)) * (2 / self._threshold - 1))
+
     def nearest(self, bigrams: Column) -> Column:
-        """The ``distance`` and ``license`` of a passage's nearest template, or null if none is near enough."""
+        """The ``distance`` and ``license`` of a passage's nearest template, or null if none is near enough.
+
+        Their ``agreement`` is the number of bigrams that both have, less those that only one has.
+        """
 
         def if_any(known: Column) -> Column:
             size = F.size(F.array_distinct(bigrams))
@@ -81,8 +100,12 @@ class _Catalog:
             return dice(F.least(F.size(known), template_size), template_size) >= self._threshold
 
         def scored(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(template.bigrams, known)), F.size(template.bigrams))
-            return F.struct((-score).alias("distance"), template.license.alias("license"))
+            def match(shared: Column) -> Column:
+                distance = (-dice(shared, F.size(template.bigrams))).alias("distance")
+                agreement = (3 * shared - size - F.size(template.bigrams)).alias("agreement")
+                return F.struct(distance, template.license.alias("license"), agreement)
+
+            return let(F.size(F.array_intersect(template.bigrams, known)), match)
 
         best = F.array_min(F.transform(F.filter(self._templates, could_match), scored))
         near_enough = let(best, lambda found: F.when(-found.distance >= self._threshold, found))
@@ -135,6 +158,62 @@ def _passages(paragraphs: Column) -> Column:
     return F.concat(F.flatten(lines), wholes(lines, 1), wholes(paragraphs, 2), wholes(F.array(paragraphs), 3))
 
 
+def _matching_runs(paragraphs: Column, catalog: _Catalog) -> Column:
+    """The ``first`` and ``last`` paragraph and the ``match`` of each run of several that is near a template."""
+
+    def runs_from(words: Column, first: Column, max_size: Column) -> Column:
+        def state(bigrams: Column, last: Column, found: Column) -> Column:
+            return F.struct(bigrams.alias("bigrams"), last.alias("last"), found.alias("found"))
+
+        def lengthened(run: Column, following: Column) -> Column:
+            def compared(bigrams: Column) -> Column:
+                is_new = (run.last == first) | (F.size(bigrams) > F.size(run.bigrams))
+                match = F.when(is_new, catalog.nearest(bigrams)).alias("match")
+                longer = F.array(F.struct(first.alias("first"), (run.last + 1).alias("last"), match))
+                found = F.concat(run.found, F.filter(longer, lambda it: it.match.isNotNull()))
+                return state(bigrams, run.last + 1, found)
+
+            joined = F.concat(F.slice(F.get(paragraphs, run.last), -1, 1), following)
+            return while_small(run, let(F.array_union(run.bigrams, let(joined, _bigrams)), compared))
+
+        # A fold cannot stop early, so it takes ever larger slices and skips those after the run has grown too large.
+        def doubled(run: Column, _: Column) -> Column:
+            following = F.slice(paragraphs, run.last + 2, run.last - first + 1)
+            return while_small(run, F.aggregate(following, run, lengthened))
+
+        def while_small(run: Column, longer: Column) -> Column:
+            return F.when(F.size(run.bigrams) <= max_size, longer).otherwise(run)
+
+        alone = state(F.array_distinct(_bigrams(words)), first, F.array().cast(_RUNS_TYPE))
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(paragraphs)).cast("int")), alone, doubled).found
+
+    def runs(max_size: Column) -> Column:
+        found = F.flatten(F.transform(paragraphs, lambda words, first: runs_from(words, first, max_size)))
+        return F.when(max_size > 0, found)
+
+    several = F.when(F.size(paragraphs) > 1, let(catalog.max_size(let(F.flatten(paragraphs), _bigrams)), runs))
+    return F.coalesce(several, F.array().cast(_RUNS_TYPE))
+
+
+def _uncontested(runs: Column) -> Column:
+    """The matches of ``runs``, but for those that overlap a run of another licence which no overlapping run beats."""
+
+    def unopposed(rivals: Column, opposes: Callable[[Column, Column], Column]) -> Column:
+        def is_opposed(run: Column) -> Column:
+            overlapping = F.filter(rivals, lambda rival: (rival.first <= run.last) & (run.first <= rival.last))
+            return F.exists(overlapping, lambda rival: opposes(rival.match, run.match))
+
+        return F.filter(runs, lambda run: ~is_opposed(run))
+
+    def beats(rival: Column, match: Column) -> Column:
+        return rival.agreement > match.agreement
+
+    def overrules(rival: Column, match: Column) -> Column:
+        return beats(rival, match) & (rival.license != match.license)
+
+    return let(unopposed(runs, beats), lambda best: unopposed(best, overrules).match)
+
+
 def _best_of_each(ordered: Column) -> Column:
     """Of matches in order of distance, the first for each licence."""
 
