@@ -14,7 +14,10 @@ from tillwatch.operators.snapshots import recent_entries
 from tillwatch.plans.detection import price_band_clipping
 from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import BY_STATUS, RECENT_ORDERS, STORED_ORDER
+from tillwatch.skew.anchored_windows import ROUTES_PER_TASK, _taken_routes
 from tillwatch.skew.hot_keys import HOT_ROWS_SETTING, HotKeys
+from tillwatch.skew.ordered_groups import SLICE
+from tillwatch.skew.window_kernels import AT, LENGTH, OPENED, WEIGHT, WEIGHT_BEFORE
 from tillwatch.sources.order_store import OrderStore
 from tillwatch.sources.replaced_table import SnapshotStore
 from tillwatch.streaming.refresh import Refresher
@@ -101,3 +104,14 @@ def test_an_id_that_is_hot_among_verdicts_is_spread_over_tasks(spark):
     per_task = rows_of(latency_pairs(orders, verdicts).groupBy(F.spark_partition_id()).count())
     assert sum(count for _, count in per_task) == 1_001
     assert max(count for _, count in per_task) < 500
+
+
+def test_the_routes_of_a_hot_account_are_not_broadcast_although_their_file_is_tiny(spark):
+    time = F.col("id")
+    fields = {SLICE: F.floor(time / 1_000), "user_id": F.lit("guest"), AT: time, OPENED: time, WEIGHT_BEFORE: time}
+    constants = dict.fromkeys([WEIGHT, LENGTH], F.lit(1_001).cast("long"))
+    routes = saved(spark.range(4_000).withColumns(fields | constants).drop("id"))
+    # The hint stands for a size estimate by which the routes are the smaller side.
+    taken = _taken_routes(F.broadcast(routes), ROUTES_PER_TASK + 1, ["user_id"], slices=4)
+    assert "BuildLeft" not in taken._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(taken.select(SLICE, AT), [(0, 0), (1, 1_001), (2, 2_002), (3, 3_003)])

@@ -150,8 +150,9 @@ def _taken_routes(routes: DataFrame, count: int, keys: Sequence[str], slices: in
         by_parent = routes.withColumn(SLICE, parent).groupBy(SLICE, *keys)
         coarse, coarse_count = saved_and_counted(by_parent.applyInArrow(shorten_routes, routes.schema))
         entries = _taken_routes(coarse, coarse_count, keys, math.ceil(slices / FAN_IN)).select(
-            F.struct(SLICE, *keys).alias("_branch"), F.col(AT).alias("_entry")
+            F.struct(SLICE, *keys).alias("_entered"), F.col(AT).alias("_entry")
         )
-        entered = routes.withColumn("_branch", F.struct(parent, *keys)).join(entries, "_branch")
-        candidates = entered.where(F.col(AT) >= F.col("_entry")).drop("_entry")
+        # Routes compress so well that millions look small enough to broadcast. A semi join never holds its left side.
+        is_ahead = (F.col("_branch") == F.col("_entered")) & (F.col(AT) >= F.col("_entry"))
+        candidates = routes.withColumn("_branch", F.struct(parent, *keys)).join(saved(entries), is_ahead, "left_semi")
     return candidates.groupBy("_branch").applyInArrow(follow_routes, candidates.schema).drop("_branch")
