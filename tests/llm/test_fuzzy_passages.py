@@ -1,16 +1,20 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.builders import document, odd_documents, prose, supplied, table, with_words_changed, write_table
+from tillwatch.llm import fuzzy_passages, shared_grams
 from tillwatch.llm.corpus import read_corpus_table
-from tillwatch.llm.fuzzy_passages import remove_shared_passages
-from tillwatch.llm.kernels.chaining import GAP_COST, Match, chains, edit_distance
+from tillwatch.llm.fuzzy_passages import PassageRule, remove_shared_passages
+from tillwatch.llm.kernels.chaining import GAP_COST, Aligner, Match, chains, edit_distance, joined_seeds
+from tillwatch.llm.kernels.source_index import SourceIndex
 from tillwatch.llm.queries import substring_dedup
+from tillwatch.llm.steps import map_rows
 
 WORDS = st.lists(st.integers(0, 3), max_size=40)
 
@@ -151,3 +155,59 @@ def test_odd_rows_have_defined_results(spark, tmp_path):
     assert sorted(row.n_words for row in result) == sorted(len(brute_force.words_of(row[1])) for row in rows)
     assert {row.doc_id: row.source_doc_ids for row in result if row.n_removed} == {None: [906], 910: [909], 913: [912]}
     assert [row.n_removed for row in result if row.doc_id == 913] == [600]
+
+
+def test_texts_that_all_nearly_share_a_passage_make_no_row_for_each_pair(spark, tmp_path, monkeypatch):
+    # The runs of one word are made up for the test.
+    runs, rows_read = [["the"] * 35] * 300, spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            rows_read.add(1)
+            yield row
+
+    def map_counted_rows(rows, function, schema):
+        return map_rows(rows, lambda tuples: function(counted(tuples)), schema)
+
+    monkeypatch.setattr(fuzzy_passages, "map_rows", map_counted_rows)
+    result = remove_shared_passages(table(spark, tmp_path, "documents", embedded(runs))).collect()
+    assert [row.n_removed for row in result] == [0] * len(runs)
+    assert rows_read.value < len(runs) * (20 + spark.sparkContext.defaultParallelism)
+
+
+def test_passages_go_across_many_bundles_groups_and_turns(spark, tmp_path, monkeypatch):
+    for name, size in {"_BUNDLE_BYTES": 2_000, "_BUCKET_GRAMS": 500}.items():
+        monkeypatch.setattr(shared_grams, name, size)
+    for name, size in {"_GROUP_BYTES": 300, "_INDEX_BYTES": 1, "_LEAST_TURN_BYTES": 10_000}.items():
+        monkeypatch.setattr(fuzzy_passages, name, size)
+    monkeypatch.setattr(fuzzy_passages, "input_bytes", lambda _: 0)
+    # The passages and their corrupted copies are made up for the test.
+    sources = [prose(number, 60) for number in range(40)]
+    copies = [with_words_changed(source, range(2, 59, 5)) for source in sources]
+    documents = table(spark, tmp_path, "documents", embedded([text.split() for text in sources + copies]))
+    result = [list(map(tuple, row.passages)) for row in sorted(remove_shared_passages(documents).collect())]
+    assert result == [[]] * 40 + [[(number, 20, 80, 20, 80, 0.8)] for number in range(40)]
+
+
+def test_no_shortcut_rules_out_a_passage_between_runs_of_few_words():
+    # The runs of words and their corrupted copies are made up for the test.
+    rule, dice, n_passages, n_spared = PassageRule(min_words=20), random.Random(0), 0, 0
+    max_edits = rule.max_edits(rule.longest)
+    for _ in range(150):
+        runs = [(dice.randrange(6), dice.randint(1, 12)) for _ in range(dice.randint(2, 10))]
+        source = np.repeat(*zip(*runs)).astype(np.uint32)
+        changed = [(word if dice.random() < 0.8 else 9, max(length + dice.randint(-3, 3), 1)) for word, length in runs]
+        words = np.repeat(*zip(*changed)).astype(np.uint32)
+        seeds, source_seeds = (fuzzy_passages._grams(text, rule.seed_words) for text in (words, source))
+        places, source_places = np.nonzero(seeds[:, None] == source_seeds)
+        matches = joined_seeds(places, source_places, rule.seed_words) if len(places) else []
+        aligner = Aligner(words.tolist(), source.tolist(), rule.min_words, rule.min_similarity)
+        promising, reachable = aligner.promising(matches, max_edits), fuzzy_passages._reachable(words, source, rule)
+        index = SourceIndex([source + 10, source, words], rule.seed_words, rule.min_words, rule.min_similarity)
+        partners = list(index.partners(words, seeds, 2))
+        n_spared += len(matches) - len(promising)
+        for match in matches:
+            if passage := aligner.passage_around(match, max_edits):
+                assert match in promising and reachable[passage.start : passage.end].all() and partners == [1]
+                n_passages += 1
+    assert n_passages > 100 and n_spared > 100
