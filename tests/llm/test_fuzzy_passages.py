@@ -11,10 +11,11 @@ from tests.llm.builders import document, odd_documents, prose, supplied, table,
 from tillwatch.llm import fuzzy_passages, shared_grams
 from tillwatch.llm.corpus import read_corpus_table
 from tillwatch.llm.fuzzy_passages import PassageRule, remove_shared_passages
+from tillwatch.llm.kernels import chaining
 from tillwatch.llm.kernels.chaining import GAP_COST, Aligner, Match, chains, edit_distance, joined_seeds
 from tillwatch.llm.kernels.source_index import SourceIndex
 from tillwatch.llm.queries import substring_dedup
-from tillwatch.llm.steps import map_rows
+from tillwatch.llm.steps import map_rows, step
 
 WORDS = st.lists(st.integers(0, 3), max_size=40)
 
@@ -211,3 +212,85 @@ def test_no_shortcut_rules_out_a_passage_between_runs_of_few_words():
                 assert match in promising and reachable[passage.start : passage.end].all() and partners == [1]
                 n_passages += 1
     assert n_passages > 100 and n_spared > 100
+
+
+@pytest.mark.parametrize("sizes", [{}, {"_HOME_BYTES": 1_000, "_GROUP_BYTES": 2_000, "_LEAST_TURN_BYTES": 200_000}])
+def test_texts_made_of_common_phrases_are_not_sent_to_the_search(spark, tmp_path, monkeypatch, sizes):
+    # The phrases and the corrupted copy are made up for the test. No two of these texts share more than one phrase.
+    texts = [" ".join(prose(f"{at}-{(a + at * b) % 7}", 12) for at in range(5)) for a in range(7) for b in range(7)]
+    texts.append(with_words_changed(texts[30], range(2, 59, 5)))
+    routed, ids_sent = fuzzy_passages._routed, set()
+
+    def watched(*args):
+        routes = routed(*args)
+        ids_sent.update(route.id for route in routes.collect())
+        return routes
+
+    for name, value in {**sizes, "_routed": watched}.items():
+        monkeypatch.setattr(fuzzy_passages, name, value)
+    documents = table(spark, tmp_path, "documents", embedded([text.split() for text in texts]))
+    result = [list(map(tuple, row.passages)) for row in sorted(remove_shared_passages(documents).collect())]
+    assert result == [[]] * 49 + [[(30, 20, 80, 20, 80, 0.8)]]
+    assert ids_sent == {30, 49}
+
+
+@pytest.mark.parametrize("open_only", [False, True])
+def test_every_gram_learns_where_it_is_first_open(spark, monkeypatch, open_only):
+    for name, size in {"_BUNDLE_BYTES": 500, "_BUCKET_GRAMS": 50}.items():
+        monkeypatch.setattr(shared_grams, name, size)
+    dice, runs, grams, firsts = random.Random(0), [], [], {}
+    for number in range(60):
+        words = [dice.randrange(6) for _ in range(dice.randrange(25))]
+        is_open = [dice.random() < 0.4 for _ in words]
+        runs.append((number, np.array(words, shared_grams.WORD_ID).tobytes(), bytes(is_open)))
+        for place, gram in enumerate(zip(words, words[1:], words[2:])):
+            if is_open[place]:
+                firsts.setdefault(gram, (number, place))
+            if is_open[place] or not open_only:
+                grams.append((number, place, gram))
+
+    def listed(rows):
+        return ((number, *gram) for number, _, *arrays in rows for gram in zip(*arrays))
+
+    rows = spark.createDataFrame(runs, "number long, words binary, is_open binary")
+    bundles = step(shared_grams.bundled(rows, lambda runs: ([run] for run in runs), "number: long"))
+    found = shared_grams.map_first_open(bundles, 3, listed, "run long, place long, first long, at long", open_only)
+    expected = [(number, place, *firsts.get(gram, (shared_grams.NOWHERE, 0))) for number, place, gram in grams]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_run_of_one_word_sows_one_window():
+    words = np.array([1, *[2] * 500, 3], np.uint32)
+    _, places, times = fuzzy_passages._open_windows(words, [(0, len(words))], [], 50)
+    assert (places.tolist(), times.tolist()) == ([0, 1, 452], [1, 451, 1])
+
+
+def test_rare_words_sift_out_no_source_that_is_a_partner_on_its_own():
+    dice, words = np.random.default_rng(0), np.arange(80, dtype=np.uint32)
+    shares = [0] * 80 + list(np.linspace(0.3, 0.9, 40))
+    sources = [np.where((words < 25) | (dice.random(80) < share), words, 99) for share in shares]
+    seeds = fuzzy_passages._grams(words, 4)
+    alone = [n for n, it in enumerate(sources) if list(SourceIndex([it], 4, 50, 0.8).partners(words, seeds, 1))]
+    assert list(SourceIndex(sources, 4, 50, 0.8).partners(words, seeds, len(sources))) == alone
+    assert 10 < len(alone) < 40
+
+
+def test_the_ways_ahead_are_the_furthest_equal_words_of_the_full_table():
+    dice, max_edits = random.Random(0), 6
+    for _ in range(20):
+        words, source = ([w for _ in range(6) for w in [dice.randrange(3)] * dice.randint(1, 25)] for _ in range(2))
+        ways_from = chaining._Ways(words, [9, *source])
+        for start in range(0, len(words), 4):
+            cells, above = [(0, 0, 0)], list(range(len(source) + 1))
+            for taken, word in enumerate(words[start:], 1):
+                row = [taken]
+                for its, other in enumerate(source, 1):
+                    row.append(min(above[its - 1] + (word != other), above[its] + 1, row[-1] + 1))
+                    if word == other and row[-1] <= max_edits:
+                        cells.append((taken, its, row[-1]))
+                above = row
+            expected = []
+            for cell in sorted(cells, key=lambda cell: (cell[2], -cell[0], -cell[1])):
+                if not any(cell[0] <= way[0] and cell[1] <= way[1] for way in expected):
+                    expected.append(cell)
+            assert list(ways_from(start, 1, max_edits)) == expected
