risk_list_what_if: follow far fewer routes for busy accounts

Symptom: Once an account is busy enough to be sliced, CPU time and shuffle grow faster than the order history.
Evidence: Each slice kept a route for every order of its first minute in every scenario, and both slices and orders a minute grow with the data: 559,247 routes for 10 million orders, 3,531,173 for 30 million.
Fix: Keep one route for each window that a slice can leave open, over slices joined down to one a task (about 50,000 rows at most) and dealt to tasks in turn.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 284 s, shuffle 0.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 1151 -> 664 s, shuffle 2.30 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; with hot keys, at 1 GB of input CPU 595 -> 334 s, shuffle 0.46 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -6,6 +6,7 @@ then judged in every scenario that touches it. Busy accounts are sliced as in ``
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +17,7 @@ from tillwatch.functions.times import MICROS
 from tillwatch.operators import reversal_kernels
 from tillwatch.operators.reversal_kernels import count_changes, scenario_routes
 from tillwatch.operators.screening import PLACING_ORDER, Rules
+from tillwatch.runtime.sizes import shuffle_tasks
 from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import LONG, RISK_FLAG, TEXT, record
 from tillwatch.skew.anchored_windows import ROUTE, windows_at_starts
@@ -25,6 +27,8 @@ from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT
 CHANGES = record(newly_blocked=LONG, newly_approved=LONG, changed_elsewhere=LONG)
 
 _SLICE_KEYS = (SLICE, "user_id")
+# Python holds a slice whole to find its routes, so slices are not joined beyond a few megabytes.
+_JOINED_SLICE_ROWS = 50_000
 
 cloudpickle.register_pickle_by_value(reversal_kernels)
 
@@ -34,13 +38,12 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
     length, order_limit = rules.window_seconds * MICROS, rules.order_limit
     orders = flagged.select("user_id", "country_code", "is_risk", *PLACING_ORDER)
     accounts = OrderedGroups.of(orders, ["user_id"], PLACING_ORDER)
-    rows = accounts.rows.withColumns({AT: F.unix_micros("ordered_at"), WEIGHT: F.lit(1).cast("long")})
-    if accounts.hot is not None:
-        rows = rows.unionByName(_open_windows(accounts, length), allowMissingColumns=True)
+    if accounts.hot is None:
+        rows = _timed(accounts.rows).repartition(SLICE)
+    else:
+        rows = _dealt_with_open_windows(_with_longer_slices(accounts), length)
     # Open windows lead their slice. The baseline's comes last, as unseen scenarios start from the baseline.
-    in_order = rows.repartition(SLICE).sortWithinPartitions(
-        *_SLICE_KEYS, *PLACING_ORDER, F.asc_nulls_last("country_code")
-    )
+    in_order = rows.sortWithinPartitions(*_SLICE_KEYS, *PLACING_ORDER, F.asc_nulls_last("country_code"))
     changes = in_order.drop(*PLACING_ORDER).mapInArrow(
         lambda batches: count_changes(batches, _SLICE_KEYS, length, order_limit), record(RISK_FLAG, CHANGES)
     )
@@ -48,6 +51,25 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
     return changes.groupBy("country_code").agg(F.bool_or("is_risk").alias("is_risk"), *totals)
 
 
+def _timed(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({AT: F.unix_micros("ordered_at"), WEIGHT: F.lit(1).cast("long")})
+
+
+def _with_longer_slices(accounts: OrderedGroups) -> OrderedGroups:
+    """Join neighbouring slices, down to one for each task, since every cut costs routes in every scenario."""
+    is_hot, slice_rows = accounts.hot_keys.is_hot, sum(accounts.hot_keys.sizes.values()) / accounts.slices
+    joined = max(1, min(accounts.slices / shuffle_tasks(accounts.rows), _JOINED_SLICE_ROWS / slice_rows))
+    rows = accounts.rows.withColumn(SLICE, F.when(is_hot, F.floor(F.col(SLICE) / joined)).otherwise(F.col(SLICE)))
+    return replace(accounts, rows=rows, hot=rows.where(is_hot))
+
+
+def _dealt_with_open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
+    """The orders and open windows, shuffled by slice. Tasks take slices in turn, as so few hash unevenly."""
+    rows = _timed(accounts.rows).unionByName(_open_windows(accounts, length), allowMissingColumns=True)
+    tasks = shuffle_tasks(rows)
+    return rows.repartitionById(tasks, F.pmod(SLICE, tasks).cast("int"))
+
+
 def _open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
     """Per slice and scenario of the busy accounts: one row that stands for the window open at its start."""
 

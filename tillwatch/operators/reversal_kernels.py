@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwatch.skew.window_kernels import AT, LONG_AGO, WEIGHT, grouped_batches, routes_of, windows_of
+from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, WEIGHT, grouped_batches, routes_of, windows_of
 
 BASELINE = None
 
@@ -22,6 +22,7 @@ def scenario_routes(batches: Iterator[pa.RecordBatch], keys: Sequence[str], leng
     for scenario in [BASELINE, *rows["country_code"].unique().to_pylist()]:
         allowed = is_risk == _belongs_to(orders["country_code"], scenario)
         routes = routes_of(orders.select(keys), np.where(allowed, at, LONG_AGO), allowed.astype(np.int64), length)
+        routes = _one_per_outcome(routes)
         name = pa.repeat(pa.scalar(scenario, pa.string()), len(routes))
         yield from routes.append_column("country_code", name).to_batches()
 
@@ -66,6 +67,12 @@ def count_changes(
             yield pa.RecordBatch.from_pylist(changes)
 
 
+def _one_per_outcome(routes: pa.Table) -> pa.Table:
+    """Of neighbouring routes that leave the same window open, the last. It is entered in place of the others."""
+    opened = routes[OPENED].to_numpy()
+    return routes.filter(np.append(opened[:-1] != opened[1:], True))
+
+
 def _belongs_to(countries: pa.Array | pa.ChunkedArray, scenario: str | None) -> np.ndarray:
     return np.array(countries.is_null() if scenario is BASELINE else pc.equal(countries, scenario).fill_null(False))
 
