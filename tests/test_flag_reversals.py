@@ -66,6 +66,21 @@ def test_a_busy_account_has_fewer_routes_than_orders(spark, monkeypatch):
     assert len(followed) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@sliced
+def test_a_busy_account_costs_one_more_pass_over_the_history(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = traffic(600, 3_000, users=["guest"] * 300 + [f"buyer{number}" for number in range(900)])
+    history = flagged(spark, events)
+    assert_same_rows(flag_reversal_effects(history.mapInArrow(counted, history.schema)), replayed(events))
+    assert read.value == 3 * len(events)
+
+
 @pytest.mark.parametrize("seconds", [1, 150, 3_000, 30_000])
 @sliced
 @tiny_batches

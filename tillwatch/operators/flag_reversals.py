risk_list_what_if: pick out the busy accounts' orders only once

Symptom: As soon as one account becomes busy, the job reads the whole order history five times instead of twice.
Evidence: Choosing the cuts, listing the countries and finding the routes each scanned all 10 million orders to use the 977,040 of the busy account.
Fix: Write the busy accounts' orders to the working folder once, and let these three steps read them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 284 s, shuffle 0.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 1151 -> 664 s, shuffle 2.30 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; with hot keys, at 1 GB of input CPU 595 -> 334 s, shuffle 0.46 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -21,6 +21,7 @@ from tillwatch.runtime.sizes import shuffle_tasks
 from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import LONG, RISK_FLAG, TEXT, record
 from tillwatch.skew.anchored_windows import ROUTE, windows_at_starts
+from tillwatch.skew.hot_keys import HotKeys
 from tillwatch.skew.ordered_groups import SLICE, OrderedGroups
 from tillwatch.skew.window_kernels import AT, LONG_AGO, OPENED, USED, WEIGHT
 
@@ -37,11 +38,11 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
     """Per country: how many verdicts would change, there and elsewhere, if its flag were reversed."""
     length, order_limit = rules.window_seconds * MICROS, rules.order_limit
     orders = flagged.select("user_id", "country_code", "is_risk", *PLACING_ORDER)
-    accounts = OrderedGroups.of(orders, ["user_id"], PLACING_ORDER)
-    if accounts.hot is None:
-        rows = _timed(accounts.rows).repartition(SLICE)
+    hot_keys = HotKeys(orders, ["user_id"])
+    if hot_keys.sizes:
+        rows = _dealt_with_open_windows(orders.where(~hot_keys.is_hot), _busy_accounts(orders, hot_keys), length)
     else:
-        rows = _dealt_with_open_windows(_with_longer_slices(accounts), length)
+        rows = _timed(OrderedGroups.of(orders, ["user_id"], PLACING_ORDER, hot_keys).rows).repartition(SLICE)
     # Open windows lead their slice. The baseline's comes last, as unseen scenarios start from the baseline.
     in_order = rows.sortWithinPartitions(*_SLICE_KEYS, *PLACING_ORDER, F.asc_nulls_last("country_code"))
     changes = in_order.drop(*PLACING_ORDER).mapInArrow(
@@ -55,17 +56,24 @@ def _timed(orders: DataFrame) -> DataFrame:
     return orders.withColumns({AT: F.unix_micros("ordered_at"), WEIGHT: F.lit(1).cast("long")})
 
 
-def _with_longer_slices(accounts: OrderedGroups) -> OrderedGroups:
+def _busy_accounts(orders: DataFrame, hot_keys: HotKeys) -> OrderedGroups:
+    """The busy accounts in slices. Their orders are saved, so that no pass over them reads the whole history."""
+    busy_orders = saved(orders.where(hot_keys.is_hot))
+    return _with_longer_slices(OrderedGroups.of(busy_orders, ["user_id"], PLACING_ORDER, hot_keys))
+
+
+def _with_longer_slices(busy: OrderedGroups) -> OrderedGroups:
     """Join neighbouring slices, down to one for each task, since every cut costs routes in every scenario."""
-    is_hot, slice_rows = accounts.hot_keys.is_hot, sum(accounts.hot_keys.sizes.values()) / accounts.slices
-    joined = max(1, min(accounts.slices / shuffle_tasks(accounts.rows), _JOINED_SLICE_ROWS / slice_rows))
-    rows = accounts.rows.withColumn(SLICE, F.when(is_hot, F.floor(F.col(SLICE) / joined)).otherwise(F.col(SLICE)))
-    return replace(accounts, rows=rows, hot=rows.where(is_hot))
+    slice_rows = sum(busy.hot_keys.sizes.values()) / busy.slices
+    joined = max(1, min(busy.slices / shuffle_tasks(busy.hot), _JOINED_SLICE_ROWS / slice_rows))
+    rows = busy.hot.withColumn(SLICE, F.floor(F.col(SLICE) / joined))
+    return replace(busy, rows=rows, hot=rows)
 
 
-def _dealt_with_open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
-    """The orders and open windows, shuffled by slice. Tasks take slices in turn, as so few hash unevenly."""
-    rows = _timed(accounts.rows).unionByName(_open_windows(accounts, length), allowMissingColumns=True)
+def _dealt_with_open_windows(others: DataFrame, busy: OrderedGroups, length: int) -> DataFrame:
+    """All orders and open windows, shuffled by slice. Tasks take slices in turn, as so few hash unevenly."""
+    orders = others.withColumn(SLICE, busy.hot_keys.key_hash).unionByName(busy.hot.select(*others.columns, SLICE))
+    rows = _timed(orders).unionByName(_open_windows(busy, length), allowMissingColumns=True)
     tasks = shuffle_tasks(rows)
     return rows.repartitionById(tasks, F.pmod(SLICE, tasks).cast("int"))
 
