@@ -1,6 +1,7 @@
 """Reversed risk flags against a replay of each scenario. All orders are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -81,6 +82,15 @@ def test_a_busy_account_costs_one_more_pass_over_the_history(spark):
     assert read.value == 3 * len(events)
 
 
+@sliced
+def test_derived_columns_are_not_shuffled_beside_a_busy_account(spark):
+    effects = flag_reversal_effects(flagged(spark, traffic(orders=100, seconds=600)))
+    plan = effects._jdf.queryExecution().optimizedPlan().toString()
+    after_the_shuffle, before_it = plan.split("RepartitionByExpression")
+    for derived in (r"unix_micros\(", rf"xxhash64\([^()]*\)+ AS {SLICE}"):
+        assert re.search(derived, after_the_shuffle) and not re.search(derived, before_it)
+
+
 @pytest.mark.parametrize("seconds", [1, 150, 3_000, 30_000])
 @sliced
 @tiny_batches

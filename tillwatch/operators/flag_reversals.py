risk_list_what_if: derive columns after the shuffle of a sliced history

Symptom: With a busy account, the job still shuffles more for each GB of orders than it does without one.
Evidence: The last shuffle wrote 305 of 316 MB for 10 million orders, and each row carried a hash of its account, a second copy of its time and a constant weight.
Fix: Leave these three values out of that shuffle and fill them in after it. Its tasks get the same rows as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 284 s, shuffle 0.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 1151 -> 664 s, shuffle 2.30 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; with hot keys, at 1 GB of input CPU 595 -> 334 s, shuffle 0.46 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -10,7 +10,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS
@@ -42,7 +42,8 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
     if hot_keys.sizes:
         rows = _dealt_with_open_windows(orders.where(~hot_keys.is_hot), _busy_accounts(orders, hot_keys), length)
     else:
-        rows = _timed(OrderedGroups.of(orders, ["user_id"], PLACING_ORDER, hot_keys).rows).repartition(SLICE)
+        accounts = OrderedGroups.of(orders, ["user_id"], PLACING_ORDER, hot_keys)
+        rows = accounts.rows.withColumns(_time_and_weight()).repartition(SLICE)
     # Open windows lead their slice. The baseline's comes last, as unseen scenarios start from the baseline.
     in_order = rows.sortWithinPartitions(*_SLICE_KEYS, *PLACING_ORDER, F.asc_nulls_last("country_code"))
     changes = in_order.drop(*PLACING_ORDER).mapInArrow(
@@ -52,8 +53,8 @@ def flag_reversal_effects(flagged: DataFrame, rules: Rules = Rules()) -> DataFra
     return changes.groupBy("country_code").agg(F.bool_or("is_risk").alias("is_risk"), *totals)
 
 
-def _timed(orders: DataFrame) -> DataFrame:
-    return orders.withColumns({AT: F.unix_micros("ordered_at"), WEIGHT: F.lit(1).cast("long")})
+def _time_and_weight() -> dict[str, Column]:
+    return {AT: F.unix_micros("ordered_at"), WEIGHT: F.lit(1).cast("long")}
 
 
 def _busy_accounts(orders: DataFrame, hot_keys: HotKeys) -> OrderedGroups:
@@ -71,11 +72,16 @@ def _with_longer_slices(busy: OrderedGroups) -> OrderedGroups:
 
 
 def _dealt_with_open_windows(others: DataFrame, busy: OrderedGroups, length: int) -> DataFrame:
-    """All orders and open windows, shuffled by slice. Tasks take slices in turn, as so few hash unevenly."""
-    orders = others.withColumn(SLICE, busy.hot_keys.key_hash).unionByName(busy.hot.select(*others.columns, SLICE))
-    rows = _timed(orders).unionByName(_open_windows(busy, length), allowMissingColumns=True)
+    """All orders and open windows, shuffled by slice. Tasks take slices in turn, as so few hash unevenly.
+
+    What follows from an order's own columns is left out of the shuffle and filled in after it.
+    """
+    orders = busy.hot.select(*others.columns, SLICE).unionByName(others, allowMissingColumns=True)
+    rows = orders.unionByName(_open_windows(busy, length), allowMissingColumns=True)
+    derived = {SLICE: busy.hot_keys.key_hash} | _time_and_weight()
+    filled = {name: F.coalesce(name, value) for name, value in derived.items()}
     tasks = shuffle_tasks(rows)
-    return rows.repartitionById(tasks, F.pmod(SLICE, tasks).cast("int"))
+    return rows.repartitionById(tasks, F.pmod(filled[SLICE], tasks).cast("int")).withColumns(filled)
 
 
 def _open_windows(accounts: OrderedGroups, length: int) -> DataFrame:
