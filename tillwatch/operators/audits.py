@@ -10,11 +10,18 @@ from tillwatch.functions.json_objects import with_members
 from tillwatch.functions.money import is_finite, is_price, to_cents, total, total_where
 from tillwatch.functions.times import parse_time_text
 from tillwatch.operators.validation import COUNTRY_CODE_LENGTH
+from tillwatch.runtime.workspace import saved
 from tillwatch.schemas import APPROVED, BLOCKED, BY_COUNTRY, BY_PRODUCT, BY_STATUS, HIGH_VELOCITY, OK, RISK_COUNTRY
-from tillwatch.skew.hot_keys import salted_join, settled
+from tillwatch.session import default_settings
+from tillwatch.skew.hot_keys import HOT_ROWS_SETTING, HotKeys, salted_join, settled
 
 PAYLOAD = ("user_id", "country_code", "product", "amount")
 
+# Where a reconciled row comes from. Rows with the same id and payload are sorted in this order.
+_ACCEPTED, _STORED, _PENDING = range(3)
+# A reconciled id is sorted with all its payloads unless it is hot, so it counts as hot sooner than other keys.
+_HOT_ID_ROWS = 20_000
+
 # Sums of doubles that are added in another order may differ by this share of the sum of their absolute values.
 _SUM_NOISE = 1e-11
 
@@ -140,33 +147,68 @@ def partition_loads(queues: Mapping[str, DataFrame]) -> DataFrame:
 def reconcile_orders(accepted: DataFrame, pending: DataFrame, stored: DataFrame) -> DataFrame:
     """Orders that were lost, are still undrained, were never accepted, or were stored with other values.
 
-    The three inputs are stacked and aggregated, first by id and payload and then by id, so an id with
-    many rows multiplies nothing.
+    The three inputs are stacked and shuffled once, by id. Only ids that were accepted or judged too often for one
+    task take a second shuffle. The order table is keyed by id, so it is not searched for those.
     """
-    source = F.col("source")
+    pending_ids = saved(pending.select("order_id"))
     stacked = (
-        accepted.select("order_id", *PAYLOAD, F.lit("accepted").alias("source"))
-        .unionByName(stored.select("order_id", *PAYLOAD, F.lit("stored").alias("source")))
-        .unionByName(pending.select("order_id", F.lit("pending").alias("source")), allowMissingColumns=True)
+        accepted.select("order_id", *PAYLOAD, F.lit(_ACCEPTED).alias("source"))
+        .unionByName(stored.select("order_id", *PAYLOAD, F.lit(_STORED).alias("source")))
+        .unionByName(pending_ids.withColumn("source", F.lit(_PENDING)), allowMissingColumns=True)
+    )
+    hot_ids = HotKeys(accepted.select("order_id").unionByName(pending_ids), ["order_id"])
+    with default_settings(accepted.sparkSession, {HOT_ROWS_SETTING: str(_HOT_ID_ROWS)}):
+        has_hot_ids = bool(hot_ids.sizes)
+    if has_hot_ids:
+        hot, others = stacked.where(hot_ids.is_hot), stacked.where(~hot_ids.is_hot)
+        per_order = _order_facts(others).unionByName(_hot_order_facts(hot))
+    else:
+        per_order = _order_facts(stacked)
+    finding = (
+        F.when(F.col("accepted_rows") == 0, "never_accepted")
+        .when(F.col("is_altered"), "altered")
+        .when(~F.col("is_stored"), F.when(F.col("is_pending"), "undrained").otherwise("lost"))
     )
+    findings = per_order.select("order_id", finding.alias("finding"), "accepted_rows", "is_stored", "is_pending")
+    return findings.where(F.col("finding").isNotNull())
+
+
+def _order_facts(stacked: DataFrame) -> DataFrame:
+    """Per id: where it occurs, and whether it is stored with a payload that was never accepted.
+
+    Sorted by payload and source, a stored row leads its payload only if no accepted row equals it. All windows share
+    that sort, where aggregations would each hold a task's ids once more.
+    """
+    source, same_id = F.col("source"), Window.partitionBy("order_id")
+    by_payload = same_id.orderBy(*PAYLOAD, source)
+    leads_id = F.row_number().over(by_payload) == 1
+    differs = (~F.lag(name).over(by_payload).eqNullSafe(F.col(name)) for name in PAYLOAD)
+    rows = stacked.select(
+        "order_id", source, leads_id.alias("leads_id"), F.greatest(leads_id, *differs).alias("leads_payload")
+    )
+    facts = {
+        "accepted_rows": F.count_if(source == _ACCEPTED).over(same_id),
+        "is_stored": F.bool_or(source == _STORED).over(same_id),
+        "is_pending": F.bool_or(source == _PENDING).over(same_id),
+        "is_altered": F.bool_or((source == _STORED) & F.col("leads_payload")).over(same_id),
+    }
+    return rows.withColumns(facts).where("leads_id").select("order_id", *facts)
+
+
+def _hot_order_facts(stacked: DataFrame) -> DataFrame:
+    """``_order_facts`` for ids of any size, whose rows are aggregated by payload before they meet in one task."""
+    source = F.col("source")
     per_payload = stacked.groupBy("order_id", *PAYLOAD).agg(
-        F.count_if(source == "accepted").alias("accepted"),
-        F.bool_or(source == "stored").alias("stored"),
-        F.bool_or(source == "pending").alias("pending"),
+        F.count_if(source == _ACCEPTED).alias("accepted"),
+        F.bool_or(source == _STORED).alias("stored"),
+        F.bool_or(source == _PENDING).alias("pending"),
     )
-    per_order = per_payload.groupBy("order_id").agg(
+    return per_payload.groupBy("order_id").agg(
         F.sum("accepted").alias("accepted_rows"),
         F.bool_or("stored").alias("is_stored"),
         F.bool_or("pending").alias("is_pending"),
         F.bool_or(F.col("stored") & (F.col("accepted") == 0)).alias("is_altered"),
     )
-    finding = (
-        F.when(F.col("accepted_rows") == 0, "never_accepted")
-        .when(F.col("is_altered"), "altered")
-        .when(~F.col("is_stored"), F.when(F.col("is_pending"), "undrained").otherwise("lost"))
-    )
-    findings = per_order.select("order_id", finding.alias("finding"), "accepted_rows", "is_stored", "is_pending")
-    return findings.where(F.col("finding").isNotNull())
 
 
 def repeated_orders(accepted: DataFrame) -> DataFrame:
