@@ -5,17 +5,19 @@ import re
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import event, frame
 from tests.compare import assert_same_rows
 from tests.routes import either_route, sliced, tiny_batches
-from tillwatch.operators import flag_reversals
+from tillwatch.operators import flag_reversals, reversal_kernels
 from tillwatch.operators.flag_reversals import flag_reversal_effects
 from tillwatch.operators.risk import with_risk_flag
 from tillwatch.schemas import ORDER_EVENT, RISK_FLAG
 from tillwatch.skew import anchored_windows
 from tillwatch.skew.ordered_groups import SLICE
+from tillwatch.skew.window_kernels import AT, WEIGHT, windows_of
 
 RISKY = {"PA", "CL"}
 COUNTRIES = ["US"] * 8 + ["MX"] * 4 + ["PA"] * 3 + ["CR", "CL"]
@@ -91,6 +93,32 @@ def test_derived_columns_are_not_shuffled_beside_a_busy_account(spark):
         assert re.search(derived, after_the_shuffle) and not re.search(derived, before_it)
 
 
+def test_orders_that_cannot_reach_the_limit_are_not_replayed(monkeypatch):
+    judged = []
+
+    def counted(times, *others):
+        judged.extend(times)
+        return windows_of(times, *others)
+
+    monkeypatch.setattr(reversal_kernels, "windows_of", counted)
+    orders = [
+        {"user_id": user, "country_code": code, "is_risk": code in RISKY, AT: turn // 3 * 60, WEIGHT: 1}
+        for user in range(100)
+        for turn, code in enumerate(COUNTRIES)
+    ]
+    batches = [pa.RecordBatch.from_pylist(orders)]
+    changes = pa.Table.from_batches(reversal_kernels.count_changes(batches, ["user_id"], 60, 3))
+    assert [sum(changes[name].to_pylist()) for name in flag_reversals.CHANGES.names] == [1_300, 400, 0]
+    assert len(judged) < len(orders) / 5
+
+
+@pytest.mark.parametrize("batch_rows", [50, 10_000])
+def test_ordinary_accounts_match_a_replay(spark, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    events = traffic(3_000, 500, users=[None, *map(str, range(200))])
+    assert_same_rows(flag_reversal_effects(flagged(spark, events)), replayed(events))
+
+
 @pytest.mark.parametrize("seconds", [1, 150, 3_000, 30_000])
 @sliced
 @tiny_batches

risk_list_what_if: replay only the orders that can reach the limit

Symptom: Judging the scenarios takes over half of the job's task time, and an account costs more for each order as its history takes in more countries.
Evidence: All of an account's orders were replayed for each of its countries, although 78% of 1 million orders lie in runs too short for the purchase limit. Python took 85 of 179 CPU seconds a GB.
Fix: Count those orders by country, as only their own flag can flip them, and replay the rest in batches of the same size as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 497 -> 284 s, shuffle 0.40 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.38 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 1151 -> 664 s, shuffle 2.30 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; with hot keys, at 1 GB of input CPU 595 -> 334 s, shuffle 0.46 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -3,6 +3,7 @@
 A scenario is named by the country whose flag is reversed, and the list as it is by ``BASELINE``.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,9 +35,11 @@ def count_changes(
 
     A row without ``is_risk`` is no order. It stands for the window that is open, in its country's
     scenario, at the start of a slice. A scenario is judged only for the accounts that it touches.
+    Calm orders are just counted: each flips with the flag of its own country, and with no other.
     """
-    open_windows = {}
-    for batch, firsts, goes_on in grouped_batches(batches, keys):
+    open_windows, calm = {}, Counter()
+    crowded = _without_calm_orders(batches, keys, length, order_limit, calm)
+    for batch, firsts, goes_on in grouped_batches(crowded, keys):
         inherited, open_windows = open_windows if goes_on else {}, {}
         at, weight = batch[AT].to_numpy(), batch[WEIGHT].to_numpy()
         is_order, is_risk = np.array(batch["is_risk"].is_valid()), np.array(batch["is_risk"].fill_null(False))
@@ -65,6 +68,50 @@ def count_changes(
                 changes.append(flag | _differences(baseline[rows], approved, at_home[rows]))
         if changes:
             yield pa.RecordBatch.from_pylist(changes)
+    if calm:
+        yield pa.RecordBatch.from_pylist([_flipped(*flag, orders) for flag, orders in calm.items()])
+
+
+def _without_calm_orders(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int, order_limit: int, calm: Counter
+) -> Iterator[pa.RecordBatch]:
+    """Count calm orders into ``calm``, by country and flag, and gather the other rows into full batches again.
+
+    A row without a country, such as the baseline's open window, bears on every scenario in its batch, which
+    therefore stays as it is.
+    """
+    waiting = []
+    for batch, firsts, _ in grouped_batches(batches, keys):
+        is_plain = not batch["country_code"].null_count
+        is_calm = _are_calm(batch[AT].to_numpy(), firsts, length, order_limit) & is_plain
+        flags = pa.table(batch).filter(is_calm).group_by(["country_code", "is_risk"], use_threads=False)
+        for flag in flags.aggregate([([], "count_all")]).to_pylist():
+            calm[flag["country_code"], flag["is_risk"]] += flag["count_all"]
+        rest = batch.filter(~is_calm)
+        if sum(map(len, waiting)) + len(rest) > len(batch):
+            yield pa.concat_batches(waiting)
+            waiting = []
+        if is_plain:
+            waiting.append(rest)
+        else:
+            yield batch
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _are_calm(at: np.ndarray, firsts: np.ndarray, length: int, order_limit: int) -> np.ndarray:
+    """Whether an order is in a run too short for the limit, with a window length of silence on both sides.
+
+    A batch's first and last accounts have no calm orders, as they may go on in another batch.
+    """
+    starts = np.union1d(firsts, np.flatnonzero(np.diff(at) >= length) + 1)
+    sizes, account = np.diff(starts, append=len(at)), np.searchsorted(firsts, starts, side="right")
+    return np.repeat((sizes <= order_limit) & (account > 1) & (account < len(firsts)), sizes)
+
+
+def _flipped(country_code: str, is_risk: bool, orders: int) -> dict:
+    counts = {"newly_blocked": 0 if is_risk else orders, "newly_approved": orders if is_risk else 0}
+    return {"country_code": country_code, "is_risk": is_risk, **counts, "changed_elsewhere": 0}
 
 
 def _one_per_outcome(routes: pa.Table) -> pa.Table:
